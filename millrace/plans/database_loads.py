@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VarcharType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, VarcharType
 
 from millrace import storage
 from millrace.database import Database
@@ -42,32 +42,37 @@ def load_csv(
     csv_path: str,
     table: str,
     quarantine_dir: str,
-    columns: str = RESULTS_TABLE,
+    columns: str | None = RESULTS_TABLE,
     chunk_size: int = 1000,
 ) -> int:
     """Append a headed CSV to ``table``, with gaps filled by zero and headers turned into column names.
 
-    The table is created from ``columns`` if absent. Rows with a value that does not fit its column are set aside
-    in ``quarantine_dir``. A failed load leaves no rows, so it can be retried. Returns the number of rows loaded.
+    The table is created if absent, from ``columns`` or with ``None`` from the types inferred from the file. Rows
+    with a value that does not fit its column are set aside in ``quarantine_dir``, not cut. A failed load leaves no
+    rows, so it can be retried. Returns the number of rows loaded.
     """
     if not storage.list_files(database.spark, csv_path):
         raise FileNotFoundError(csv_path)
-    target = StructType.fromDDL(columns)
-    widths = {field.name: field.dataType.length for field in target if isinstance(field.dataType, VarcharType)}
-    types = {field.name: "string" if field.name in widths else field.dataType.simpleString() for field in target}
-
-    fields = normalize_names(read_csv(database.spark, csv_path, multiline=True))
+    declared = StructType.fromDDL(columns) if columns else StructType()
     # A text column that happens to hold only digits must keep its leading zeros.
-    texts = {name: data_type for name, data_type in types.items() if data_type == "string"}
-    rows = fill_constant(with_inferred_types(fields, known_types=texts), 0)
-    rules = {f"{name}_fits": F.length(column(name)) <= width for name, width in widths.items() if name in rows.columns}
-    rules |= {
-        f"{name}_readable": column(name).isNull() | column(name).try_cast(types[name]).isNotNull()
-        for name in rows.columns
-        if name in types and name not in texts
-    }
-    database.create_table_if_absent(table, target)
-    return _load_valid_rows(cast_columns(tag_failures(rows, rules), types), database, table, quarantine_dir, chunk_size)
+    texts = {field.name: "string" for field in declared if isinstance(field.dataType, VarcharType | StringType)}
+    rows = with_inferred_types(normalize_names(read_csv(database.spark, csv_path, multiline=True)), texts)
+
+    supplied = [field for field in declared if field.name in rows.columns]
+    tagged = tag_failures(rows, {f"{field.name}_fits": _fits(field) for field in supplied})
+    typed = cast_columns(tagged, {field.name: field.dataType.simpleString() for field in supplied} | texts)
+    database.create_table_if_absent(table, declared or rows.schema)
+    return _load_valid_rows(fill_constant(typed, 0), database, table, quarantine_dir, chunk_size)
+
+
+def _fits(target: StructField) -> Column:
+    """True where a value is missing or can be stored in the target column without loss."""
+    value = column(target.name)
+    if isinstance(target.dataType, VarcharType):
+        return value.isNull() | (F.length(value) <= target.dataType.length)
+    if isinstance(target.dataType, IntegralType):
+        return value.isNull() | (value.try_cast(target.dataType) == value.try_cast("double"))
+    return value.isNull() | value.try_cast(target.dataType).isNotNull()
 
 
 def read_game_archives(spark: SparkSession, archive_path: str) -> DataFrame:

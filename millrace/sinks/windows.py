@@ -8,25 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.common import ColumnOrName, column, local_time
-from millrace.functions.numbers import floor_divide
+from millrace.storage import EPOCH
 
 WINDOW = "window"
 PLACEHOLDER = "_placeholder"
-MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 
 
-def _folder_name(origin: datetime, index: Column, length: timedelta) -> Column:
+def _folder_name(start: Column) -> Column:
     """A window's start as ``yyyy-MM-ddTHH.mm.ss``. Some file systems do not allow colons."""
-    start = F.timestamp_add("MICROSECOND", index * (length // MICROSECOND), local_time(origin))
     return F.translate(start.cast("string"), " :", "T.")
 
 
 def _in_windows(rows: DataFrame, time: ColumnOrName, origin: datetime, length: timedelta) -> DataFrame:
-    if length <= timedelta(0) or length.microseconds or origin.microsecond:
+    """Name the window of each row that has a time."""
+    if length < SECOND or length.microseconds or origin.microsecond:
         raise ValueError("windows start on whole seconds and last a positive number of them")
-    index = floor_divide(F.timestamp_diff("MICROSECOND", local_time(origin), column(time)), length // MICROSECOND)
-    timed = rows.where(column(time).isNotNull())
-    return timed.withColumns({PLACEHOLDER: F.lit(False), WINDOW: _folder_name(origin, index, length)})
+    offset = (origin - EPOCH) % length
+    window = F.window(column(time), f"{length // SECOND} seconds", startTime=f"{offset // SECOND} seconds")
+    return rows.withColumns({PLACEHOLDER: F.lit(False), WINDOW: _folder_name(window["start"])})
 
 
 def _replace_windows(rows: DataFrame, path: str) -> None:
@@ -50,9 +50,9 @@ def backfill(rows: DataFrame, path: str, time: ColumnOrName, start: datetime, en
     if end <= start or (end - start) % length:
         raise ValueError("the range must cover one or more whole windows")
     # Spark replaces only folders that it writes to, so a window that has lost all its rows needs a placeholder.
-    placeholders = rows.sparkSession.range((end - start) // length).select(
-        F.lit(True).alias(PLACEHOLDER), _folder_name(start, F.col("id"), length).alias(WINDOW)
-    )
+    starts = F.timestamp_add("SECOND", F.col("id") * (length // SECOND), local_time(start))
+    every_window = rows.sparkSession.range((end - start) // length)
+    placeholders = every_window.select(F.lit(True).alias(PLACEHOLDER), _folder_name(starts).alias(WINDOW))
     _replace_windows(replayed.unionByName(placeholders, allowMissingColumns=True), path)
 
 

@@ -41,22 +41,26 @@ def read_csv(
     ``names`` binds columns by position. Without it the header names them, and a file whose header differs from
     the others' fails the scan. ``multiline`` admits line breaks inside quotes, at the price of one task per file.
     """
-    reader = spark.read.options(header=header, sep=separator, multiLine=multiline, **DOUBLED_QUOTES)
-    if multiline and not header and _ends_records_with_line_feed(spark, path):
-        reader = reader.option("lineSep", "\n")
-    if names is None:
-        return reader.csv(path, enforceSchema=False)
-    return reader.schema(text_schema(names)).csv(path)
-
-
-def _ends_records_with_line_feed(spark: SparkSession, path: str | list[str]) -> bool:
-    """Look at how the first record ends. Spark would go by the first line break, even one inside quotes."""
+    reader = spark.read.options(header=header, sep=separator, **DOUBLED_QUOTES)
+    if multiline:
+        # Left to itself Spark goes by the first line break it meets, even inside quotes, and rewrites the others.
+        reader = reader.options(multiLine=True, lineSep="\n")
+    fields = reader.csv(path, enforceSchema=False) if names is None else reader.schema(text_schema(names)).csv(path)
+    if multiline and _has_windows_line_ends(spark, path):
+        *others, last = fields.columns
+        value = F.nullif(F.regexp_replace(column(last), r"\r\z", ""), F.lit(""))
+        return fields.select(*map(column, others), value.alias(last.removesuffix("\r")))
+    return fields
+
+
+def _has_windows_line_ends(spark: SparkSession, path: str | list[str]) -> bool:
+    """Tell whether a carriage return ends the first record, which may span several lines."""
     quotes = 0
     for (line,) in spark.read.text(path, lineSep="\n").head(LINES_TO_SNIFF):
         quotes += line.count('"')
         if quotes % 2 == 0:
-            return not line.endswith("\r")
-    return True
+            return line.endswith("\r")
+    return False
 
 
 def with_inferred_types(fields: DataFrame, known_types: Mapping[str, str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.money import BALANCE
+from millrace.operators.fold import FOLD_SLICE_ROWS
 from millrace.operators.ordered import running_max
 from millrace.operators.relational import attach
 from millrace.plans.bank import account_terms, cash_requests, decide_requests
@@ -37,7 +38,8 @@ class LiveLedger:
     its account's newest request so far is flagged ``late`` and not applied.
     """
 
-    def __init__(self, accounts: DataFrame, path: str):
+    def __init__(self, accounts: DataFrame, path: str, min_slice_rows: int = FOLD_SLICE_ROWS):
+        self.min_slice_rows = min_slice_rows
         self.terms = account_terms(accounts).drop("savings_rate")
         self.balances = KeyedTable(accounts.sparkSession, f"{path}/balances", ["account_id"])
         self.outcomes = BatchLog(accounts.sparkSession, f"{path}/outcomes", OUTCOMES_SCHEMA)
@@ -55,7 +57,8 @@ class LiveLedger:
         stored = self.balances.read()
         with cached(self._timed_requests(txns, stored, batch_id)) as requests:
             is_late = F.col("txn_ts") < F.col("newest_ts")
-            decided = decide_requests(requests.withColumn("amount", F.when(~is_late, F.col("amount"))), ["txn_id"])
+            timely_amounts = requests.withColumn("amount", F.when(~is_late, F.col("amount")))
+            decided = decide_requests(timely_amounts, ["txn_id"], self.min_slice_rows)
             outcome = F.when(is_late, "late").otherwise(F.col("outcome"))
             outcomes = self.outcomes.write(decided.withColumn("outcome", outcome), batch_id)
         with cached(_new_balances(outcomes, stored)) as changed:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.operators.fold import FOLD_SLICE_ROWS
 from millrace.operators.relational import attach
 from millrace.plans.lending import REQUEST_ORDER, decide_requests, final_states, loan_requests
 from millrace.sinks.batch_log import BatchLog
@@ -28,7 +29,8 @@ class LiveLending:
     request can change every later decision, so that book, and only that book, is replayed from its history.
     """
 
-    def __init__(self, books: DataFrame, path: str):
+    def __init__(self, books: DataFrame, path: str, min_slice_rows: int = FOLD_SLICE_ROWS):
+        self.min_slice_rows = min_slice_rows
         self.books = books
         self.states = KeyedTable(books.sparkSession, f"{path}/states", ["book_id"])
         self.requests = BatchLog(books.sparkSession, f"{path}/requests", REQUESTS_SCHEMA)
@@ -56,7 +58,7 @@ class LiveLending:
             history = self.requests.read(before=batch_id).join(known.where(~is_in_order), "book_id", "left_semi")
             first_holders = continuing.select("book_id", F.col("holder_id").alias("first_holder"))
             requests = attach(arrived.unionByName(history).distinct(), first_holders, "book_id", "left")
-            replayed = final_states(decide_requests(requests, "first_holder"))
+            replayed = final_states(decide_requests(requests, "first_holder", self.min_slice_rows))
             with cached(_combine(continuing.unionByName(replayed))) as changed:
                 self.states.upsert(changed, progress=batch_id)
 
