@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def identifier(name: str) -> str:
+    """Quote a column name for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
     """Take a name literally, dots and spaces included, as file headers need. Expressions pass through."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    return value if isinstance(value, Column) else F.expr(identifier(value))
+
+
+def struct_of(names: Iterable[str]) -> Column:
+    """Pack the named columns into one value. Unlike their fields, two structs that hold null are equal."""
+    return F.expr(f"struct({', '.join(map(identifier, names))})")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

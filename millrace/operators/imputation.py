@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.common import column
 from millrace.operators.missing import nan_to_null
 from millrace.operators.profiling import per_column
-from millrace.operators.quantiles import exact_quantiles, value_frequencies
+from millrace.operators.quantiles import exact_quantiles
 from millrace.session import small_table
 
 Strategy = Literal["mean", "median", "lower_median", "mode"]
@@ -33,13 +33,20 @@ def learn_fill_values(df: DataFrame, columns: Sequence[str], strategy: Strategy)
     elif strategy in ("median", "lower_median"):
         learned = exact_quantiles(df, columns, {"fill": 0.5}, interpolate=strategy == "median")
     elif strategy == "mode":
-        most_frequent = F.min_by("value", F.struct(-F.col("count"), "value"))
-        learned = value_frequencies(df, columns).groupBy("column_name").agg(most_frequent.alias("fill"))
+        learned = _modes(df, columns)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     return dict.fromkeys(columns) | dict(learned.select("column_name", "fill").collect())
 
 
+def _modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count the values of all columns in one pass, and give each ``column_name`` its most frequent as ``fill``."""
+    numbers = df.select(*[column(name).cast("double") for name in columns])
+    values = numbers.unpivot([], None, "column_name", "value").dropna(subset=["value"])
+    frequencies = values.groupBy("column_name", "value").count()
+    return frequencies.groupBy("column_name").agg(F.min_by("value", F.struct(-F.col("count"), "value")).alias("fill"))
+
+
 def apply_fill_values(df: DataFrame, values: Mapping[str, float | None], suffix: str = "") -> DataFrame:
     """Fill number columns with learned values, as doubles. ``suffix`` puts the results beside the originals."""
     filled = {name + suffix: F.coalesce(column(name), F.lit(value).cast("double")) for name, value in values.items()}

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.common import ColumnOrName, column
+from millrace.functions.common import ColumnOrName, column, identifier, struct_of
 
 MERGE_ACTION = "merge_action"
 
@@ -19,20 +19,33 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return df.groupBy(*map(column, keys)).agg(latest.alias("_latest")).select("_latest.*")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    insert_only: Sequence[str] = (),
+    latest_by: Sequence[ColumnOrName] = (),
+) -> DataFrame:
     """Replace the target rows that ``source`` matches, add its other rows and delete nothing.
 
-    Both sides have one row per key, and null keys match. The ``insert_only`` columns, such as the time of a row's
-    first load, keep their target value. ``merge_action`` says whether a row was inserted, updated or kept.
+    Both sides have one row per key, and null keys match. With ``latest_by`` the source may repeat a key, and its
+    greatest row by those columns counts. The ``insert_only`` columns, such as the time of a row's first load, keep
+    their target value. ``merge_action`` says whether a row was inserted, updated or kept.
     """
-    key = F.struct(*map(column, keys)).alias("_key")
-    old = target.select(key, F.struct("*").alias("_old"))
-    new = source.select(key, F.struct(*map(column, target.columns)).alias("_new"))
-    is_stored, is_delivered = F.col("_old").isNotNull(), F.col("_new").isNotNull()
-    first, last = F.coalesce("_old", "_new"), F.coalesce("_new", "_old")
-    values = [(first if name in insert_only else last)[name].alias(name) for name in target.columns]
-    action = F.when(~is_stored, "inserted").when(is_delivered, "updated").otherwise("kept")
-    return old.join(new, "_key", "full").select(*values, action.alias(MERGE_ACTION))
+    key, row = struct_of(keys).alias("_key"), struct_of(target.columns)
+    old = target.select(key, row.alias("_old"))
+    if latest_by:
+        # Repeats collapse map-side, and the join reuses this shuffle.
+        new = source.groupBy(key).agg(F.max_by(row, F.struct(*map(column, latest_by))).alias("_new"))
+    else:
+        new = source.select(key, row.alias("_new"))
+
+    def surviving(name: str) -> str:
+        side = "coalesce(_old, _new)" if name in insert_only else "coalesce(_new, _old)"
+        return f"{side}.{identifier(name)} AS {identifier(name)}"
+
+    action = "CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'kept' ELSE 'updated' END"
+    return old.join(new, "_key", "full").selectExpr(*map(surviving, target.columns), f"{action} AS {MERGE_ACTION}")
 
 
 def after_mark(value: ColumnOrName, mark: date | None) -> Column:

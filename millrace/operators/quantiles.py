@@ -1,28 +1,42 @@
 """Exact and estimated quantiles.
 
-Spark's exact ``percentile`` keeps all distinct values of a column in one task's memory. Here they are counted and
-then ranked by a distributed running total, so a column may have any number of them.
+Spark's exact ``percentile`` keeps all distinct values of a column in one task's memory, and ranking them would
+shuffle them all. Here a sketch says roughly where each quantile lies, and histograms of that stretch then count their
+way to the exact value. That usually takes two scans, and only sketches and bucket counts are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.common import ColumnOrName, column
-from millrace.operators.ordered import running_total
-from millrace.session import materialize
+from millrace.functions.common import ColumnOrName, column, identifier
+from millrace.operators.missing import nan_to_null
+from millrace.session import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+SKETCH_RANK_ERROR = 1e-3
+HISTOGRAM_BUCKETS = 8192
 
-def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count every present value of several number columns in one pass: ``column_name``, ``value``, ``count``."""
-    cells = [F.struct(F.lit(name).alias("column_name"), column(name).cast("double").alias("value")) for name in columns]
-    values = df.select(F.inline(F.array(*cells))).dropna(subset=["value"])
-    return values.groupBy("column_name", "value").count()
+
+class _Stretch(NamedTuple):
+    """The values of one column from ``low`` to ``high``."""
+
+    name: str
+    low: float
+    high: float
+
+
+class _Bucket(NamedTuple):
+    smallest: float
+    greatest: float
+    size: int
 
 
 def exact_quantiles(
@@ -33,23 +47,84 @@ def exact_quantiles(
     Quantile ``p`` of ``n`` values lies at place ``p * (n - 1)``, counted from 0. Between two places it is
     interpolated, or with ``interpolate=False`` the lower value is taken.
     """
-    frequencies = materialize(value_frequencies(df, columns), "value-frequencies")
-    sizes = frequencies.groupBy("column_name").agg(F.sum("count").alias("n"))
-    ranked = running_total(frequencies, "count", "end", order_by=["value"], keys=["column_name"])
-    # There is one size per column.
-    ranked = ranked.join(F.broadcast(sizes), "column_name")
-
-    def value_at(place: Column) -> Column:
-        return F.max(F.when(place.between(F.col("end") - F.col("count"), F.col("end") - 1), F.col("value")))
-
-    def quantile(fraction: float) -> Column:
-        place = (F.col("n") - 1) * fraction
-        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
-        if not interpolate:
-            return low
-        return F.when(low == high, low).otherwise(low + (high - low) * F.max(place - F.floor(place)))
-
-    return ranked.groupBy("column_name").agg(*[quantile(p).alias(name) for name, p in fractions.items()])
+    numbers = nan_to_null(df.select(*[column(name).cast("double") for name in columns]))
+    places, guesses = defaultdict(list), {}
+    for name, place, stretch in _estimate(numbers, list(fractions.values())):
+        place = place if interpolate else math.floor(place)
+        places[name].append(place)
+        guesses[name, math.floor(place)] = guesses[name, math.ceil(place)] = stretch
+    values = _values_at(numbers, guesses)
+
+    def quantile(name: str, place: float) -> float:
+        low, high = values[name, math.floor(place)], values[name, math.ceil(place)]
+        return low if low == high else low + (high - low) * (place % 1)
+
+    rows = [(name, *[quantile(name, place) for place in places[name]]) for name in places]
+    schema = ", ".join(["column_name string", *[f"{identifier(label)} double" for label in fractions]])
+    return small_table(df.sparkSession, rows, schema)
+
+
+def _estimate(numbers: DataFrame, fractions: Sequence[float]) -> Iterable[tuple[str, float, _Stretch]]:
+    """Yield the place of each column's quantiles, and the stretch in which a sketch expects the value there."""
+    margin = 2 * SKETCH_RANK_ERROR
+    edges = [edge for fraction in fractions for edge in (max(fraction - margin, 0.0), min(fraction + margin, 1.0))]
+    accuracy = round(1 / SKETCH_RANK_ERROR)
+    columns = [column(name) for name in numbers.columns]
+    sketches = [F.struct(F.count(value), F.percentile_approx(value, edges, accuracy)) for value in columns]
+    for name, (count, bounds) in zip(numbers.columns, numbers.agg(*sketches).first(), strict=True):
+        if count:
+            for fraction, low, high in zip(fractions, bounds[::2], bounds[1::2], strict=True):
+                yield name, fraction * (count - 1), _Stretch(name, low, high)
+
+
+def _values_at(numbers: DataFrame, guesses: Mapping[tuple[str, int], _Stretch]) -> dict[tuple[str, int], float]:
+    """Find the value at each given place of a sorted column. A wrong guess costs a scan, never the result."""
+    found = {}
+    while guesses:
+        histograms, narrowed = _histograms(numbers, sorted(set(guesses.values()))), {}
+        for (name, place), stretch in guesses.items():
+            bucket, offset = _locate(histograms[stretch], place)
+            if offset == 0 or bucket.smallest == bucket.greatest:
+                found[name, place] = bucket.smallest
+            elif offset == bucket.size - 1:
+                found[name, place] = bucket.greatest
+            else:
+                narrowed[name, place] = _Stretch(name, bucket.smallest, bucket.greatest)
+        guesses = narrowed
+    return found
+
+
+def _locate(buckets: Sequence[_Bucket], place: int) -> tuple[_Bucket, int]:
+    """The bucket that holds a place, and the place inside that bucket."""
+    for bucket in sorted(buckets):
+        if place < bucket.size:
+            return bucket, place
+        place -= bucket.size
+    raise RuntimeError("the table changed while its quantiles were being computed")
+
+
+def _histograms(numbers: DataFrame, stretches: Sequence[_Stretch]) -> dict[_Stretch, list[_Bucket]]:
+    """In one scan, count each stretch in equal buckets, with one more for the values below it and one for those above.
+
+    Its two ends have buckets of their own, so every other bucket holds fewer distinct values than the stretch.
+    """
+
+    def cell(index: int, stretch: _Stretch) -> Column:
+        value = column(stretch.name)
+        inside = F.width_bucket(value, F.lit(stretch.low), F.lit(stretch.high), HISTOGRAM_BUCKETS)
+        if not math.isfinite((stretch.high - stretch.low) * HISTOGRAM_BUCKETS):
+            inside = F.lit(1)
+        outside = F.when(value < stretch.low, -1).when(value > stretch.high, -2)
+        bucket = outside.when(value == stretch.low, -3).when(value == stretch.high, -4).otherwise(inside)
+        return F.struct(F.lit(index).alias("stretch"), bucket.alias("bucket"), value.alias("value"))
+
+    cells = numbers.select(F.inline(F.array(*[cell(*numbered) for numbered in enumerate(stretches)])))
+    counts = cells.groupBy("stretch", "bucket").agg(F.min("value"), F.max("value"), F.count("value").alias("size"))
+    histograms = defaultdict(list)
+    # There are at most HISTOGRAM_BUCKETS + 4 rows per stretch.
+    for index, _, *bucket in counts.where("size > 0").collect():
+        histograms[stretches[index]].append(_Bucket(*bucket))
+    return histograms
 
 
 def estimated_quantiles(value: ColumnOrName, fractions: Mapping[str, float], rank_error: float = 1e-4) -> list[Column]:

@@ -8,14 +8,15 @@ and since they become literals of the plan, a retried task finds the same slices
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.functions.common import ColumnOrName, column
+from millrace.functions.common import ColumnOrName, bind, column, identifier
+from millrace.session import cached
 
 SLICE = "_slice"
 IS_SPLIT = "_is_split"
@@ -28,7 +29,10 @@ SMALLEST_SLICE_ROWS = 32
 LARGEST_SLICE_ROWS = 2_000_000
 COUNTING_STRIDE = 64
 
-EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -46,47 +50,78 @@ class Sliced:
         return [*self.keys, SLICE] if self.cut_count or not self.keys else self.keys
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted cut points as a literal array, their number, and the hashes of the groups that they lie in."""
+
+    positions: Column
+    count: int
+    group_hashes: list[int]
+
+
 def slice_groups(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], min_rows: int = SMALLEST_SLICE_ROWS
 ) -> Sliced:
     """Cut every group that is large for one task into slices of at least about ``min_rows`` rows.
 
     ``order_by`` ascends with nulls first and should be unique within a group. No ``keys`` means one group.
+    Finding the cuts takes one scan of the key and order columns.
     """
     order = [column(part) for part in order_by]
-    group = F.struct(*map(column, keys)) if keys else F.lit(0)
-    position = F.struct(group.alias("group"), *[part.alias(f"order_{index}") for index, part in enumerate(order)])
-    cuts, cut_count = _choose_cuts(df.select(position.alias("position")), min_rows)
-    if not cut_count:
-        return Sliced(df.withColumns({SLICE: F.lit(0), IS_SPLIT: F.lit(False)}), list(keys), order, 0)
+    parts = [*map(column, keys), *order]
+    position = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
+    cuts = _choose_cuts(df.select(position.alias("position")), len(keys), min_rows)
+    if cuts is None:
+        return Sliced(df.withColumns({IS_SPLIT: F.lit(False), SLICE: F.lit(0)}), list(keys), order, 0)
+
+    # A small group whose hash collides with a large one's is merely treated as one long slice.
+    is_split = F.expr(f"{_group_hash(map(identifier, keys))} IN ({', '.join(map(str, cuts.group_hashes))})")
+    number = F.when(is_split, bind(position, lambda place: _cuts_up_to(place, cuts))).otherwise(0)
+    return Sliced(df.withColumns({IS_SPLIT: is_split, SLICE: number}), list(keys), order, cuts.count)
+
+
+def _group_hash(keys: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"
+
+
+def _cuts_up_to(position: Column, cuts: _Cuts) -> Column:
+    """Count the cuts at or before ``position`` by binary search."""
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+        return F.when(F.try_element_at(cuts.positions, passed + step) <= position, passed + step).otherwise(passed)
 
-    steps = F.lit([1 << power for power in reversed(range(cut_count.bit_length()))])
-    groups_around = F.array(F.get(cuts, F.col(SLICE) - 1)["group"], F.get(cuts, F.col(SLICE))["group"])
-    is_split = F.coalesce(F.array_contains(groups_around, group), F.lit(False)) if keys else F.lit(True)
-    rows = df.withColumn(SLICE, F.aggregate(steps, F.lit(0), advance)).withColumn(IS_SPLIT, is_split)
-    return Sliced(rows, list(keys), order, cut_count)
+    halving_steps = F.lit([1 << power for power in reversed(range(cuts.count.bit_length()))])
+    return F.aggregate(halving_steps, F.lit(0), advance)
 
 
 def _one_in(positions: DataFrame, stride: int) -> DataFrame:
-    """Sample by hash. Unlike ``sample``, this filter moves below the joins and de-duplication that made the rows."""
-    return positions.where(F.xxhash64("position") <= -(2**63) + (2**64 - 1) // stride)
+    """Sample by hash, so that a sparser sample is part of any denser one.
 
+    Unlike ``sample``, this filter moves below the joins and de-duplication that made the rows.
+    """
+    return positions.where(F.xxhash64("position") <= -(2**63) + (2**64 - 1) // stride)
 
-def _choose_cuts(positions: DataFrame, min_rows: int) -> tuple[Column, int]:
-    """Return the sorted cut points as a literal array, and their number."""
-    rows = _one_in(positions, COUNTING_STRIDE).count() * COUNTING_STRIDE
-    cores = positions.sparkSession.sparkContext.defaultParallelism
-    slice_rows = max(min_rows, min(rows // (cores * SLICES_PER_CORE), LARGEST_SLICE_ROWS), rows // MAX_SLICES)
-    stride = max(1, slice_rows // SAMPLES_PER_SLICE)
-    spacing = slice_rows // stride
-
-    def ends_a_slice(position: Column, index: Column) -> Column:
-        return (index % spacing == 0) & (position["group"] == F.get("sample", index - spacing)["group"])
 
-    sample = _one_in(positions, stride).agg(F.sort_array(F.collect_set("position")).alias("sample"))
-    chosen = sample.select(F.filter("sample", ends_a_slice).alias("cuts"))
-    as_json, count = chosen.select(F.to_json("cuts", EXACT_TIMES), F.size("cuts")).first()
-    return F.from_json(F.lit(as_json), ArrayType(positions.schema[0].dataType), EXACT_TIMES), count
+def _choose_cuts(positions: DataFrame, key_count: int, min_rows: int) -> _Cuts | None:
+    """Cut wherever a slice's worth of the sorted sample lies within one group. ``None`` if that is nowhere."""
+    with cached(_one_in(positions, COUNTING_STRIDE)) as first_sample:
+        rows = first_sample.count() * COUNTING_STRIDE
+        even_share = rows // (positions.sparkSession.sparkContext.defaultParallelism * SLICES_PER_CORE)
+        slice_rows = max(min_rows, min(even_share, LARGEST_SLICE_ROWS), rows // MAX_SLICES)
+        if rows + COUNTING_STRIDE < slice_rows:
+            return None
+        stride = max(1, slice_rows // SAMPLES_PER_SLICE)
+        spacing = slice_rows // stride
+        sample = _one_in(first_sample if stride >= COUNTING_STRIDE else positions, stride)
+
+        def group_of(position: str) -> str:
+            return _group_hash(f"{position}.part_{index}" for index in range(key_count))
+
+        ends_a_slice = f"i > 0 AND i % {spacing} = 0 AND {group_of('cut')} = {group_of(f'get(sample, i - {spacing})')}"
+        # The sample holds about MAX_SLICES * SAMPLES_PER_SLICE positions at most, so it fits in one row.
+        in_order = sample.agg(F.sort_array(F.collect_set("position")).alias("sample"))
+        chosen = in_order.selectExpr(f"filter(sample, (cut, i) -> {ends_a_slice}) AS cuts")
+        hashes = F.expr(f"array_distinct(transform(cuts, cut -> {group_of('cut')}))")
+        as_json, count, group_hashes = chosen.select(F.to_json("cuts", EXACT_TIMES), F.size("cuts"), hashes).first()
+    literal = F.from_json(F.lit(as_json), ArrayType(positions.schema[0].dataType), EXACT_TIMES)
+    return _Cuts(literal, count, group_hashes) if count else None

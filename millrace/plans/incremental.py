@@ -20,18 +20,19 @@ from millrace import storage
 from millrace.functions.common import column, local_time
 from millrace.functions.parsing import whole_number
 from millrace.operators.columns import map_and_cast
-from millrace.operators.merge import advance_mark, after_mark, latest_per_key
+from millrace.operators.merge import advance_mark, after_mark
 from millrace.plans.sales_feed import ORDER_FIELDS
 from millrace.session import small_table
 from millrace.sinks.files import write_parquet
-from millrace.sinks.keyed_table import KeyedTable, MergeCounts
+from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable, MergeCounts
 from millrace.sources.landing import Delivery, LandingFolder
 
 log = logging.getLogger(__name__)
 
 ORDER_HEADERS = [field.header for field in ORDER_FIELDS]
 ORDER_COLUMNS = [field.name for field in ORDER_FIELDS]
-ORDERS_SCHEMA = ", ".join(f"{field.name} {field.data_type}" for field in ORDER_FIELDS) + ", load_timestamp timestamp_ntz"
+ORDER_TYPES = ", ".join(f"{field.name} {field.data_type}" for field in ORDER_FIELDS)
+ORDERS_SCHEMA = f"{ORDER_TYPES}, load_timestamp timestamp_ntz"
 
 # Rescans run every hour, six minutes past.
 RESCAN_EVERY = timedelta(hours=1)
@@ -53,6 +54,11 @@ class LoadRun:
     mark_before: date | None
     mark_after: date | None
 
+    SCHEMA = """
+        run_no int, file_name string, staged_rows bigint, rejected_rows bigint, skipped_rows bigint,
+        superseded_rows bigint, inserted_rows bigint, updated_rows bigint, mark_before date, mark_after date
+    """
+
 
 class ControlTable:
     """The stored mark of one table. Each load appends a record, so the folder is also the load's audit trail."""
@@ -73,6 +79,10 @@ class ControlTable:
         record = {"table_name": self.table_name, "last_loaded_date": advance_mark(mark, latest_loaded), **details}
         self._journal.put(run_no + 1, record)
 
+    def history(self) -> DataFrame:
+        """The audit records of all loads, one :class:`LoadRun` per row."""
+        return self._journal.read(LoadRun.SCHEMA).dropna(subset=["run_no"])
+
 
 class Warehouse:
     """The staging, orders, control and set-aside tables of the load, all below one folder."""
@@ -82,7 +92,7 @@ class Warehouse:
         self.path = path
         self.staging_path = f"{path}/staging_orders"
         self.set_aside_path = f"{path}/set_aside"
-        self.orders = KeyedTable(spark, f"{path}/orders", ["row_id"])
+        self.orders = KeyedTable(spark, f"{path}/orders", ["row_id"], COMPACT_BYTES)
         self.control = ControlTable(spark, f"{path}/watermark_control", "orders")
 
     def exclusive_run(self) -> AbstractContextManager[None]:
@@ -96,7 +106,7 @@ class Warehouse:
 
 def disposition(is_new: Column) -> Column:
     """Classify a converted row: ``rejected`` without id or date, else ``taken`` if it is new, else ``skipped``."""
-    unusable = F.col("row_id").isNull() | F.col("order_date").isNull()
+    unusable = F.expr("row_id IS NULL OR order_date IS NULL")
     return F.when(unusable, "rejected").when(is_new, "taken").otherwise("skipped")
 
 
@@ -144,53 +154,67 @@ def load_records(
     """
     with warehouse.exclusive_run():
         last_run, mark = warehouse.control.last_run()
-        staged, seen = _stage(records, mark, warehouse)
-        if set_aside and seen["rejected"] + seen["skipped"]:
-            left_out = staged.where(F.col("disposition") != "taken").drop("place")
+        batch = _stage(records, mark, warehouse.staging_path)
+        if set_aside and batch.rejected + batch.skipped:
+            left_out = batch.rows.where("disposition <> 'taken'").drop("place")
             write_parquet(left_out, f"{warehouse.set_aside_path}/run_no={last_run + 1}")
-
-        merged = MergeCounts()
-        warehouse.orders.create_if_absent(ORDERS_SCHEMA)
-        if seen["taken"]:
-            newest = latest_per_key(staged.where(F.col("disposition") == "taken"), ["row_id"], ["order_date", "place"])
-            merged = warehouse.orders.upsert(
-                newest.select(*ORDER_COLUMNS, local_time(loaded_at).alias("load_timestamp")),
-                insert_only=["load_timestamp"],
-                candidates=F.col("row_id").between(seen["lowest_id"], seen["highest_id"]),
-            )
-
+        merged = _merge(batch, loaded_at, warehouse.orders.create_if_absent(ORDERS_SCHEMA))
         run = LoadRun(
             run_no=last_run + 1,
             file_name=source,
-            staged_rows=seen["rejected"] + seen["skipped"] + seen["taken"],
-            rejected_rows=seen["rejected"],
-            skipped_rows=seen["skipped"],
-            superseded_rows=seen["taken"] - merged.inserted - merged.updated,
+            staged_rows=batch.rejected + batch.skipped + batch.taken,
+            rejected_rows=batch.rejected,
+            skipped_rows=batch.skipped,
+            superseded_rows=batch.taken - merged.inserted - merged.updated,
             inserted_rows=merged.inserted,
             updated_rows=merged.updated,
             mark_before=mark,
-            mark_after=advance_mark(mark, seen["latest_date"]),
+            mark_after=advance_mark(mark, batch.latest_date),
         )
         warehouse.control.advance(run.mark_after, **asdict(run))
     log.info("%s", run)
     return run
 
 
-def _stage(records: DataFrame, mark: date | None, warehouse: Warehouse) -> tuple[DataFrame, dict[str, Any]]:
+@dataclass(frozen=True)
+class _StagedBatch:
+    """The staged rows with their ``disposition``, how many have each, and the range of the taken ones."""
+
+    rows: DataFrame
+    rejected: int
+    skipped: int
+    taken: int
+    latest_date: date | None
+    lowest_id: int | None
+    highest_id: int | None
+
+
+def _stage(records: DataFrame, mark: date | None, staging_path: str) -> _StagedBatch:
     """Replace staging with the converted records, and measure the batch during that same pass."""
     evidence = [column("Row ID").alias("raw_row_id"), column("Order Date").alias("raw_order_date")]
     rows = map_and_cast(records, ORDER_FIELDS, keep=[*evidence, "file_name", "place"])
-    rows = rows.withColumn("disposition", disposition(after_mark("order_date", mark)))
-    taken = F.col("disposition") == "taken"
-    seen = Observation()
+    verdict, seen = disposition(after_mark("order_date", mark)), Observation()
+    taken_date, taken_id = (F.when(verdict == "taken", column(name)) for name in ("order_date", "row_id"))
     measured = rows.observe(
         seen,
-        *[F.count_if(F.col("disposition") == kind).alias(kind) for kind in ("rejected", "skipped", "taken")],
-        F.max(F.when(taken, F.col("order_date"))).alias("latest_date"),
-        F.min(F.when(taken, F.col("row_id"))).alias("lowest_id"),
-        F.max(F.when(taken, F.col("row_id"))).alias("highest_id"),
+        *[F.count_if(verdict == kind).alias(kind) for kind in ("rejected", "skipped", "taken")],
+        F.max(taken_date).alias("latest_date"),
+        F.min(taken_id).alias("lowest_id"),
+        F.max(taken_id).alias("highest_id"),
+    )
+    return _StagedBatch(write_parquet(measured, staging_path).withColumn("disposition", verdict), **seen.get)
+
+
+def _merge(batch: _StagedBatch, loaded_at: datetime, orders: KeyedTable) -> MergeCounts:
+    """Upsert the newest version of each taken line. A line keeps the time of the load that first brought it."""
+    if not batch.taken:
+        return MergeCounts()
+    return orders.upsert(
+        batch.rows.where("disposition = 'taken'").withColumn("load_timestamp", local_time(loaded_at)),
+        insert_only=["load_timestamp"],
+        latest_by=["order_date", "place"],
+        candidates=column("row_id").between(batch.lowest_id, batch.highest_id),
     )
-    return write_parquet(measured, warehouse.staging_path), seen.get
 
 
 def reload_staging(
@@ -214,10 +238,10 @@ def merge_deliveries(deliveries: Iterable[DataFrame], target: KeyedTable) -> Dat
     ``merge_action`` that the last batch took on each row.
     """
     for lines in deliveries:
-        newest = latest_per_key(lines.dropna(subset=["row_id", "order_date"]), ["row_id"], ["order_date", "record_no"])
         version = F.lit(target.version().number + 1)
-        stamped = newest.withColumns({"inserted_in": version, "written_in": version})
-        target.upsert(stamped, insert_only=["inserted_in"])
+        usable = lines.dropna(subset=["row_id", "order_date"])
+        stamped = usable.withColumns({"inserted_in": version, "written_in": version})
+        target.upsert(stamped, insert_only=["inserted_in"], latest_by=["order_date", "record_no"])
     current = target.version()
     action = (
         F.when(F.col("inserted_in") == current.number, "inserted")

@@ -10,7 +10,7 @@ from millrace.plans import load_audit
 from millrace.plans.incremental import ControlTable, merge_deliveries
 from millrace.queries import sql
 from millrace.session import scratch_folder
-from millrace.sinks.keyed_table import KeyedTable
+from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
 from millrace.sources.tables import read_table
 
 MERGED_COLUMNS = ["row_id", "record_no", "order_id", "order_date", "customer_name", "order_quantity", "sales", "profit"]
@@ -121,7 +121,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after upserting the newest delivery over all earlier ones, with what happened to each row."""
     landing_files, feed = _deliveries(spark, data_dir)
     deliveries = load_audit.split_newest_delivery(landing_files, load_audit.converted_lines(feed))
-    target = KeyedTable(spark, scratch_folder(spark, "orders"), ["row_id"])
+    target = KeyedTable(spark, scratch_folder(spark, "orders"), ["row_id"], COMPACT_BYTES)
     return merge_deliveries([lines.select(*MERGED_COLUMNS) for lines in deliveries], target)
 
 

@@ -10,7 +10,7 @@ from millrace.queries import sql
 from millrace.queries.bank import LEDGER
 from millrace.queries.lending import DECIDED_LOANS
 from millrace.session import scratch_folder
-from millrace.sinks.keyed_table import KeyedTable
+from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
 from millrace.sources.delimited import text_schema
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming import aggregates
@@ -24,7 +24,7 @@ LOAN_EVENT_SCHEMA = "event_id bigint, book_id bigint, member_id bigint, event_ty
 
 def _caught_up(totals: DataFrame, keys: list[str]) -> DataFrame:
     folder = scratch_folder(totals.sparkSession, "stream")
-    table = KeyedTable(totals.sparkSession, f"{folder}/totals", keys)
+    table = KeyedTable(totals.sparkSession, f"{folder}/totals", keys, COMPACT_BYTES)
     keep_current(totals, table, f"{folder}/checkpoint").awaitTermination()
     return table.read()
 

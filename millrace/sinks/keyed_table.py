@@ -9,24 +9,28 @@ it changes and not the size of the table. Replaced files stay, and with them eve
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import storage
-from millrace.functions.common import column
+from millrace.functions.common import ColumnOrName, column, struct_of
 from millrace.operators.merge import MERGE_ACTION, upsert
 
+# About what one task writes. Tables that take frequent small upserts should compact this much.
+COMPACT_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of the table. ``progress`` is the writer's own note of how far its input had been applied."""
+    """One state of the table: its ``files`` with their sizes, and the writer's own note of its ``progress``."""
 
     number: int = 0
-    files: Sequence[str] = ()
+    files: Mapping[str, int] = field(default_factory=dict)
     schema: StructType | None = None
     progress: int | None = None
 
@@ -40,12 +44,16 @@ class MergeCounts:
 
 
 class KeyedTable:
-    """A stored table whose ``keys`` are unique. Of two writers that overlap, the second to finish fails."""
+    """A stored table whose ``keys`` are unique. Of two writers that overlap, the second to finish fails.
+
+    Every upsert also rewrites the smallest files, up to ``compact_bytes`` in all, so that they do not pile up.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_bytes: int = 0):
         self.spark = spark
         self.path = storage.qualify(spark, path)
         self.keys = list(keys)
+        self.compact_bytes = compact_bytes
         self._journal = storage.Journal(spark, f"{self.path}/versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -59,7 +67,7 @@ class KeyedTable:
     def create_if_absent(self, schema: StructType | str) -> KeyedTable:
         """Make the table readable before it has rows."""
         if self._journal.last_number() == 0:
-            self._commit(Version(), [], StructType.fromDDL(schema) if isinstance(schema, str) else schema, None)
+            self._commit(Version(), {}, StructType.fromDDL(schema) if isinstance(schema, str) else schema, None)
         return self
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -71,8 +79,8 @@ class KeyedTable:
 
     def changes(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows to add to ``old`` and those to take from it to get ``new``, read from the changed files alone."""
-        added, removed = set(new.files) - set(old.files), set(old.files) - set(new.files)
-        return self._scan(sorted(added), new.schema), self._scan(sorted(removed), new.schema)
+        added, removed = new.files.keys() - old.files, old.files.keys() - new.files
+        return self._scan(added, new.schema), self._scan(removed, new.schema)
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
@@ -82,46 +90,56 @@ class KeyedTable:
         self,
         source: DataFrame,
         insert_only: Sequence[str] = (),
+        latest_by: Sequence[ColumnOrName] = (),
         candidates: Column | None = None,
         progress: int | None = None,
     ) -> MergeCounts:
-        """Merge ``source``, which has one row per key, into the table. See :func:`millrace.operators.merge.upsert`.
+        """Merge ``source`` into the table, as :func:`millrace.operators.merge.upsert` describes.
 
         ``candidates`` is a condition that every matching stored row meets, such as the source's key range. It lets
-        the search for matches skip most of the table. ``source`` is read twice and must not change in between.
+        the search for matches skip most of the table. ``source`` may be read twice and must not change in between.
         """
         base = self.version()
         schema = base.schema or source.schema.toNullable()
-        touched = self._files_matching(base, source, candidates)
-        merged = upsert(self._scan(touched, schema), source, self.keys, insert_only)
+        rewritten = self._smallest_files(base)
+        if searched := base.files.keys() - rewritten:
+            stored = self._scan(searched, schema)
+            rewritten |= self._files_matching(stored if candidates is None else stored.where(candidates), source)
+
+        merged = upsert(self._scan(rewritten, schema), source, self.keys, insert_only, latest_by)
         counted = Observation()
-        counts = [F.count_if(F.col(MERGE_ACTION) == action).alias(action) for action in ("inserted", "updated")]
+        counts = [F.count_if(column(MERGE_ACTION) == action).alias(action) for action in ("inserted", "updated")]
         written = self._write(merged.observe(counted, *counts).drop(MERGE_ACTION).to(schema))
-        self._commit(base, sorted(set(base.files).difference(touched).union(written)), schema, progress)
+        kept = {name: size for name, size in base.files.items() if name not in rewritten}
+        self._commit(base, kept | written, schema, progress)
         return MergeCounts(**counted.get)
 
-    def _scan(self, files: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*[storage.literal(f"{self.path}/{file}") for file in files])
+    def _scan(self, files: Collection[str], schema: StructType) -> DataFrame:
+        paths = [storage.literal(f"{self.path}/{file}") for file in sorted(files)]
+        rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if files else rows.where(F.lit(False))
 
     def _relative(self, path: str) -> str:
         return path[len(self.path) + 1 :]
 
-    def _files_matching(self, base: Version, source: DataFrame, candidates: Column | None) -> list[str]:
-        """Name the files that hold a key of ``source``. Only the key columns are read."""
-        if not base.files:
-            return []
-        key = F.struct(*map(column, self.keys)).alias("key")
-        stored = self.read(base) if candidates is None else self.read(base).where(candidates)
-        matches = stored.select(key, storage.source_file().alias("file")).join(source.select(key), "key", "left_semi")
-        return [self._relative(row.file) for row in matches.select("file").distinct().collect()]
+    def _smallest_files(self, version: Version) -> set[str]:
+        by_size = sorted(version.files, key=version.files.get)
+        totals = accumulate(version.files[name] for name in by_size)
+        return {name for name, total in zip(by_size, totals, strict=True) if total <= self.compact_bytes}
+
+    def _files_matching(self, stored: DataFrame, source: DataFrame) -> set[str]:
+        """Name the files of ``stored`` that hold a key of ``source``. Only the key columns are read."""
+        key = struct_of(self.keys).alias("key")
+        located = stored.select(key, storage.source_file().alias("file"))
+        matches = located.join(source.select(key).distinct(), "key", "left_semi")
+        return {self._relative(row.file) for row in matches.select("file").distinct().collect()}
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         parts = storage.list_files(self.spark, f"{storage.literal(folder)}/*.parquet")
-        return [self._relative(part.path) for part in parts]
+        return {self._relative(part.path): part.size for part in parts}
 
-    def _commit(self, base: Version, files: list[str], schema: StructType, progress: int | None) -> None:
+    def _commit(self, base: Version, files: Mapping[str, int], schema: StructType, progress: int | None) -> None:
         entry = {"files": files, "schema": schema.toNullable().jsonValue(), "progress": progress}
         self._journal.put(base.number + 1, entry)

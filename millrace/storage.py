@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from typing import Any
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
@@ -196,3 +196,7 @@ class Journal:
     def put(self, number: int, record: dict[str, Any]) -> None:
         """Add record ``number``. Raises ``FileExistsError`` if another writer got there first."""
         create_text(self.spark, self._file(number), json.dumps(record, default=str) + "\n")
+
+    def read(self, schema: str) -> DataFrame:
+        """All records as a table."""
+        return self.spark.read.schema(schema).json([literal(self.path)] if self.last_number() else [])

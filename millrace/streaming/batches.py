@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.session import cached
 from millrace.sinks.keyed_table import KeyedTable
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a result for the length of one micro-batch. Blocks lost with an executor are computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_path: str, every: str | None = None
 ) -> StreamingQuery:

@@ -15,9 +15,10 @@ from millrace.operators.fold import FOLD_SLICE_ROWS
 from millrace.operators.ordered import running_max
 from millrace.operators.relational import attach
 from millrace.plans.bank import account_terms, cash_requests, decide_requests
+from millrace.session import cached
 from millrace.sinks.batch_log import BatchLog
-from millrace.sinks.keyed_table import KeyedTable
-from millrace.streaming.batches import cached, is_applied, start_batches
+from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
+from millrace.streaming.batches import is_applied, start_batches
 
 COUNTED_OUTCOMES = {
     "accepted_count": ["accepted"],
@@ -41,7 +42,7 @@ class LiveLedger:
     def __init__(self, accounts: DataFrame, path: str, min_slice_rows: int = FOLD_SLICE_ROWS):
         self.min_slice_rows = min_slice_rows
         self.terms = account_terms(accounts).drop("savings_rate")
-        self.balances = KeyedTable(accounts.sparkSession, f"{path}/balances", ["account_id"])
+        self.balances = KeyedTable(accounts.sparkSession, f"{path}/balances", ["account_id"], COMPACT_BYTES)
         self.outcomes = BatchLog(accounts.sparkSession, f"{path}/outcomes", OUTCOMES_SCHEMA)
         self.checkpoint_path = f"{path}/checkpoint"
 

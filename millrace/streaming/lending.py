@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.fold import FOLD_SLICE_ROWS
 from millrace.operators.relational import attach
 from millrace.plans.lending import REQUEST_ORDER, decide_requests, final_states, loan_requests
+from millrace.session import cached
 from millrace.sinks.batch_log import BatchLog
-from millrace.sinks.keyed_table import KeyedTable
-from millrace.streaming.batches import cached, is_applied, start_batches
+from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
+from millrace.streaming.batches import is_applied, start_batches
 
 STATES_SCHEMA = """
     book_id bigint, holder_id bigint, last_borrowed_at timestamp_ntz, loan_count bigint, refused_count bigint,
@@ -32,7 +33,7 @@ class LiveLending:
     def __init__(self, books: DataFrame, path: str, min_slice_rows: int = FOLD_SLICE_ROWS):
         self.min_slice_rows = min_slice_rows
         self.books = books
-        self.states = KeyedTable(books.sparkSession, f"{path}/states", ["book_id"])
+        self.states = KeyedTable(books.sparkSession, f"{path}/states", ["book_id"], COMPACT_BYTES)
         self.requests = BatchLog(books.sparkSession, f"{path}/requests", REQUESTS_SCHEMA)
         self.checkpoint_path = f"{path}/checkpoint"
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from millrace.operators import profiling
+from millrace.operators import profiling, quantiles
 from millrace.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles
 from tests.support import assert_rows, rows_of
 
@@ -21,6 +21,27 @@ def test_exact_quantiles_with_many_distinct_values_and_one_dominant(table, inter
     assert_rows(exact_quantiles(rows, list(values), fractions, interpolate), expected)
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [1.0] * 500 + [2.0] * 500 + [3.0] * 501,
+        [1 + step * 2.0**-52 for step in range(4001)] + [-1e300, 1e300],
+        [-math.inf, -1.7e308, 0.0, 1.7e308, math.inf],
+        [-math.inf] * 3 + [5.0] + [math.inf] * 5,
+    ],
+    ids=["ties", "neighbouring doubles", "widest range", "infinities"],
+)
+def test_exact_quantiles_recover_from_the_worst_guess(table, monkeypatch, values):
+    def whole_column(_, fractions):
+        return [("x", p * (len(values) - 1), quantiles._Stretch("x", min(values), max(values))) for p in fractions]
+
+    rows, in_order = table("x double", zip(values)), sorted(values)
+    expected = [("x", *[in_order[math.floor(p * (len(values) - 1))] for p in QUARTILES.values()])]
+    assert rows_of(exact_quantiles(rows, ["x"], QUARTILES, interpolate=False)) == expected
+    monkeypatch.setattr(quantiles, "_estimate", whole_column)
+    assert rows_of(exact_quantiles(rows, ["x"], QUARTILES, interpolate=False)) == expected
+
+
 def test_describe_matches_pandas(table):
     rows = [("a", 1, 4.5, None), ("b", 2, math.nan, None), ("c", 5, None, None), ("d", 9, None, math.nan)]
     frame = pd.DataFrame(rows, columns=["name", "many", "one", "none"]).describe().T

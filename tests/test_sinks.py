@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from millrace.sinks import files, windows
 from millrace.sinks.batch_log import BatchLog
@@ -75,6 +74,24 @@ def test_an_upsert_rewrites_only_files_with_updated_keys(stored, table):
     assert_rows(stored.read(before), [(1, "a"), (None, "null key"), (2, "b")])
 
 
+def test_compaction_takes_the_smallest_files_within_its_budget(spark, stored, table):
+    stored.upsert(spark.range(100, 5000, numPartitions=1).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
+    before = stored.version()
+    *small, large = sorted(before.files, key=before.files.get)
+    compacting = KeyedTable(spark, stored.path, ["id"], compact_bytes=sum(before.files[name] for name in small))
+    assert compacting.upsert(table("id int, value string", [(3, "c")])) == MergeCounts(inserted=1)
+    assert compacting.version().files.keys() & before.files.keys() == {large}
+    assert compacting.upsert(table("id int, value string", [(3, "d"), (100, "e")])) == MergeCounts(updated=2)
+    assert_rows(compacting.read().where("id <= 100"), [(1, "a"), (2, "b"), (3, "d"), (100, "e")])
+    assert compacting.read().count() == 4904
+
+
+def test_of_several_versions_in_one_upsert_the_latest_counts(stored, table):
+    versions = table("id int, value string, day int", [(1, "late", 2), (1, "early", 1), (None, None, 5), (None, "x", 4)])
+    assert stored.upsert(versions, latest_by=["day"]) == MergeCounts(updated=2)
+    assert_rows(stored.read(), [(1, "late"), (None, None), (2, "b")])
+
+
 def test_a_stop_before_the_commit_leaves_the_old_table(stored, table, monkeypatch):
     def stop(*_):
         raise InterruptedError
