@@ -65,8 +65,15 @@ def as_object(value: Column) -> Column:
     return F.when(value.startswith("{"), F.from_json(value, OBJECT))
 
 
+def as_records(value: Column) -> Column:
+    """The elements of a JSON array as objects, with null in the place of every other kind of element."""
+    # One parse does for an array of nothing but objects. Only a mixed one is taken apart element by element.
+    uniform = F.when(value.startswith("["), F.from_json(value, f"array<{OBJECT}>"))
+    return F.coalesce(uniform, F.transform(as_array(value), as_object))
+
+
 def pluck(records: ColumnOrName, field: str, order_by: str) -> Column:
-    """List one string member of each record, ordered by a whole-number member.
+    """List one string member of each of :func:`as_records`, ordered by a whole-number member.
 
     Records without that number come last, and ties keep their order in the array.
     """
@@ -82,5 +89,5 @@ def pluck(records: ColumnOrName, field: str, order_by: str) -> Column:
             ),
         )
 
-    ordered = F.sort_array(F.transform(F.transform(column(records), as_object), sortable))
+    ordered = F.sort_array(F.transform(column(records), sortable))
     return F.transform(ordered["value"], as_string)

@@ -28,7 +28,10 @@ def standardize(text: ColumnOrName) -> Column:
 
 def squeeze(text: ColumnOrName) -> Column:
     """Join the words of a text by single spaces."""
-    return F.trim(F.regexp_replace(column(text), f"{SPACE}+", " "))
+    text = column(text)
+    # Most text is printable ASCII with single spaces already, which is far cheaper to confirm than to rewrite.
+    is_tidy = text.rlike(r"^[ -~]*\z") & ~text.contains("  ")
+    return F.trim(F.when(is_tidy, text).otherwise(F.regexp_replace(text, f"{SPACE}+", " ")))
 
 
 def reverse_words(text: ColumnOrName) -> Column:

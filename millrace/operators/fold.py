@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from millrace.operators.slices import IS_SPLIT, SLICE, Sliced
+from millrace.operators.slices import IS_SPLIT, SLICE, TASK, Sliced
 
 START = "_start"
 ENTRY = "_entry"
 
-# A task replays this many events in well under a second, so cutting a shorter history would only add passes.
-FOLD_SLICE_ROWS = 250_000
+# Chaining slices takes extra passes, which a history of a few thousand events is not worth.
+FOLD_SLICE_ROWS = 4_000
 
 
 def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
@@ -52,13 +52,14 @@ def replay(
         # One short row per slice, and the number of slices has a fixed upper bound.
         rows = rows.join(F.broadcast(entry_states), unit, "left")
         rows = rows.withColumn(START, F.when(F.col(IS_SPLIT), F.col(ENTRY)).otherwise(F.col(START))).drop(ENTRY)
-    events = rows.drop(IS_SPLIT).repartition(*unit).sortWithinPartitions(*unit, *sliced.order)
+    events = sliced.deal(rows).drop(IS_SPLIT, TASK).sortWithinPartitions(*unit, *sliced.order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = state = None
         for batch in batches:
             before, after = [], []
-            for this, (start,), event in zip(*(_tuples(batch, names) for names in (unit, [START], inputs)), strict=True):
+            units, starts, arguments = (_tuples(batch, names) for names in (unit, [START], inputs))
+            for this, (start,), event in zip(units, starts, arguments, strict=True):
                 if this != current:
                     current, state = this, start
                 before.append(state)
@@ -71,16 +72,16 @@ def replay(
 
 
 def summarize_slices(
+    sliced: Sliced,
     rows: DataFrame,
-    key: str,
     order: Sequence[Column],
     summarize: Callable[[Iterator[tuple]], Iterable[tuple]],
     inputs: Sequence[str],
     outputs: Sequence[str],
 ) -> DataFrame:
-    """Stream each slice's ``inputs`` in order past ``summarize``, which returns rows of 64-bit ``outputs``."""
-    unit = [key, SLICE]
-    events = rows.repartition(*unit).sortWithinPartitions(*unit, *order).select(*unit, *inputs)
+    """Stream the ``inputs`` of each slice in ``rows`` past ``summarize``, which returns rows of 64-bit ``outputs``."""
+    unit = sliced.unit
+    events = sliced.deal(rows).sortWithinPartitions(*unit, *order).select(*unit, *inputs)
     schema = _with_numbers(events.select(*unit).schema, outputs)
     arrow_schema = to_arrow_schema(schema)
 

@@ -75,7 +75,8 @@ def _entry_holders(sliced: Sliced) -> DataFrame:
     """Find the holder with which each slice of a cut history begins."""
     (key,), unit, block = sliced.keys, sliced.unit, F.col(SLICE)
     busy = sliced.rows.where(IS_SPLIT)
-    moves = summarize_slices(busy, key, [o.desc() for o in sliced.order], _moves, [MEMBER, TAKES], ["entry", "exit"])
+    latest_first = [part.desc() for part in sliced.order]
+    moves = summarize_slices(sliced, busy, latest_first, _moves, [MEMBER, TAKES], ["entry", "exit"])
     moves = moves.withColumns({"entry": _holder("entry"), "exit": _holder("exit")})
 
     # Going up, each level merges the blocks of the level below in pairs.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.common import ColumnOrName, column
 from millrace.operators.missing import nan_to_null
-from millrace.operators.slices import IS_SPLIT, SLICE, Sliced, slice_groups
+from millrace.operators.slices import IS_SPLIT, SLICE, TASK, Sliced, slice_groups
 
 SEED = "_seed"
 
@@ -53,13 +53,14 @@ def _accumulate(
 ) -> DataFrame:
     sliced = slice_groups(df, keys, order_by)
     rows = sliced.rows.withColumns({**{name: spec.value for name, spec in running.items()}, SEED: F.lit(0)})
+    partition, order = sliced.unit, [column(SEED), *sliced.order]
     if sliced.cut_count:
-        rows = rows.unionByName(_seeds(sliced, running), allowMissingColumns=True)
-        rows = rows.repartition(*map(column, sliced.unit))
-    order = [F.col(SEED), *sliced.order]
-    so_far = {backward: _frame(sliced.unit, order, backward, Window.currentRow) for backward in (False, True)}
+        rows = sliced.deal(rows.unionByName(_seeds(sliced, running), allowMissingColumns=True))
+        partition = [*partition, TASK]
+    directions = {spec.backward for spec in running.values()}
+    so_far = {backward: _frame(partition, order, backward, Window.currentRow) for backward in directions}
     results = {name: spec.accumulate(column(name)).over(so_far[spec.backward]) for name, spec in running.items()}
-    return rows.withColumns(results).where(F.col(SEED) == 0).drop(SEED, SLICE, IS_SPLIT)
+    return rows.withColumns(results).where(F.col(SEED) == 0).drop(SEED, SLICE, IS_SPLIT, TASK)
 
 
 def running_total(

@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.common import ColumnOrName, column
@@ -93,9 +93,10 @@ def _chain(opening: int, trials: Mapping[int, list[_Trial]]) -> Iterator[tuple[i
         balance = balance + covering.net if covering else tried[0].tried_exit
 
 
-def _run_trials(guessed: DataFrame, key: str, order: Sequence[Column]) -> Iterator[tuple]:
+def _run_trials(sliced: Sliced, guessed: DataFrame) -> Iterator[tuple]:
     """Yield account, slice number, guess and trials for each slice. That is two short rows per slice."""
-    summary = summarize_slices(guessed, key, order, _try_slice, [ENTRY, CHANGE, FLOOR], [ENTRY, *_Trial._fields])
+    inputs, outputs = [ENTRY, CHANGE, FLOOR], [ENTRY, *_Trial._fields]
+    summary = summarize_slices(sliced, guessed, sliced.order, _try_slice, inputs, outputs)
     by_slice = defaultdict(list)
     for account, number, guess, *trial in summary.collect():
         by_slice[account, number, guess].append(_Trial(*trial))
@@ -110,7 +111,7 @@ def _entry_balances(sliced: Sliced) -> DataFrame:
     guessed, lookahead = busy.withColumn(ENTRY, F.col(START)), MAX_SLICES
     openings, trials = {}, defaultdict(dict)
     while True:
-        for account, number, guess, tried in _run_trials(guessed, key, sliced.order):
+        for account, number, guess, tried in _run_trials(sliced, guessed):
             openings.setdefault(account, guess)
             trials[account][number] = tried
         entries, retries = [], []

@@ -12,11 +12,18 @@ from millrace.functions.common import ColumnOrName, column
 from millrace.functions.parsing import WHOLE_NUMBER, matches
 from millrace.operators.missing import nan_to_null
 from millrace.operators.quantiles import QUARTILES, exact_quantiles
+from millrace.session import small_table
 
 # From narrow to wide: each type holds everything that the ones before it hold.
 INFERABLE_TYPES = ["int", "bigint", "double", "string"]
 FLOATING_POINT = r"-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|Infinity)|NaN"
 
+COLUMN_TYPES_SCHEMA = "position int, column_name string, data_type string, non_null_count bigint"
+DESCRIPTION_SCHEMA = """
+    column_name string, value_count bigint, mean double, std double,
+    min_value double, p25 double, p50 double, p75 double, max_value double
+"""
+
 
 def per_column(df: DataFrame, columns: Sequence[str], **measures: Callable[[Column], Column]) -> DataFrame:
     """Apply aggregates to each column. Returns ``position``, ``column_name`` and the measures, even without rows."""
@@ -49,14 +56,16 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
     Spark's own inference takes ``1d`` and ``2f`` for numbers, which would damage codes.
     """
-
-    def narrowest(text: Column) -> Column:
-        size = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1).otherwise(2)
-        rank = F.when(matches(text, WHOLE_NUMBER), size).when(matches(text, FLOATING_POINT), 2).when(text.isNotNull(), 3)
-        return F.max(rank)
-
-    measured = per_column(fields, fields.columns, data_type=narrowest, non_null_count=F.count)
-    return measured.withColumn("data_type", F.coalesce(F.get(F.lit(INFERABLE_TYPES), "data_type"), F.lit("string")))
+    text = column("text")
+    number = text.try_cast("bigint")
+    size = F.when(number.between(-(2**31), 2**31 - 1), 0).when(number.isNotNull(), 1).otherwise(2)
+    rank = F.when(matches(text, WHOLE_NUMBER), size).when(matches(text, FLOATING_POINT), 2).when(text.isNotNull(), 3)
+    # One test over all cells compiles to a tight loop. A copy of it per column would grow too large for that.
+    cells = fields.select(F.posexplode(F.array(*map(column, fields.columns))).alias("index", "text"))
+    measured = cells.groupBy("index").agg(F.max(rank), F.count(text)).collect()
+    found = {index: (INFERABLE_TYPES[widest], count) for index, widest, count in measured if count}
+    rows = [(index + 1, name, *found.get(index, ("string", 0))) for index, name in enumerate(fields.columns)]
+    return small_table(fields.sparkSession, rows, COLUMN_TYPES_SCHEMA)
 
 
 def _copies(df: DataFrame) -> DataFrame:
@@ -99,6 +108,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """Count, mean, sample deviation, extremes and exact quartiles of the listed, by default all, number columns."""
     if columns is None:
         columns = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    if not columns:
+        return small_table(df.sparkSession, [], DESCRIPTION_SCHEMA)
     numbers = nan_to_null(df.select(*[column(name).cast("double") for name in columns]))
     moments = per_column(
         numbers, columns, value_count=F.count, mean=F.avg, std=F.stddev_samp, min_value=F.min, max_value=F.max

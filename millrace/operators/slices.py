@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.functions.common import ColumnOrName, bind, column, identifier
+from millrace.functions.common import ColumnOrName, column, identifier
 from millrace.session import cached
 
 SLICE = "_slice"
 IS_SPLIT = "_is_split"
+TASK = "_task"
+POSITION = "_position"
 
 # There are about this many cuts at most, whatever the input. That bounds everything kept per slice.
 MAX_SLICES = 32_768
@@ -49,14 +51,11 @@ class Sliced:
         """The columns that tell one slice from all others."""
         return [*self.keys, SLICE] if self.cut_count or not self.keys else self.keys
 
-
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted cut points as a literal array, their number, and the hashes of the groups that they lie in."""
-
-    positions: Column
-    count: int
-    group_hashes: list[int]
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle sliced rows to the ``TASK`` of their slice. Unlike a hash, this never piles up one group's slices."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        first_task = f"pmod({_group_hash(map(identifier, self.keys))}, {tasks})"
+        return rows.withColumn(TASK, F.expr(f"int(({first_task} + {SLICE}) % {tasks})")).repartitionById(tasks, TASK)
 
 
 def slice_groups(
@@ -68,30 +67,32 @@ def slice_groups(
     Finding the cuts takes one scan of the key and order columns.
     """
     order = [column(part) for part in order_by]
-    parts = [*map(column, keys), *order]
-    position = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
-    cuts = _choose_cuts(df.select(position.alias("position")), len(keys), min_rows)
-    if cuts is None:
+    parts = [part.alias(f"part_{index}") for index, part in enumerate([*map(column, keys), *order])]
+    placed = df.withColumn(POSITION, F.struct(*parts))
+    cuts, large_groups = _choose_cuts(placed.select(POSITION), len(keys), min_rows)
+    if not cuts:
         return Sliced(df.withColumns({IS_SPLIT: F.lit(False), SLICE: F.lit(0)}), list(keys), order, 0)
 
-    # A small group whose hash collides with a large one's is merely treated as one long slice.
-    is_split = F.expr(f"{_group_hash(map(identifier, keys))} IN ({', '.join(map(str, cuts.group_hashes))})")
-    number = F.when(is_split, bind(position, lambda place: _cuts_up_to(place, cuts))).otherwise(0)
-    return Sliced(df.withColumns({IS_SPLIT: is_split, SLICE: number}), list(keys), order, cuts.count)
+    # A small group whose hash collides with a large one's is merely treated as having a single slice.
+    is_split = F.expr(f"{_group_hash(map(identifier, keys))} IN ({', '.join(map(str, large_groups))})")
+    rows = _count_cuts_passed(placed.withColumn(IS_SPLIT, is_split), cuts)
+    return Sliced(rows.drop(POSITION), list(keys), order, len(cuts))
 
 
 def _group_hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 
 
-def _cuts_up_to(position: Column, cuts: _Cuts) -> Column:
-    """Count the cuts at or before ``position`` by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts.positions, passed + step) <= position, passed + step).otherwise(passed)
-
-    halving_steps = F.lit([1 << power for power in reversed(range(cuts.count.bit_length()))])
-    return F.aggregate(halving_steps, F.lit(0), advance)
+def _count_cuts_passed(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Set ``SLICE`` to the number of cuts at or before a row. This binary search finds one bit per projection."""
+    positions = ArrayType(placed.schema[POSITION].dataType)
+    rows, found = placed.withColumn(SLICE, F.lit(0)), column(SLICE)
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[(1 << bit) - 1 :: 2 << bit])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), positions, EXACT_TIMES), found)
+        is_passed = column(IS_SPLIT) & (midpoint <= column(POSITION))
+        rows = rows.withColumn(SLICE, F.shiftleft(found, 1) + F.when(is_passed, 1).otherwise(0))
+    return rows
 
 
 def _one_in(positions: DataFrame, stride: int) -> DataFrame:
@@ -99,29 +100,34 @@ def _one_in(positions: DataFrame, stride: int) -> DataFrame:
 
     Unlike ``sample``, this filter moves below the joins and de-duplication that made the rows.
     """
-    return positions.where(F.xxhash64("position") <= -(2**63) + (2**64 - 1) // stride)
+    return positions.where(F.xxhash64(POSITION) <= -(2**63) + (2**64 - 1) // stride)
 
 
-def _choose_cuts(positions: DataFrame, key_count: int, min_rows: int) -> _Cuts | None:
-    """Cut wherever a slice's worth of the sorted sample lies within one group. ``None`` if that is nowhere."""
+def _choose_cuts(positions: DataFrame, key_count: int, min_rows: int) -> tuple[list[str], list[int]]:
+    """Return the sorted cut points, each as JSON, and the hashes of the groups that they lie in."""
     with cached(_one_in(positions, COUNTING_STRIDE)) as first_sample:
         rows = first_sample.count() * COUNTING_STRIDE
         even_share = rows // (positions.sparkSession.sparkContext.defaultParallelism * SLICES_PER_CORE)
         slice_rows = max(min_rows, min(even_share, LARGEST_SLICE_ROWS), rows // MAX_SLICES)
         if rows + COUNTING_STRIDE < slice_rows:
-            return None
+            return [], []
         stride = max(1, slice_rows // SAMPLES_PER_SLICE)
-        spacing = slice_rows // stride
         sample = _one_in(first_sample if stride >= COUNTING_STRIDE else positions, stride)
+        return _cut_sample(sample, key_count, spacing=slice_rows // stride)
 
-        def group_of(position: str) -> str:
-            return _group_hash(f"{position}.part_{index}" for index in range(key_count))
-
-        ends_a_slice = f"i > 0 AND i % {spacing} = 0 AND {group_of('cut')} = {group_of(f'get(sample, i - {spacing})')}"
-        # The sample holds about MAX_SLICES * SAMPLES_PER_SLICE positions at most, so it fits in one row.
-        in_order = sample.agg(F.sort_array(F.collect_set("position")).alias("sample"))
-        chosen = in_order.selectExpr(f"filter(sample, (cut, i) -> {ends_a_slice}) AS cuts")
-        hashes = F.expr(f"array_distinct(transform(cuts, cut -> {group_of('cut')}))")
-        as_json, count, group_hashes = chosen.select(F.to_json("cuts", EXACT_TIMES), F.size("cuts"), hashes).first()
-    literal = F.from_json(F.lit(as_json), ArrayType(positions.schema[0].dataType), EXACT_TIMES)
-    return _Cuts(literal, count, group_hashes) if count else None
+
+def _cut_sample(sample: DataFrame, key_count: int, spacing: int) -> tuple[list[str], list[int]]:
+    """Cut the sorted sample at even steps, wherever one group fills a whole step on both sides."""
+
+    def group_of(position: str) -> str:
+        return _group_hash(f"{position}.part_{index}" for index in range(key_count))
+
+    is_cut = f"""
+        i % {spacing} = 0 AND i BETWEEN {spacing} AND size(sample) - {spacing} - 1
+        AND {group_of(f"get(sample, i - {spacing})")} = {group_of(f"get(sample, i + {spacing})")}
+    """
+    # The sample holds about MAX_SLICES * SAMPLES_PER_SLICE positions at most, so it fits in one row.
+    in_order = sample.agg(F.sort_array(F.collect_set(POSITION)).alias("sample"))
+    chosen = in_order.selectExpr(f"filter(sample, (cut, i) -> {is_cut}) AS cuts")
+    as_json = F.transform("cuts", lambda cut: F.to_json(cut, EXACT_TIMES))
+    return tuple(chosen.select(as_json, F.expr(f"array_distinct(transform(cuts, cut -> {group_of('cut')}))")).first())

@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.common import column
 from millrace.functions.parsing import CLOCK_TIME, ISO_DATE
 from millrace.functions.text import NOT_SPACE, SPACE, squeeze
 from millrace.operators.ordered import first_rows, first_rows_per_group, running_max
@@ -21,20 +22,27 @@ from millrace.sources.text import read_lines
 STANDARD_LEVELS = ["INFO", "WARNING", "ERROR"]
 ERROR = "ERROR"
 
-ENTRY_HEAD = rf"^{SPACE}*+({ISO_DATE}{SPACE}++{CLOCK_TIME}{SPACE}++{NOT_SPACE}++)"
+# How an entry begins once its words are joined by single spaces. The time is always this long.
+ENTRY_HEAD = f"^{ISO_DATE} {CLOCK_TIME} "
+TIME_WIDTH = len("yyyy-MM-dd HH:mm:ss")
+
+
+def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The ``file_name`` and ``log_line`` of every line of the files below a folder."""
+    return read_lines(spark, log_dir).withColumnRenamed("line", "log_line")
 
 
 def parse_lines(lines: DataFrame, text: str = "log_line") -> DataFrame:
     """Add ``log_ts``, ``level``, ``message`` and ``is_malformed`` to a table or stream of lines."""
-    head = squeeze(F.regexp_extract(text, ENTRY_HEAD, 1))
-    log_ts = F.substring(head, 1, 19).try_cast("timestamp_ntz")
-    return lines.select(
-        "*",
-        log_ts.alias("log_ts"),
-        F.when(log_ts.isNotNull(), F.substr(head, F.lit(21))).alias("level"),
-        F.when(log_ts.isNotNull(), squeeze(F.regexp_replace(text, ENTRY_HEAD, ""))).alias("message"),
-        log_ts.isNull().alias("is_malformed"),
-    )
+    words, is_entry = column("_words"), column("log_ts").isNotNull()
+    log_ts = F.when(words.rlike(ENTRY_HEAD), F.substring(words, 1, TIME_WIDTH).try_cast("timestamp_ntz"))
+    time_and_level = F.substring_index(words, " ", 3)
+    fields = {
+        "level": F.when(is_entry, F.substring_index(time_and_level, " ", -1)),
+        "message": F.when(is_entry, F.substr(words, F.length(time_and_level) + 2)),
+        "is_malformed": ~is_entry,
+    }
+    return lines.withColumn("_words", squeeze(text)).withColumn("log_ts", log_ts).withColumns(fields).drop("_words")
 
 
 def error_entries(lines: DataFrame, text: str = "log_line") -> DataFrame:
@@ -51,7 +59,8 @@ def summarize(parsed: DataFrame) -> DataFrame:
     """One row, from one scan: line counts, the most frequent level and the most frequent error."""
     level = F.col("level")
     by_message = parsed.groupBy("level", F.when(level == ERROR, F.col("message")).alias("error")).count()
-    by_level = by_message.groupBy("level").agg(F.sum("count").alias("lines"), _most_frequent("error", "count").alias("top"))
+    top_error = _most_frequent("error", "count").alias("top")
+    by_level = by_message.groupBy("level").agg(F.sum("count").alias("lines"), top_error)
 
     def lines_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
@@ -68,7 +77,7 @@ def summarize(parsed: DataFrame) -> DataFrame:
 
 def report(spark: SparkSession, log_dir: str) -> DataFrame:
     """Summarize all log files below a folder."""
-    return summarize(parse_lines(read_lines(spark, log_dir), "line"))
+    return summarize(parse_lines(read_log_lines(spark, log_dir)))
 
 
 def level_counts(parsed: DataFrame) -> DataFrame:

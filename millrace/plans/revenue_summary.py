@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.money import add_tallies, negate_tally, tally, tally_total
-from millrace.plans.sales import REVENUE_KEYS, add_metrics
+from millrace.plans.sales import REVENUE_KEYS, with_order_month
+from millrace.session import small_table
 from millrace.sinks.keyed_table import KeyedTable
 
 AMOUNTS = ("sales", "profit")
+SUMMARY_SCHEMA = """
+    region string, order_year int, order_month int, line_count bigint, total_sales double, total_profit double
+"""
 
 
 class RevenueSummary:
@@ -38,10 +42,12 @@ class RevenueSummary:
 
     def read(self) -> DataFrame:
         """Lines, total sales and total profit per region and month, as of the last refresh."""
+        if self.table.version().number == 0:
+            return small_table(self.table.spark, [], SUMMARY_SCHEMA)
         totals = [tally_total(amount).alias(f"total_{amount}") for amount in AMOUNTS]
         return self.table.read().select(*REVENUE_KEYS, "line_count", *totals)
 
 
 def _partial_sums(lines: DataFrame) -> DataFrame:
     sums = [tally(amount).alias(amount) for amount in AMOUNTS]
-    return add_metrics(lines).groupBy(*REVENUE_KEYS).agg(F.count("*").alias("line_count"), *sums)
+    return with_order_month(lines).groupBy(*REVENUE_KEYS).agg(F.count("*").alias("line_count"), *sums)

@@ -51,15 +51,15 @@ def clean(typed: DataFrame) -> DataFrame:
     return kept.select(*[name for name in typed.columns if name not in dates], *dates)
 
 
+def with_order_month(lines: DataFrame) -> DataFrame:
+    """Add ``order_year`` and ``order_month``, which are null with the order date."""
+    return lines.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+
+
 def add_metrics(cleaned: DataFrame) -> DataFrame:
     """Add each line's profit margin, order year, order month and whether it made a profit."""
-    return cleaned.select(
-        "*",
-        percentage("profit", "sales").alias("profit_margin_pct"),
-        F.year("order_date").alias("order_year"),
-        F.month("order_date").alias("order_month"),
-        (F.col("profit") > 0).alias("is_profitable"),
-    )
+    lines = cleaned.withColumn("profit_margin_pct", percentage("profit", "sales"))
+    return with_order_month(lines).withColumn("is_profitable", F.col("profit") > 0)
 
 
 def enrich(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

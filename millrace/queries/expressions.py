@@ -112,7 +112,10 @@ def json_object_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_array_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order message's second city, and the product names of its lines in the order of their positions."""
-    arrays = {name: json_values.as_array(json_values.member("message", name)) for name in ("cities", "lines")}
+    arrays = {
+        "cities": json_values.as_array(json_values.member("message", "cities")),
+        "lines": json_values.as_records(json_values.member("message", "lines")),
+    }
     messages = _parsed_messages(spark, data_dir).withColumns(arrays)
     return messages.select(
         "message_id",

@@ -10,29 +10,18 @@ from millrace.queries import sql
 from millrace.queries.bank import LEDGER
 from millrace.queries.lending import DECIDED_LOANS
 from millrace.session import scratch_folder
-from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
 from millrace.sources.delimited import text_schema
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming import aggregates
-from millrace.streaming.batches import keep_current
-from millrace.streaming.ledger import LiveLedger
-from millrace.streaming.lending import LiveLending
-
-TXN_SCHEMA = "txn_id bigint, account_id bigint, txn_type string, amount decimal(12,2), txn_ts timestamp_ntz"
-LOAN_EVENT_SCHEMA = "event_id bigint, book_id bigint, member_id bigint, event_type string, event_ts timestamp_ntz"
-
-
-def _caught_up(totals: DataFrame, keys: list[str]) -> DataFrame:
-    folder = scratch_folder(totals.sparkSession, "stream")
-    table = KeyedTable(totals.sparkSession, f"{folder}/totals", keys, COMPACT_BYTES)
-    keep_current(totals, table, f"{folder}/checkpoint").awaitTermination()
-    return table.read()
+from millrace.streaming.batches import follow_totals
+from millrace.streaming.ledger import TXN_SCHEMA, LiveLedger
+from millrace.streaming.lending import LOAN_EVENT_SCHEMA, LiveLending
 
 
 def stream_revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit per region and month, kept current while raw sales records stream in."""
     records = stream_table(spark, data_dir, "order_feed", text_schema(NAMES))
-    return _caught_up(aggregates.revenue_totals(records), REVENUE_KEYS)
+    return follow_totals(aggregates.revenue_totals(records), REVENUE_KEYS, scratch_folder(spark, "revenue"))
 
 
 STREAM_REVENUE_BY_REGION_MONTH_SQL = f"""
@@ -47,7 +36,7 @@ FROM typed WHERE row_id IS NOT NULL GROUP BY ALL
 def stream_log_hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log entries per hour and level, kept current while log lines stream in."""
     lines = stream_table(spark, data_dir, "server_log", "log_line string")
-    return _caught_up(aggregates.hourly_levels(lines), aggregates.HOURLY_KEYS)
+    return follow_totals(aggregates.hourly_levels(lines), aggregates.HOURLY_KEYS, scratch_folder(spark, "levels"))
 
 
 STREAM_LOG_HOURLY_LEVELS_SQL = f"""

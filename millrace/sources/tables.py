@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import storage
@@ -13,16 +14,18 @@ ROW_GROUP_BYTES = 128 << 20
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table, which may be one file or a folder of files.
 
-    A table with fewer row groups than there are cores leaves most cores idle. Ahead of costly per-row work,
+    A table with far fewer row groups than there are cores leaves most cores idle. Ahead of costly per-row work,
     ``spread`` deals such a table out to all of them. A larger table is never shuffled for this.
     """
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(table.inputFiles()) < cores:
-        if sum(file.size for file in storage.list_files(spark, path)) < cores * ROW_GROUP_BYTES:
-            return table.repartition(cores)
-    return table
+    if not spread or len(table.inputFiles()) >= cores:
+        return table
+    if sum(file.size for file in storage.list_files(spark, path)) >= cores * ROW_GROUP_BYTES:
+        return table
+    busy_tasks = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(cores) if busy_tasks * 2 < cores else table
 
 
 def stream_table(

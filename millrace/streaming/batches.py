@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.session import cached
-from millrace.sinks.keyed_table import KeyedTable
+from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
 
 
 def start_batches(
@@ -35,7 +35,20 @@ def is_applied(table: KeyedTable, batch_id: int) -> bool:
     return progress is not None and progress >= batch_id
 
 
-def keep_current(totals: DataFrame, table: KeyedTable, checkpoint_path: str, every: str | None = None) -> StreamingQuery:
+def keep_current(
+    totals: DataFrame, table: KeyedTable, checkpoint_path: str, every: str | None = None
+) -> StreamingQuery:
     """Upsert the changed groups of a streaming aggregate. They are whole totals, so writing them twice is harmless."""
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed, progress=batch_id)
+
     table.create_if_absent(totals.schema)
-    return start_batches(totals, lambda changed, batch_id: table.upsert(changed, progress=batch_id), checkpoint_path, every)
+    return start_batches(totals, store, checkpoint_path, every)
+
+
+def follow_totals(totals: DataFrame, keys: Sequence[str], folder: str, every: str | None = None) -> DataFrame:
+    """Run :func:`keep_current` with its table and checkpoint below ``folder``. Returns the table once it stops."""
+    table = KeyedTable(totals.sparkSession, f"{folder}/totals", keys, COMPACT_BYTES)
+    keep_current(totals, table, f"{folder}/checkpoint", every).awaitTermination()
+    return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 import pytest
@@ -40,3 +41,10 @@ def spark() -> SparkSession:
 def table(spark: SparkSession) -> Callable[[str, Iterable[Sequence]], DataFrame]:
     """Build a table from a schema and rows."""
     return lambda schema, rows: small_table(spark, rows, schema)
+
+
+@pytest.fixture
+def jdbc_url(spark: SparkSession) -> str:
+    """A new database in the Derby that Spark bundles. It lives inside the test's own process and keeps no log."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
