@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.common import ColumnOrName, column
+from millrace.functions.common import ColumnOrName, column, identifier
 from millrace.functions.parsing import convert
 from millrace.functions.text import standardize
 
@@ -51,7 +51,8 @@ def map_and_cast(
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast the listed columns in place. A value that does not fit becomes null."""
-    return df.select(*[column(name).try_cast(types[name]) if name in types else column(name) for name in df.columns])
+    casts = {name: f"try_cast({identifier(name)} AS {to}) AS {identifier(name)}" for name, to in types.items()}
+    return df.selectExpr(*[casts.get(name, identifier(name)) for name in df.columns])
 
 
 def text_columns(df: DataFrame) -> list[str]:

@@ -79,9 +79,12 @@ def summarize_slices(
     inputs: Sequence[str],
     outputs: Sequence[str],
 ) -> DataFrame:
-    """Stream the ``inputs`` of each slice in ``rows`` past ``summarize``, which returns rows of 64-bit ``outputs``."""
-    unit = sliced.unit
-    events = sliced.deal(rows).sortWithinPartitions(*unit, *order).select(*unit, *inputs)
+    """Stream the ``inputs`` of each slice in ``rows`` past ``summarize``, which returns rows of 64-bit ``outputs``.
+
+    Each of those rows begins with its slice's ``unit`` and its group's ``START``.
+    """
+    unit = [*sliced.unit, START]
+    events = sliced.deal(rows).sortWithinPartitions(*sliced.unit, *order).select(*unit, *inputs)
     schema = _with_numbers(events.select(*unit).schema, outputs)
     arrow_schema = to_arrow_schema(schema)
 

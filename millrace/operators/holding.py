@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.common import ColumnOrName, column
+from millrace.functions.numbers import is_odd
 from millrace.operators.fold import ENTRY, FOLD_SLICE_ROWS, START, replay, summarize_slices
 from millrace.operators.slices import IS_SPLIT, SLICE, Sliced, slice_groups
 from millrace.session import materialize
@@ -73,26 +74,34 @@ def _pass_through(states: DataFrame, moves: DataFrame, unit: list[str]) -> DataF
 
 def _entry_holders(sliced: Sliced) -> DataFrame:
     """Find the holder with which each slice of a cut history begins."""
-    (key,), unit, block = sliced.keys, sliced.unit, F.col(SLICE)
-    busy = sliced.rows.where(IS_SPLIT)
-    latest_first = [part.desc() for part in sliced.order]
-    moves = summarize_slices(sliced, busy, latest_first, _moves, [MEMBER, TAKES], ["entry", "exit"])
-    moves = moves.withColumns({"entry": _holder("entry"), "exit": _holder("exit")})
-
-    # Going up, each level merges the blocks of the level below in pairs.
+    busy, latest_first = sliced.rows.where(IS_SPLIT), [part.desc() for part in sliced.order]
+    summary = summarize_slices(sliced, busy, latest_first, _moves, [MEMBER, TAKES], ["entry", "exit"])
+    summary = materialize(summary.withColumns({name: _holder(name) for name in (START, "entry", "exit")}), "moves")
+    histories = summary.groupBy(*sliced.keys, F.col(START).alias("entry"))
+    histories = histories.agg(F.min(SLICE).alias("first_slice"), F.max(SLICE).alias("last_slice"))
+    earlier_halves = _merge_blocks(summary.drop(START), sliced.unit, levels=sliced.cut_count.bit_length())
+    entries = _split_blocks(histories, earlier_halves, sliced.unit)
+    return materialize(entries.select(*sliced.unit, F.col("entry.member").alias(ENTRY)), "entry-holders")
+
+
+def _merge_blocks(moves: DataFrame, unit: list[str], levels: int) -> list[DataFrame]:
+    """Go up the tree, merging blocks of slices in pairs. Returns, per level, the moves of each pair's earlier half."""
     earlier_halves = []
-    for _ in range(sliced.cut_count.bit_length()):
-        moves = materialize(moves, "holder-moves")
-        earlier, later = (moves.where(block % 2 == half).withColumn(SLICE, F.shiftright(block, 1)) for half in (0, 1))
+    for level in range(levels):
+        moves = materialize(moves, "block-moves") if level else moves
+        pairs = moves.withColumns({"is_later": is_odd(SLICE), SLICE: F.shiftright(SLICE, 1)})
+        earlier, later = (pairs.where(half).drop("is_later") for half in ("NOT is_later", "is_later"))
         earlier_halves.append(earlier)
         moves = _pass_through(earlier, later, unit).unionByName(later.join(earlier, [*unit, "entry"], "left_anti"))
+    return earlier_halves
+
 
-    # Going down, a block's earlier half begins as the block does, and its later half as the earlier one ends.
-    blocks = busy.groupBy(key, _holder(START).alias("entry")).agg(F.min(block).alias("lo"), F.max(block).alias("hi"))
-    blocks = blocks.withColumn(SLICE, F.lit(0))
+def _split_blocks(histories: DataFrame, earlier_halves: Sequence[DataFrame], unit: list[str]) -> DataFrame:
+    """Go down the tree: a block's earlier half begins as the block does, and its later half as the earlier one ends."""
+    blocks, span = histories.withColumn(SLICE, F.lit(0)), ["first_slice", "last_slice"]
     for level, earlier in reversed(list(enumerate(earlier_halves))):
         both = _pass_through(blocks.withColumn("exit", F.col("entry")), earlier, unit)
-        halves = both.select(*unit, "lo", "hi", F.posexplode(F.array("entry", "exit")).alias("half", "entry"))
-        halves = halves.withColumn(SLICE, block * 2 + F.col("half")).drop("half")
-        blocks = halves.where(block.between(F.shiftright("lo", level), F.shiftright("hi", level)))
-    return materialize(blocks.select(*unit, F.col("entry.member").alias(ENTRY)), "entry-holders")
+        halves = both.select(*unit, *span, F.posexplode(F.array("entry", "exit")).alias("half", "entry"))
+        halves = halves.withColumn(SLICE, F.col(SLICE) * 2 + F.col("half")).drop("half")
+        blocks = halves.where(F.col(SLICE).between(*[F.shiftright(end, level) for end in span]))
+    return blocks

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from millrace.functions.common import column
+from millrace.functions.common import column, identifier
 from millrace.operators.columns import text_columns
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Leave null as the only way in which a number can be missing."""
     floating = [name for name, data_type in df.dtypes if data_type in ("float", "double")]
-    return df.withColumns({name: F.when(~F.isnan(column(name)), column(name)) for name in floating})
+    return df.withColumns({name: F.expr(f"nanvl({identifier(name)}, NULL)") for name in floating})
 
 
 def empty_to_null(df: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def drop_incomplete_rows(
     names = df.columns if subset is None else subset
     if min_values is None:
         min_values = len(names) if how == "any" else 1
-    return nan_to_null(df.dropna(thresh=min_values, subset=[f"`{name.replace('`', '``')}`" for name in names]))
+    return nan_to_null(df.dropna(thresh=min_values, subset=[identifier(name) for name in names]))
 
 
 def fill_by_column(df: DataFrame, values: Mapping[str, Any], suffix: str = "") -> DataFrame:

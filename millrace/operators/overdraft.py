@@ -64,7 +64,7 @@ def _next_balance(balance: int, change: int, floor: int) -> int:
     return balance + change if change >= 0 or balance + change >= floor else balance
 
 
-def _try_slice(events: Iterator[tuple[int, int, int]]) -> list[tuple[int, ...]]:
+def _try_slice(events: Iterator[tuple[int, int, int]]) -> list[_Trial]:
     """Run a slice from its guessed balance and, alongside, as if nothing were refused."""
     net = unrefused_net = 0
     lowest, highest, unrefused_lowest = -UNBOUNDED, UNBOUNDED, -UNBOUNDED
@@ -78,10 +78,7 @@ def _try_slice(events: Iterator[tuple[int, int, int]]) -> list[tuple[int, ...]]:
                 continue
             lowest = max(lowest, needed)
         net += change
-    return [
-        (guess, *_Trial(unrefused_lowest, UNBOUNDED, unrefused_net, guess + net)),
-        (guess, *_Trial(lowest, highest, net, guess + net)),
-    ]
+    return [_Trial(unrefused_lowest, UNBOUNDED, unrefused_net, guess + net), _Trial(lowest, highest, net, guess + net)]
 
 
 def _chain(opening: int, trials: Mapping[int, list[_Trial]]) -> Iterator[tuple[int, int, bool]]:
@@ -94,12 +91,11 @@ def _chain(opening: int, trials: Mapping[int, list[_Trial]]) -> Iterator[tuple[i
 
 
 def _run_trials(sliced: Sliced, guessed: DataFrame) -> Iterator[tuple]:
-    """Yield account, slice number, guess and trials for each slice. That is two short rows per slice."""
-    inputs, outputs = [ENTRY, CHANGE, FLOOR], [ENTRY, *_Trial._fields]
-    summary = summarize_slices(sliced, guessed, sliced.order, _try_slice, inputs, outputs)
+    """Yield each slice's account, number, opening balance and trials. That is two short rows per slice."""
+    summary = summarize_slices(sliced, guessed, sliced.order, _try_slice, [ENTRY, CHANGE, FLOOR], _Trial._fields)
     by_slice = defaultdict(list)
-    for account, number, guess, *trial in summary.collect():
-        by_slice[account, number, guess].append(_Trial(*trial))
+    for account, number, opening, *trial in summary.collect():
+        by_slice[account, number, opening].append(_Trial(*trial))
     return ((*unit, trials) for unit, trials in by_slice.items())
 
 
@@ -111,8 +107,8 @@ def _entry_balances(sliced: Sliced) -> DataFrame:
     guessed, lookahead = busy.withColumn(ENTRY, F.col(START)), MAX_SLICES
     openings, trials = {}, defaultdict(dict)
     while True:
-        for account, number, guess, tried in _run_trials(sliced, guessed):
-            openings.setdefault(account, guess)
+        for account, number, opening, tried in _run_trials(sliced, guessed):
+            openings[account] = opening
             trials[account][number] = tried
         entries, retries = [], []
         for account, opening in openings.items():

@@ -69,7 +69,8 @@ def running_balances(accounts: DataFrame, txns: DataFrame) -> DataFrame:
 
 def transfer_legs(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Post each transfer between two known accounts as a debit and a credit. Others post nothing."""
-    transfers = txns.where((F.col("txn_type") == "transfer") & F.col("amount").isNotNull())
+    # Removing copies after the joins would reuse their partitioning, and Spark would then not split a hot account.
+    transfers = txns.where((F.col("txn_type") == "transfer") & F.col("amount").isNotNull()).distinct()
     for party in ("account_id", "to_account_id"):
         transfers = transfers.join(accounts.select(F.col("account_id").alias(party)), party, "left_semi")
 
@@ -84,7 +85,7 @@ def transfer_legs(accounts: DataFrame, txns: DataFrame) -> DataFrame:
 
     debit = leg("debit", "account_id", "to_account_id", -F.col("amount"))
     credit = leg("credit", "to_account_id", "account_id", F.col("amount"))
-    return transfers.distinct().select("txn_id", F.inline(F.array(debit, credit)))
+    return transfers.select("txn_id", F.inline(F.array(debit, credit)))
 
 
 def decide_requests(requests: DataFrame, order_by: Sequence[str], min_slice_rows: int = FOLD_SLICE_ROWS) -> DataFrame:

@@ -22,7 +22,7 @@ from millrace.functions.parsing import whole_number
 from millrace.operators.columns import map_and_cast
 from millrace.operators.merge import advance_mark, after_mark
 from millrace.plans.sales_feed import ORDER_FIELDS
-from millrace.session import small_table
+from millrace.session import side_jobs, small_table
 from millrace.sinks.files import write_parquet
 from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable, MergeCounts
 from millrace.sources.landing import Delivery, LandingFolder
@@ -33,6 +33,9 @@ ORDER_HEADERS = [field.header for field in ORDER_FIELDS]
 ORDER_COLUMNS = [field.name for field in ORDER_FIELDS]
 ORDER_TYPES = ", ".join(f"{field.name} {field.data_type}" for field in ORDER_FIELDS)
 ORDERS_SCHEMA = f"{ORDER_TYPES}, load_timestamp timestamp_ntz"
+SET_ASIDE_SCHEMA = f"""
+    {ORDER_TYPES}, raw_row_id string, raw_order_date string, file_name string, disposition string, run_no int
+"""
 
 # Rescans run every hour, six minutes past.
 RESCAN_EVERY = timedelta(hours=1)
@@ -92,7 +95,7 @@ class Warehouse:
         self.path = path
         self.staging_path = f"{path}/staging_orders"
         self.set_aside_path = f"{path}/set_aside"
-        self.orders = KeyedTable(spark, f"{path}/orders", ["row_id"], COMPACT_BYTES)
+        self.orders = KeyedTable(spark, f"{path}/orders", ["row_id"], ORDERS_SCHEMA, COMPACT_BYTES)
         self.control = ControlTable(spark, f"{path}/watermark_control", "orders")
 
     def exclusive_run(self) -> AbstractContextManager[None]:
@@ -101,7 +104,8 @@ class Warehouse:
 
     def set_aside(self) -> DataFrame:
         """The rows that loads ``rejected`` or ``skipped``, by ``disposition`` and ``run_no``."""
-        return self.spark.read.parquet(self.set_aside_path)
+        folders = [self.set_aside_path] if storage.exists(self.spark, self.set_aside_path) else []
+        return self.spark.read.schema(SET_ASIDE_SCHEMA).parquet(*folders)
 
 
 def disposition(is_new: Column) -> Column:
@@ -155,10 +159,11 @@ def load_records(
     with warehouse.exclusive_run():
         last_run, mark = warehouse.control.last_run()
         batch = _stage(records, mark, warehouse.staging_path)
-        if set_aside and batch.rejected + batch.skipped:
-            left_out = batch.rows.where("disposition <> 'taken'").drop("place")
-            write_parquet(left_out, f"{warehouse.set_aside_path}/run_no={last_run + 1}")
-        merged = _merge(batch, loaded_at, warehouse.orders.create_if_absent(ORDERS_SCHEMA))
+        with side_jobs(warehouse.spark) as start:
+            if set_aside and batch.rejected + batch.skipped:
+                left_out = batch.rows.where("disposition <> 'taken'").drop("place")
+                start(write_parquet, left_out, f"{warehouse.set_aside_path}/run_no={last_run + 1}")
+            merged = _merge(batch, loaded_at, warehouse.orders)
         run = LoadRun(
             run_no=last_run + 1,
             file_name=source,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.common import column
 from millrace.functions.parsing import CLOCK_TIME, ISO_DATE
-from millrace.functions.text import NOT_SPACE, SPACE, squeeze
+from millrace.functions.text import NOT_SPACE, squeeze
 from millrace.operators.ordered import first_rows, first_rows_per_group, running_max
 from millrace.sinks.windows import backfill, read_windows
 from millrace.sources.text import read_lines

@@ -14,7 +14,7 @@ from millrace.functions.parsing import slash_date
 from millrace.operators.columns import map_and_cast
 from millrace.operators.validation import field_problems
 from millrace.plans.sales_feed import FIELDS, HEADERS, NAMES
-from millrace.sinks.files import publish, write_csv, write_parquet
+from millrace.sinks.files import publishing, write_csv, write_parquet
 from millrace.sources.delimited import read_csv
 
 log = logging.getLogger(__name__)
@@ -80,9 +80,8 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
 def stage_counts(typed: DataFrame) -> DataFrame:
     """One row with the counts that a run would report, from the id field alone. Adding metrics drops no line."""
     raw, kept = F.count("*"), F.count("row_id")
-    return typed.agg(
-        raw.alias("raw_rows"), kept.alias("cleaned_rows"), (raw - kept).alias("dropped_rows"), kept.alias("derived_rows")
-    )
+    counts = {"raw_rows": raw, "cleaned_rows": kept, "dropped_rows": raw - kept, "derived_rows": kept}
+    return typed.agg(*[count.alias(name) for name, count in counts.items()])
 
 
 def run_sales_etl(spark: SparkSession, input_path: str, output_dir: str) -> SalesRun:
@@ -96,10 +95,11 @@ def run_sales_etl(spark: SparkSession, input_path: str, output_dir: str) -> Sale
         return rows.observe(stages[stage], F.count("*").alias("rows"))
 
     try:
-        typed = counted(read_typed_sales(spark, input_path), "raw")
-        cleaned = publish(counted(clean(typed), "cleaned"), output_dir, "cleaned_sales")
-        derived = publish(counted(add_metrics(cleaned), "derived"), output_dir, "derived_sales")
-        revenue = publish(monthly_revenue(derived), output_dir, "revenue_by_region_month")
+        with publishing(spark, output_dir) as publish:
+            typed = counted(read_typed_sales(spark, input_path), "raw")
+            cleaned = publish(counted(clean(typed), "cleaned"), "cleaned_sales")
+            derived = publish(counted(add_metrics(cleaned), "derived"), "derived_sales")
+            revenue = publish(monthly_revenue(derived), "revenue_by_region_month")
     except Exception:
         log.exception("the sales job failed on %s", input_path)
         raise

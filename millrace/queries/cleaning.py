@@ -202,10 +202,13 @@ FROM games
 def impute_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critic scores and total sales beside their values imputed by median, by mean and by mode."""
     games = _games(spark, data_dir).select("line_no", *SCORE_AND_SALES)
-    strategies = {"median": "lower_median", "mean": "mean", "mode": "mode"}
-    learned = {label: imputation.learn_fill_values(games, SCORE_AND_SALES, how) for label, how in strategies.items()}
-    labelled = {label: games.select("line_no", F.lit(label).alias("strategy"), *SCORE_AND_SALES) for label in learned}
-    return append_rows(*[imputation.apply_fill_values(labelled[label], learned[label], "_imputed") for label in learned])
+
+    def imputed(label: str, strategy: imputation.Strategy) -> DataFrame:
+        learned = imputation.learn_fill_values(games, SCORE_AND_SALES, strategy)
+        labelled = games.select("line_no", F.lit(label).alias("strategy"), *SCORE_AND_SALES)
+        return imputation.apply_fill_values(labelled, learned, suffix="_imputed")
+
+    return append_rows(imputed("median", "lower_median"), imputed("mean", "mean"), imputed("mode", "mode"))
 
 
 def _lower_median(name: str, rows: str) -> str:

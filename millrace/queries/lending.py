@@ -43,7 +43,9 @@ def lending_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("event_id", "book_id", "member_id", "outcome", "holder_id")
 
 
-LENDING_STATE_SQL = f"WITH RECURSIVE {DECIDED_LOANS} SELECT event_id, book_id, member_id, outcome, holder_id FROM decided"
+LENDING_STATE_SQL = f"""
+WITH RECURSIVE {DECIDED_LOANS} SELECT event_id, book_id, member_id, outcome, holder_id FROM decided
+"""
 
 
 def library_catalog_status(spark: SparkSession, data_dir: str) -> DataFrame:

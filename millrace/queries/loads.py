@@ -121,7 +121,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after upserting the newest delivery over all earlier ones, with what happened to each row."""
     landing_files, feed = _deliveries(spark, data_dir)
     deliveries = load_audit.split_newest_delivery(landing_files, load_audit.converted_lines(feed))
-    target = KeyedTable(spark, scratch_folder(spark, "orders"), ["row_id"], COMPACT_BYTES)
+    target = KeyedTable(spark, scratch_folder(spark, "orders"), ["row_id"], compact_bytes=COMPACT_BYTES)
     return merge_deliveries([lines.select(*MERGED_COLUMNS) for lines in deliveries], target)
 
 
@@ -137,11 +137,12 @@ FROM latest QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY is_newest DE
 def load_audit_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's ``load_timestamp`` after merging the newest delivery: set on insert and kept on update."""
     landing_files, feed = _deliveries(spark, data_dir)
-    stamped = _usable_lines(feed).join(landing_files, "file_name", "left")
-    stamped = stamped.select("row_id", "record_no", "file_name", "order_date", F.col("landed_at").alias("load_timestamp"))
+    arrivals = landing_files.withColumnRenamed("landed_at", "load_timestamp")
+    lines = _usable_lines(feed).select("file_name", "row_id", "record_no", "order_date")
+    stamped = lines.join(arrivals, "file_name", "left")
     stored, delivered = (
-        latest_per_key(lines, ["row_id"], ["order_date", "record_no"])
-        for lines in load_audit.split_newest_delivery(landing_files, stamped)
+        latest_per_key(side, ["row_id"], ["order_date", "record_no"])
+        for side in load_audit.split_newest_delivery(landing_files, stamped)
     )
     return upsert(stored, delivered, ["row_id"], insert_only=["load_timestamp"]).drop("file_name")
 

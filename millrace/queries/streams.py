@@ -64,7 +64,7 @@ replay AS (
     SELECT account_id, 0::BIGINT AS n, false AS accepted, opening AS balance FROM terms
     UNION ALL
     SELECT s.account_id, s.n,
-           coalesce(NOT is_late AND amount > 0 AND (txn_type = 'deposit' OR amount <= balance + overdraft), false) AS ok,
+           (NOT is_late AND amount > 0 AND (txn_type = 'deposit' OR amount <= balance + overdraft)) IS TRUE AS ok,
            balance + CASE WHEN ok THEN signed_amount ELSE 0 END
     FROM replay r JOIN steps s ON s.account_id = r.account_id AND s.n = r.n + 1
 )

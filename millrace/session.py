@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,6 +69,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(action, *arguments)``, which runs an action beside the block, on the cores that it leaves idle.
+
+    The block ends when all its actions have, and raises the first of their failures.
+    """
+    started = []
+
+    def start(action: Callable, *arguments: object) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+    for job in started:
+        job.result()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few rows of metadata, such as a file listing, into a table whose size the planner knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.common import column
 from millrace.operators.profiling import null_counts
-from millrace.session import small_table
+from millrace.session import side_jobs, small_table
 from millrace.sources.delimited import DOUBLED_QUOTES
 
 
@@ -42,11 +43,20 @@ def write_lines(lines: DataFrame, path: str, mode: Literal["overwrite", "append"
     lines.write.mode(mode).text(path)
 
 
-def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace ``<name>.parquet`` and the headed CSV copy ``<name>_csv``, computing ``df`` once."""
-    table = write_parquet(df, f"{folder}/{name}.parquet")
-    write_csv(table, f"{folder}/{name}_csv")
-    return table
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Yield ``publish(df, name)``, which replaces ``<name>.parquet``, returns that table and copies it to CSV.
+
+    The copy, ``<name>_csv``, is written while the block carries on, and is complete when the block ends.
+    """
+    with side_jobs(spark) as start:
+
+        def publish(df: DataFrame, name: str) -> DataFrame:
+            table = write_parquet(df, f"{folder}/{name}.parquet")
+            start(write_csv, table, f"{folder}/{name}_csv")
+            return table
+
+        yield publish
 
 
 def write_with_quarantine(tagged: DataFrame, path: str) -> DataFrame:

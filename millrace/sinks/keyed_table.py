@@ -46,30 +46,33 @@ class MergeCounts:
 class KeyedTable:
     """A stored table whose ``keys`` are unique. Of two writers that overlap, the second to finish fails.
 
+    With a ``schema`` it reads as empty before its first write; without, it takes the columns of that write.
     Every upsert also rewrites the smallest files, up to ``compact_bytes`` in all, so that they do not pile up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_bytes: int = 0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str | None = None,
+        compact_bytes: int = 0,
+    ):
         self.spark = spark
         self.path = storage.qualify(spark, path)
         self.keys = list(keys)
         self.compact_bytes = compact_bytes
+        self._unwritten = Version(schema=StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         self._journal = storage.Journal(spark, f"{self.path}/versions")
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest. Version 0 is the table before its first write."""
         number = self._journal.last_number() if number is None else number
         if number == 0:
-            return Version()
+            return self._unwritten
         entry = self._journal.get(number)
         return Version(number, entry["files"], StructType.fromJson(entry["schema"]), entry["progress"])
 
-    def create_if_absent(self, schema: StructType | str) -> KeyedTable:
-        """Make the table readable before it has rows."""
-        if self._journal.last_number() == 0:
-            self._commit(Version(), {}, StructType.fromDDL(schema) if isinstance(schema, str) else schema, None)
-        return self
-
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of one version, by default the newest. Later writes do not affect the result."""
         version = version or self.version()
@@ -100,7 +103,7 @@ class KeyedTable:
         the search for matches skip most of the table. ``source`` may be read twice and must not change in between.
         """
         base = self.version()
-        schema = base.schema or source.schema.toNullable()
+        schema = (base.schema or source.schema).toNullable()
         rewritten = self._smallest_files(base)
         if searched := base.files.keys() - rewritten:
             stored = self._scan(searched, schema)

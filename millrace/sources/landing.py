@@ -49,8 +49,9 @@ class LandingFolder:
     def _pattern(self, name: str) -> str:
         return storage.literal(f"{self.path}/{name}")
 
-    def _list(self, name: str) -> list[Delivery]:
-        named = ((file.path[len(self.path) + 1 :], file) for file in storage.list_files(self.spark, self._pattern(name)))
+    def _list(self, below: str) -> list[Delivery]:
+        files = storage.list_files(self.spark, self._pattern(below))
+        named = ((file.path[len(self.path) + 1 :], file) for file in files)
         return sorted(Delivery(self.arrivals.get(name, file.modified_at), name, file.size) for name, file in named)
 
     def _file_name(self) -> Column:

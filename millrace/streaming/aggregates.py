@@ -32,4 +32,5 @@ def revenue_totals(raw_records: DataFrame) -> DataFrame:
 def hourly_levels(lines: DataFrame, text: str = "log_line") -> DataFrame:
     """Log entries per clock hour and level, by each entry's own time, with the first and last of those times."""
     hourly = parse_lines(lines, text).groupBy(F.window("log_ts", "1 hour")["start"].alias("hour_start"), "level")
-    return hourly.agg(F.count("*").alias("entries"), F.min("log_ts").alias("first_ts"), F.max("log_ts").alias("last_ts"))
+    span = [F.min("log_ts").alias("first_ts"), F.max("log_ts").alias("last_ts")]
+    return hourly.agg(F.count("*").alias("entries"), *span)

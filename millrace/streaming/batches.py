@@ -43,12 +43,11 @@ def keep_current(
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, progress=batch_id)
 
-    table.create_if_absent(totals.schema)
     return start_batches(totals, store, checkpoint_path, every)
 
 
 def follow_totals(totals: DataFrame, keys: Sequence[str], folder: str, every: str | None = None) -> DataFrame:
     """Run :func:`keep_current` with its table and checkpoint below ``folder``. Returns the table once it stops."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/totals", keys, COMPACT_BYTES)
+    table = KeyedTable(totals.sparkSession, f"{folder}/totals", keys, totals.schema, COMPACT_BYTES)
     keep_current(totals, table, f"{folder}/checkpoint", every).awaitTermination()
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.plans.incremental import ORDERS_SCHEMA, Warehouse, load_records
+from millrace.plans.incremental import Warehouse, load_records
 from millrace.plans.sales_feed import HEADERS
 from millrace.sources.landing import LandingFolder
 from millrace.streaming.batches import start_batches
@@ -21,7 +21,6 @@ def load_on_arrival(
     micro-batch takes all new files and loads them one by one. If it is replayed, the mark has passed the
     files that were already loaded and they change nothing.
     """
-    warehouse.orders.create_if_absent(ORDERS_SCHEMA)
 
     def load_new_files(batch: DataFrame, _: int) -> None:
         names = [row.file_name for row in batch.select("file_name").distinct().collect()]

@@ -41,15 +41,15 @@ class LiveLedger:
     """
 
     def __init__(self, accounts: DataFrame, path: str, min_slice_rows: int = FOLD_SLICE_ROWS):
+        spark = accounts.sparkSession
         self.min_slice_rows = min_slice_rows
         self.terms = account_terms(accounts).drop("savings_rate")
-        self.balances = KeyedTable(accounts.sparkSession, f"{path}/balances", ["account_id"], COMPACT_BYTES)
-        self.outcomes = BatchLog(accounts.sparkSession, f"{path}/outcomes", OUTCOMES_SCHEMA)
+        self.balances = KeyedTable(spark, f"{path}/balances", ["account_id"], BALANCES_SCHEMA, COMPACT_BYTES)
+        self.outcomes = BatchLog(spark, f"{path}/outcomes", OUTCOMES_SCHEMA)
         self.checkpoint_path = f"{path}/checkpoint"
 
     def start(self, txns: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of requests, carrying on from where the last query stopped."""
-        self.balances.create_if_absent(BALANCES_SCHEMA)
         return start_batches(txns, self.apply, self.checkpoint_path, every)
 
     def apply(self, txns: DataFrame, batch_id: int) -> None:
@@ -72,9 +72,9 @@ class LiveLedger:
         recent = self.outcomes.read(before=batch_id).where(F.col("txn_id") >= txns.agg(F.min("txn_id")).scalar())
         unseen = cash_requests(txns).join(recent, "txn_id", "left_anti").dropna(subset=["account_id"])
         timed = running_max(unseen, {"newest_ts": "txn_ts"}, ["txn_id"], ["account_id"])
-        current = self.terms.join(stored, "account_id", "left").select(
-            "account_id", F.coalesce("balance", "opening_balance").alias("opening_balance"), "overdraft_limit", "last_ts"
-        )
+        balance_so_far = F.coalesce("balance", "opening_balance").alias("opening_balance")
+        accounts = self.terms.join(stored, "account_id", "left")
+        current = accounts.select("account_id", balance_so_far, "overdraft_limit", "last_ts")
         return attach(timed, current, "account_id").withColumn("newest_ts", F.greatest("newest_ts", "last_ts"))
 
 

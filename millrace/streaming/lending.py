@@ -34,13 +34,12 @@ class LiveLending:
     def __init__(self, books: DataFrame, path: str, min_slice_rows: int = FOLD_SLICE_ROWS):
         self.min_slice_rows = min_slice_rows
         self.books = books
-        self.states = KeyedTable(books.sparkSession, f"{path}/states", ["book_id"], COMPACT_BYTES)
+        self.states = KeyedTable(books.sparkSession, f"{path}/states", ["book_id"], STATES_SCHEMA, COMPACT_BYTES)
         self.requests = BatchLog(books.sparkSession, f"{path}/requests", REQUESTS_SCHEMA)
         self.checkpoint_path = f"{path}/checkpoint"
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of requests, carrying on from where the last query stopped."""
-        self.states.create_if_absent(STATES_SCHEMA)
         return start_batches(events, self.apply, self.checkpoint_path, every)
 
     def holders(self) -> DataFrame:

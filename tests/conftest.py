@@ -26,13 +26,16 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A local session in a zone with daylight saving, so that any dependence on the zone shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("millrace-tests", "local[*]", local)
+    session = build_session("millrace-tests", "local[*, 2]", local)
     session.sparkContext.setLogLevel("OFF")
     return session
 

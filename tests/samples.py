@@ -12,7 +12,9 @@ ACCOUNTS = """
     account_id bigint, account_type string, holder_name string, opening_balance decimal(12,2),
     interest_rate decimal(6,4), overdraft_limit decimal(12,2), opened_at timestamp_ntz
 """
-TXNS = "txn_id bigint, account_id bigint, txn_type string, amount decimal(12,2), to_account_id bigint, txn_ts timestamp_ntz"
+TXNS = """
+    txn_id bigint, account_id bigint, txn_type string, amount decimal(12,2), to_account_id bigint, txn_ts timestamp_ntz
+"""
 BOOKS = "book_id bigint, isbn string, title string, author string, available boolean"
 LOAN_EVENTS = "event_id bigint, book_id bigint, member_id bigint, event_type string, event_ts timestamp_ntz"
 

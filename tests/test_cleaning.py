@@ -44,7 +44,9 @@ def test_dropping_incomplete_rows(people, options, kept):
 
 
 def test_one_constant_fills_numbers_and_text_but_not_dates(table):
-    rows = table("name string, age int, score double, born date", [(None, None, math.nan, None), ("", 1, 2.5, date.min)])
+    rows = table(
+        "name string, age int, score double, born date", [(None, None, math.nan, None), ("", 1, 2.5, date.min)]
+    )
     assert rows_of(missing.fill_constant(rows, 0)) == [("0", 0, 0.0, None), ("", 1, 2.5, date.min)]
 
 

@@ -47,7 +47,9 @@ def test_slash_dates_must_exist(apply):
 
 
 def test_iso_dates_and_times(apply):
-    values = ["2024-03-10", "2024-03-10 02:30:00", "2024-03-10 24:00:00", "2024-3-10", "2023-02-29", "2024-03-10T01:00:00"]
+    values = [
+        "2024-03-10", "2024-03-10 02:30:00", "2024-03-10 24:00:00", "2024-3-10", "2023-02-29", "2024-03-10T01:00:00"
+    ]
     day = date(2024, 3, 10)
     assert apply(parsing.iso_date, values) == [day] + [None] * 5
     assert apply(lambda value: parsing.iso_date(value, allow_time=True), values) == [day, day] + [None] * 4
@@ -60,8 +62,8 @@ def test_unknown_conversion_is_refused(spark):
 
 
 def test_standardize_strips_all_unicode_white_space(apply):
-    values = ["\t  ÉMILE  Zol　", text.WHITE_SPACE, "​A", None]
-    assert apply(text.standardize, values) == ["émile  zol", "", "​a", None]
+    values = ["\t  ÉMILE  Zol\u3000", text.WHITE_SPACE, "\u200bA", None]
+    assert apply(text.standardize, values) == ["émile  zol", "", "\u200ba", None]
 
 
 def test_the_listed_white_space_is_what_the_pattern_matches(apply):
@@ -69,7 +71,7 @@ def test_the_listed_white_space_is_what_the_pattern_matches(apply):
     assert apply(lambda value: F.regexp_replace(value, text.NOT_SPACE, ""), [everything]) == [text.WHITE_SPACE]
 
 
-@given(st.lists(st.text("aB ,ßΣσİǆﬁ😀́\t  \x1f'", max_size=12), min_size=60, max_size=60))
+@given(st.lists(st.text("aB ,ßΣσİǆﬁ😀\u0301\t  \x1f'", max_size=12), min_size=60, max_size=60))
 @example(["Hello World Python", "Old ferry,", "", " \t ", None, "Maß ΣΟΔΟ"])
 def test_reversed_words(apply, texts):
     plain, capitalized = zip(*map(models.reversed_words, texts), strict=True)
@@ -96,7 +98,9 @@ def test_nan_exceeds_nothing(apply):
 def test_percentages_round_exact_halves_away_from_zero(table):
     rng = random.Random(5)
     pairs = [(Decimal(n) / 10_000, Decimal(whole)) for n in range(-400, 400) for whole in ("2", "-0.4", "0.08")]
-    pairs += [(Decimal(rng.randint(-(10**9), 10**9)) / 100, Decimal(rng.randint(1, 10**7)) / 10_000) for _ in range(2000)]
+    pairs += [
+        (Decimal(rng.randint(-(10**9), 10**9)) / 100, Decimal(rng.randint(1, 10**7)) / 10_000) for _ in range(2000)
+    ]
     rows = table("part double, whole double", [(float(part), float(whole)) for part, whole in pairs])
     expected = [(float((100 * part / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)),) for part, whole in pairs]
     assert rows_of(rows.coalesce(1).select(money.percentage("part", "whole"))) == expected
@@ -159,9 +163,13 @@ JSON_VALUES = st.recursive(
 
 @given(st.lists(st.dictionaries(JSON_KEYS, JSON_VALUES), min_size=15, max_size=15), st.randoms(use_true_random=True))
 def test_json_agrees_with_pythons_parser(spark, table, tmp_path_factory, messages, rng):
-    intact = [json.dumps(message, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5) for message in messages]
+    intact = [
+        json.dumps(message, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5) for message in messages
+    ]
     damaged = []
     for body in intact * 20:
         place = rng.randrange(len(body))
-        damaged.append(body[:place] + rng.choice(["", '"', "\\", ",", "}", "]", "1"]) + body[place + rng.randrange(3) :])
+        damaged.append(
+            body[:place] + rng.choice(["", '"', "\\", ",", "}", "]", "1"]) + body[place + rng.randrange(3) :]
+        )
     check_messages(spark, table, tmp_path_factory.mktemp("messages"), intact + damaged)

@@ -13,7 +13,9 @@ from tests.support import assert_rows, rows_of
 
 
 def test_exactly_the_limit_is_accepted_and_a_refusal_changes_nothing(table):
-    amounts = [("withdraw", 600.01), ("withdraw", 600), ("withdraw", 0.01), ("deposit", 0), ("deposit", 1), ("withdraw", 1)]
+    amounts = [
+        ("withdraw", 600.01), ("withdraw", 600), ("withdraw", 0.01), ("deposit", 0), ("deposit", 1), ("withdraw", 1)
+    ]
     txns = [txn(number, 1, kind, amount) for number, (kind, amount) in enumerate(amounts)]
     decided = bank.enforce_overdraft(table(ACCOUNTS, [account(1, 100)]), table(TXNS, txns))
     assert [row[2:] for row in sorted(rows_of(decided))] == [
@@ -68,12 +70,16 @@ def test_a_transfer_posts_both_legs_or_neither(table):
 
 
 def test_closing_a_period(spark, table, tmp_path):
-    accounts = [account(1, None, kind="SAVINGS"), account(2, 50, kind=" savings"), account(3, 9, kind="savings", rate=6)]
+    accounts = [
+        account(1, None, kind="SAVINGS"), account(2, 50, kind=" savings"), account(3, 9, kind="savings", rate=6)
+    ]
     txns = [txn(1, 1, "deposit", 10)] * 2 + [txn(2, 1, "transfer", 10.25, to=2), txn(3, 2, "transfer", 1, to=2)]
     txns += [txn(4, 2, "withdraw", 700), txn(5, 1, "transfer", 3), txn(6, None, None, None, to=9)]
     for _ in range(2):
         statements = bank.close_period(table(ACCOUNTS, accounts), table(TXNS, txns), str(tmp_path))
-    expected = [(1, 10, 0, 0, 10.25, -0.25, -0.01, -0.26), (2, 0, 700, 11.25, 1, -639.75, 0, -639.75), (3, 0, 0, 0, 0, 9, 0, 9)]
+    expected = [
+        (1, 10, 0, 0, 10.25, -0.25, -0.01, -0.26), (2, 0, 700, 11.25, 1, -639.75, 0, -639.75), (3, 0, 0, 0, 0, 9, 0, 9)
+    ]
     assert_rows(statements, [(owner, *map(money, amounts)) for owner, *amounts in expected])
     set_aside = spark.read.parquet(f"{tmp_path}/requests/verdict=quarantined").select("txn_id", "failed_rules")
     assert_rows(set_aside, [(5, "known_receiver"), (6, "known_type,positive_amount,known_account")])

@@ -43,7 +43,9 @@ def test_appending_lines_columns_up_by_name(table):
     assert_rows(appended, [(1, "x", None), (1, "x", None), (2, None, 3)])
 
 
-@pytest.mark.parametrize(("left", "right"), [(["a", "a", "A", "", None], ["a", "b", None]), ([None, ""], [""]), ([], ["a"])])
+@pytest.mark.parametrize(
+    ("left", "right"), [(["a", "a", "A", "", None], ["a", "b", None]), ([None, ""], [""]), ([], ["a"])]
+)
 def test_set_operations(table, left, right):
     sides = [table("name string", zip(names)) for names in (left, right)]
     assert_rows(relational.set_union(*sides), zip(set(left) | set(right)))
@@ -100,18 +102,24 @@ def test_too_many_found_pivot_columns_are_refused_not_dropped(spark, table):
 def test_search_terms_are_literal(table):
     books = table("id int, title string", [(3, "100% River"), (1, None), (2, "ofXB River"), (4, "of.B")])
     found = first_matches(books, "title", ["River", "river", "of.B", "100%", "River"], order_by="id")
-    assert_rows(found, [("River", 2, "ofXB River"), ("river", None, None), ("of.B", 4, "of.B"), ("100%", 3, "100% River")])
+    assert_rows(
+        found, [("River", 2, "ofXB River"), ("river", None, None), ("of.B", 4, "of.B"), ("100%", 3, "100% River")]
+    )
 
 
 def test_latest_row_per_key(table):
-    rows = table("id int, day int, line int, value string", [(1, 2, 1, None), (1, 1, 9, "old"), (2, 1, 1, "a"), (2, 1, 2, "b")])
+    rows = table(
+        "id int, day int, line int, value string", [(1, 2, 1, None), (1, 1, 9, "old"), (2, 1, 1, "a"), (2, 1, 2, "b")]
+    )
     assert_rows(merge.latest_per_key(rows, ["id"], ["day", "line"]), [(1, 2, 1, None), (2, 1, 2, "b")])
 
 
 def test_an_update_stores_nulls_but_keeps_insert_only_columns(table):
     target = table("id int, value string, loaded int", [(1, "old", 1), (2, "kept", 1), (None, "old", None)])
     source = table("loaded int, id int, value string", [(2, 1, None), (2, 3, "new"), (2, None, "new")])
-    merged = [(1, None, 1, "updated"), (2, "kept", 1, "kept"), (3, "new", 2, "inserted"), (None, "new", None, "updated")]
+    merged = [
+        (1, None, 1, "updated"), (2, "kept", 1, "kept"), (3, "new", 2, "inserted"), (None, "new", None, "updated")
+    ]
     assert_rows(merge.upsert(target, source, ["id"], insert_only=["loaded"]), merged)
 
 
@@ -120,4 +128,5 @@ def test_the_mark_is_strict_and_never_falls(table):
     days = table("day date", [(first,), (second,), (None,)])
     assert rows_of(days.where(merge.after_mark("day", first))) == [(second,)]
     assert rows_of(days.where(merge.after_mark("day", None))) == [(first,), (second,)]
-    assert [merge.advance_mark(*pair) for pair in [(None, None), (None, first), (second, first)]] == [None, first, second]
+    advanced = [merge.advance_mark(*pair) for pair in [(None, None), (None, first), (second, first)]]
+    assert advanced == [None, first, second]

@@ -28,7 +28,9 @@ def test_the_whole_job_can_be_run_again(spark, tmp_path):
     for _ in range(2):
         run = sales.run_sales_etl(spark, path, str(output))
         assert (run.raw_rows, run.cleaned_rows, run.dropped_rows, run.derived_rows) == (6, 4, 2, 4)
-        revenue = [("North", 2022, 1, 1.01, -1.0, 1, Decimal(140)), ("North", None, None, 0.0, 0.0, 1, Decimal(2**64 - 2))]
+        revenue = [
+            ("North", 2022, 1, 1.01, -1.0, 1, Decimal(140)), ("North", None, None, 0.0, 0.0, 1, Decimal(2**64 - 2))
+        ]
         assert_rows(run.revenue, revenue)
         for name, count in {"cleaned_sales": 4, "derived_sales": 4, "revenue_by_region_month": 2}.items():
             parquet, copy = spark.read.parquet(f"{output}/{name}.parquet"), read_csv(spark, f"{output}/{name}_csv")

@@ -71,6 +71,8 @@ def test_emails_are_compared_after_standardizing(table):
 
 def test_totals_beyond_64_bits_are_exact_and_beyond_38_digits_null(table):
     big = 2**63 - 1
-    customers = table("customer_id bigint, customer_fname string", [(big, "Fits"), (big - 1, "Vast"), (1, "Vast"), (2, None)])
+    customers = table(
+        "customer_id bigint, customer_fname string", [(big, "Fits"), (big - 1, "Vast"), (1, "Vast"), (2, None)]
+    )
     orders = table("order_id bigint, customer_id bigint", [(big, big), (big, big - 1), (big, big - 1), (5, 1), (5, 2)])
     assert_rows(shop.order_value_by_first_name(customers, orders), [("Fits", Decimal(big * big), 1), ("Vast", None, 3)])

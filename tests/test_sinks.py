@@ -42,7 +42,9 @@ def test_lines_are_overwritten_or_appended(spark, table, tmp_path):
 def test_an_earlier_quarantine_does_not_linger(table, tmp_path):
     files.write_with_quarantine(table("id int, is_valid boolean", [(1, True), (2, False)]), str(tmp_path))
     assert sorted(folder.name for folder in tmp_path.glob("verdict=*")) == ["verdict=quarantined", "verdict=valid"]
-    assert rows_of(files.write_with_quarantine(table("id int, is_valid boolean", [(3, True)]), str(tmp_path))) == [(3, True)]
+    assert rows_of(files.write_with_quarantine(table("id int, is_valid boolean", [(3, True)]), str(tmp_path))) == [
+        (3, True)
+    ]
 
 
 def test_only_complete_columns_are_written(spark, table, tmp_path):
@@ -87,7 +89,9 @@ def test_compaction_takes_the_smallest_files_within_its_budget(spark, stored, ta
 
 
 def test_of_several_versions_in_one_upsert_the_latest_counts(stored, table):
-    versions = table("id int, value string, day int", [(1, "late", 2), (1, "early", 1), (None, None, 5), (None, "x", 4)])
+    versions = table(
+        "id int, value string, day int", [(1, "late", 2), (1, "early", 1), (None, None, 5), (None, "x", 4)]
+    )
     assert stored.upsert(versions, latest_by=["day"]) == MergeCounts(updated=2)
     assert_rows(stored.read(), [(1, "late"), (None, None), (2, "b")])
 
@@ -110,11 +114,10 @@ def test_the_slower_of_two_writers_fails(stored, table, monkeypatch):
     assert stored.read().count() == 3
 
 
-def test_a_table_is_readable_once_created(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+def test_an_unwritten_table_is_readable_only_with_a_declared_schema(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        keyed.read()
-    empty = keyed.create_if_absent("id int, value string").read()
+        KeyedTable(spark, str(tmp_path), ["id"]).read()
+    empty = KeyedTable(spark, str(tmp_path), ["id"], "id int, value string").read()
     assert (empty.columns, empty.count()) == (["id", "value"], 0)
 
 
@@ -131,7 +134,9 @@ def test_a_backfill_replaces_exactly_its_windows(spark, table, tmp_path):
     first, path = datetime(2024, 3, 10, 0, 6), str(tmp_path)
 
     def rows(run, minutes):
-        return table("at timestamp_ntz, run int", [(first + timedelta(minutes=m), run) for m in minutes] + [(None, run)])
+        return table(
+            "at timestamp_ntz, run int", [(first + timedelta(minutes=m), run) for m in minutes] + [(None, run)]
+        )
 
     windows.store_windows(rows(1, [-1, 0, 59, 60, 130, 240]), path, "at", first, HOUR)
     for _ in range(2):

@@ -93,7 +93,7 @@ def test_every_csv_member_of_every_archive_is_read_once(spark, tmp_path):
             archive.writestr(name, "not,a\ntable")
         archive.writestr("empty.csv", "")
     with zipfile.ZipFile(tmp_path / "other.ZIP", "w") as archive:
-        archive.writestr("A.CSV", '﻿title,id\r\n"two\nlines ""quoted""",007\r\n"",\r\n')
+        archive.writestr("A.CSV", '\ufefftitle,id\r\n"two\nlines ""quoted""",007\r\n"",\r\n')
         archive.writestr("header only.csv", "title,id\n")
     expected = [(str(number), "NA") for number in range(30)] + [("007", 'two\nlines "quoted"'), (None, None)]
     assert_rows(read_zipped_csv(spark, str(tmp_path), ["id", "title"]), expected)
@@ -116,7 +116,9 @@ def landing(spark, tmp_path):
 
 
 def test_deliveries_come_by_time_then_name_and_are_mapped_by_header(landing):
-    assert [delivery.name for delivery in landing.deliveries()] == ["blank.csv", "b [1].csv", "year=1/a.csv", "header.csv"]
+    assert [delivery.name for delivery in landing.deliveries()] == [
+        "blank.csv", "b [1].csv", "year=1/a.csv", "header.csv"
+    ]
     records = landing.read(landing.deliveries(), ["id", "note"]).drop("place")
     assert_rows(records, [("1", "x", "b [1].csv"), ("2", None, "b [1].csv"), ("3", "y", "year=1/a.csv")])
     with pytest.raises(ValueError, match="extra"):

@@ -22,7 +22,7 @@ def test_journal_records_are_numbered_and_never_replaced(spark, tmp_path):
 
 
 def test_a_long_header_line_is_read_whole(spark, tmp_path):
-    (tmp_path / "wide.csv").write_bytes(("﻿" + "é," * 5000 + "\r\nrow").encode())
+    (tmp_path / "wide.csv").write_bytes(("\ufeff" + "é," * 5000 + "\r\nrow").encode())
     assert storage.read_first_line(spark, str(tmp_path / "wide.csv")) == "é," * 5000
 
 
@@ -60,3 +60,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert session.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:/shared/"})) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster_session({}))
+
+
+def test_side_jobs_are_awaited_and_their_failures_raised(spark):
+    with session.side_jobs(spark) as start:
+        counted = start(spark.range(7).count)
+    assert counted.done() and counted.result() == 7
+    with pytest.raises(ZeroDivisionError), session.side_jobs(spark) as start:
+        start(divmod, 1, 0)

@@ -54,7 +54,9 @@ def test_revenue_is_rounded_once_and_no_row_is_too_late(spark, feed, tmp_path):
         [[line, nowhere], [sales_record(3, "1/1/2025", profit="0"), sales_record("x", "1/5/2021")], [line, nowhere]],
         lambda stream: keep_current(aggregates.revenue_totals(stream), totals, f"{tmp_path}/checkpoint"),
     )
-    expected = [("North", 2021, 1, 2, 2, 0.01, 2.0), ("North", 2025, 1, 1, 0, 10.0, 0.0), (None, None, None, 2, 0, None, None)]
+    expected = [
+        ("North", 2021, 1, 2, 2, 0.01, 2.0), ("North", 2025, 1, 1, 0, 10.0, 0.0), (None, None, None, 2, 0, None, None)
+    ]
     assert_rows(totals.read(), expected)
 
 
@@ -68,7 +70,9 @@ def test_late_log_lines_count_in_their_own_hour(spark, feed, tmp_path):
         lambda stream: keep_current(aggregates.hourly_levels(stream), counts, f"{tmp_path}/checkpoint"),
     )
     early, late = datetime(2024, 3, 10, 2), datetime(2024, 6, 1, 3)
-    assert_rows(counts.read(), [(early, "INFO", 3, early, datetime(2024, 3, 10, 2, 59, 59)), (late, "odd", 1, late, late)])
+    assert_rows(
+        counts.read(), [(early, "INFO", 3, early, datetime(2024, 3, 10, 2, 59, 59)), (late, "odd", 1, late, late)]
+    )
 
 
 def test_live_balances_survive_stops_and_each_outcome_is_written_once(table, feed, tmp_path):
