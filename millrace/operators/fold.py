@@ -52,7 +52,8 @@ def replay(
         # One short row per slice, and the number of slices has a fixed upper bound.
         rows = rows.join(F.broadcast(entry_states), unit, "left")
         rows = rows.withColumn(START, F.when(F.col(IS_SPLIT), F.col(ENTRY)).otherwise(F.col(START))).drop(ENTRY)
-    events = sliced.deal(rows).drop(IS_SPLIT, TASK).sortWithinPartitions(*unit, *sliced.order)
+    shuffled = sliced.deal(rows) if sliced.cut_count else rows.repartition(*unit)
+    events = shuffled.drop(IS_SPLIT, TASK).sortWithinPartitions(*unit, *sliced.order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = state = None

@@ -18,7 +18,6 @@ from millrace.session import small_table
 INFERABLE_TYPES = ["int", "bigint", "double", "string"]
 FLOATING_POINT = r"-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|Infinity)|NaN"
 
-COLUMN_TYPES_SCHEMA = "position int, column_name string, data_type string, non_null_count bigint"
 DESCRIPTION_SCHEMA = """
     column_name string, value_count bigint, mean double, std double,
     min_value double, p25 double, p50 double, p75 double, max_value double
@@ -62,10 +61,14 @@ def infer_types(fields: DataFrame) -> DataFrame:
     rank = F.when(matches(text, WHOLE_NUMBER), size).when(matches(text, FLOATING_POINT), 2).when(text.isNotNull(), 3)
     # One test over all cells compiles to a tight loop. A copy of it per column would grow too large for that.
     cells = fields.select(F.posexplode(F.array(*map(column, fields.columns))).alias("index", "text"))
-    measured = cells.groupBy("index").agg(F.max(rank), F.count(text)).collect()
-    found = {index: (INFERABLE_TYPES[widest], count) for index, widest, count in measured if count}
-    rows = [(index + 1, name, *found.get(index, ("string", 0))) for index, name in enumerate(fields.columns)]
-    return small_table(fields.sparkSession, rows, COLUMN_TYPES_SCHEMA)
+    measured = cells.groupBy("index").agg(F.max(rank).alias("widest"), F.count(text).alias("values"))
+    names = small_table(fields.sparkSession, enumerate(fields.columns), "index int, column_name string")
+    return names.join(measured, "index", "left").select(
+        (F.col("index") + 1).alias("position"),
+        "column_name",
+        F.coalesce(F.get(F.lit(INFERABLE_TYPES), "widest"), F.lit("string")).alias("data_type"),
+        F.coalesce("values", F.lit(0)).alias("non_null_count"),
+    )
 
 
 def _copies(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that load files into a SQL database: tournament results from CSV, game sales from zip archives."""
+"""Jobs that load a SQL database: tournament results from CSV, game sales from zip archives, customers by run."""
 
 from __future__ import annotations
 
@@ -31,6 +31,8 @@ GAME_DATES = ["release_date", "last_update"]
 GAME_COLUMNS = [*GAME_TEXTS, *GAME_NUMBERS, *GAME_DATES]
 GAME_RENAMES = {"title": "game_title", "na_sales": "namr_sales", "jp_sales": "japan_sales"}
 
+LOADED_CUSTOMER_COLUMNS = ["customer_id", "customer_fname", "customer_email", "customer_zipcode"]
+
 
 def _load_valid_rows(tagged: DataFrame, database: Database, table: str, quarantine_dir: str, chunk_size: int) -> int:
     checked = write_with_quarantine(tagged, quarantine_dir)
@@ -104,3 +106,9 @@ def load_game_archives(
     games = prepare_games(read_game_archives(database.spark, archive_path))
     database.create_table_if_absent(table, games.drop("failed_rules", "is_valid").schema)
     return _load_valid_rows(games, database, table, quarantine_dir, chunk_size)
+
+
+def load_customers(database: Database, customers: DataFrame, table: str, run_no: int, chunk_size: int = 1000) -> int:
+    """Append one run's customers to a table whose ``id`` the database numbers, creating the table if absent."""
+    rows = customers.select(F.lit(run_no).alias("run_no"), *LOADED_CUSTOMER_COLUMNS)
+    return database.create_and_load(rows, table, chunk_size, generated_key="id")

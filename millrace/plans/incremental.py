@@ -7,10 +7,11 @@ load safe to repeat, but it also keeps late rows out. Those are set aside, so th
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -82,6 +83,11 @@ class ControlTable:
         record = {"table_name": self.table_name, "last_loaded_date": advance_mark(mark, latest_loaded), **details}
         self._journal.put(run_no + 1, record)
 
+    def files_loaded_by(self, trigger: str) -> set[str]:
+        """The files of the most recent loads, as far back as ``trigger`` started them."""
+        newest_first = map(self._journal.get, range(self._journal.last_number(), 0, -1))
+        return {run["file_name"] for run in takewhile(lambda run: run.get("trigger") == trigger, newest_first)}
+
     def history(self) -> DataFrame:
         """The audit records of all loads, one :class:`LoadRun` per row."""
         return self._journal.read(LoadRun.SCHEMA).dropna(subset=["run_no"])
@@ -120,6 +126,16 @@ def load_file(landing: LandingFolder, file_name: str, warehouse: Warehouse) -> L
     return load_records(landing.read([delivery], ORDER_HEADERS), file_name, delivery.landed_at, warehouse)
 
 
+def load_landed_files(
+    landing: LandingFolder, warehouse: Warehouse, after_each: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """Load every CSV file of the landing folder on its own, in arrival order, and return the orders."""
+    for delivery in landing.deliveries():
+        load_file(landing, delivery.name, warehouse)
+        after_each()
+    return warehouse.orders.read()
+
+
 def rescan(
     landing: LandingFolder, run_time: datetime, warehouse: Warehouse, sequence_header: str | None = None
 ) -> LoadRun:
@@ -149,12 +165,25 @@ def rescan_times(
     return sorted({delivery.landed_at + (origin - delivery.landed_at) % every for delivery in landing.deliveries()})
 
 
+def catch_up_rescans(landing: LandingFolder, warehouse: Warehouse, sequence_header: str | None = None) -> DataFrame:
+    """Run the rescan of each of the :func:`rescan_times` in turn, and return the orders."""
+    for run_time in rescan_times(landing):
+        rescan(landing, run_time, warehouse, sequence_header)
+    return warehouse.orders.read()
+
+
 def load_records(
-    records: DataFrame, source: str, loaded_at: datetime, warehouse: Warehouse, set_aside: bool = True
+    records: DataFrame,
+    source: str,
+    loaded_at: datetime,
+    warehouse: Warehouse,
+    set_aside: bool = True,
+    trigger: str | None = None,
 ) -> LoadRun:
     """Stage, merge and record one batch of text records that carry a ``file_name`` and a ``place`` for ties.
 
     The mark moves last. A run that stops earlier is repeated under the old mark and merges the same rows again.
+    ``trigger`` names what started the load, for :meth:`ControlTable.files_loaded_by`.
     """
     with warehouse.exclusive_run():
         last_run, mark = warehouse.control.last_run()
@@ -176,7 +205,7 @@ def load_records(
             mark_before=mark,
             mark_after=advance_mark(mark, batch.latest_date),
         )
-        warehouse.control.advance(run.mark_after, **asdict(run))
+        warehouse.control.advance(run.mark_after, trigger=trigger, **asdict(run))
     log.info("%s", run)
     return run
 

@@ -15,8 +15,9 @@ from millrace.functions.common import column
 from millrace.functions.parsing import CLOCK_TIME, ISO_DATE
 from millrace.functions.text import NOT_SPACE, squeeze
 from millrace.operators.ordered import first_rows, first_rows_per_group, running_max
+from millrace.sinks.files import write_lines
 from millrace.sinks.windows import backfill, read_windows
-from millrace.sources.text import read_lines
+from millrace.sources.text import line_occurrences, read_lines
 
 # The levels that every report shows, even at zero.
 STANDARD_LEVELS = ["INFO", "WARNING", "ERROR"]
@@ -130,6 +131,17 @@ def error_traces(lines: DataFrame) -> DataFrame:
     return traced.select(F.col("error_line").alias("line_no"), "file_name", "error.*", "trace_lines", "trace")
 
 
+def combine_files(lines: DataFrame, output_path: str) -> DataFrame:
+    """Start a text output afresh with the first file by name, then append the others.
+
+    Returns how often the output holds each stripped line.
+    """
+    is_first = F.col("file_name") == lines.agg(F.min("file_name")).first()[0]
+    write_lines(lines.where(is_first).select("log_line"), output_path, "overwrite")
+    write_lines(lines.where(~is_first).select("log_line"), output_path, "append")
+    return line_occurrences(lines.sparkSession, output_path)
+
+
 def entries_of_run(lines: DataFrame, run_no: int, text: str = "log_line") -> DataFrame:
     """The rows that the windowed log store keeps: parsed lines, marked with the run that wrote them."""
     return parse_lines(lines, text).drop(text, "is_malformed").withColumn("run_no", F.lit(run_no))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.money import exact_sum, percentage
 from millrace.functions.parsing import slash_date
 from millrace.operators.columns import map_and_cast
-from millrace.operators.validation import field_problems
+from millrace.operators.validation import faulty_records
 from millrace.plans.sales_feed import FIELDS, HEADERS, NAMES
 from millrace.sinks.files import publishing, write_csv, write_parquet
 from millrace.sources.delimited import read_csv
@@ -133,6 +133,5 @@ def split_by_year(spark: SparkSession, input_path: str, output_dir: str) -> dict
 
 def quarantine_bad_records(feed: DataFrame, quarantine_path: str) -> DataFrame:
     """Store the raw records that would lose a field, their id or their date. Returns one row per problem."""
-    checked = feed.withColumn("problems", field_problems(FIELDS, required={"row_id", "order_date"}))
-    quarantined = write_parquet(checked.where(F.size("problems") > 0), quarantine_path)
+    quarantined = write_parquet(faulty_records(feed, FIELDS, required={"row_id", "order_date"}), quarantine_path)
     return quarantined.select(*[name for name in feed.columns if name not in NAMES], F.inline("problems"))

@@ -13,7 +13,7 @@ from millrace.operators.ordered import sort_rows
 from millrace.operators.relational import append_rows, attach
 from millrace.session import materialize, side_jobs
 from millrace.sinks.files import write_csv, write_json_lines
-from millrace.sources.delimited import read_csv, with_position
+from millrace.sources.delimited import read_csv, read_records, with_position
 from millrace.sources.registry import read_dataset
 
 CUSTOMER_TYPES = {"customer_id": "bigint", "customer_zipcode": "int"}
@@ -29,6 +29,16 @@ def read_customers(spark: SparkSession, path: str, registry_path: str) -> DataFr
     return read_dataset(spark, path, registry_path, "customers", CUSTOMER_TYPES)
 
 
+def read_customer_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Read headed customer files without types: all ``fields``, the id by position, email and street by header."""
+    return read_records(spark, path, separator).select(
+        F.col("fields")[0].alias("record_id"),
+        "fields",
+        F.col("record")["customer_email"].alias("email"),
+        F.col("record")["customer_street"].alias("street"),
+    )
+
+
 def read_orders(spark: SparkSession, path: str, registry_path: str) -> DataFrame:
     """Read the order export. Dates stay text, as they are not all readable."""
     return read_dataset(spark, path, registry_path, "orders", ORDER_TYPES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.common import column
 from millrace.operators.profiling import null_counts
-from millrace.session import side_jobs, small_table
+from millrace.session import materialize, side_jobs
 from millrace.sources.delimited import DOUBLED_QUOTES
 
 
@@ -72,11 +72,9 @@ def write_with_quarantine(tagged: DataFrame, path: str) -> DataFrame:
 
 def write_complete_columns(df: DataFrame, path: str) -> DataFrame:
     """Write a table without the columns that miss any value. Returns each column's gaps and whether it was kept."""
-    counts = null_counts(df)
-    by_column = counts.collect()
-    complete = [row.column_name for row in by_column if not row.null_count]
+    counts = materialize(null_counts(df), "null-counts")
+    complete = [row.column_name for row in sorted(counts.collect()) if not row.null_count]
     if not complete:
         raise ValueError("every column has gaps, and a table needs at least one column")
     written = write_parquet(df.select(*map(column, complete)), path)
-    report = small_table(df.sparkSession, by_column, counts.schema)
-    return report.withColumn("kept", F.col("column_name").isin(written.columns))
+    return counts.withColumn("kept", F.col("column_name").isin(written.columns))

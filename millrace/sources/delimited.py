@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace import storage
 from millrace.functions.common import column
+from millrace.functions.numbers import is_odd
 from millrace.operators.columns import cast_columns
 from millrace.operators.ordered import running_total
 from millrace.operators.profiling import infer_types
@@ -35,12 +36,16 @@ def read_csv(
     header: bool = True,
     separator: str = ",",
     multiline: bool = False,
+    largest_whole_file: int = 256 << 20,
 ) -> DataFrame:
     """Read delimited files as text columns. Empty fields are null, and a missing path raises.
 
     ``names`` binds columns by position. Without it the header names them, and a file whose header differs from
     the others' fails the scan. ``multiline`` admits line breaks inside quotes, at the price of one task per file.
+    If a file has more than ``largest_whole_file`` bytes, a quick scan first checks whether that price is needed.
     """
+    if multiline and _largest_file(spark, path) > largest_whole_file:
+        multiline = _has_open_quotes(spark, path)
     reader = spark.read.options(header=header, sep=separator, **DOUBLED_QUOTES)
     if multiline:
         # Left to itself Spark goes by the first line break it meets, even inside quotes, and rewrites the others.
@@ -53,6 +58,17 @@ def read_csv(
     return fields
 
 
+def _largest_file(spark: SparkSession, path: str | list[str]) -> int:
+    patterns = [path] if isinstance(path, str) else path
+    return max((file.size for pattern in patterns for file in storage.list_files(spark, pattern)), default=0)
+
+
+def _has_open_quotes(spark: SparkSession, path: str | list[str]) -> bool:
+    """Tell whether any line ends inside quotes, as the first line of every longer record does."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(is_odd(quotes)).isEmpty()
+
+
 def _has_windows_line_ends(spark: SparkSession, path: str | list[str]) -> bool:
     """Tell whether a carriage return ends the first record, which may span several lines."""
     quotes = 0

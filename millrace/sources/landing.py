@@ -29,9 +29,14 @@ class Delivery:
     size: int
 
     @property
-    def is_csv(self) -> bool:
-        """Whether the name ends the way that triggers a load."""
-        return self.name.endswith(LOADABLE_SUFFIX)
+    def is_hidden(self) -> bool:
+        """Whether the name marks a work file, which Spark's readers pass over."""
+        return self.name.rpartition("/")[2].startswith((".", "_"))
+
+    @property
+    def is_loadable(self) -> bool:
+        """Whether the name is one that triggers a load."""
+        return self.name.endswith(LOADABLE_SUFFIX) and not self.is_hidden
 
 
 class LandingFolder:
@@ -59,7 +64,7 @@ class LandingFolder:
 
     def deliveries(self) -> list[Delivery]:
         """All CSV files in arrival order, empty ones too."""
-        return [delivery for delivery in self._list("") if delivery.is_csv]
+        return [delivery for delivery in self._list("") if delivery.is_loadable]
 
     def delivery(self, name: str) -> Delivery:
         """Look up one file. Raises ``FileNotFoundError`` if it has not landed."""
@@ -72,19 +77,25 @@ class LandingFolder:
         """Read the fields under ``headers`` as text, with each record's ``file_name`` and ``place`` in that file.
 
         Files may order their columns differently; those that share a layout are read in one scan.
-        Raises ``ValueError`` if a file lacks one of the headers.
+        Raises ``ValueError`` if a file is hidden or lacks one of the headers.
         """
         layouts = defaultdict(list)
         for delivery in deliveries:
             if delivery.size:
-                layout = tuple(next(csv.reader([storage.read_first_line(self.spark, f"{self.path}/{delivery.name}")])))
-                if missing := [header for header in headers if header not in layout]:
-                    raise ValueError(f"{delivery.name} lacks the columns {missing}")
-                layouts[layout].append(self._pattern(delivery.name))
+                layouts[self._layout(delivery, headers)].append(self._pattern(delivery.name))
         fields = [*map(column, headers), self._file_name(), place_in_file().alias("place")]
         scans = [read_csv(self.spark, paths, layout) for layout, paths in (layouts or {tuple(headers): []}).items()]
         return reduce(DataFrame.union, [scan.select(*fields) for scan in scans])
 
+    def _layout(self, delivery: Delivery, needed: Sequence[str]) -> tuple[str, ...]:
+        """A file's headers, in its own order."""
+        if delivery.is_hidden:
+            raise ValueError(f"{delivery.name} is a hidden file, which Spark does not read")
+        layout = tuple(next(csv.reader([storage.read_first_line(self.spark, f"{self.path}/{delivery.name}")])))
+        if missing := [header for header in needed if header not in layout]:
+            raise ValueError(f"{delivery.name} lacks the columns {missing}")
+        return layout
+
     def stream(self, headers: Sequence[str]) -> DataFrame:
         """Follow new CSV files as a stream of text fields, with each record's ``file_name`` and file ``block``."""
         reader = self.spark.readStream.schema(text_schema(headers)).options(
@@ -102,16 +113,17 @@ class LandingFolder:
     def manifest(self, expected: DataFrame) -> DataFrame:
         """Report each expected ``file_name`` as missing, ignored, empty or ready, with its number of records."""
         files = self._list("")
-        listing = small_table(self.spark, [(file.name, file.is_csv) for file in files], "file_name string, csv boolean")
+        found = [(file.name, file.is_loadable) for file in files]
+        listing = small_table(self.spark, found, "file_name string, loadable boolean")
         records = read_csv(self.spark, [self._pattern(file.name) for file in files], ["first_field"])
         counts = records.groupBy(self._file_name()).count()
         status = (
-            F.when(F.col("csv").isNull(), "missing")
-            .when(~F.col("csv"), "ignored")
+            F.when(F.col("loadable").isNull(), "missing")
+            .when(~F.col("loadable"), "ignored")
             .when(F.col("count").isNull(), "empty")
             .otherwise("ready")
         )
-        record_count = F.when(F.col("csv").isNotNull(), F.coalesce("count", F.lit(0)))
+        record_count = F.when(F.col("loadable").isNotNull(), F.coalesce("count", F.lit(0)))
         return (
             expected.select("file_name")
             .join(listing, "file_name", "left")

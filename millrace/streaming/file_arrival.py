@@ -18,15 +18,16 @@ def load_on_arrival(
     """Run one incremental load for each new CSV file that has records, in arrival order.
 
     The order decides what the mark lets through, and Spark does not order files that land together. So a
-    micro-batch takes all new files and loads them one by one. If it is replayed, the mark has passed the
-    files that were already loaded and they change nothing.
+    micro-batch takes all new files and loads them one by one. If it stops, its replay carries on with the first
+    file whose load was not recorded.
     """
 
-    def load_new_files(batch: DataFrame, _: int) -> None:
-        names = [row.file_name for row in batch.select("file_name").distinct().collect()]
-        for delivery in sorted(map(landing.delivery, names)):
-            records = batch.where(F.col("file_name") == delivery.name)
-            place = F.struct("block", F.monotonically_increasing_id().alias("record"))
-            load_records(records.withColumn("place", place), delivery.name, delivery.landed_at, warehouse)
+    def load_new_files(batch: DataFrame, batch_id: int) -> None:
+        trigger = f"{checkpoint_path}#{batch_id}"
+        arrived = {row.file_name for row in batch.select("file_name").distinct().collect()}
+        place = F.struct("block", F.monotonically_increasing_id().alias("record"))
+        for delivery in sorted(map(landing.delivery, arrived - warehouse.control.files_loaded_by(trigger))):
+            records = batch.where(F.col("file_name") == delivery.name).withColumn("place", place)
+            load_records(records, delivery.name, delivery.landed_at, warehouse, trigger=trigger)
 
     return start_batches(landing.stream(HEADERS), load_new_files, checkpoint_path, every)

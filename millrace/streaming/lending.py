@@ -55,14 +55,23 @@ class LiveLending:
         earliest = arrived.groupBy("book_id").agg(F.min(F.struct(*REQUEST_ORDER)).alias("first_new"))
         with cached(self.states.read().join(earliest, "book_id")) as known:
             is_in_order = F.col("first_new") > F.col("last_request")
-            continuing = known.where(is_in_order).drop("first_new")
-            history = self.requests.read(before=batch_id).join(known.where(~is_in_order), "book_id", "left_semi")
-            first_holders = continuing.select("book_id", F.col("holder_id").alias("first_holder"))
-            requests = attach(arrived.unionByName(history).distinct(), first_holders, "book_id", "left")
-            replayed = final_states(decide_requests(requests, "first_holder", self.min_slice_rows))
-            with cached(_combine(continuing.unionByName(replayed))) as changed:
+            continuing, upset = known.where(is_in_order).drop("first_new"), known.where(~is_in_order)
+            requests = arrived if upset.isEmpty() else self._with_histories(arrived, upset, batch_id)
+            with cached(self._carry_on(continuing, requests)) as changed:
                 self.states.upsert(changed, progress=batch_id)
 
+    def _with_histories(self, arrived: DataFrame, books: DataFrame, batch_id: int) -> DataFrame:
+        """Add all earlier requests of the given books to the new ones. A request that came again counts once."""
+        histories = self.requests.read(before=batch_id).join(books, "book_id", "left_semi")
+        return arrived.unionByName(histories).distinct()
+
+    def _carry_on(self, states: DataFrame, requests: DataFrame) -> DataFrame:
+        """The states after ``requests``. A book that ``states`` lacks starts on the shelf."""
+        first_holders = states.select("book_id", F.col("holder_id").alias("first_holder"))
+        started = attach(requests, first_holders, "book_id", "left")
+        replayed = final_states(decide_requests(started, "first_holder", self.min_slice_rows))
+        return _combine(states.unionByName(replayed))
+
 
 def _combine(stretches: DataFrame) -> DataFrame:
     """Join up the states of consecutive stretches of each book's history."""

@@ -42,9 +42,8 @@ def test_lines_are_overwritten_or_appended(spark, table, tmp_path):
 def test_an_earlier_quarantine_does_not_linger(table, tmp_path):
     files.write_with_quarantine(table("id int, is_valid boolean", [(1, True), (2, False)]), str(tmp_path))
     assert sorted(folder.name for folder in tmp_path.glob("verdict=*")) == ["verdict=quarantined", "verdict=valid"]
-    assert rows_of(files.write_with_quarantine(table("id int, is_valid boolean", [(3, True)]), str(tmp_path))) == [
-        (3, True)
-    ]
+    rewritten = files.write_with_quarantine(table("id int, is_valid boolean", [(3, True)]), str(tmp_path))
+    assert rows_of(rewritten) == [(3, True)]
 
 
 def test_only_complete_columns_are_written(spark, table, tmp_path):

@@ -42,6 +42,16 @@ def test_line_breaks_inside_quotes_survive(spark, tmp_path, ending, headers):
     assert rows_of(delimited.read_csv(spark, path, ["street", "city"], header=bool(headers), multiline=True)) == records
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('11", blue', True), ("two\nlines", False), ("two\rlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, note, is_split):
+    records = [(str(number), note if number == 700 else "plain") for number in range(1000)]
+    path = write_csv_file(tmp_path / "a.csv", records, ["number", "note"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        fields = delimited.read_csv(spark, path, multiline=True, largest_whole_file=2000)
+        assert (fields.rdd.getNumPartitions() > 1) == is_split
+        assert_rows(fields, records)
+
+
 def test_inferred_types_can_be_overruled(spark, tmp_path):
     path = write_csv_file(tmp_path / "a.csv", [["007", "1", "2.5"], ["8", "", "3"]], ["code", "n", "price.net"])
     typed = delimited.with_inferred_types(delimited.read_csv(spark, path), known_types={"code": "string"})
@@ -116,15 +126,22 @@ def landing(spark, tmp_path):
 
 
 def test_deliveries_come_by_time_then_name_and_are_mapped_by_header(landing):
-    assert [delivery.name for delivery in landing.deliveries()] == [
-        "blank.csv", "b [1].csv", "year=1/a.csv", "header.csv"
-    ]
+    names = [delivery.name for delivery in landing.deliveries()]
+    assert names == ["blank.csv", "b [1].csv", "year=1/a.csv", "header.csv"]
     records = landing.read(landing.deliveries(), ["id", "note"]).drop("place")
     assert_rows(records, [("1", "x", "b [1].csv"), ("2", None, "b [1].csv"), ("3", "y", "year=1/a.csv")])
     with pytest.raises(ValueError, match="extra"):
         landing.read(landing.deliveries(), ["id", "extra"])
 
 
+def test_a_hidden_file_is_ignored_openly(landing, table, tmp_path):
+    write_csv_file(tmp_path / "_draft.csv", [["1", "x"]], ["id", "note"])
+    assert "_draft.csv" not in [delivery.name for delivery in landing.deliveries()]
+    assert landing.manifest(table("file_name string", [("_draft.csv",)])).first().status == "ignored"
+    with pytest.raises(ValueError, match="hidden"):
+        landing.read([landing.delivery("_draft.csv")], ["id"])
+
+
 def test_the_manifest_tells_empty_from_missing(landing, table):
     expected = [
         ("b [1].csv", "ready", 2),
