@@ -62,6 +62,11 @@ def load_file(spark: SparkSession, landing_dir: str, file_name: str, warehouse_d
     return incremental.load_file(LandingFolder(spark, landing_dir), file_name, Warehouse(spark, warehouse_dir))
 
 
+def load_backlog(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> LoadRun:
+    """Load all landed files with one merge, as if each had been loaded on its own in arrival order."""
+    return incremental.load_backlog(LandingFolder(spark, landing_dir), Warehouse(spark, warehouse_dir))
+
+
 def rescan(spark: SparkSession, landing_dir: str, warehouse_dir: str, *, run_time: datetime | None = None) -> LoadRun:
     """Load all files that had landed by the run time (UTC, by default now) as one batch."""
     run_time = run_time or datetime.now(UTC).replace(tzinfo=None)
@@ -206,6 +211,7 @@ COMMANDS = (
     check_sales,
     check_landing,
     load_file,
+    load_backlog,
     rescan,
     load_history,
     refresh_revenue,

@@ -28,15 +28,19 @@ def upsert(
 ) -> DataFrame:
     """Replace the target rows that ``source`` matches, add its other rows and delete nothing.
 
-    Both sides have one row per key, and null keys match. With ``latest_by`` the source may repeat a key, and its
-    greatest row by those columns counts. The ``insert_only`` columns, such as the time of a row's first load, keep
-    their target value. ``merge_action`` says whether a row was inserted, updated or kept.
+    Both sides have one row per key, and null keys match. The ``insert_only`` columns, such as the time of a row's
+    first load, keep their target value. With ``latest_by`` the source may repeat a key, and the result is that of
+    merging its versions in that order. ``merge_action`` says whether a row was inserted, updated or kept.
     """
     key, row = struct_of(keys).alias("_key"), struct_of(target.columns)
     old = target.select(key, row.alias("_old"))
     if latest_by:
+        age = F.struct(*map(column, latest_by))
+        latest = F.max_by(row, age)
+        for name in insert_only:
+            latest = latest.withField(identifier(name), F.min_by(column(name), age))
         # Repeats collapse map-side, and the join reuses this shuffle.
-        new = source.groupBy(key).agg(F.max_by(row, F.struct(*map(column, latest_by))).alias("_new"))
+        new = source.groupBy(key).agg(latest.alias("_new"))
     else:
         new = source.select(key, row.alias("_new"))
 

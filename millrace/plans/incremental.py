@@ -11,18 +11,19 @@ from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
-from itertools import takewhile
+from itertools import accumulate, takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace import storage
 from millrace.functions.common import column, local_time
 from millrace.functions.parsing import whole_number
 from millrace.operators.columns import map_and_cast
 from millrace.operators.merge import advance_mark, after_mark
-from millrace.plans.sales_feed import ORDER_FIELDS
+from millrace.plans.sales_feed import HEADERS, ORDER_FIELDS
 from millrace.session import side_jobs, small_table
 from millrace.sinks.files import write_parquet
 from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable, MergeCounts
@@ -34,9 +35,7 @@ ORDER_HEADERS = [field.header for field in ORDER_FIELDS]
 ORDER_COLUMNS = [field.name for field in ORDER_FIELDS]
 ORDER_TYPES = ", ".join(f"{field.name} {field.data_type}" for field in ORDER_FIELDS)
 ORDERS_SCHEMA = f"{ORDER_TYPES}, load_timestamp timestamp_ntz"
-SET_ASIDE_SCHEMA = f"""
-    {ORDER_TYPES}, raw_row_id string, raw_order_date string, file_name string, disposition string, run_no int
-"""
+SET_ASIDE_SCHEMA = f"{ORDER_TYPES}, raw_row_id string, raw_order_date string, file_name string, disposition string"
 
 # Rescans run every hour, six minutes past.
 RESCAN_EVERY = timedelta(hours=1)
@@ -111,7 +110,7 @@ class Warehouse:
     def set_aside(self) -> DataFrame:
         """The rows that loads ``rejected`` or ``skipped``, by ``disposition`` and ``run_no``."""
         folders = [self.set_aside_path] if storage.exists(self.spark, self.set_aside_path) else []
-        return self.spark.read.schema(SET_ASIDE_SCHEMA).parquet(*folders)
+        return self.spark.read.schema(f"{SET_ASIDE_SCHEMA}, run_no int").parquet(*folders)
 
 
 def disposition(is_new: Column) -> Column:
@@ -123,7 +122,7 @@ def disposition(is_new: Column) -> Column:
 def load_file(landing: LandingFolder, file_name: str, warehouse: Warehouse) -> LoadRun:
     """Load one landed file. A missing file raises ``FileNotFoundError`` before anything is written."""
     delivery = landing.delivery(file_name)
-    return load_records(landing.read([delivery], ORDER_HEADERS), file_name, delivery.landed_at, warehouse)
+    return load_records(landing.read([delivery], ORDER_HEADERS), file_name, local_time(delivery.landed_at), warehouse)
 
 
 def load_landed_files(
@@ -136,6 +135,22 @@ def load_landed_files(
     return warehouse.orders.read()
 
 
+def load_backlog(landing: LandingFolder, warehouse: Warehouse) -> LoadRun:
+    """Leave the same orders and mark as :func:`load_landed_files`, but with one merge, however many files wait.
+
+    The mark that a file would meet is the latest usable date of the files before it, so one scan finds all marks.
+    """
+    deliveries = landing.deliveries()
+    records = landing.read(deliveries, ORDER_HEADERS)
+    identified = map_and_cast(records, ORDER_FIELDS, keep=["file_name"]).dropna(subset=["row_id"])
+    latest = dict(identified.groupBy("file_name").agg(F.max("order_date")).collect())
+    marks = accumulate([None, *[latest.get(delivery.name) for delivery in deliveries]], advance_mark)
+    files = [(delivery.name, delivery.landed_at, mark) for delivery, mark in zip(deliveries, marks, strict=False)]
+    schema = "file_name string, landed_at timestamp_ntz, file_mark date"
+    marked = records.join(small_table(landing.spark, files, schema), "file_name")
+    return load_records(marked, "backlog", column("landed_at"), warehouse, also_after=column("file_mark"))
+
+
 def rescan(
     landing: LandingFolder, run_time: datetime, warehouse: Warehouse, sequence_header: str | None = None
 ) -> LoadRun:
@@ -152,9 +167,9 @@ def rescan(
         records = records.withColumn("place", F.struct("rank", "place"))
     else:
         records = landing.read(deliveries, [*ORDER_HEADERS, sequence_header])
-        records = records.withColumn("place", whole_number(sequence_header))
+        records = records.withColumn("place", whole_number(sequence_header)).drop(sequence_header)
     # A rescan meets every old row again, so setting those aside would copy the whole feed each time.
-    return load_records(records, "*.csv", run_time, warehouse, set_aside=False)
+    return load_records(records, "*.csv", local_time(run_time), warehouse, set_aside=False)
 
 
 def rescan_times(
@@ -175,22 +190,28 @@ def catch_up_rescans(landing: LandingFolder, warehouse: Warehouse, sequence_head
 def load_records(
     records: DataFrame,
     source: str,
-    loaded_at: datetime,
+    loaded_at: Column,
     warehouse: Warehouse,
+    *,
+    also_after: Column | None = None,
     set_aside: bool = True,
     trigger: str | None = None,
 ) -> LoadRun:
     """Stage, merge and record one batch of text records that carry a ``file_name`` and a ``place`` for ties.
 
     The mark moves last. A run that stops earlier is repeated under the old mark and merges the same rows again.
+    ``also_after`` is a further mark, which may differ from record to record and may be null.
     ``trigger`` names what started the load, for :meth:`ControlTable.files_loaded_by`.
     """
     with warehouse.exclusive_run():
         last_run, mark = warehouse.control.last_run()
-        batch = _stage(records, mark, warehouse.staging_path)
+        is_new = after_mark("order_date", mark)
+        if also_after is not None:
+            is_new &= also_after.isNull() | (column("order_date") > also_after)
+        batch = _stage(records, is_new, warehouse.staging_path)
         with side_jobs(warehouse.spark) as start:
             if set_aside and batch.rejected + batch.skipped:
-                left_out = batch.rows.where("disposition <> 'taken'").drop("place")
+                left_out = batch.rows.where("disposition <> 'taken'").to(StructType.fromDDL(SET_ASIDE_SCHEMA))
                 start(write_parquet, left_out, f"{warehouse.set_aside_path}/run_no={last_run + 1}")
             merged = _merge(batch, loaded_at, warehouse.orders)
         run = LoadRun(
@@ -223,11 +244,11 @@ class _StagedBatch:
     highest_id: int | None
 
 
-def _stage(records: DataFrame, mark: date | None, staging_path: str) -> _StagedBatch:
+def _stage(records: DataFrame, is_new: Column, staging_path: str) -> _StagedBatch:
     """Replace staging with the converted records, and measure the batch during that same pass."""
     evidence = [column("Row ID").alias("raw_row_id"), column("Order Date").alias("raw_order_date")]
-    rows = map_and_cast(records, ORDER_FIELDS, keep=[*evidence, "file_name", "place"])
-    verdict, seen = disposition(after_mark("order_date", mark)), Observation()
+    rows = map_and_cast(records, ORDER_FIELDS, keep=[*evidence, *records.drop(*HEADERS).columns])
+    verdict, seen = disposition(is_new), Observation()
     taken_date, taken_id = (F.when(verdict == "taken", column(name)) for name in ("order_date", "row_id"))
     measured = rows.observe(
         seen,
@@ -239,12 +260,12 @@ def _stage(records: DataFrame, mark: date | None, staging_path: str) -> _StagedB
     return _StagedBatch(write_parquet(measured, staging_path).withColumn("disposition", verdict), **seen.get)
 
 
-def _merge(batch: _StagedBatch, loaded_at: datetime, orders: KeyedTable) -> MergeCounts:
+def _merge(batch: _StagedBatch, loaded_at: Column, orders: KeyedTable) -> MergeCounts:
     """Upsert the newest version of each taken line. A line keeps the time of the load that first brought it."""
     if not batch.taken:
         return MergeCounts()
     return orders.upsert(
-        batch.rows.where("disposition = 'taken'").withColumn("load_timestamp", local_time(loaded_at)),
+        batch.rows.where("disposition = 'taken'").withColumn("load_timestamp", loaded_at),
         insert_only=["load_timestamp"],
         latest_by=["order_date", "place"],
         candidates=column("row_id").between(batch.lowest_id, batch.highest_id),

@@ -11,7 +11,7 @@ from millrace.operators.columns import cast_columns
 from millrace.operators.grouping import sum_by
 from millrace.operators.ordered import sort_rows
 from millrace.operators.relational import append_rows, attach
-from millrace.session import materialize, side_jobs
+from millrace.session import cached
 from millrace.sinks.files import write_csv, write_json_lines
 from millrace.sources.delimited import read_csv, read_records, with_position
 from millrace.sources.registry import read_dataset
@@ -52,12 +52,10 @@ def with_order_month(orders: DataFrame) -> DataFrame:
 
 def export_sorted_orders(spark: SparkSession, orders_path: str, registry_path: str, output_dir: str) -> None:
     """Replace ``orders_csv`` and ``orders_json`` with all orders, sorted across each export's files in name order."""
-    # Each sort samples its input before reading it, so the CSV is parsed once here and not four times.
-    orders = materialize(read_orders(spark, orders_path, registry_path), "orders")
-    ordered = sort_rows(orders, list(EXPORT_ORDER), list(EXPORT_ORDER.values()))
-    with side_jobs(spark) as start:
-        start(write_csv, ordered, f"{output_dir}/orders_csv")
-        start(write_json_lines, ordered, f"{output_dir}/orders_json")
+    orders = read_orders(spark, orders_path, registry_path)
+    with cached(sort_rows(orders, list(EXPORT_ORDER), list(EXPORT_ORDER.values()))) as in_order:
+        write_csv(in_order, f"{output_dir}/orders_csv")
+        write_json_lines(in_order, f"{output_dir}/orders_json")
 
 
 def read_sorted_exports(spark: SparkSession, output_dir: str) -> DataFrame:

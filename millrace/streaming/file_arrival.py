@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.common import local_time
 from millrace.plans.incremental import Warehouse, load_records
 from millrace.plans.sales_feed import HEADERS
 from millrace.sources.landing import LandingFolder
@@ -28,6 +29,6 @@ def load_on_arrival(
         place = F.struct("block", F.monotonically_increasing_id().alias("record"))
         for delivery in sorted(map(landing.delivery, arrived - warehouse.control.files_loaded_by(trigger))):
             records = batch.where(F.col("file_name") == delivery.name).withColumn("place", place)
-            load_records(records, delivery.name, delivery.landed_at, warehouse, trigger=trigger)
+            load_records(records, delivery.name, local_time(delivery.landed_at), warehouse, trigger=trigger)
 
     return start_batches(landing.stream(HEADERS), load_new_files, checkpoint_path, every)

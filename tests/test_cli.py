@@ -69,6 +69,7 @@ def test_load_jobs(printed, saved, landing, tmp_path):
     assert "inserted_rows=0" in printed("rescan", landing, warehouse, "--run-time", "2025-01-01T09:06")
     history = saved("follow-landing", landing, warehouse).select("file_name", "inserted_rows")
     assert_rows(history, [("a.csv", 1), ("*.csv", 0), ("a.csv", 0), ("b.csv", 1)])
+    assert "inserted_rows=2" in printed("load-backlog", landing, tmp_path / "second warehouse")
     assert_rows(saved("refresh-revenue", warehouse).select("order_year", "total_sales"), [(2022, 10.0), (2023, 10.0)])
 
 
