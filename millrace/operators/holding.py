@@ -28,15 +28,14 @@ def track_holder(
     order_by: Sequence[ColumnOrName],
     member: ColumnOrName,
     takes: Column,
-    first_holder: ColumnOrName | None = None,
     min_slice_rows: int = FOLD_SLICE_ROWS,
 ) -> DataFrame:
     """Add ``holder_id`` after each request, null while the item is free, and whether the request ``succeeded``.
 
-    ``member`` is a non-null 64-bit id. ``takes`` is true for a request to take the item, false to give it back.
+    Every item starts free. ``member`` is a non-null 64-bit id. ``takes`` is true for a request to take the item
+    and false for one to give it back.
     """
-    start = F.lit(None) if first_holder is None else column(first_holder)
-    inputs = {MEMBER: column(member).cast("bigint"), TAKES: takes, START: start.cast("bigint")}
+    inputs = {MEMBER: column(member).cast("bigint"), TAKES: takes, START: F.lit(None).cast("bigint")}
     sliced = slice_groups(requests.withColumns(inputs), [key], order_by, min_slice_rows)
     entry_holders = _entry_holders(sliced) if sliced.cut_count else None
     replayed = replay(sliced, _next_holder, [MEMBER, TAKES], ("_before", "_after"), entry_holders)

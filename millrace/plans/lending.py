@@ -36,14 +36,12 @@ def loan_requests(books: DataFrame, events: DataFrame) -> DataFrame:
     return requests.join(books.select("book_id", is_lendable().alias("lendable")), "book_id")
 
 
-def decide_requests(
-    requests: DataFrame, first_holder: str | None = None, min_slice_rows: int = FOLD_SLICE_ROWS
-) -> DataFrame:
+def decide_requests(requests: DataFrame, min_slice_rows: int = FOLD_SLICE_ROWS) -> DataFrame:
     """Add each request's ``outcome``, whether it ``succeeded`` and the book's ``holder_id`` after it."""
     borrows, succeeded = F.col("event_type") == "borrow", F.col("succeeded")
     # A withheld book never has a holder, so all its requests fail if none of them can take it.
     takes = borrows & F.col("lendable")
-    decided = track_holder(requests, "book_id", REQUEST_ORDER, "member_id", takes, first_holder, min_slice_rows)
+    decided = track_holder(requests, "book_id", REQUEST_ORDER, "member_id", takes, min_slice_rows)
     outcome = F.when(borrows, F.when(succeeded, "borrowed").otherwise("not_available"))
     return decided.withColumn("outcome", outcome.when(succeeded, "returned").otherwise("not_holder"))
 

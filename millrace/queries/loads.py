@@ -139,10 +139,9 @@ def load_audit_column(spark: SparkSession, data_dir: str) -> DataFrame:
     landing_files, feed = _deliveries(spark, data_dir)
     arrivals = landing_files.withColumnRenamed("landed_at", "load_timestamp")
     lines = _usable_lines(feed).select("file_name", "row_id", "record_no", "order_date")
-    stamped = lines.join(arrivals, "file_name", "left")
     stored, delivered = (
-        latest_per_key(side, ["row_id"], ["order_date", "record_no"])
-        for side in load_audit.split_newest_delivery(landing_files, stamped)
+        latest_per_key(side, ["row_id"], ["order_date", "record_no"]).join(arrivals, "file_name", "left")
+        for side in load_audit.split_newest_delivery(landing_files, lines)
     )
     return upsert(stored, delivered, ["row_id"], insert_only=["load_timestamp"]).drop("file_name")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.fold import FOLD_SLICE_ROWS
-from millrace.operators.relational import attach
 from millrace.plans.lending import REQUEST_ORDER, decide_requests, final_states, loan_requests
 from millrace.session import cached
 from millrace.sinks.batch_log import BatchLog
@@ -57,7 +56,7 @@ class LiveLending:
             is_in_order = F.col("first_new") > F.col("last_request")
             continuing, upset = known.where(is_in_order).drop("first_new"), known.where(~is_in_order)
             requests = arrived if upset.isEmpty() else self._with_histories(arrived, upset, batch_id)
-            with cached(self._carry_on(continuing, requests)) as changed:
+            with cached(_carry_on(continuing, requests, self.min_slice_rows)) as changed:
                 self.states.upsert(changed, progress=batch_id)
 
     def _with_histories(self, arrived: DataFrame, books: DataFrame, batch_id: int) -> DataFrame:
@@ -65,12 +64,16 @@ class LiveLending:
         histories = self.requests.read(before=batch_id).join(books, "book_id", "left_semi")
         return arrived.unionByName(histories).distinct()
 
-    def _carry_on(self, states: DataFrame, requests: DataFrame) -> DataFrame:
-        """The states after ``requests``. A book that ``states`` lacks starts on the shelf."""
-        first_holders = states.select("book_id", F.col("holder_id").alias("first_holder"))
-        started = attach(requests, first_holders, "book_id", "left")
-        replayed = final_states(decide_requests(started, "first_holder", self.min_slice_rows))
-        return _combine(states.unionByName(replayed))
+
+def _carry_on(states: DataFrame, requests: DataFrame, min_slice_rows: int) -> DataFrame:
+    """The states after ``requests``. A book that ``states`` lacks starts on the shelf."""
+    # A loan that is still open enters the replay as a borrow ahead of the new requests, which spares them a join.
+    open_loans = states.dropna(subset=["holder_id"]).selectExpr(
+        "book_id", "last_request.*", "holder_id AS member_id", "'borrow' AS event_type", "true AS lendable"
+    )
+    replayed = requests.withColumn("is_new", F.lit(True)).unionByName(open_loans.withColumn("is_new", F.lit(False)))
+    decided = decide_requests(replayed, min_slice_rows).where("is_new")
+    return _combine(states.unionByName(final_states(decided)))
 
 
 def _combine(stretches: DataFrame) -> DataFrame:
