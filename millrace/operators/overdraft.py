@@ -5,8 +5,10 @@ tried in parallel from guessed balances instead. Each trial reports the range of
 decisions stand, and a slice is settled once its true entry balance falls in such a range. Guesses only affect
 the number of passes, never the result.
 
-An account that stays above its floor settles in one pass. One that keeps hitting it usually needs two, because
-runs from different balances meet at the floor. At worst a pass settles one slice per account.
+An account that stays above its floor settles in one pass. In one that keeps hitting it, runs from different balances
+sooner or later meet, typically within a few million movements. So the passes grow with that distance, and only
+slowly with the account's size. At worst a pass settles one slice per account. Passes are cheap, because the
+movements are sorted once and then stored as lists.
 """
 
 from __future__ import annotations
@@ -15,17 +17,23 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.common import ColumnOrName, column
 from millrace.functions.money import from_cents, to_cents
+from millrace.functions.numbers import floor_divide
 from millrace.operators.fold import ENTRY, FOLD_SLICE_ROWS, START, replay, summarize_slices
-from millrace.operators.slices import IS_SPLIT, MAX_SLICES, SLICE, Sliced, slice_groups
+from millrace.operators.slices import IS_SPLIT, SLICE, TASK, Sliced, slice_groups
 from millrace.session import materialize, small_table
 
 CHANGE = "_change"
+CHANGES = "_changes"
+CHUNK = "_chunk"
 FLOOR = "_floor"
+
+CHUNK_MOVEMENTS = 1024
 UNBOUNDED = 2**62
 
 
@@ -42,18 +50,18 @@ def apply_floor(
     movements: DataFrame,
     key: str,
     order_by: Sequence[ColumnOrName],
-    change: ColumnOrName,
-    opening: ColumnOrName,
-    floor: ColumnOrName,
+    change: str,
+    opening: str,
+    floor: str,
     min_slice_rows: int = FOLD_SLICE_ROWS,
 ) -> DataFrame:
-    """Add ``balance`` after each movement and whether the movement was ``applied``.
+    """Replace the three named columns by the ``balance`` after each movement and whether it was ``applied``.
 
-    ``change``, ``opening`` and ``floor`` are non-null two-place decimals. A change of zero is never applied.
-    Balances are held in 64-bit cents; one beyond that range fails the job.
+    ``change``, ``opening`` and ``floor`` hold non-null two-place decimals, and the last two are the same throughout
+    a key. A change of zero is never applied. Balances are held in 64-bit cents; one beyond that range fails the job.
     """
     cents = {CHANGE: to_cents(change), START: to_cents(opening), FLOOR: to_cents(floor)}
-    sliced = slice_groups(movements.withColumns(cents), [key], order_by, min_slice_rows)
+    sliced = slice_groups(movements.withColumns(cents).drop(change, opening, floor), [key], order_by, min_slice_rows)
     entry_balances = _entry_balances(sliced) if sliced.cut_count else None
     replayed = replay(sliced, _next_balance, [CHANGE, FLOOR], ("_before", "_after"), entry_balances)
     results = {"balance": from_cents("_after"), "applied": F.col("_after") != F.col("_before")}
@@ -64,20 +72,30 @@ def _next_balance(balance: int, change: int, floor: int) -> int:
     return balance + change if change >= 0 or balance + change >= floor else balance
 
 
-def _try_slice(events: Iterator[tuple[int, int, int]]) -> list[_Trial]:
+def _in_chunks(sliced: Sliced) -> DataFrame:
+    """Pack the changes of each cut slice, in order, into numbered lists of ``CHUNK_MOVEMENTS``."""
+    within_slice = [*map(column, sliced.unit), TASK]
+    busy = sliced.deal(sliced.rows.where(IS_SPLIT))
+    numbered = busy.withColumn("_step", F.row_number().over(Window.partitionBy(*within_slice).orderBy(*sliced.order)))
+    chunks = numbered.groupBy(*within_slice, START, FLOOR, floor_divide("_step", CHUNK_MOVEMENTS).alias(CHUNK))
+    return chunks.agg(F.sort_array(F.collect_list(F.struct("_step", CHANGE)))[CHANGE].alias(CHANGES))
+
+
+def _try_slice(chunks: Iterator[tuple[int, int, np.ndarray]]) -> list[_Trial]:
     """Run a slice from its guessed balance and, alongside, as if nothing were refused."""
     net = unrefused_net = 0
     lowest, highest, unrefused_lowest = -UNBOUNDED, UNBOUNDED, -UNBOUNDED
-    for guess, change, floor in events:
-        unrefused_net += change
-        if change < 0:
-            unrefused_lowest = max(unrefused_lowest, floor - unrefused_net)
-            needed = floor - net - change
-            if guess < needed:
-                highest = min(highest, needed - 1)
-                continue
-            lowest = max(lowest, needed)
-        net += change
+    for guess, floor, changes in chunks:
+        for change in changes.tolist():
+            unrefused_net += change
+            if change < 0:
+                unrefused_lowest = max(unrefused_lowest, floor - unrefused_net)
+                needed = floor - net - change
+                if guess < needed:
+                    highest = min(highest, needed - 1)
+                    continue
+                lowest = max(lowest, needed)
+            net += change
     return [_Trial(unrefused_lowest, UNBOUNDED, unrefused_net, guess + net), _Trial(lowest, highest, net, guess + net)]
 
 
@@ -92,7 +110,7 @@ def _chain(opening: int, trials: Mapping[int, list[_Trial]]) -> Iterator[tuple[i
 
 def _run_trials(sliced: Sliced, guessed: DataFrame) -> Iterator[tuple]:
     """Yield each slice's account, number, opening balance and trials. That is two short rows per slice."""
-    summary = summarize_slices(sliced, guessed, sliced.order, _try_slice, [ENTRY, CHANGE, FLOOR], _Trial._fields)
+    summary = summarize_slices(sliced, guessed, [F.col(CHUNK)], _try_slice, [ENTRY, FLOOR, CHANGES], _Trial._fields)
     by_slice = defaultdict(list)
     for account, number, opening, *trial in summary.collect():
         by_slice[account, number, opening].append(_Trial(*trial))
@@ -101,23 +119,19 @@ def _run_trials(sliced: Sliced, guessed: DataFrame) -> Iterator[tuple]:
 
 def _entry_balances(sliced: Sliced) -> DataFrame:
     """Find the exact balance with which each slice of a cut account begins."""
-    (key,) = sliced.keys
-    busy = materialize(sliced.rows.where(IS_SPLIT).sortWithinPartitions(SLICE), "busy-accounts")
-    schema = busy.select(column(key), SLICE, F.col(START).alias(ENTRY)).schema
-    guessed, lookahead = busy.withColumn(ENTRY, F.col(START)), MAX_SLICES
+    chunks = materialize(_in_chunks(sliced), "busy-accounts")
+    spark, schema = chunks.sparkSession, chunks.select(*map(column, sliced.unit), F.col(START).alias(ENTRY)).schema
+    guessed = chunks.withColumn(ENTRY, F.col(START))
     openings, trials = {}, defaultdict(dict)
+    # Every pass settles at least the first open slice of each account, since its guess is the true balance.
     while True:
         for account, number, opening, tried in _run_trials(sliced, guessed):
             openings[account] = opening
             trials[account][number] = tried
-        entries, retries = [], []
-        for account, opening in openings.items():
-            links = list(_chain(opening, trials[account]))
-            entries += [(account, number, balance) for number, balance, _ in links]
-            retries += [(account, number, balance) for number, balance, covered in links if not covered][:lookahead]
+        links = [(account, *link) for account, opening in openings.items() for link in _chain(opening, trials[account])]
+        retries = [(account, number, balance) for account, number, balance, covered in links if not covered]
         if not retries:
-            return small_table(busy.sparkSession, entries, schema)
-        unsettled = busy.where(F.col(SLICE).isin({number for _, number, _ in retries}))
-        guessed = unsettled.join(F.broadcast(small_table(busy.sparkSession, retries, schema)), sliced.unit)
-        # Where guesses keep failing, trying far ahead is wasted work. Later passes reach those slices.
-        lookahead = max(2, lookahead // 2)
+            return small_table(spark, [link[:-1] for link in links], schema)
+        unsettled = chunks.where(F.col(SLICE).isin({number for _, number, _ in retries}))
+        # There is at most one guess per slice, and the number of slices has a fixed upper bound.
+        guessed = unsettled.join(F.broadcast(small_table(spark, retries, schema)), sliced.unit)

@@ -89,13 +89,15 @@ def transfer_legs(accounts: DataFrame, txns: DataFrame) -> DataFrame:
 
 
 def decide_requests(requests: DataFrame, order_by: Sequence[str], min_slice_rows: int = FOLD_SLICE_ROWS) -> DataFrame:
-    """Add the ``outcome`` and the ``balance`` after it to cash requests that carry their account's terms."""
+    """Replace the amounts and account terms of cash requests by their ``outcome`` and the ``balance`` after it."""
     is_valid = F.coalesce(F.col("amount") > 0, F.lit(False))
     change = F.when(is_valid, F.col("signed_amount")).otherwise(0)
-    floor = -F.col("overdraft_limit")
-    decided = apply_floor(requests, "account_id", order_by, change, "opening_balance", floor, min_slice_rows)
-    outcome = F.when(F.col("applied"), "accepted").when(is_valid, "over_limit").otherwise("invalid_amount")
-    return decided.withColumn("outcome", outcome).drop("applied")
+    movements = requests.withColumns({"is_valid": is_valid, "change": change, "floor": -F.col("overdraft_limit")})
+    # Every column that stays has to travel through Python and back.
+    movements = movements.drop("amount", "signed_amount", "overdraft_limit")
+    decided = apply_floor(movements, "account_id", order_by, "change", "opening_balance", "floor", min_slice_rows)
+    outcome = F.when(F.col("applied"), "accepted").when(F.col("is_valid"), "over_limit").otherwise("invalid_amount")
+    return decided.withColumn("outcome", outcome).drop("applied", "is_valid")
 
 
 def enforce_overdraft(accounts: DataFrame, txns: DataFrame, min_slice_rows: int = FOLD_SLICE_ROWS) -> DataFrame:

@@ -44,6 +44,14 @@ def test_sliced_overdraft_equals_one_request_at_a_time(table, passes, deposit_sh
     assert passes
 
 
+def test_a_slice_is_tried_in_order_across_its_chunks(table, passes, monkeypatch):
+    monkeypatch.setattr(overdraft, "CHUNK_MOVEMENTS", 7)
+    accounts, txns = random_ledger(seed=4, count=900)
+    decided = bank.enforce_overdraft(table(ACCOUNTS, accounts), table(TXNS, txns), min_slice_rows=100)
+    assert_rows(decided, models.overdraft_outcomes(accounts, txns))
+    assert passes
+
+
 def test_an_account_that_stays_above_its_limit_settles_in_one_pass(table, passes):
     txns = [txn(number, 1, "deposit" if number % 2 else "withdraw", 10 + number % 2) for number in range(3000)]
     decided = bank.enforce_overdraft(table(ACCOUNTS, [account(1)]), table(TXNS, txns), min_slice_rows=50)
