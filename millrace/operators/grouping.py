@@ -71,14 +71,19 @@ def pivot_counts(
     ``columns`` maps the values to column names, and ``other`` names a column for all remaining values.
     A cell without rows is null.
     """
+    return _pivot(drop_incomplete_rows(df, [index, category]), index, category, columns, other, weight=F.lit(1))
+
+
+def _pivot(
+    rows: DataFrame, index: str, category: str, columns: Mapping[str, str], other: str | None, weight: Column
+) -> DataFrame:
     value = column(category)
     cells = {name: value == listed for listed, name in columns.items()}
     if other is not None:
         cells[other] = ~value.isin(list(columns))
-    rows = drop_incomplete_rows(df, [index, category])
     if not cells:
         return rows.select(column(index)).distinct()
-    return rows.groupBy(column(index)).agg(*[F.sum(F.when(hit, 1)).alias(name) for name, hit in cells.items()])
+    return rows.groupBy(column(index)).agg(*[F.sum(F.when(hit, weight)).alias(name) for name, hit in cells.items()])
 
 
 def pivot_counts_found(df: DataFrame, index: str, category: str) -> DataFrame:
@@ -88,14 +93,22 @@ def pivot_counts_found(df: DataFrame, index: str, category: str) -> DataFrame:
     value. More values than ``spark.sql.pivotMaxValues`` raise ``ValueError``.
     """
     most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = drop_incomplete_rows(df, [index, category]).select(column(category)).distinct().head(most + 1)
+    cells = materialize(count_by(df, [index, category], _rows=F.lit(1)), "pivot-cells")
+    found = sorted(value for (value,) in cells.select(column(category)).distinct().head(most + 1))
     if len(found) > most:
         raise ValueError(f"{category} has more than {most} values, too many for columns")
-    names, taken = {}, {index.lower()}
-    for (value,) in sorted(found):
+    names = _storable_names(found, taken=[index])
+    matrix = _pivot(cells, index, category, names, other=None, weight=F.col("_rows"))
+    labelled = [column(name).alias(name, metadata={"value": str(value)}) for value, name in names.items()]
+    return matrix.select(column(index), *labelled)
+
+
+def _storable_names(values: Sequence, taken: Sequence[str]) -> dict:
+    """Give each value a column name of word characters that differs from all others, whatever their case."""
+    names, used = {}, {name.lower() for name in taken}
+    for value in values:
         stem = re.sub(r"\W", "_", str(value)) or "_"
         candidates = chain([stem], (f"{stem}_{number}" for number in count(2)))
-        names[value] = next(name for name in candidates if name.lower() not in taken)
-        taken.add(names[value].lower())
-    labelled = [column(name).alias(name, metadata={"value": str(value)}) for value, name in names.items()]
-    return pivot_counts(df, index, category, names).select(column(index), *labelled)
+        names[value] = next(name for name in candidates if name.lower() not in used)
+        used.add(names[value].lower())
+    return names

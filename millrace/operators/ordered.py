@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -114,7 +116,7 @@ def fill_gaps(
 
     found = {name: [f"_nearest_{index}_{backward}" for backward in passes] for index, name in enumerate(columns)}
     running = {into: nearest(name, back) for name in columns for into, back in zip(found[name], passes, strict=True)}
-    keyless = F.array_contains(F.array(F.lit(False), *[column(key).isNull() for key in keys]), True)
+    keyless = reduce(or_, [column(key).isNull() for key in keys], F.lit(False))
     filled = {name: F.when(keyless, column(name)).otherwise(F.coalesce(*found[name])) for name in columns}
     return _accumulate(df, keys, order_by, running).withColumns(filled).drop(*running)
 

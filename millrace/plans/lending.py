@@ -6,6 +6,8 @@ holder. ``events`` may deliver a request late or several times; copies are equal
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,10 @@ def decide_requests(requests: DataFrame, min_slice_rows: int = FOLD_SLICE_ROWS)
     return decided.withColumn("outcome", outcome.when(succeeded, "returned").otherwise("not_holder"))
 
 
-def final_states(decided: DataFrame) -> DataFrame:
+def final_states(decided: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Per book: the last ``holder_id``, the time of the last successful borrow, counts and the last request's place."""
     borrowed, place = F.col("outcome") == "borrowed", F.struct(*REQUEST_ORDER)
-    return decided.groupBy("book_id").agg(
+    return decided.groupBy("book_id", *also_by).agg(
         F.max_by("holder_id", place).alias("holder_id"),
         F.max(F.when(borrowed, F.col("event_ts"))).alias("last_borrowed_at"),
         F.count_if(borrowed).alias("loan_count"),

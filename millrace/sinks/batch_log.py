@@ -25,7 +25,12 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
+        return self.read_numbered(before).drop("batch_id")
+
+    def read_numbered(self, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's ``batch_id``. A filter on it reads only the matching folders."""
+        schema = f"{self.schema.toDDL()}, batch_id bigint"
         if before == 0 or not storage.exists(self.spark, self.path):
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema.toDDL()}, batch_id bigint").parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+            return small_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows if before is None else rows.where(F.col("batch_id") < before)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.common import local_time, struct_of
 from millrace.operators.fold import FOLD_SLICE_ROWS
 from millrace.plans.lending import REQUEST_ORDER, decide_requests, final_states, loan_requests
-from millrace.session import cached
+from millrace.session import cached, materialize
 from millrace.sinks.batch_log import BatchLog
 from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
 from millrace.streaming.batches import is_applied, start_batches
 
 LOAN_EVENT_SCHEMA = "event_id bigint, book_id bigint, member_id bigint, event_type string, event_ts timestamp_ntz"
-STATES_SCHEMA = """
+PLACE = "struct<event_ts: timestamp_ntz, event_id: bigint>"
+STATES_SCHEMA = f"""
     book_id bigint, holder_id bigint, last_borrowed_at timestamp_ntz, loan_count bigint, refused_count bigint,
-    last_request struct<event_ts: timestamp_ntz, event_id: bigint>
+    last_request {PLACE}
 """
 REQUESTS_SCHEMA = """
     book_id bigint, event_id bigint, member_id bigint, event_type string, event_ts timestamp_ntz, lendable boolean
@@ -24,17 +28,20 @@ REQUESTS_SCHEMA = """
 
 
 class LiveLending:
-    """Keeps each book's state and all its requests below one folder.
+    """Keeps each book's state, its earlier states and all its requests below one folder.
 
-    A book whose new requests all follow its last one carries on from its stored state. A late or repeated
-    request can change every later decision, so that book, and only that book, is replayed from its history.
+    A book whose new requests all follow its last one carries on from its stored state. A late or repeated request
+    can change every later decision, so that book is replayed from an earlier state. For this each batch leaves a
+    snapshot of the state just before its earliest request, so steady lateness never reaches far into the history.
     """
 
     def __init__(self, books: DataFrame, path: str, min_slice_rows: int = FOLD_SLICE_ROWS):
+        spark = books.sparkSession
         self.min_slice_rows = min_slice_rows
         self.books = books
-        self.states = KeyedTable(books.sparkSession, f"{path}/states", ["book_id"], STATES_SCHEMA, COMPACT_BYTES)
-        self.requests = BatchLog(books.sparkSession, f"{path}/requests", REQUESTS_SCHEMA)
+        self.states = KeyedTable(spark, f"{path}/states", ["book_id"], STATES_SCHEMA, COMPACT_BYTES)
+        self.snapshots = BatchLog(spark, f"{path}/snapshots", f"{STATES_SCHEMA}, first_new {PLACE}")
+        self.requests = BatchLog(spark, f"{path}/requests", REQUESTS_SCHEMA)
         self.checkpoint_path = f"{path}/checkpoint"
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -54,26 +61,47 @@ class LiveLending:
         earliest = arrived.groupBy("book_id").agg(F.min(F.struct(*REQUEST_ORDER)).alias("first_new"))
         with cached(self.states.read().join(earliest, "book_id")) as known:
             is_in_order = F.col("first_new") > F.col("last_request")
-            continuing, upset = known.where(is_in_order).drop("first_new"), known.where(~is_in_order)
-            requests = arrived if upset.isEmpty() else self._with_histories(arrived, upset, batch_id)
-            with cached(_carry_on(continuing, requests, self.min_slice_rows)) as changed:
-                self.states.upsert(changed, progress=batch_id)
-
-    def _with_histories(self, arrived: DataFrame, books: DataFrame, batch_id: int) -> DataFrame:
-        """Add all earlier requests of the given books to the new ones. A request that came again counts once."""
-        histories = self.requests.read(before=batch_id).join(books, "book_id", "left_semi")
-        return arrived.unionByName(histories).distinct()
+            starts, upset = known.where(is_in_order).drop("first_new"), known.where(~is_in_order)
+            requests = arrived.withColumn("is_settled", F.lit(False))
+            if not upset.isEmpty():
+                earlier_states, requests_since = self._rewind(upset, batch_id)
+                starts, requests = starts.unionByName(earlier_states), requests.unionByName(requests_since).distinct()
+            stretches = materialize(_carry_on(starts, requests, self.min_slice_rows), "stretches")
+        self.snapshots.write(earliest.join(_combine(stretches.where("is_settled")), "book_id", "left"), batch_id)
+        self.states.upsert(_combine(stretches), progress=batch_id)
+
+    def _rewind(self, upset: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Return each book's newest snapshot that no later arrival precedes, if any, and its requests from there on."""
+        late = upset.select("book_id", F.col("first_new").alias("late_request"))
+        snapshots = self.snapshots.read_numbered(before=batch_id).join(late, "book_id")
+        # A book has at most one snapshot per batch, however many requests it has.
+        newer = Window.partitionBy("book_id").orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
+        still_holds = F.col("last_request") < F.least("late_request", F.min("first_new").over(newer))
+        rated = snapshots.withColumn("usable_batch", F.when(still_holds, F.col("batch_id")))
+        state = F.max_by(struct_of(upset.drop("first_new").columns), "usable_batch").alias("state")
+        restarts = materialize(rated.groupBy("book_id", "late_request").agg(state), "restarts")
+
+        # Requests arrive roughly in time order, so this bound lets the scan skip nearly all older files.
+        restart_time = F.coalesce("state.last_request.event_ts", local_time(datetime.min))
+        recent = self.requests.read(batch_id).where(F.col("event_ts") >= restarts.agg(F.min(restart_time)).scalar())
+        place = F.struct(*REQUEST_ORDER)
+        since = recent.join(restarts, "book_id").where(F.col("state").isNull() | (place > F.col("state.last_request")))
+        requests = since.select(*self.requests.schema.names, (place < F.col("late_request")).alias("is_settled"))
+        return restarts.where("state IS NOT NULL").select("state.*"), requests
 
 
 def _carry_on(states: DataFrame, requests: DataFrame, min_slice_rows: int) -> DataFrame:
-    """The states after ``requests``. A book that ``states`` lacks starts on the shelf."""
-    # A loan that is still open enters the replay as a borrow ahead of the new requests, which spares them a join.
+    """Replay ``requests`` from ``states``; a book without one starts on the shelf.
+
+    Returns stretches of each book's history, marked by whether they end before anything new (``is_settled``).
+    """
+    # A loan that is still open enters the replay as a borrow ahead of the requests, which spares them a join.
     open_loans = states.dropna(subset=["holder_id"]).selectExpr(
         "book_id", "last_request.*", "holder_id AS member_id", "'borrow' AS event_type", "true AS lendable"
     )
-    replayed = requests.withColumn("is_new", F.lit(True)).unionByName(open_loans.withColumn("is_new", F.lit(False)))
-    decided = decide_requests(replayed, min_slice_rows).where("is_new")
-    return _combine(states.unionByName(final_states(decided)))
+    decided = decide_requests(requests.unionByName(open_loans, allowMissingColumns=True), min_slice_rows)
+    replayed = final_states(decided.dropna(subset=["is_settled"]), also_by=["is_settled"])
+    return states.withColumn("is_settled", F.lit(True)).unionByName(replayed)
 
 
 def _combine(stretches: DataFrame) -> DataFrame:

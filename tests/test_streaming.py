@@ -12,12 +12,13 @@ from millrace.plans.sales_feed import NAMES
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.tables import stream_table
 from millrace.streaming import aggregates
+from millrace.streaming import lending as live_lending
 from millrace.streaming.batches import keep_current
 from millrace.streaming.ledger import LiveLedger
 from millrace.streaming.lending import LiveLending
 from tests import models
 from tests.samples import ACCOUNTS, BOOKS, LOAN_EVENTS, TXNS, random_ledger, random_library, sales_record
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -92,6 +93,16 @@ def test_live_balances_survive_stops_and_each_outcome_is_written_once(table, fee
     assert_rows(ledger.balances.read(), expected)
 
 
+def expected_holders(books, events):
+    times, by_book = {row[0]: row[4] for row in events}, defaultdict(list)
+    for outcome in models.loan_outcomes(books, events):
+        by_book[outcome[1]].append(outcome)
+    for book, rows in by_book.items():
+        loans, holder = [times[row[0]] for row in rows if row[3] == "borrowed"], rows[-1][4]
+        refused = sum(row[3].startswith("not") for row in rows)
+        yield book, holder, None if holder is None else loans[-1], len(loans), refused
+
+
 @pytest.mark.parametrize("in_order", [True, False])
 def test_live_holders_are_corrected_for_late_requests(table, feed, tmp_path, in_order):
     books, events = random_library(seed=10, count=900, members=12)
@@ -100,12 +111,25 @@ def test_live_holders_are_corrected_for_late_requests(table, feed, tmp_path, in_
         arrivals = random.Random(1).sample(events, len(events))
     lending = LiveLending(table(BOOKS, books), f"{tmp_path}/lending", min_slice_rows=40)
     feed(LOAN_EVENTS, [arrivals[:300], arrivals[300:600], arrivals[600:]], lending.start)
+    assert_rows(lending.holders(), expected_holders(books, events))
 
-    times, by_book, expected = {row[0]: row[4] for row in events}, defaultdict(list), []
-    for outcome in models.loan_outcomes(books, events):
-        by_book[outcome[1]].append(outcome)
-    for book, rows in by_book.items():
-        loans, holder = [times[row[0]] for row in rows if row[3] == "borrowed"], rows[-1][4]
-        refused = sum(row[3].startswith("not") for row in rows)
-        expected.append((book, holder, None if holder is None else loans[-1], len(loans), refused))
-    assert_rows(lending.holders(), expected)
+
+def test_steady_lateness_rewinds_a_book_only_to_the_batch_before(table, tmp_path, monkeypatch):
+    books, events = random_library(seed=11, count=1000, members=5)
+    batches = [[event for event in events if start <= event[0] < start + 260] for start in range(0, 1000, 250)]
+    lending, carry_on, replayed = LiveLending(table(BOOKS, books), str(tmp_path)), live_lending._carry_on, []
+
+    def watched(states, requests, min_slice_rows):
+        replayed.append(sorted(rows_of(requests.where("book_id = 1").select("event_ts", "event_id"))))
+        return carry_on(states, requests, min_slice_rows)
+
+    monkeypatch.setattr(live_lending, "_carry_on", watched)
+    for batch_id, batch in enumerate(batches):
+        lending.apply(table(LOAN_EVENTS, batch), batch_id)
+    assert_rows(lending.holders(), expected_holders(books, events))
+
+    request_ids = {outcome[0] for outcome in models.loan_outcomes(books, events) if outcome[1] == 1}
+    places = [{(event[4], event[0]) for event in batch if event[0] in request_ids} for batch in batches]
+    for batch_id in (1, 2, 3):
+        so_far = set().union(*places[: batch_id + 1])
+        assert replayed[batch_id] == sorted(place for place in so_far if place >= min(places[batch_id - 1]))
