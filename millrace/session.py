@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from millrace import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -27,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(
     app_name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,13 +56,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.make_temporary_folder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into a scratch table, which outlives any executor, and read it from there."""
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
+def _write_and_reread(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a scratch table, which outlives any executor, and read it from there."""
+    return _write_and_reread(df, f"{scratch_folder(df.sparkSession, label)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield ``store(df)``, which is :func:`materialize` for the steps of one job: its tables end with the block.
+
+    Nothing reads a step's shuffle files once its table is written, so Spark is told to release them right then.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with storage.working_folder(spark, shared_folder(spark), label) as folder:
+            yield lambda df: _write_and_reread(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a result for the length of a block. What is lost with an executor is computed again."""

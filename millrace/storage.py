@@ -133,6 +133,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder that did not exist before, and remove it again when the block ends."""
+    path = make_temporary_folder(spark, parent, f"{label}-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def task_file_system(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Open a qualified path's file system from Python code in a task, where there is no session."""
     if path.startswith("file:"):
