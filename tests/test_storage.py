@@ -68,3 +68,12 @@ def test_side_jobs_are_awaited_and_their_failures_raised(spark):
     assert counted.done() and counted.result() == 7
     with pytest.raises(ZeroDivisionError), session.side_jobs(spark) as start:
         start(divmod, 1, 0)
+
+
+def test_working_tables_end_with_their_block(spark):
+    with session.working_tables(spark, "test") as store:
+        counts = store(spark.range(100).selectExpr("id % 2 AS odd").groupBy("odd").count())
+        files, kept = counts.inputFiles(), session.materialize(counts, "kept")
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert sorted(kept.collect()) == [(0, 50), (1, 50)]
+    assert spark.conf.get(session.SHUFFLE_CLEANUP_SETTING) == "false"
