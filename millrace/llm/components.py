@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, store: Store, links_per_task: int = L
     gather = partial(_gather, rows=links_per_task)
     while True:
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        links = store(map_chunks(links.coalesce(tasks), _contract, "high long, low long", gather))
+        links = store(map_chunks(links.coalesce(tasks), _contract_batch, "high long, low long", gather))
         if _are_stars(links):
             return links
         links = store(_small_star(store(_large_star(links, store)), store))
@@ -48,9 +48,13 @@ def _gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(waiting)
 
 
-def _contract(links: pa.RecordBatch) -> Columns:
+def _contract_batch(links: pa.RecordBatch) -> Columns:
+    return contract(links["high"].to_numpy(), links["low"].to_numpy())
+
+
+def contract(one_end: np.ndarray, other_end: np.ndarray) -> Columns:
     """Replace some links by one star for each component that they form."""
-    nodes, ends = np.unique([links["high"].to_numpy(), links["low"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique([one_end, other_end], return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

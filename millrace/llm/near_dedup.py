@@ -6,12 +6,13 @@ their full shingle sets. Three steps keep a large group of copies from costing t
 
 1. Documents with equal sets are linked at once, and only one of them goes on.
 2. Each member of a bucket is tried against the bucket's leader only. That settles most buckets.
-3. In the others, members that are not connected yet meet in tiles of bounded size. Only surviving pairs leave a tile.
+3. In the others, members that are not connected yet meet in tiles of bounded size. Those with a surviving pair fetch
+   their text and are verified right there. No pair becomes a row: a tile reports fewer links than it has members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.common import struct_of
-from millrace.llm.arrays import distinct, offsets, ranges, runs, whole_groups
-from millrace.llm.components import connected_components
+from millrace.llm.arrays import chunks, offsets, ranges, runs, whole_groups
+from millrace.llm.components import connected_components, contract
 from millrace.llm.corpus import Columns, map_chunks, texts_of, unused_name
 from millrace.llm.minhash import SIGNATURE_VALUE, MinHasher, shingle_sets
 from millrace.session import Store, materialize, working_tables
@@ -32,6 +33,8 @@ LINK = "high long, low long"
 TILE = ["bucket", "tile_row", "tile_column"]
 PAIRS_AT_ONCE = 1 << 15
 
+ExactTest = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -53,17 +56,18 @@ def near_duplicate_groups(
     has no component and is kept. Other columns are ignored, and an empty table gives an empty result.
     """
     texts, hasher = texts_of(docs), MinHasher(threshold, rows_per_band, miss_probability)
-    verify = partial(_verify, texts=texts, shingle_words=shingle_words, threshold=Fraction(str(threshold)))
+    exact = partial(_are_similar, shingle_words=shingle_words, threshold=Fraction(threshold).limit_denominator(10**6))
     with working_tables(docs.sparkSession, "near-dedup") as store:
         sketches = store(_sketch(texts, shingle_words, hasher))
         sets, copies = _collapse_equal_sets(sketches, store)
         followers = store(_followers(sets, hasher, store))
-        links = copies.unionByName(verify(_leader_pairs(followers, sets, hasher)))
+        links = copies.unionByName(_verify_pairs(_leader_pairs(followers, sets, hasher), texts, exact))
         components = connected_components(store(links), store)
 
-        pairs = store(_tile_pairs(_tiles(followers, components, sets, block_size, store), hasher))
-        if not pairs.isEmpty():
-            components = connected_components(components.unionByName(store(verify(pairs))), store)
+        suspects = store(_suspects(_tiles(followers, components, sets, block_size, store), hasher))
+        bridges = store(_verify_tiles(suspects.join(texts, "doc_id"), hasher, exact))
+        if not bridges.isEmpty():
+            components = connected_components(components.unionByName(bridges), store)
 
         grouped = sketches.join(components, F.col("doc_id") == F.col("high"), "left")
         result = grouped.selectExpr("doc_id", "n_shingles", "nvl(low, doc_id) AS component_id", "low IS NULL AS kept")
@@ -152,12 +156,15 @@ def _tiles(followers: DataFrame, components: DataFrame, sets: DataFrame, block_s
     partners = "explode(sequence(0, rest_blocks - 1 + if(component = core, 0, core_blocks)))"
     placed = unsettled.selectExpr("*", f"{block} AS block", f"{partners} AS partner")
     tiled = placed.withColumns({"tile_row": F.least("block", "partner"), "tile_column": F.greatest("block", "partner")})
-    tiles = tiled.select(*TILE, "block", "component", "band", "doc_id", "signature")
-    return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block", "component")
+    return tiled.select(*TILE, "block", "component", "band", "doc_id", "signature")
+
+
+def _by_tile(members: DataFrame) -> DataFrame:
+    return members.repartition(*TILE).sortWithinPartitions(*TILE, "block", "component")
 
 
-def _meetings(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that meet in these tiles, a bounded number at a time."""
+def _meetings(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The pairs of rows that meet in these tiles, as the columns of a matrix and a bounded number at a time."""
     bucket, row, column, block, component = (tiles[name].to_numpy() for name in [*TILE, "block", "component"])
 
     def end_of_run(*columns: np.ndarray) -> np.ndarray:
@@ -168,34 +175,62 @@ def _meetings(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     partners = end_of_run(bucket, row, column) - first_partner
     for start, count in zip(*runs(offsets(partners)[:-1] // PAIRS_AT_ONCE), strict=True):
         rows = np.arange(start, start + count)
-        left, right = np.repeat(rows, partners[rows]), ranges(first_partner[rows], partners[rows])
-        apart = component[left] != component[right]
-        yield left[apart], right[apart]
+        pairs = np.array([np.repeat(rows, partners[rows]), ranges(first_partner[rows], partners[rows])])
+        yield pairs[:, component[pairs[0]] != component[pairs[1]]]
 
 
-def _tile_pairs(tiles: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The pairs that survive the test. Only the first band that a pair shares reports it."""
-
-    def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, TILE):
-            matrix, ids, bands = hasher.matrix(batch["signature"]), batch["doc_id"].to_numpy(), batch["band"].to_numpy()
-            for left, right in _meetings(batch):
-                alive = hasher.survivors(matrix, left, right)
-                alive = alive[hasher.first_shared_band(matrix, left[alive], right[alive]) == bands[left[alive]]]
-                low, high = np.sort([ids[left[alive]], ids[right[alive]]], axis=0)
-                yield pa.record_batch({"high": high, "low": low})
-
-    return tiles.mapInArrow(prune, LINK)
+def _surviving_meetings(tiles: pa.RecordBatch, hasher: MinHasher) -> Iterator[np.ndarray]:
+    """The pairs of rows that survive the test. Only the first band that a pair shares keeps it."""
+    matrix, bands = hasher.matrix(tiles["signature"]), tiles["band"].to_numpy()
+    for pairs in _meetings(tiles):
+        pairs = pairs[:, hasher.survivors(matrix, *pairs)]
+        yield pairs[:, hasher.first_shared_band(matrix, *pairs) == bands[pairs[0]]]
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    def is_similar(left: np.ndarray, right: np.ndarray) -> bool:
-        union = len(distinct(np.concatenate([left, right])))
-        return union > 0 and len(left) + len(right) - union >= threshold * union
+def _suspects(members: DataFrame, hasher: MinHasher) -> DataFrame:
+    """The members of each tile that are in a surviving pair there."""
 
+    def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in whole_groups(batches, TILE):
+            is_suspect = np.zeros(len(tiles), bool)
+            for pairs in _surviving_meetings(tiles, hasher):
+                is_suspect[pairs] = True
+            yield tiles.filter(is_suspect)
+
+    return _by_tile(members).mapInArrow(prune, members.schema)
+
+
+def _are_similar(
+    texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_words: int, threshold: Fraction
+) -> np.ndarray:
+    """Whether each pair of texts reaches the threshold on its full sets. Fastest if ``left`` is sorted."""
+    sets = shingle_sets(texts, shingle_words)
+    sizes = np.array([len(shingles) for shingles in sets])
+    codes, bounds = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy(), offsets(sizes)
+    last_seen_in, shared = np.full(len(codes), -1), np.zeros(len(left), np.int64)
+    for first, count in zip(*runs(left), strict=True):
+        own, others = left[first], right[first : first + count]
+        last_seen_in[codes[bounds[own] : bounds[own + 1]]] = own
+        is_shared = last_seen_in[codes[ranges(bounds[others], sizes[others])]] == own
+        shared[first : first + count] = np.diff(offsets(is_shared)[offsets(sizes[others])])
+    union = sizes[left] + sizes[right] - shared
+    return (shared > 0) & (shared * threshold.denominator >= union * threshold.numerator)
+
+
+def _verify_pairs(pairs: DataFrame, texts: DataFrame, exact: ExactTest) -> DataFrame:
     def verify(chunk: pa.RecordBatch) -> Columns:
-        sides = (shingle_sets(chunk[name], shingle_words) for name in ("text", "other"))
-        similar = pa.array(map(is_similar, *sides), pa.bool_())
+        rows = np.arange(len(chunk))
+        similar = exact(pa.concat_arrays([chunk["text"], chunk["other"]]), rows, rows + len(chunk))
         return {"high": chunk["high"].filter(similar), "low": chunk["low"].filter(similar)}
 
     return map_chunks(_with_both(pairs, texts, "text"), verify, LINK)
+
+
+def _verify_tiles(suspects: DataFrame, hasher: MinHasher, exact: ExactTest) -> DataFrame:
+    """Just enough links to connect the components that a verified pair connects."""
+
+    def verify(tiles: pa.RecordBatch) -> Columns:
+        pairs = np.hstack(list(_surviving_meetings(tiles, hasher)))
+        return contract(*tiles["component"].to_numpy()[pairs[:, exact(tiles["text"], *pairs)]])
+
+    return map_chunks(_by_tile(suspects), verify, LINK, cut=lambda batches: whole_groups(chunks(batches), TILE))
