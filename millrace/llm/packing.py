@@ -45,12 +45,12 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(storage.read_text(spark, tokenizer_file))
+    # A worker keeps a broadcast value from task to task, and with it the words that the encoder has learned.
+    encoder = spark.sparkContext.broadcast(Encoder(storage.read_text(spark, tokenizer_file), by_word))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value, by_word)
         for chunk in chunks(batches, ENCODED_AT_ONCE):
-            ids, bounds = encoder.encode(chunk["text"])
+            ids, bounds = encoder.value.encode(chunk["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id).astype(TOKEN), np.diff(bounds).astype(np.int64) + 1
             pieces = -(-totals // capacity)
             rows, starts = np.repeat(np.arange(len(chunk)), pieces), ranges(np.zeros_like(pieces), pieces) * capacity

@@ -13,8 +13,11 @@ from tokenizers import Tokenizer
 from millrace.llm.arrays import chunks, offsets
 
 BYTES_PER_CALL = 1 << 15
+WORDS_PER_CALL = 256
 REMEMBERED_WORDS = 1_000_000
 PROBE = "One word,  two\twords.\nThree"
+# A word that hardly any text holds. It marks where each word ends when many are encoded as one text.
+DIVIDER = "\x01"
 
 
 class Encoder:
@@ -25,8 +28,6 @@ class Encoder:
     """
 
     def __init__(self, definition: str, by_word: bool):
-        # Spark already gives each core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -56,10 +57,12 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self.known_words) + np.arange(len(new))
         self.known_words = pa.concat_arrays([self.known_words, words.take(new)])
-        self.known_ids = pa.concat_arrays([self.known_ids, self._encode(words.take(new))])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_words(words.take(new))])
         return self.known_ids.take(places)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
+        # Spark already gives each core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for chunk in chunks([pa.record_batch({"text": texts})], BYTES_PER_CALL):
             encodings = self.tokenizer.encode_batch_fast(chunk["text"].to_pylist(), add_special_tokens=False)
@@ -67,3 +70,15 @@ class Encoder:
             bounds = offsets(list(map(len, ids))).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(ids), np.uint32)))
         return pa.concat_arrays(parts)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Most of the time for one short word goes to the call itself, so words are encoded together where possible."""
+        listed, divider = words.to_pylist(), self._encode(pa.array([DIVIDER])).values.to_numpy()
+        groups = (listed[first : first + WORDS_PER_CALL] for first in range(0, len(listed), WORDS_PER_CALL))
+        texts = pa.array([f" {DIVIDER} ".join([*group, ""]) for group in groups], pa.string())
+        ids = self._encode(texts).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return self._encode(words)
+        bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))

@@ -48,7 +48,7 @@ def test_the_plan_for_trillions_of_pieces_is_short_and_tight():
 
 
 @settings(max_examples=150)
-@given(st.lists(st.text(st.sampled_from(" \n\x0b\x1c\x85\xa0'stΣİé́.1") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(st.sampled_from(" \n\1\v\x1c\x85\xa0'stΣİé́.1") | st.characters(codec="utf-8")), min_size=1))
 def test_encoding_word_by_word_changes_nothing(texts):
     ids, bounds = BY_WORD.encode(pa.array(texts, pa.string()))
     assert [[*own, 2] for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
