@@ -2,7 +2,8 @@
 
 Documents are fingerprinted in windows that start every ``STRIDE`` words, in each size that some item needs. An item
 needs the largest size that still fits inside it wherever the stride falls, and is fingerprinted at every offset, so
-an unchanged copy always meets an equal fingerprint. An edited copy meets a close one.
+an unchanged copy always meets an equal fingerprint. An edited copy meets a close one. A short word is hashed
+together with the next, since on their own the common words would make unrelated windows look alike.
 
 Close fingerprints are found by multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index
 Hashing", 2012). Fingerprints are cut into so many blocks that two within the radius differ by at most one bit in some
@@ -13,7 +14,7 @@ document, and the weight of the shingles that the two really share decides.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,10 @@ from millrace.session import materialize, working_tables
 
 STRIDE = 4
 # Odd sizes leave no tie in a vote. A longer item is found by any of its windows of the largest size.
-WINDOW_SIZES = (3, 7, 11, 15, 19, 27, 35, 47)
-SHORTEST_ITEM = WINDOW_SIZES[0] + STRIDE - 1
+WINDOW_SIZES = (3, 5, 9, 13, 19, 27, 35, 47)
+SHORTEST_ITEM = WINDOW_SIZES[0] + STRIDE
 EVERY_BYTE = 0x0101010101010101
+FEATURES = "transform(words, (word, at) -> xxhash64(word, if(octet_length(word) <= 4, get(words, at + 1), NULL)))"
 
 
 def find_leaks(
@@ -57,17 +59,16 @@ def find_leaks(
         items = store(_items(benchmark))
         sizes, item_count, word_count = items.agg(F.collect_set("size"), F.count("*"), F.sum("length")).first()
         sizes = sorted(sizes) or WINDOW_SIZES[:1]
-        own_windows = _fingerprints(items, sizes, 1).where("window_size = size AND start + size <= length")
-        item_windows = store(own_windows.select("item", "length", "start", "size_no", "fingerprint"))
+        item_windows = store(_item_fingerprints(items, sizes))
         weights = store(_shingle_weights(items, item_count, shingle_words))
 
         texts = keyed_texts_of(docs).select(*KEY, _words().alias("words"))
-        probes = _with_block_keys(_fingerprints(texts, sizes, STRIDE), blocks)
+        probes = _with_block_keys(_fingerprints(texts, sizes), blocks)
         # A word starts at most one window, which has an entry for each block and for each bit.
         passes = math.ceil((word_count or 1) * (blocks + 64) / broadcast_rows)
         turn = F.pmod(F.xxhash64("item", "start"), F.lit(passes))
         hits = (_hits(probes, _index(item_windows.where(turn == at), blocks), radius) for at in range(passes))
-        leaks = _verify(reduce(DataFrame.union, hits).distinct(), weights, shingle_words, threshold)
+        leaks = _verify(reduce(DataFrame.union, map(store, hits)).distinct(), weights, shingle_words, threshold)
         named = store(leaks).join(items.select("item", "item_id"), "item")
         return materialize(named.select(*KEY, "item_id", "similarity", "start", "end"), "leaks")
 
@@ -92,7 +93,7 @@ def _shingles(shingle_words: int) -> Column:
 def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items, each with a number of its own, its ``length`` and the ``size`` of its windows."""
     items = benchmark.select("item_id", _words().alias("words")).distinct().withColumn("length", F.size("words"))
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + STRIDE - 1 <= F.col("length"))
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + STRIDE <= F.col("length"))
     sized = items.withColumns({"item": F.monotonically_increasing_id(), "size": F.array_max(fitting)})
     return sized.where("size IS NOT NULL")
 
@@ -105,31 +106,49 @@ def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> D
     return weighted.join(weighted.groupBy("item").agg(F.sum("weight").alias("total")), "item")
 
 
-def _simhash(size: int) -> str:
-    """SQL for the bitwise majority of the first ``size`` word hashes in ``ahead``.
+def _simhash(size: str, count_votes: Callable[[str], str]) -> str:
+    """SQL for the bitwise majority of ``size`` hashes. ``count_votes`` sums a template of SQL over those hashes.
 
     Each byte of a long counts the votes for one bit, so eight sums count all 64. A count begins at a value from which
     it reaches 64 just when a majority has voted.
     """
-    head_start = (64 - (size + 1) // 2) * EVERY_BYTE
 
     def majority(bit: int) -> str:
-        votes = " + ".join(f"(shiftright(coalesce(get(ahead, {at}), 0L), {bit}) & {EVERY_BYTE}L)" for at in range(size))
-        return f"shiftleft(shiftright({votes} + {head_start}L, 6) & {EVERY_BYTE}L, {bit})"
+        votes = count_votes(f"(shiftright({{}}, {bit}) & {EVERY_BYTE}L)")
+        return f"shiftleft(shiftright({votes} + (63 - {size} DIV 2) * {EVERY_BYTE}L, 6) & {EVERY_BYTE}L, {bit})"
 
-    # Spark compiles an expression that occurs twice into a method of its own, and the JVM optimises only short methods.
-    return "greatest({0}, {0})".format(" | ".join(map(majority, range(8))))
+    return " | ".join(map(majority, range(8)))
 
 
-def _fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """A row with ``start``, ``window_size`` and ``fingerprint`` for each window of ``words``."""
-    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    starts = hashed.selectExpr("*", f"explode(sequence(0, greatest(0, size(hashes) - {sizes[0]}), {stride})) AS start")
+def _item_fingerprints(items: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The ``fingerprint`` of each item's window at every ``start``."""
+    hashed = items.selectExpr("*", f"{FEATURES} AS hashes")
+    starts = hashed.selectExpr("*", "explode(sequence(0, length - size - 1)) AS start")
+    windows = starts.selectExpr("item", "length", "size", "start", "slice(hashes, start + 1, size) AS own")
+    simhash = _simhash("size", lambda vote: f"aggregate(own, 0L, (votes, word) -> votes + {vote.format('word')})")
+    size_no = F.array_position(F.lit(list(sizes)), F.col("size")) - 1
+    return windows.select("item", "length", "start", size_no.alias("size_no"), F.expr(simhash).alias("fingerprint"))
+
+
+def _fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """A row with ``start``, ``size_no`` and ``fingerprint`` for each window of each text.
+
+    The sums are written out, so that Spark compiles them and a larger window carries on from the smaller one.
+    """
+
+    def simhash(size: int) -> str:
+        hashes = [f"coalesce(get(ahead, {at}), 0L)" for at in range(size)]
+        fingerprint = _simhash(str(size), lambda vote: " + ".join(map(vote.format, hashes)))
+        # Spark gives an expression that occurs twice a method of its own, and the JVM optimises only short methods.
+        return f"greatest({fingerprint}, {fingerprint})"
+
+    hashed = texts.selectExpr("*", f"{FEATURES} AS hashes")
+    last_start = f"greatest(0, size(words) - {sizes[0] + 1})"
+    starts = hashed.selectExpr("*", f"explode(sequence(0, {last_start}, {STRIDE})) AS start")
     ahead = starts.selectExpr("*", f"slice(hashes, start + 1, {sizes[-1]}) AS ahead")
-    signed = ahead.selectExpr("*", f"array({', '.join(map(_simhash, sizes))}) AS fingerprints")
+    signed = ahead.selectExpr("*", f"array({', '.join(map(simhash, sizes))}) AS fingerprints")
     # A plain explode would have Spark compute the array once more, to filter out empty ones.
-    windows = signed.selectExpr("*", "posexplode_outer(fingerprints) AS (size_no, fingerprint)")
-    return windows.withColumn("window_size", F.get(F.lit(list(sizes)), "size_no"))
+    return signed.selectExpr("*", "posexplode_outer(fingerprints) AS (size_no, fingerprint)")
 
 
 def _with_block_keys(windows: DataFrame, blocks: int) -> DataFrame:

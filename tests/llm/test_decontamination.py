@@ -3,12 +3,13 @@
 import math
 import re
 from collections import Counter
+from functools import reduce
 
 import numpy as np
-import xxhash
+from xxhash import xxh64_intdigest
 
 from millrace.llm import queries
-from millrace.llm.decontamination import STRIDE, WINDOW_SIZES, drop_contaminated, find_leaks
+from millrace.llm.decontamination import SHORTEST_ITEM, STRIDE, WINDOW_SIZES, drop_contaminated, find_leaks
 from tests.llm.samples import edited, invented_words, odd_documents, prose
 from tests.support import assert_rows, data_folder, rows_of, run_sql
 
@@ -16,8 +17,9 @@ ITEM = "item_id long, text string"
 
 
 def fingerprints(words, size, starts):
-    """A row of 64 bits for each window. Spark's ``xxhash64`` has the seed 42."""
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), seed=42) for word in words], np.uint64)
+    """A row of 64 bits for each window. Spark's ``xxhash64`` starts from 42 and seeds each value with the last."""
+    pairs = (map(str.encode, words[at : at + 1 + (len(word) <= 4)]) for at, word in enumerate(words))
+    hashes = np.array([reduce(lambda seed, word: xxh64_intdigest(word, seed), pair, 42) for pair in pairs], np.uint64)
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
     return np.array([bits[start : start + size].sum(axis=0) > size // 2 for start in starts])
 
@@ -29,11 +31,11 @@ def shingles(words):
 def brute_force(texts, items, radius):
     uses = Counter(shingle for item in items for shingle in shingles(item))
     weights = {shingle: math.ceil(1000 * math.log1p(len(items) / count)) for shingle, count in uses.items()}
-    sizes = [max(size for size in WINDOW_SIZES if size + STRIDE - 1 <= len(item)) for item in items]
+    sizes = [max(size for size in WINDOW_SIZES if size + STRIDE <= len(item)) for item in items]
     for item_id, (item, size) in enumerate(zip(items, sizes, strict=True)):
-        wanted, total = fingerprints(item, size, range(len(item) - size + 1)), sum(map(weights.get, shingles(item)))
+        wanted, total = fingerprints(item, size, range(len(item) - size)), sum(map(weights.get, shingles(item)))
         for doc_id, words in enumerate(texts):
-            found = fingerprints(words, size, range(0, len(words) - min(sizes) + 1, STRIDE))
+            found = fingerprints(words, size, range(0, len(words) - min(sizes), STRIDE))
             starts = [STRIDE * at - offset for at, offset in np.argwhere((found[:, None] != wanted).sum(2) <= radius)]
             places = [words[max(0, start - STRIDE) : start + len(item) + STRIDE] for start in starts]
             best = max((sum(map(weights.get, shingles(item) & shingles(place))) for place in places), default=0)
@@ -42,7 +44,7 @@ def brute_force(texts, items, radius):
 
 
 def test_every_window_within_the_radius_is_verified(documents, table):
-    items = [invented_words(size, size) for size in (6, 14, 19, 24)]
+    items = [invented_words(size, size) for size in (SHORTEST_ITEM, 14, 19, 24)]
     items += [invented_words(12, "template") + invented_words(12, own) for own in range(100, 104)]
     copies = [(item, edits, lead) for item in items for edits in range(3) for lead in range(5)]
     texts = [invented_words(lead, "lead") + edited(item, edits, lead) + ["end"] * lead for item, edits, lead in copies]
@@ -66,7 +68,7 @@ def test_odd_rows_case_and_punctuation(documents):
 
 def test_empty_tables(documents):
     assert find_leaks(documents([(1, prose(30, 1))]), documents([], ITEM)).collect() == []
-    assert find_leaks(documents([]), documents([(1, prose(6, 1))], ITEM)).collect() == []
+    assert find_leaks(documents([]), documents([(1, prose(SHORTEST_ITEM, 1))], ITEM)).collect() == []
 
 
 def test_the_query_finds_just_the_quoted_items(spark):
