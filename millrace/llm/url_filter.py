@@ -89,7 +89,7 @@ def learn_lexicon(pages: DataFrame, most_words: int = 100_000, known: Sequence[s
     texts = pages.where("html IS NOT NULL").select(F.make_valid_utf8("html").alias("text"))
     counts = map_chunks(texts, count, "word string, uses long", partial(chunks, size=COUNTED_AT_ONCE))
     totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    uses = dict(totals.orderBy(F.desc("uses"), "word").limit(most_words).collect())
+    uses = dict(_first_rows(totals.orderBy(F.desc("uses"), "word"), most_words))
     average = sum(uses.values()) / len(uses) if uses else 1
     uses |= {word: max(uses.get(word, 0), average) for word in known}
     total = sum(uses.values()) + 1
@@ -130,7 +130,7 @@ def fit_url_model(segmented: DataFrame, is_unwanted: Column, most_tokens: int =
     # The empty token stands for the page itself, and so counts the classes in the same pass.
     tokens = labelled.select("unwanted", F.explode(F.array_append("tokens", "")).alias("token"))
     counts = tokens.groupBy("token").agg(F.count_if("unwanted").alias("bad"), F.count("*").alias("uses"))
-    commonest = counts.orderBy(F.col("token") != "", F.desc("uses"), "token").limit(most_tokens + 1).collect()
+    commonest = _first_rows(counts.orderBy(F.col("token") != "", F.desc("uses"), "token"), most_tokens + 1)
     by_token = {token: (bad, uses - bad) for token, bad, uses in commonest}
     bad_pages, good_pages = by_token.pop("", (0, 0))
     prior = math.log((bad_pages + 0.5) / (good_pages + 1))
@@ -167,6 +167,11 @@ def judge_urls(segmented: DataFrame, rules: Mapping[str, str], model: UrlModel)
     return segmented.withColumns({name: judged[name] for name in JUDGEMENT})
 
 
+def _first_rows(ordered: DataFrame, count: int) -> Iterator[tuple]:
+    """With ``collect``, the first ``count`` rows of every task would be fetched and only then merged."""
+    return zip(*ordered.limit(count).toArrow().to_pydict().values(), strict=True)
+
+
 def _rule_finder(rules: Mapping[str, str]) -> Callable[[str, str], str | None]:
     if any("/" not in rule or verdict not in ("allow", "block") for rule, verdict in rules.items()):
         raise ValueError("a rule is a host with a path, and its verdict is allow or block")
