@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,9 +18,21 @@ from millrace.llm.arrays import chunks
 # With the text's hash beside the id, null and repeated ids cause no mix-up.
 KEY = ["doc_id", "text_hash"]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 Columns = Mapping[str, Any]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, have Spark hand text to Python in batches of ``BATCH_BYTES``.
+
+    A batch is held several times over outside the JVM's heap, and by default it may be sixteen times as large.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, with the empty text for a null one."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -43,6 +55,7 @@ def map_chunks(
     cut: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]] = chunks,
 ) -> DataFrame:
     """Stream each task's rows through ``work`` in bounded chunks. It returns the columns of ``schema`` by name."""
+    keep_batches_small(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from millrace import storage
 from millrace.functions.common import column
 from millrace.llm.arrays import chunks, offsets, ranges
-from millrace.llm.corpus import unicode_texts_of, unused_name
+from millrace.llm.corpus import keep_batches_small, unicode_texts_of, unused_name
 from millrace.llm.tokens import Encoder
 from millrace.operators.ordered import number_rows
 from millrace.session import materialize, small_table
@@ -45,6 +45,7 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
     spark = docs.sparkSession
+    keep_batches_small(spark)
     # A worker keeps a broadcast value from task to task, and with it the words that the encoder has learned.
     encoder = spark.sparkContext.broadcast(Encoder(storage.read_text(spark, tokenizer_file), by_word))
 
@@ -59,6 +60,7 @@ def cut_into_pieces(
             packed = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
             places = {"doc_id": chunk["doc_id"].take(rows), "start": starts, "length": lengths}
             yield pa.record_batch({**places, "doc_tokens": totals[rows], "ids": packed})
+            pa.default_memory_pool().release_unused()
 
     return unicode_texts_of(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 

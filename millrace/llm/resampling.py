@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import chunks
-from millrace.llm.corpus import KEY, Columns, keyed_texts_of, map_chunks, texts_of
+from millrace.llm.corpus import KEY, Columns, keep_batches_small, keyed_texts_of, map_chunks, texts_of
 from millrace.llm.words import PUNCTUATION_APART, split_words, window_hashes
 from millrace.operators.ordered import number_rows
 from millrace.session import materialize
@@ -44,6 +44,7 @@ def count_ngrams(docs: DataFrame, bucket_bits: int = BUCKET_BITS) -> np.ndarray:
             counts += np.bincount(ngram_buckets(chunk["text"], bucket_bits)[1], minlength=len(counts))
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "ngrams": counts[counts > 0]})
 
+    keep_batches_small(docs.sparkSession)
     partial_counts = texts_of(docs).select("text").mapInArrow(count, "bucket long, ngrams long")
     found = partial_counts.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     totals = np.zeros(1 << bucket_bits, np.int64)

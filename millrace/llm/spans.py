@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from millrace.llm.arrays import chunks, merge_intervals, offsets
-from millrace.llm.corpus import KEY, document_key, unused_name
+from millrace.llm.corpus import KEY, document_key, keep_batches_small, unused_name
 from millrace.llm.words import Words, split_words
 
 # A span covers a document's words from ``start`` up to ``end``, counted from 0.
@@ -26,6 +26,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, report: str | None = None) -
     that loses every word becomes empty. No row is dropped and no other column changes. ``report`` names a column to
     add or replace, which holds ``n_words`` before the cut, ``n_removed`` and the united ``spans``.
     """
+    keep_batches_small(docs.sparkSession)
     key, listed, edit = unused_name(), unused_name(), unused_name()
     by_text = spans.groupBy(F.struct(*KEY).alias(key)).agg(F.collect_list(F.struct("start", "end")).alias(listed))
     cut = F.arrow_udf(_cut_batch, from_arrow_type(EDIT))

@@ -53,7 +53,10 @@ class Encoder:
         if len(self.known_words) > REMEMBERED_WORDS:
             self._forget()
         words = words.cast(pa.string())
-        places = np.array(pc.index_in(words, self.known_words).fill_null(-1))
+        # The lookup table is built from the chunk's words, which are far fewer than the known ones.
+        wanted = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self.known_words) + np.arange(len(new))
         self.known_words = pa.concat_arrays([self.known_words, words.take(new)])

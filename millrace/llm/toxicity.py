@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import chunks, distinct, mix, offsets
-from millrace.llm.corpus import Columns, labelled_sample, map_chunks
+from millrace.llm.corpus import Columns, keep_batches_small, labelled_sample, map_chunks
 from millrace.llm.words import LOW_BYTES, PUNCTUATION_DROPPED, split_words
 from millrace.session import working_tables
 
@@ -105,19 +105,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Each row is scored alone, whatever its id. A null or empty text scores like one without telling words. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    return docs.select(F.col("doc_id").cast("long"), _score(model).alias("score"))
+    return docs.select(F.col("doc_id").cast("long"), _score(docs, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that :func:`score_toxicity` scores below ``threshold``."""
-    return docs.where(_score(model) < threshold)
+    return docs.where(_score(docs, model) < threshold)
 
 
-def _score(model: ToxicityModel) -> Column:
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         parts = (model.scores(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
         return pa.array(np.concatenate([[], *parts]))
 
+    keep_batches_small(docs.sparkSession)
     return F.arrow_udf(score, "double")(F.make_valid_utf8("text"))
 
 
