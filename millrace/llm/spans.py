@@ -29,7 +29,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, report: str | None = None) -
     keep_batches_small(docs.sparkSession)
     key, listed, edit = unused_name(), unused_name(), unused_name()
     by_text = spans.groupBy(F.struct(*KEY).alias(key)).agg(F.collect_list(F.struct("start", "end")).alias(listed))
-    cut = F.arrow_udf(_cut_batch, from_arrow_type(EDIT))
+    # Otherwise a filter on the report would get a second copy of the function, in a second worker for each task.
+    cut = F.arrow_udf(_cut_batch, from_arrow_type(EDIT)).asNondeterministic()
     edited = docs.join(by_text, document_key() == F.col(key), "left").withColumn(edit, cut("text", listed))
     results = {"text": F.coalesce(F.col(edit)["text"].cast("string"), "text")}
     if report:
