@@ -13,7 +13,7 @@ from millrace.operators.ordered import sort_rows
 from millrace.operators.relational import append_rows, attach
 from millrace.session import cached
 from millrace.sinks.files import write_csv, write_json_lines
-from millrace.sources.delimited import read_csv, read_records, with_position
+from millrace.sources.delimited import file_and_place, read_csv, read_records, with_position
 from millrace.sources.registry import read_dataset
 
 CUSTOMER_TYPES = {"customer_id": "bigint", "customer_zipcode": "int"}
@@ -60,8 +60,10 @@ def export_sorted_orders(spark: SparkSession, orders_path: str, registry_path: s
 
 def read_sorted_exports(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read both sorted exports back, each row with its ``export_format`` and its ``position`` in that export."""
-    from_csv = cast_columns(with_position(read_csv(spark, f"{output_dir}/orders_csv", multiline=True)), ORDER_TYPES)
-    from_json = with_position(spark.read.schema(from_csv.drop("position").schema).json(f"{output_dir}/orders_json"))
+    fields = read_csv(spark, f"{output_dir}/orders_csv", multiline=True, also=file_and_place())
+    from_csv = cast_columns(with_position(fields), ORDER_TYPES)
+    objects = spark.read.schema(from_csv.drop("position").schema).json(f"{output_dir}/orders_json")
+    from_json = with_position(objects.select("*", *file_and_place()))
     exports = {"csv": from_csv, "json": from_json}
     return append_rows(*[rows.select(F.lit(name).alias("export_format"), "*") for name, rows in exports.items()])
 

@@ -5,7 +5,9 @@ Fields are always read as text and converted afterwards, so one bad field never
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from millrace.operators.columns import cast_columns
 from millrace.operators.ordered import running_total
 from millrace.operators.profiling import infer_types
 from millrace.session import materialize
+from millrace.sources.direct import first_records
 
 DOUBLED_QUOTES = {"quote": '"', "escape": '"'}
-LINES_TO_SNIFF = 200
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -36,47 +38,44 @@ def read_csv(
     header: bool = True,
     separator: str = ",",
     multiline: bool = False,
-    largest_whole_file: int = 256 << 20,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Read delimited files as text columns. Empty fields are null, and a missing path raises.
 
     ``names`` binds columns by position. Without it the header names them, and a file whose header differs from
-    the others' fails the scan. ``multiline`` admits line breaks inside quotes, at the price of one task per file.
-    If a file has more than ``largest_whole_file`` bytes, a quick scan first checks whether that price is needed.
+    the others' fails. ``multiline`` admits line breaks inside quotes: a first scan finds the files that have any, and
+    only those take one task each. ``also`` adds columns that are made from a file's metadata.
     """
-    if multiline and _largest_file(spark, path) > largest_whole_file:
-        multiline = _has_open_quotes(spark, path)
-    reader = spark.read.options(header=header, sep=separator, **DOUBLED_QUOTES)
-    if multiline:
-        # Left to itself Spark goes by the first line break it meets, even inside quotes, and rewrites the others.
-        reader = reader.options(multiLine=True, lineSep="\n")
-    fields = reader.csv(path, enforceSchema=False) if names is None else reader.schema(text_schema(names)).csv(path)
-    if multiline and _has_windows_line_ends(spark, path):
-        *others, last = fields.columns
-        value = F.nullif(F.regexp_replace(column(last), r"\r\z", ""), F.lit(""))
-        return fields.select(*map(column, others), value.alias(last.removesuffix("\r")))
-    return fields
 
+    def scan(files: str | list[str], record_end: str | None) -> DataFrame:
+        reader = spark.read.options(header=header, sep=separator, **DOUBLED_QUOTES)
+        if record_end:
+            # Left to itself Spark goes by the first line break it meets, even inside quotes, and rewrites the others.
+            reader = reader.options(multiLine=True, lineSep=record_end[-1])
+        rows = reader.csv(files, enforceSchema=False) if names is None else reader.schema(text_schema(names)).csv(files)
+        if record_end != "\r\n":
+            return rows.select("*", *also) if also else rows
+        *others, last = rows.columns
+        value = F.nullif(F.regexp_replace(column(last), r"\r\z", ""), F.lit(""))
+        return rows.select(*map(column, others), value.alias(last.removesuffix("\r")), *also)
 
-def _largest_file(spark: SparkSession, path: str | list[str]) -> int:
-    patterns = [path] if isinstance(path, str) else path
-    return max((file.size for pattern in patterns for file in storage.list_files(spark, pattern)), default=0)
+    kinds = _files_by_record_end(spark, path) if multiline else {}
+    scans = [scan(files, record_end) for record_end, files in kinds.items()] if any(kinds) else [scan(path, None)]
+    if len({tuple(rows.columns) for rows in scans}) > 1:
+        raise ValueError(f"the files at {path} have different headers")
+    return reduce(DataFrame.union, scans)
 
 
-def _has_open_quotes(spark: SparkSession, path: str | list[str]) -> bool:
-    """Tell whether any line ends inside quotes, as the first line of every longer record does."""
+def _files_by_record_end(spark: SparkSession, path: str | list[str]) -> dict[str | None, list[str]]:
+    """The files in which a line ends inside quotes, by what ends their records, and under ``None`` all others."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(is_odd(quotes)).isEmpty()
-
-
-def _has_windows_line_ends(spark: SparkSession, path: str | list[str]) -> bool:
-    """Tell whether a carriage return ends the first record, which may span several lines."""
-    quotes = 0
-    for (line,) in spark.read.text(path, lineSep="\n").head(LINES_TO_SNIFF):
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            return line.endswith("\r")
-    return False
+    by_file = spark.read.text(path).groupBy(F.struct("_metadata.file_path").alias("_metadata"))
+    found = by_file.agg(F.bool_or(is_odd(quotes)).alias("spans")).select(storage.source_file(), "spans").collect()
+    records, kinds = first_records(spark, [file for file, spans in found if spans]), defaultdict(list)
+    for file, spans in sorted(found):
+        record_end = next((end for end in ("\r\n", "\r") if records[file].endswith(end)), "\n") if spans else None
+        kinds[record_end].append(storage.literal(file))
+    return kinds
 
 
 def with_inferred_types(fields: DataFrame, known_types: Mapping[str, str] | None = None) -> DataFrame:
@@ -97,14 +96,20 @@ def place_in_file() -> Column:
     return F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("record"))
 
 
-def with_position(scan: DataFrame, into: str = "position") -> DataFrame:
+def file_and_place() -> list[Column]:
+    """What :func:`with_position` needs to know about each record."""
+    return [storage.source_file("file_name").alias("_file"), place_in_file().alias("_place")]
+
+
+def with_position(rows: DataFrame, into: str = "position") -> DataFrame:
     """Number the records of a folder that Spark wrote from 1, taking its files in name order.
 
-    One task wrote each file, so one task can number it. The files' sizes then give each file its offset.
+    ``rows`` carry their :func:`file_and_place`. One task wrote each file, so one task can number it. The files' sizes
+    then give each file its offset.
     """
-    rows = scan.select("*", storage.source_file("file_name").alias("_file"), place_in_file().alias("_place"))
-    sizes = scan.groupBy(storage.source_file("file_name").alias("_file")).agg(F.count("*").alias("_size"))
+    fields = rows.drop("_file", "_place").columns
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("_size"))
     offsets = running_total(materialize(sizes, "file-sizes"), "_size", "_end", order_by=["_file"])
     in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_place"))
     numbered = rows.withColumn(into, in_file).join(offsets, "_file")
-    return numbered.select((F.col("_end") - F.col("_size") + F.col(into)).alias(into), *map(column, scan.columns))
+    return numbered.select((F.col("_end") - F.col("_size") + F.col(into)).alias(into), *map(column, fields))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace import storage
 from millrace.functions.common import column
 from millrace.session import small_table
+from millrace.sources import direct
 from millrace.sources.delimited import DOUBLED_QUOTES, place_in_file, read_csv, text_schema
 
 LOADABLE_SUFFIX = ".csv"
@@ -29,14 +30,14 @@ class Delivery:
     size: int
 
     @property
-    def is_hidden(self) -> bool:
-        """Whether the name marks a work file, which Spark's readers pass over."""
-        return self.name.rpartition("/")[2].startswith((".", "_"))
+    def identity(self) -> str:
+        """Tells this delivery from a later one under the same name."""
+        return f"{self.landed_at.isoformat()} {self.size} {self.name}"
 
     @property
     def is_loadable(self) -> bool:
         """Whether the name is one that triggers a load."""
-        return self.name.endswith(LOADABLE_SUFFIX) and not self.is_hidden
+        return self.name.endswith(LOADABLE_SUFFIX)
 
 
 class LandingFolder:
@@ -50,54 +51,61 @@ class LandingFolder:
         self.spark = spark
         self.path = storage.qualify(spark, path).rstrip("/")
         self.arrivals = arrivals or {}
+        self._layouts: dict[Delivery, tuple[str, ...]] = {}
 
-    def _pattern(self, name: str) -> str:
-        return storage.literal(f"{self.path}/{name}")
+    def _file(self, delivery: Delivery) -> storage.FileInfo:
+        return storage.FileInfo(f"{self.path}/{delivery.name}", delivery.size, delivery.landed_at)
 
-    def _list(self, below: str) -> list[Delivery]:
-        files = storage.list_files(self.spark, self._pattern(below))
-        named = ((file.path[len(self.path) + 1 :], file) for file in files)
-        return sorted(Delivery(self.arrivals.get(name, file.modified_at), name, file.size) for name, file in named)
+    def _delivery(self, file: storage.FileInfo) -> Delivery:
+        name = file.path[len(self.path) + 1 :]
+        return Delivery(self.arrivals.get(name, file.modified_at), name, file.size)
 
-    def _file_name(self) -> Column:
-        return F.substr(storage.source_file(), F.lit(len(self.path) + 2)).alias("file_name")
+    def _list(self) -> list[Delivery]:
+        return sorted(map(self._delivery, storage.list_files(self.spark, storage.literal(self.path))))
+
+    def _file_name(self, path: Column) -> Column:
+        return F.substr(path, F.lit(len(self.path) + 2)).alias("file_name")
 
     def deliveries(self) -> list[Delivery]:
         """All CSV files in arrival order, empty ones too."""
-        return [delivery for delivery in self._list("") if delivery.is_loadable]
+        return [delivery for delivery in self._list() if delivery.is_loadable]
 
     def delivery(self, name: str) -> Delivery:
         """Look up one file. Raises ``FileNotFoundError`` if it has not landed."""
-        for delivery in self._list(name):
-            if delivery.name == name:
-                return delivery
-        raise FileNotFoundError(f"{self.path}/{name}")
+        return self._delivery(storage.file_info(self.spark, f"{self.path}/{name}"))
 
     def read(self, deliveries: Sequence[Delivery], headers: Sequence[str]) -> DataFrame:
         """Read the fields under ``headers`` as text, with each record's ``file_name`` and ``place`` in that file.
 
         Files may order their columns differently; those that share a layout are read in one scan.
-        Raises ``ValueError`` if a file is hidden or lacks one of the headers.
+        Raises ``ValueError`` if a file lacks one of the headers.
         """
-        layouts = defaultdict(list)
-        for delivery in deliveries:
-            if delivery.size:
-                layouts[self._layout(delivery, headers)].append(self._pattern(delivery.name))
-        fields = [*map(column, headers), self._file_name(), place_in_file().alias("place")]
-        scans = [read_csv(self.spark, paths, layout) for layout, paths in (layouts or {tuple(headers): []}).items()]
-        return reduce(DataFrame.union, [scan.select(*fields) for scan in scans])
-
-    def _layout(self, delivery: Delivery, needed: Sequence[str]) -> tuple[str, ...]:
-        """A file's headers, in its own order."""
-        if delivery.is_hidden:
-            raise ValueError(f"{delivery.name} is a hidden file, which Spark does not read")
-        layout = tuple(next(csv.reader([storage.read_first_line(self.spark, f"{self.path}/{delivery.name}")])))
-        if missing := [header for header in needed if header not in layout]:
-            raise ValueError(f"{delivery.name} lacks the columns {missing}")
-        return layout
+        filled = [delivery for delivery in deliveries if delivery.size]
+        unseen = {self._file(delivery).path: delivery for delivery in filled if delivery not in self._layouts}
+        for path, header in direct.first_records(self.spark, list(unseen)).items():
+            self._layouts[unseen[path]] = tuple(next(csv.reader([header])))
+        by_layout = defaultdict(list)
+        for delivery in filled:
+            if missing := [header for header in headers if header not in self._layouts[delivery]]:
+                raise ValueError(f"{delivery.name} lacks the columns {missing}")
+            by_layout[self._layouts[delivery]].append(delivery)
+        scans = (self._scan(alike, layout, headers) for layout, alike in (by_layout or {tuple(headers): []}).items())
+        return reduce(DataFrame.union, scans)
+
+    def _scan(self, deliveries: Sequence[Delivery], layout: Sequence[str], headers: Sequence[str]) -> DataFrame:
+        files = list(map(self._file, deliveries))
+        scannable = [storage.literal(file.path) for file in files if direct.is_scannable(file.path)]
+        fields = [*map(column, headers), self._file_name(storage.source_file()), place_in_file().alias("place")]
+        records = read_csv(self.spark, scannable, layout).select(*fields)
+        if others := [file for file in files if not direct.is_scannable(file.path)]:
+            lines = direct.lines_of(self.spark, others).where("(block > 0 OR record > 0) AND trim(value) <> ''")
+            parsed = F.from_csv("value", text_schema(layout).toDDL(), DOUBLED_QUOTES)
+            origin = [self._file_name(F.col("path")), F.struct("block", "record")]
+            records = records.union(lines.select(*[parsed[header] for header in headers], *origin))
+        return records
 
     def stream(self, headers: Sequence[str]) -> DataFrame:
-        """Follow new CSV files as a stream of text fields, with each record's ``file_name`` and file ``block``."""
+        """Follow new CSV files with Spark's file source, which passes over names that begin with ``.`` or ``_``."""
         reader = self.spark.readStream.schema(text_schema(headers)).options(
             header=True,
             enforceSchema=False,
@@ -107,16 +115,14 @@ class LandingFolder:
             maxFileAge="36500d",
             **DOUBLED_QUOTES,
         )
-        records = reader.csv(storage.literal(self.path))
-        return records.select("*", self._file_name(), F.col("_metadata.file_block_start").alias("block"))
+        return reader.csv(storage.literal(self.path))
 
     def manifest(self, expected: DataFrame) -> DataFrame:
         """Report each expected ``file_name`` as missing, ignored, empty or ready, with its number of records."""
-        files = self._list("")
+        files = self._list()
         found = [(file.name, file.is_loadable) for file in files]
         listing = small_table(self.spark, found, "file_name string, loadable boolean")
-        records = read_csv(self.spark, [self._pattern(file.name) for file in files], ["first_field"])
-        counts = records.groupBy(self._file_name()).count()
+        counts = self._scan(files, ["first_field"], []).groupBy("file_name").count()
         status = (
             F.when(F.col("loadable").isNull(), "missing")
             .when(~F.col("loadable"), "ignored")

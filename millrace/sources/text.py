@@ -7,13 +7,29 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.functions.text import strip
+from millrace.sources import direct
+
+# Where Spark's own writers keep unfinished output and their logs.
+SPARK_WORK_FOLDERS = ("/_temporary/", "/_spark_metadata/")
+
+
+def _read(spark: SparkSession, path: str, whole: bool) -> DataFrame:
+    """``file_name`` and ``value`` for each line, or each file, below ``path``, whatever the files are called."""
+    found = storage.list_files(spark, path)
+    if not found and not storage.exists(spark, path):
+        raise FileNotFoundError(path)
+    files = [file for file in found if file.size and not any(folder in file.path for folder in SPARK_WORK_FOLDERS)]
+    scannable = [storage.literal(file.path) for file in files if direct.is_scannable(file.path)]
+    rows = spark.read.text(scannable, wholetext=whole).select(storage.source_file().alias("path"), "value")
+    if others := [file for file in files if not direct.is_scannable(file.path)]:
+        rows = rows.union((direct.contents_of if whole else direct.lines_of)(spark, others).select("path", "value"))
+    return rows.select(F.substring_index("path", "/", -1).alias("file_name"), "value")
 
 
 def read_lines(spark: SparkSession, path: str, stripped: bool = False) -> DataFrame:
     """One row of ``file_name`` and ``line`` for each line of every file below ``path``, blank lines included."""
     line = strip("value") if stripped else F.col("value")
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.select(storage.source_file("file_name").alias("file_name"), line.alias("line"))
+    return _read(spark, path, whole=False).select("file_name", line.alias("line"))
 
 
 def line_occurrences(spark: SparkSession, path: str) -> DataFrame:
@@ -24,8 +40,7 @@ def line_occurrences(spark: SparkSession, path: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file_name`` and ``content`` per non-empty file. Each file must fit in one task's memory."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(storage.source_file("file_name").alias("file_name"), F.col("value").alias("content"))
+    return _read(spark, path, whole=True).withColumnRenamed("value", "content")
 
 
 def fingerprint_files(spark: SparkSession, path: str) -> DataFrame:

@@ -65,6 +65,14 @@ def source_file(part: str = "file_path") -> Column:
     return F.url_decode(F.replace(F.col(f"_metadata.{part}"), F.lit("+"), F.lit("%2B")))
 
 
+def file_info(spark: SparkSession, path: str) -> FileInfo:
+    """Look up one file, whatever characters its name has. Raises ``FileNotFoundError`` if there is none."""
+    system, location = _locate(spark, path)
+    if not system.isFile(location):
+        raise FileNotFoundError(path)
+    return _info(system.getFileStatus(location))
+
+
 def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """List the files that match ``pattern`` or lie below a folder that does, empty files included."""
     system, location = _locate(spark, pattern)
@@ -78,7 +86,8 @@ def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return sorted(files, key=lambda file: file.path)
 
 
-def _read(spark: SparkSession, path: str, most_bytes: int) -> bytes:
+def read_head(spark: SparkSession, path: str, most_bytes: int) -> bytes:
+    """Read the first bytes of a file of any size."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
@@ -91,18 +100,7 @@ def _read(spark: SparkSession, path: str, most_bytes: int) -> bytes:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file, such as a schema registry."""
-    return _read(spark, path, 2**31 - 1).decode("utf-8-sig")
-
-
-def read_first_line(spark: SparkSession, path: str) -> str:
-    """Read the header line of a UTF-8 file of any size."""
-    wanted = 1024
-    while True:
-        head = _read(spark, path, wanted)
-        line = re.match(rb"[^\r\n]*", head)[0]
-        if len(line) < wanted:
-            return line.decode("utf-8-sig")
-        wanted *= 16
+    return read_head(spark, path, 2**31 - 1).decode("utf-8-sig")
 
 
 def _write(system: Any, location: Any, text: str) -> None:

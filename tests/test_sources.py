@@ -8,7 +8,9 @@ from hashlib import sha256
 import pytest
 from pyspark.errors import AnalysisException
 
-from millrace.sources import delimited, registry, text
+from millrace import storage
+from millrace.plans import logs, shop
+from millrace.sources import delimited, direct, registry, text
 from millrace.sources.archives import read_zipped_csv
 from millrace.sources.landing import LandingFolder
 from tests.samples import write_csv_file
@@ -43,15 +45,26 @@ def test_line_breaks_inside_quotes_survive(spark, tmp_path, ending, headers):
 
 
 @pytest.mark.parametrize(("note", "is_split"), [('11", blue', True), ("two\nlines", False), ("two\rlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, note, is_split):
+def test_a_file_is_split_unless_a_field_spans_lines(spark, tmp_path, note, is_split):
     records = [(str(number), note if number == 700 else "plain") for number in range(1000)]
     path = write_csv_file(tmp_path / "a.csv", records, ["number", "note"])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        fields = delimited.read_csv(spark, path, multiline=True, largest_whole_file=2000)
+        fields = delimited.read_csv(spark, path, multiline=True)
         assert (fields.rdd.getNumPartitions() > 1) == is_split
         assert_rows(fields, records)
 
 
+def test_each_file_has_its_own_line_ends_and_plain_ones_still_split(spark, tmp_path):
+    plain, broken = [(str(number), "CLOSED") for number in range(500)], [("a\n" * 300, "OPEN"), ("b", "c\r\nd")]
+    for name, ending in {"unix": "\n", "windows": "\r\n"}.items():
+        write_csv_file(tmp_path / f"{name}.csv", plain, None, lineterminator=ending)
+        write_csv_file(tmp_path / f"{name} [breaks].csv", broken, None, lineterminator=ending)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        fields = delimited.read_csv(spark, str(tmp_path), ["id", "status"], header=False, multiline=True)
+        assert fields.rdd.getNumPartitions() > 4
+        assert_rows(fields, (plain + broken) * 2)
+
+
 def test_inferred_types_can_be_overruled(spark, tmp_path):
     path = write_csv_file(tmp_path / "a.csv", [["007", "1", "2.5"], ["8", "", "3"]], ["code", "n", "price.net"])
     typed = delimited.with_inferred_types(delimited.read_csv(spark, path), known_types={"code": "string"})
@@ -69,7 +82,8 @@ def test_positions_follow_file_order_however_files_are_split(spark, tmp_path):
     for name, numbers in {"b.csv": range(301, 2001), "a.csv": range(1, 301), "c.csv": range(2001, 2002)}.items():
         write_csv_file(tmp_path / name, zip(numbers), ["number"])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = rows_of(delimited.with_position(delimited.read_csv(spark, str(tmp_path))))
+        fields = delimited.read_csv(spark, str(tmp_path), also=delimited.file_and_place())
+        numbered = rows_of(delimited.with_position(fields))
     assert sorted(numbered) == [(number, str(number)) for number in range(1, 2002)]
 
 
@@ -95,6 +109,31 @@ def test_text_files_by_line_and_whole(spark, tmp_path):
     assert rows_of(text.fingerprint_files(spark, str(tmp_path))) == [fingerprint]
 
 
+def test_text_files_are_read_whatever_their_names(spark, tmp_path):
+    names, content = ["a.log", "_b.log", ".c.log", "app-10:00.log", "_old/d.log"], "one\r\n\ntwö\n"
+    (tmp_path / "_old").mkdir()
+    for name in names:
+        (tmp_path / name).write_bytes(content.encode())
+    names[-1] = "d.log"
+    assert_rows(text.read_lines(spark, str(tmp_path)), [(name, line) for name in names for line in ("one", "", "twö")])
+    assert_rows(text.read_whole_files(spark, str(tmp_path)), [(name, content) for name in names])
+
+
+@pytest.mark.parametrize("block_bytes", [1, 4, 9])
+def test_blocks_share_out_the_lines_of_a_file(spark, tmp_path, block_bytes):
+    (tmp_path / "_a").write_bytes(b"abc\n\na much longer line\r\nx\ry\nend")
+    lines = direct.lines_of(spark, storage.list_files(spark, str(tmp_path)), block_bytes)
+    assert [row[-1] for row in sorted(rows_of(lines))] == ["abc", "", "a much longer line", "x", "y", "end"]
+
+
+def test_customer_records_and_combined_logs(spark, table, tmp_path):
+    path = write_csv_file(tmp_path / "c.txt", [["7", "", "a\nb"]], ["id", "customer_email", "customer_street"])
+    assert rows_of(shop.read_customer_records(spark, path, ",")) == [("7", ["7", "", "a\nb"], "", "a\nb")]
+    lines = table("file_name string, log_line string", [("b", " x"), ("a", "x"), ("a", "")])
+    for _ in range(2):
+        assert_rows(logs.combine_files(lines, str(tmp_path / "combined")), [("x", 2), ("", 1)])
+
+
 def test_every_csv_member_of_every_archive_is_read_once(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "many parts.zip", "w", zipfile.ZIP_DEFLATED) as archive:
         for number in range(30):
@@ -134,12 +173,15 @@ def test_deliveries_come_by_time_then_name_and_are_mapped_by_header(landing):
         landing.read(landing.deliveries(), ["id", "extra"])
 
 
-def test_a_hidden_file_is_ignored_openly(landing, table, tmp_path):
-    write_csv_file(tmp_path / "_draft.csv", [["1", "x"]], ["id", "note"])
-    assert "_draft.csv" not in [delivery.name for delivery in landing.deliveries()]
-    assert landing.manifest(table("file_name string", [("_draft.csv",)])).first().status == "ignored"
-    with pytest.raises(ValueError, match="hidden"):
-        landing.read([landing.delivery("_draft.csv")], ["id"])
+def test_only_the_ending_of_a_name_decides_whether_a_file_is_read(spark, table, tmp_path):
+    names, records = ["a.csv", "_late.csv", ".x.csv", "_in/c.csv", "at 10:00.csv"], [(' 11", b\\', "1"), (None, "2")]
+    for name in names:
+        write_csv_file(tmp_path / name, records, ["note", "id"])
+    landing = LandingFolder(spark, str(tmp_path))
+    assert sorted(map(landing.delivery, names)) == landing.deliveries()
+    found = landing.read(landing.deliveries(), ["id", "note"]).drop("place")
+    assert_rows(found, [(key, note, name) for name in names for note, key in records])
+    assert_rows(landing.manifest(table("file_name string", zip(names))), [(name, "ready", 2) for name in names])
 
 
 def test_the_manifest_tells_empty_from_missing(landing, table):

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from millrace import session, storage
+from millrace.sources.direct import first_records
 from tests.support import rows_of
 
 
@@ -23,7 +24,8 @@ def test_journal_records_are_numbered_and_never_replaced(spark, tmp_path):
 
 def test_a_long_header_line_is_read_whole(spark, tmp_path):
     (tmp_path / "wide.csv").write_bytes(("\ufeff" + "é," * 5000 + "\r\nrow").encode())
-    assert storage.read_first_line(spark, str(tmp_path / "wide.csv")) == "é," * 5000
+    (header,) = first_records(spark, [str(tmp_path / "wide.csv")]).values()
+    assert header.splitlines() == ["é," * 5000]
 
 
 def test_a_running_lease_is_renewed_and_keeps_others_out(spark, tmp_path):
