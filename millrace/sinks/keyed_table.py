@@ -2,8 +2,9 @@
 
 Plain Parquet has no ``MERGE``, and overwriting a folder that is being read loses data. So each change writes new
 files and then records, in one small journal entry, which files make up the table. A job that stops before that
-entry leaves the old table. Only files that hold an updated key are rewritten, so the cost of a load follows what
-it changes and not the size of the table. Replaced files stay, and with them every earlier version.
+entry leaves the old table. Each file holds one sorted range of a write's keys, and only files that hold an updated
+key are rewritten. So the cost of a load follows what it changes, and not the size of the table or of earlier loads.
+Replaced files stay, and with them every earlier version.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
-        self._commit(self.version(), self._write(rows), rows.schema, progress)
+        self._commit(self.version(), self._write(self._in_key_order(rows)), rows.schema, progress)
 
     def upsert(
         self,
@@ -112,11 +113,20 @@ class KeyedTable:
         merged = upsert(self._scan(rewritten, schema), source, self.keys, insert_only, latest_by)
         counted = Observation()
         counts = [F.count_if(column(MERGE_ACTION) == action).alias(action) for action in ("inserted", "updated")]
-        written = self._write(merged.observe(counted, *counts).drop(MERGE_ACTION).to(schema))
+        written = self._write(self._in_key_order(merged).observe(counted, *counts).drop(MERGE_ACTION).to(schema))
         kept = {name: size for name, size in base.files.items() if name not in rewritten}
         self._commit(base, kept | written, schema, progress)
         return MergeCounts(**counted.get)
 
+    def replaced_files(self, oldest_needed: int) -> list[str]:
+        """The files that only versions before ``oldest_needed`` use. Whoever owns the table may delete them."""
+        earlier = {name for number in range(oldest_needed) for name in self.version(number).files}
+        return [f"{self.path}/{name}" for name in sorted(earlier - self.version(oldest_needed).files.keys())]
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        keys = list(map(column, self.keys))
+        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
     def _scan(self, files: Collection[str], schema: StructType) -> DataFrame:
         paths = [storage.literal(f"{self.path}/{file}") for file in sorted(files)]
         rows = self.spark.read.schema(schema).parquet(*paths)

@@ -12,7 +12,7 @@ from millrace.sinks.batch_log import BatchLog
 from millrace.sinks.keyed_table import KeyedTable, MergeCounts
 from millrace.sources.delimited import read_csv
 from millrace.sources.text import line_occurrences
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 AWKWARD_TEXT = st.none() | st.text('a ,|"\\#\n\r\té😀', min_size=1, max_size=6)
 HOUR = timedelta(hours=1)
@@ -75,6 +75,17 @@ def test_an_upsert_rewrites_only_files_with_updated_keys(stored, table):
     assert_rows(stored.read(before), [(1, "a"), (None, "null key"), (2, "b")])
 
 
+def test_an_update_of_adjacent_keys_rewrites_at_most_two_files(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        keyed.upsert(spark.range(200_000).selectExpr("id", "'old' AS value"))
+        before = keyed.version()
+        assert keyed.upsert(spark.range(99_950, 100_050).selectExpr("id", "'new' AS value")).updated == 100
+    assert len(before.files) == 16 and 1 <= len(keyed.replaced_files(oldest_needed=2)) <= 2
+    assert all(side.count() < 40_000 for side in keyed.changes(before, keyed.version()))
+    assert_rows(keyed.read().groupBy("value").count(), [("old", 199_900), ("new", 100)])
+
+
 def test_compaction_takes_the_smallest_files_within_its_budget(spark, stored, table):
     stored.upsert(spark.range(100, 5000, numPartitions=1).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
     before = stored.version()
