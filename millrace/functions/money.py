@@ -1,8 +1,8 @@
-"""Exact arithmetic on amounts that tables store as doubles.
+"""Exact arithmetic on amounts, straight from their plain decimal text.
 
-A sum of doubles depends on the order in which tasks finish, and a half cent can fall either way. A double read
-from text of up to 15 significant digits turns back into exactly that decimal, so all arithmetic is done there.
-Amounts of 10**18 and more have no cents to protect and stay in floating point.
+A double loses digits, and a sum of doubles depends on the order in which tasks finish. One decimal of Spark's is too
+narrow for long amounts, so the whole part and the fraction are worked on apart. Only the result becomes a double, the
+nearest one. An amount or a result beyond 38 whole digits or ``PLACES`` places raises; nothing is ever cut.
 """
 
 from __future__ import annotations
@@ -10,32 +10,64 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.common import ColumnOrName, column
+from millrace.functions.common import ColumnOrName, bind, column
 
-AMOUNT = "decimal(30,12)"
+PLACES = 24
+WHOLE = "decimal(38,0)"
+FRACTION = f"decimal({PLACES + 2},{PLACES})"
+# This leaves room for a trillion fractions, and for the digit that one more addition may need.
+FRACTIONS = f"decimal(36,{PLACES})"
 BALANCE = "decimal(38,2)"
-TALLY_PARTS = ("exact", "rough", "present", "fitting")
+TALLY_PARTS = ("whole", "fraction", "present")
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """The amount as a decimal, null if it is too large for one."""
-    return column(amount).try_cast(AMOUNT)
+def _or_raise(result: Column, is_due: Column) -> Column:
+    return F.coalesce(result, F.when(is_due, F.raise_error("an amount has too many digits for exact arithmetic")))
+
+
+def _places(amount: Column) -> Column:
+    """The digits after the point, without trailing zeros."""
+    return F.rtrim(F.split_part(amount, F.lit("."), F.lit(2)), F.lit("0"))
+
+
+def _split(amount: ColumnOrName) -> tuple[Column, Column]:
+    """The whole part and the fraction, both with the amount's sign."""
+    amount = column(amount)
+    whole, places = F.substring_index(amount, ".", 1).try_cast(WHOLE), _places(amount)
+    fraction = F.concat(F.when(amount.startswith("-"), "-0.").otherwise("0."), places).try_cast(FRACTION)
+    fitting = F.when(F.length(places) <= PLACES, fraction)
+    return _or_raise(whole, amount.isNotNull()), _or_raise(fitting, amount.isNotNull())
+
+
+def _to_double(whole: Column, fraction: Column, places: int | None = None) -> Column:
+    """The double nearest to ``whole + fraction``, after rounding that to ``places`` with halves away from zero."""
+
+    def spell(parts: Column) -> Column:
+        floor, above = F.try_add(parts["whole"], F.floor(parts["fraction"])), F.pmod(parts["fraction"], F.lit(1))
+        rest = F.round(F.when(floor < 0, 1 - above).otherwise(above), PLACES if places is None else places)
+        units = F.try_add(floor, F.when(floor < 0, 1 - F.floor(rest)).otherwise(F.floor(rest))).cast("string")
+        sign, point_on = F.when(floor < 0, "-").otherwise(""), F.substr((rest + 1).cast("string"), F.lit(2))
+        return F.concat(sign, F.ltrim(units, F.lit("-")), point_on).cast("double") + 0.0
+
+    return bind(F.struct(whole.alias("whole"), fraction.try_cast(FRACTIONS).alias("fraction")), spell)
 
 
 def plus(amount: ColumnOrName, other: ColumnOrName) -> Column:
     """The double nearest to the exact sum of two amounts: 0.1 plus 0.2 is 0.3."""
-    return F.coalesce((exact(amount) + exact(other)).cast("double"), column(amount) + column(other))
+    total = _to_double(*map(F.try_add, _split(amount), _split(other)))
+    return _or_raise(total, column(amount).isNotNull() & column(other).isNotNull())
 
 
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
-    """The double nearest to the exact product of an amount and a whole number."""
-    return F.coalesce(F.try_multiply(exact(amount), column(count)).cast("double"), column(amount) * column(count))
+    """The double nearest to the exact product of an amount and a whole number of up to ten digits."""
+    factor = column(count).try_cast("decimal(10,0)")
+    product = _to_double(*[F.try_multiply(part, factor) for part in _split(amount)])
+    return _or_raise(product, column(amount).isNotNull() & column(count).isNotNull())
 
 
 def tally(amount: ColumnOrName) -> Column:
     """Aggregate amounts into a partial sum that can be stored, added to others and taken back."""
-    amount = column(amount)
-    parts = (F.sum(exact(amount)), F.sum(amount), F.count(amount), F.count_if(F.abs(amount) < 1e18))
+    parts = (*map(F.sum, _split(amount)), F.count(column(amount)))
     return F.struct(*[part.alias(name) for part, name in zip(parts, TALLY_PARTS, strict=True)])
 
 
@@ -46,18 +78,16 @@ def add_tallies(tallies: ColumnOrName) -> Column:
 
 def negate_tally(partial: ColumnOrName) -> Column:
     """The partial sum that cancels ``partial``."""
-    return F.struct(*[(-column(partial)[name]).alias(name) for name in TALLY_PARTS])
+    whole, fraction, present = (column(partial)[name] for name in TALLY_PARTS)
+    # Spark's unary minus keeps only 34 digits of a decimal.
+    parts = (0 - whole, 0 - fraction.cast(FRACTIONS), -present)
+    return F.struct(*[part.alias(name) for part, name in zip(parts, TALLY_PARTS, strict=True)])
 
 
 def tally_total(partial: ColumnOrName, places: int | None = 2) -> Column:
     """A partial sum's value as a double, rounded with halves away from zero. Null if it holds no amount."""
-    partial = column(partial)
-    total = partial["exact"] if places is None else F.round(partial["exact"], places)
-    return (
-        F.when(partial["present"] == 0, None)
-        .when(partial["present"] == partial["fitting"], total.cast("double"))
-        .otherwise(partial["rough"])
-    )
+    whole, fraction, present = (column(partial)[name] for name in TALLY_PARTS)
+    return F.when(present > 0, _or_raise(_to_double(whole, fraction, places), present > 0))
 
 
 def exact_sum(amount: ColumnOrName, places: int | None = 2) -> Column:
@@ -68,13 +98,20 @@ def exact_sum(amount: ColumnOrName, places: int | None = 2) -> Column:
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``100 * part / whole`` to two places with halves away from zero. Null if ``whole`` is 0."""
     part, whole = column(part), column(whole)
-    hundredths = F.abs(F.try_divide(part * 10000, whole))
+    hundredths = F.abs(F.try_divide(part.cast("double") * 10000, whole.cast("double")))
     nearest = F.rint(hundredths)
-    # Floating point can only mislead close to a half. There, whole-number division settles it.
-    settled = F.call_function("div", F.abs(exact(part)) * 20000 + F.abs(exact(whole)), F.abs(exact(whole)) * 2)
-    doubtful = (F.abs(hundredths - nearest) > 0.499) & (exact(whole) != 0)
-    rounded = F.coalesce(F.when(doubtful, settled.cast("double")), nearest)
-    return F.signum(part) * F.signum(whole) * rounded / 100 + 0.0
+
+    # Floating point can only mislead close to a half, or where it has no digits left to tell. There, both amounts are
+    # scaled to whole numbers, and division with a remainder settles it.
+    places = F.greatest(F.length(_places(part)), F.length(_places(whole)))
+    scaled = (F.concat(F.substring_index(own, ".", 1), F.rpad(_places(own), places, "0")) for own in (part, whole))
+    above, below = (F.ltrim(digits, F.lit("-")).try_cast(WHOLE) for digits in scaled)
+    dividend, divisor = F.try_add(F.try_multiply(above, F.lit(20000)), below), F.try_multiply(below, F.lit(2))
+    quotient = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor).cast("string")
+    settled = _or_raise(F.concat(quotient, F.lit("e-2")).cast("double"), part.isNotNull() & whole.rlike("[1-9]"))
+
+    size = F.when((hundredths < 1e12) & (F.abs(hundredths - nearest) < 0.499), nearest / 100).otherwise(settled)
+    return F.when(part.startswith("-") == whole.startswith("-"), 1).otherwise(-1) * size + 0.0
 
 
 def to_cents(amount: ColumnOrName) -> Column:

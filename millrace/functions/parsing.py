@@ -34,6 +34,11 @@ def plain_decimal(text: ColumnOrName, data_type: str = "double") -> Column:
     return F.when(matches(text, PLAIN_DECIMAL), column(text).try_cast(data_type))
 
 
+def decimal_text(text: ColumnOrName) -> Column:
+    """Keep plain decimal text as it is, with all its digits, for :mod:`millrace.functions.money`."""
+    return plain_decimal(text, "string")
+
+
 def slash_date(text: ColumnOrName) -> Column:
     """Read an existing day written ``M/d/yyyy``."""
     text = column(text)

@@ -1,17 +1,17 @@
 """The incremental order load: stage landed files, merge what is newer than the stored mark, advance the mark.
 
 The mark is the latest order date loaded so far, and only rows dated strictly after it are taken. That makes every
-load safe to repeat, but it also keeps late rows out. Those are set aside, so that the loss can be seen.
+load safe to repeat, but it also keeps late rows out. Those are set aside, so that they can be seen and recovered.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import date, datetime, timedelta
-from itertools import accumulate, takewhile
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,11 +20,10 @@ from pyspark.sql.types import StructType
 
 from millrace import storage
 from millrace.functions.common import column, local_time
-from millrace.functions.parsing import whole_number
 from millrace.operators.columns import map_and_cast
-from millrace.operators.merge import advance_mark, after_mark
-from millrace.plans.sales_feed import HEADERS, ORDER_FIELDS
-from millrace.session import side_jobs, small_table
+from millrace.operators.merge import MERGE_ACTION, advance_mark, after_mark, latest_per_key
+from millrace.plans.sales_feed import EXACT_AMOUNTS, HEADERS, ORDER_FIELDS, exact_amounts
+from millrace.session import materialize, side_jobs, small_table
 from millrace.sinks.files import write_parquet
 from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable, MergeCounts
 from millrace.sources.landing import Delivery, LandingFolder
@@ -34,8 +33,11 @@ log = logging.getLogger(__name__)
 ORDER_HEADERS = [field.header for field in ORDER_FIELDS]
 ORDER_COLUMNS = [field.name for field in ORDER_FIELDS]
 ORDER_TYPES = ", ".join(f"{field.name} {field.data_type}" for field in ORDER_FIELDS)
-ORDERS_SCHEMA = f"{ORDER_TYPES}, load_timestamp timestamp_ntz"
-SET_ASIDE_SCHEMA = f"{ORDER_TYPES}, raw_row_id string, raw_order_date string, file_name string, disposition string"
+ORDERS_SCHEMA = f"{ORDER_TYPES}, load_timestamp timestamp_ntz, exact_sales string, exact_profit string"
+SET_ASIDE_SCHEMA = f"""
+    {ORDERS_SCHEMA}, raw_row_id string, raw_order_date string, file_name string,
+    place struct<block: bigint, record: bigint>, disposition string
+"""
 
 # Rescans run every hour, six minutes past.
 RESCAN_EVERY = timedelta(hours=1)
@@ -69,6 +71,8 @@ class ControlTable:
     def __init__(self, spark: SparkSession, path: str, table_name: str):
         self.table_name = table_name
         self._journal = storage.Journal(spark, f"{path}/{table_name}")
+        self._run_of_delivery: dict[str, int] = {}
+        self._runs_read: int | None = None
 
     def last_run(self) -> tuple[int, date | None]:
         """The number of the last recorded run and the mark that it left. Before any, 0 and no mark."""
@@ -82,10 +86,25 @@ class ControlTable:
         record = {"table_name": self.table_name, "last_loaded_date": advance_mark(mark, latest_loaded), **details}
         self._journal.put(run_no + 1, record)
 
-    def files_loaded_by(self, trigger: str) -> set[str]:
-        """The files of the most recent loads, as far back as ``trigger`` started them."""
-        newest_first = map(self._journal.get, range(self._journal.last_number(), 0, -1))
-        return {run["file_name"] for run in takewhile(lambda run: run.get("trigger") == trigger, newest_first)}
+    def loaded_deliveries(self) -> Mapping[str, int]:
+        """The run that loaded each delivery. Spark reads the records so far, and later calls read only new ones."""
+        last = self._journal.last_number()
+        if self._runs_read is None and last:
+            self._run_of_delivery = dict(self._journal.read("delivery string, run_no int").dropna().collect())
+        else:
+            new = map(self._journal.get, range((self._runs_read or 0) + 1, last + 1))
+            self._run_of_delivery |= {run["delivery"]: run["run_no"] for run in new if run.get("delivery")}
+        self._runs_read = last
+        return self._run_of_delivery
+
+    def run_of(self, delivery: str) -> LoadRun | None:
+        """The audit record of the load of a delivery, if there was one."""
+        run_no = self.loaded_deliveries().get(delivery)
+        if run_no is None:
+            return None
+        record = self._journal.get(run_no)
+        record |= {name: record[name] and date.fromisoformat(record[name]) for name in ("mark_before", "mark_after")}
+        return LoadRun(**{field.name: record[field.name] for field in fields(LoadRun)})
 
     def history(self) -> DataFrame:
         """The audit records of all loads, one :class:`LoadRun` per row."""
@@ -107,6 +126,10 @@ class Warehouse:
         """Hold the warehouse for one run. Two runs at once would race for staging and for the mark."""
         return storage.exclusive_run(self.spark, f"{self.path}/leases")
 
+    def read_orders(self) -> DataFrame:
+        """The orders with their typed fields and ``load_timestamp``."""
+        return self.orders.read().drop(*EXACT_AMOUNTS)
+
     def set_aside(self) -> DataFrame:
         """The rows that loads ``rejected`` or ``skipped``, by ``disposition`` and ``run_no``."""
         folders = [self.set_aside_path] if storage.exists(self.spark, self.set_aside_path) else []
@@ -121,8 +144,13 @@ def disposition(is_new: Column) -> Column:
 
 def load_file(landing: LandingFolder, file_name: str, warehouse: Warehouse) -> LoadRun:
     """Load one landed file. A missing file raises ``FileNotFoundError`` before anything is written."""
-    delivery = landing.delivery(file_name)
-    return load_records(landing.read([delivery], ORDER_HEADERS), file_name, local_time(delivery.landed_at), warehouse)
+    return load_delivery(landing, landing.delivery(file_name), warehouse)
+
+
+def load_delivery(landing: LandingFolder, delivery: Delivery, warehouse: Warehouse) -> LoadRun:
+    """Load a file unless it was loaded before, under the same name, size and landing time."""
+    records, landed_at = landing.read([delivery], ORDER_HEADERS), local_time(delivery.landed_at)
+    return load_records(records, delivery.name, landed_at, warehouse, delivery=delivery.identity)
 
 
 def load_landed_files(
@@ -130,9 +158,9 @@ def load_landed_files(
 ) -> DataFrame:
     """Load every CSV file of the landing folder on its own, in arrival order, and return the orders."""
     for delivery in landing.deliveries():
-        load_file(landing, delivery.name, warehouse)
+        load_delivery(landing, delivery, warehouse)
         after_each()
-    return warehouse.orders.read()
+    return warehouse.read_orders()
 
 
 def load_backlog(landing: LandingFolder, warehouse: Warehouse) -> LoadRun:
@@ -151,23 +179,16 @@ def load_backlog(landing: LandingFolder, warehouse: Warehouse) -> LoadRun:
     return load_records(marked, "backlog", column("landed_at"), warehouse, also_after=column("file_mark"))
 
 
-def rescan(
-    landing: LandingFolder, run_time: datetime, warehouse: Warehouse, sequence_header: str | None = None
-) -> LoadRun:
+def rescan(landing: LandingFolder, run_time: datetime, warehouse: Warehouse) -> LoadRun:
     """Load all CSV files that had landed by ``run_time`` as one batch. Only the mark keeps old rows out.
 
-    Of two versions of a line with the same date, the later record of the later file wins. If the files number their
-    records across deliveries, ``sequence_header`` names that column and the greater number wins.
+    Of two versions of a line with the same date, the later record of the later file wins.
     """
     deliveries = [delivery for delivery in landing.deliveries() if delivery.landed_at <= run_time]
-    if sequence_header is None:
-        ranks = [(delivery.name, rank) for rank, delivery in enumerate(deliveries)]
-        records = landing.read(deliveries, ORDER_HEADERS)
-        records = records.join(small_table(landing.spark, ranks, "file_name string, rank int"), "file_name")
-        records = records.withColumn("place", F.struct("rank", "place"))
-    else:
-        records = landing.read(deliveries, [*ORDER_HEADERS, sequence_header])
-        records = records.withColumn("place", whole_number(sequence_header)).drop(sequence_header)
+    ranks = [(delivery.name, rank) for rank, delivery in enumerate(deliveries)]
+    records = landing.read(deliveries, ORDER_HEADERS)
+    records = records.join(small_table(landing.spark, ranks, "file_name string, rank int"), "file_name")
+    records = records.withColumn("place", F.struct("rank", "place"))
     # A rescan meets every old row again, so setting those aside would copy the whole feed each time.
     return load_records(records, "*.csv", local_time(run_time), warehouse, set_aside=False)
 
@@ -180,11 +201,11 @@ def rescan_times(
     return sorted({delivery.landed_at + (origin - delivery.landed_at) % every for delivery in landing.deliveries()})
 
 
-def catch_up_rescans(landing: LandingFolder, warehouse: Warehouse, sequence_header: str | None = None) -> DataFrame:
+def catch_up_rescans(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:
     """Run the rescan of each of the :func:`rescan_times` in turn, and return the orders."""
     for run_time in rescan_times(landing):
-        rescan(landing, run_time, warehouse, sequence_header)
-    return warehouse.orders.read()
+        rescan(landing, run_time, warehouse)
+    return warehouse.read_orders()
 
 
 def load_records(
@@ -195,15 +216,17 @@ def load_records(
     *,
     also_after: Column | None = None,
     set_aside: bool = True,
-    trigger: str | None = None,
+    delivery: str | None = None,
 ) -> LoadRun:
     """Stage, merge and record one batch of text records that carry a ``file_name`` and a ``place`` for ties.
 
     The mark moves last. A run that stops earlier is repeated under the old mark and merges the same rows again.
     ``also_after`` is a further mark, which may differ from record to record and may be null.
-    ``trigger`` names what started the load, for :meth:`ControlTable.files_loaded_by`.
+    If a load of the same ``delivery`` is on record, nothing is done and that record is returned.
     """
     with warehouse.exclusive_run():
+        if delivery and (earlier := warehouse.control.run_of(delivery)):
+            return earlier
         last_run, mark = warehouse.control.last_run()
         is_new = after_mark("order_date", mark)
         if also_after is not None:
@@ -211,8 +234,9 @@ def load_records(
         batch = _stage(records, is_new, warehouse.staging_path)
         with side_jobs(warehouse.spark) as start:
             if set_aside and batch.rejected + batch.skipped:
-                left_out = batch.rows.where("disposition <> 'taken'").to(StructType.fromDDL(SET_ASIDE_SCHEMA))
-                start(write_parquet, left_out, f"{warehouse.set_aside_path}/run_no={last_run + 1}")
+                left_out = batch.rows.where("disposition <> 'taken'").withColumn("load_timestamp", loaded_at)
+                folder = f"{warehouse.set_aside_path}/run_no={last_run + 1}"
+                start(write_parquet, left_out.to(StructType.fromDDL(SET_ASIDE_SCHEMA)), folder)
             merged = _merge(batch, loaded_at, warehouse.orders)
         run = LoadRun(
             run_no=last_run + 1,
@@ -226,7 +250,7 @@ def load_records(
             mark_before=mark,
             mark_after=advance_mark(mark, batch.latest_date),
         )
-        warehouse.control.advance(run.mark_after, trigger=trigger, **asdict(run))
+        warehouse.control.advance(run.mark_after, delivery=delivery, **asdict(run))
     log.info("%s", run)
     return run
 
@@ -247,7 +271,8 @@ class _StagedBatch:
 def _stage(records: DataFrame, is_new: Column, staging_path: str) -> _StagedBatch:
     """Replace staging with the converted records, and measure the batch during that same pass."""
     evidence = [column("Row ID").alias("raw_row_id"), column("Order Date").alias("raw_order_date")]
-    rows = map_and_cast(records, ORDER_FIELDS, keep=[*evidence, *records.drop(*HEADERS).columns])
+    origin = [name for name in records.columns if name not in HEADERS]
+    rows = map_and_cast(records, ORDER_FIELDS, keep=[*exact_amounts(records), *evidence, *origin])
     verdict, seen = disposition(is_new), Observation()
     taken_date, taken_id = (F.when(verdict == "taken", column(name)) for name in ("order_date", "row_id"))
     measured = rows.observe(
@@ -272,6 +297,26 @@ def _merge(batch: _StagedBatch, loaded_at: Column, orders: KeyedTable) -> MergeC
     )
 
 
+def recover_late_rows(orders: KeyedTable, skipped: DataFrame) -> DataFrame:
+    """Merge the ``skipped`` rows of :meth:`Warehouse.set_aside` into the orders, wherever no newer row is stored.
+
+    A skipped row with a stored row's date always came in a later file, so it wins. The mark is not touched, a line
+    keeps its ``load_timestamp``, and recovering again changes no field. Returns the orders with the ``merge_action``.
+    """
+    newest = latest_per_key(skipped, ["row_id"], ["order_date", "load_timestamp", "file_name", "place"])
+    compared = newest.join(orders.read().selectExpr("row_id", "order_date AS stored_date"), "row_id", "left")
+    repairs = materialize(compared.where("stored_date IS NULL OR order_date >= stored_date"), "repairs")
+    orders.upsert(repairs, insert_only=["load_timestamp"])
+    actions = repairs.selectExpr("row_id", f"if(stored_date IS NULL, 'inserted', 'updated') AS {MERGE_ACTION}")
+    return orders.read().join(actions, "row_id", "left").fillna({MERGE_ACTION: "kept"}).drop(*EXACT_AMOUNTS)
+
+
+def recover_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Run :func:`recover_late_rows` for everything that the warehouse's loads have skipped."""
+    with warehouse.exclusive_run():
+        return recover_late_rows(warehouse.orders, warehouse.set_aside().where("disposition = 'skipped'"))
+
+
 def reload_staging(
     landing: LandingFolder,
     staging_path: str,

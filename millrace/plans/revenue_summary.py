@@ -49,5 +49,5 @@ class RevenueSummary:
 
 
 def _partial_sums(lines: DataFrame) -> DataFrame:
-    sums = [tally(amount).alias(amount) for amount in AMOUNTS]
+    sums = [tally(f"exact_{amount}").alias(amount) for amount in AMOUNTS]
     return with_order_month(lines).groupBy(*REVENUE_KEYS).agg(F.count("*").alias("line_count"), *sums)

@@ -13,7 +13,7 @@ from millrace.functions.money import exact_sum, percentage
 from millrace.functions.parsing import slash_date
 from millrace.operators.columns import map_and_cast
 from millrace.operators.validation import faulty_records
-from millrace.plans.sales_feed import FIELDS, HEADERS, NAMES
+from millrace.plans.sales_feed import FIELDS, HEADERS, NAMES, exact_amounts
 from millrace.sinks.files import publishing, write_csv, write_parquet
 from millrace.sources.delimited import read_csv
 
@@ -39,9 +39,14 @@ def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, HEADERS)
 
 
+def convert_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Give text records the feed's types, and keep sales and profit also as exact text."""
+    return map_and_cast(raw, FIELDS, keep=[*exact_amounts(raw), *keep])
+
+
 def read_typed_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read the feed's headed CSV with its fixed schema. An unreadable field is null; no record is dropped."""
-    return map_and_cast(read_raw_sales(spark, path), FIELDS)
+    return convert_records(read_raw_sales(spark, path))
 
 
 def clean(typed: DataFrame) -> DataFrame:
@@ -58,20 +63,20 @@ def with_order_month(lines: DataFrame) -> DataFrame:
 
 def add_metrics(cleaned: DataFrame) -> DataFrame:
     """Add each line's profit margin, order year, order month and whether it made a profit."""
-    lines = cleaned.withColumn("profit_margin_pct", percentage("profit", "sales"))
+    lines = cleaned.withColumn("profit_margin_pct", percentage("exact_profit", "exact_sales"))
     return with_order_month(lines).withColumn("is_profitable", F.col("profit") > 0)
 
 
 def enrich(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Take raw text records, from a table or a stream, all the way to cleaned lines with metrics."""
-    return add_metrics(clean(map_and_cast(raw, FIELDS, keep=keep)))
+    return add_metrics(clean(convert_records(raw, keep)))
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Total sales and profit per region and month, with the number of orders and a checksum of their ids."""
     return lines.groupBy(*REVENUE_KEYS).agg(
-        exact_sum("sales").alias("total_sales"),
-        exact_sum("profit").alias("total_profit"),
+        exact_sum("exact_sales").alias("total_sales"),
+        exact_sum("exact_profit").alias("total_profit"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum(F.col("order_id").cast("decimal(28,0)")).alias("order_id_sum"),
     )

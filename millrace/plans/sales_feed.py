@@ -1,5 +1,8 @@
 """The layout of the store sales feed, which the batch job and the incremental load both read."""
 
+from pyspark.sql import Column, DataFrame
+
+from millrace.functions.parsing import decimal_text
 from millrace.operators.columns import Field
 
 # The feed's fields in file order: header in the files, column name, type.
@@ -31,3 +34,12 @@ NAMES = [field.name for field in FIELDS]
 
 # The staging and orders tables end with the product name.
 ORDER_FIELDS = FIELDS[: NAMES.index("product_name") + 1]
+
+# The amounts that are summed also travel as text, because a double cannot hold every amount exactly.
+EXACT_AMOUNTS = ["exact_sales", "exact_profit"]
+
+
+def exact_amounts(records: DataFrame) -> list[Column]:
+    """The ``EXACT_AMOUNTS`` of text records whose columns go by header or by name."""
+    sources = ["Sales", "Profit"] if "Sales" in records.columns else ["sales", "profit"]
+    return [decimal_text(source).alias(name) for source, name in zip(sources, EXACT_AMOUNTS, strict=True)]

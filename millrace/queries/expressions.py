@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import json_values, money, numbers, parsing, text
-from millrace.operators.columns import map_and_cast
 from millrace.plans import shop
-from millrace.plans.sales_feed import FIELDS
 from millrace.queries import sql
 from millrace.sources.tables import read_table
 
@@ -40,7 +38,9 @@ FROM dated
 
 def column_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line's list value, billed amount, squared quantity, and quantity in dozens and loose units."""
-    lines = map_and_cast(read_table(spark, data_dir, "order_feed"), FIELDS, keep=["record_no"])
+    readable = {name: parsing.decimal_text(name) for name in ("unit_price", "sales", "shipping_cost")}
+    readable["order_quantity"] = parsing.whole_number("order_quantity", "int")
+    lines = read_table(spark, data_dir, "order_feed").withColumns(readable)
     return lines.select(
         "record_no",
         money.times("unit_price", "order_quantity").alias("list_value"),

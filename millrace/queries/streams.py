@@ -17,6 +17,9 @@ from millrace.streaming.batches import follow_totals
 from millrace.streaming.ledger import TXN_SCHEMA, LiveLedger
 from millrace.streaming.lending import LOAN_EVENT_SCHEMA, LiveLending
 
+# Loan requests may arrive in any order, so a backlog of them can be taken in bounded steps.
+FILES_PER_BATCH = 1000
+
 
 def stream_revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit per region and month, kept current while raw sales records stream in."""
@@ -78,7 +81,7 @@ FROM replay JOIN steps USING (account_id, n) GROUP BY ALL
 def stream_lending_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's current holder and loan counts, corrected for requests that arrive late."""
     lending = LiveLending(read_table(spark, data_dir, "books"), scratch_folder(spark, "lending"))
-    lending.start(stream_table(spark, data_dir, "loan_events", LOAN_EVENT_SCHEMA)).awaitTermination()
+    lending.start(stream_table(spark, data_dir, "loan_events", LOAN_EVENT_SCHEMA, FILES_PER_BATCH)).awaitTermination()
     return lending.holders()
 
 

@@ -23,8 +23,8 @@ def revenue_totals(raw_records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.count_if("is_profitable").alias("profitable_lines"),
-            exact_sum("sales").alias("total_sales"),
-            exact_sum("profit").alias("total_profit"),
+            exact_sum("exact_sales").alias("total_sales"),
+            exact_sum("exact_profit").alias("total_profit"),
         )
     )
 

@@ -14,18 +14,13 @@ from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch, which it may read any number of times, and the batch's number.
+    """Call ``apply`` with each micro-batch and its number. The batch is not cached, as it may be a whole backlog.
 
     With ``every``, such as ``"1 hour"``, the query keeps running. Without, it stops once it has caught up.
     After a stop Spark delivers the unfinished batch again under the same number, so ``apply`` must tolerate that.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            apply(batch, batch_id)
-
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint_path).start()
 
 
@@ -41,7 +36,8 @@ def keep_current(
     """Upsert the changed groups of a streaming aggregate. They are whole totals, so writing them twice is harmless."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, progress=batch_id)
+        with cached(changed):
+            table.upsert(changed, progress=batch_id)
 
     return start_batches(totals, store, checkpoint_path, every)
 

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.common import local_time
-from millrace.plans.incremental import Warehouse, load_records
-from millrace.plans.sales_feed import HEADERS
+from millrace.plans.incremental import Warehouse, load_delivery
 from millrace.sources.landing import LandingFolder
 from millrace.streaming.batches import start_batches
 
@@ -16,19 +13,18 @@ from millrace.streaming.batches import start_batches
 def load_on_arrival(
     landing: LandingFolder, warehouse: Warehouse, checkpoint_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run one incremental load for each new CSV file that has records, in arrival order.
+    """Run one incremental load for each new CSV file that is not empty, in arrival order.
 
-    The order decides what the mark lets through, and Spark does not order files that land together. So a
-    micro-batch takes all new files and loads them one by one. If it stops, its replay carries on with the first
-    file whose load was not recorded.
+    The order decides what the mark lets through. Spark's file source neither orders files that land together nor sees
+    every name, so the stream only sets the pace: each trigger lists the folder and reads each new file once. The
+    control table says which files are new, so after a stop the loads carry on with the first that was not recorded.
     """
 
-    def load_new_files(batch: DataFrame, batch_id: int) -> None:
-        trigger = f"{checkpoint_path}#{batch_id}"
-        arrived = {row.file_name for row in batch.select("file_name").distinct().collect()}
-        place = F.struct("block", F.monotonically_increasing_id().alias("record"))
-        for delivery in sorted(map(landing.delivery, arrived - warehouse.control.files_loaded_by(trigger))):
-            records = batch.where(F.col("file_name") == delivery.name).withColumn("place", place)
-            load_records(records, delivery.name, local_time(delivery.landed_at), warehouse, trigger=trigger)
+    def load_new_files(_tick: DataFrame, _batch_id: int) -> None:
+        loaded = warehouse.control.loaded_deliveries()
+        for delivery in landing.deliveries():
+            if delivery.size and delivery.identity not in loaded:
+                load_delivery(landing, delivery, warehouse)
 
-    return start_batches(landing.stream(HEADERS), load_new_files, checkpoint_path, every)
+    ticks = landing.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_batches(ticks, load_new_files, checkpoint_path, every)

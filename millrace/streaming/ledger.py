@@ -15,7 +15,7 @@ from millrace.operators.fold import FOLD_SLICE_ROWS
 from millrace.operators.ordered import running_max
 from millrace.operators.relational import attach
 from millrace.plans.bank import account_terms, cash_requests, decide_requests
-from millrace.session import cached
+from millrace.session import cached, working_tables
 from millrace.sinks.batch_log import BatchLog
 from millrace.sinks.keyed_table import COMPACT_BYTES, KeyedTable
 from millrace.streaming.batches import is_applied, start_batches
@@ -57,7 +57,8 @@ class LiveLedger:
         if is_applied(self.balances, batch_id):
             return
         stored = self.balances.read()
-        with cached(self._timed_requests(txns, stored, batch_id)) as requests:
+        with working_tables(txns.sparkSession, "requests") as store:
+            requests = store(self._timed_requests(txns, stored, batch_id))
             is_late = F.col("txn_ts") < F.col("newest_ts")
             timely_amounts = requests.withColumn("amount", F.when(~is_late, F.col("amount")))
             decided = decide_requests(timely_amounts, ["txn_id"], self.min_slice_rows)

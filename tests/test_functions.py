@@ -5,6 +5,7 @@ import math
 import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pytest
 from hypothesis import example, given
@@ -101,27 +102,55 @@ def test_percentages_round_exact_halves_away_from_zero(table):
     pairs += [
         (Decimal(rng.randint(-(10**9), 10**9)) / 100, Decimal(rng.randint(1, 10**7)) / 10_000) for _ in range(2000)
     ]
-    rows = table("part double, whole double", [(float(part), float(whole)) for part, whole in pairs])
+    rows = table("part string, whole string", [(f"{part:f}", f"{whole:f}") for part, whole in pairs])
     expected = [(float((100 * part / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)),) for part, whole in pairs]
     assert rows_of(rows.coalesce(1).select(money.percentage("part", "whole"))) == expected
 
 
-def test_percentage_without_a_whole_is_null(table):
-    rows = table("part double, whole double", [(1.0, 0.0), (None, 2.0), (1.0, None), (1e30, 4e30)])
-    assert rows_of(rows.select(money.percentage("part", "whole"))) == [(None,), (None,), (None,), (25.0,)]
+def rounded(value):
+    return float(math.floor(abs(value) * 100 + Fraction(1, 2)) * Fraction(1 if value > 0 else -1, 100))
 
 
-def test_sums_are_exact_and_rounded_once(table):
-    groups = {"half": [1.0, 0.005], "minus": [-1.0, -0.005], "tenths": [0.1] * 30, "none": [None], "huge": [1e30, 1.0]}
-    rows = table("name string, amount double", [(name, value) for name, values in groups.items() for value in values])
-    totals = dict(rows_of(rows.groupBy("name").agg(money.exact_sum("amount"))))
-    assert totals == {"half": 1.01, "minus": -1.01, "tenths": 3.0, "none": None, "huge": 1e30}
+def random_amount(rng):
+    whole, places = ("".join(rng.choices("00123456799", k=rng.randint(1, most))) for most in (26, 24))
+    return f"{rng.choice(['', '-'])}{whole}.{places}"
+
+
+def test_percentages_of_long_amounts(table):
+    pairs = [("1.0049999999999", "100"), ("-1.00499999999999999999", "100"), ("1" + "0" * 30, "4" + "0" * 30)]
+    pairs += [("9007199254740993", "0.07"), ("-0.00001", "3")]
+    rows = table("part string, whole string", [*pairs, ("1", "-0.00"), (None, "2"), ("1", None)])
+    expected = [(rounded(100 * Fraction(part) / Fraction(whole)),) for part, whole in pairs] + [(None,)] * 3
+    assert rows_of(rows.select(money.percentage("part", "whole"))) == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_sums_are_exact_and_rounded_once(table, partitions):
+    rng, huge = random.Random(6), "1" + "0" * 18
+    groups = [["1", "0.005"], ["-1", "-0.005"], ["0.1"] * 30, ["0.0049999999999"], ["-3", "2.005"], ["-0.995"], ["-2"]]
+    groups += [["9007199254740993", "-9007199254740992"], [huge, "12.34", f"-{huge}"], ["1" + "0" * 30, "1"]]
+    groups += [[random_amount(rng) for _ in range(3)] for _ in range(200)]
+    amounts = [(number, amount) for number, group in enumerate(groups) for amount in group]
+    rows = table("number int, amount string", [*amounts, (-1, None)]).repartition(partitions)
+    totals = rows.groupBy("number").agg(*[money.exact_sum("amount", places).alias(f"{places}") for places in (2, None)])
+    exact = enumerate(sum(map(Fraction, group)) for group in groups)
+    assert sorted(rows_of(totals)) == [(-1, None, None), *((at, rounded(total), float(total)) for at, total in exact)]
 
 
 def test_row_arithmetic_gives_the_nearest_double(table):
-    rows = table("a double, b double, n int", [(0.1, 0.2, 3), (1e30, 1e30, 2), (None, 1.0, 1)])
-    results = rows.select(money.plus("a", "b"), money.times("a", "n"))
-    assert rows_of(results) == [(0.3, 0.3), (2e30, 2e30), (None, None)]
+    rng = random.Random(7)
+    cases = [("0.1", "0.2", 3), ("0.1234567891", "-7", 3), ("0.0000000001", "0." + "0" * 40, 3)]
+    cases += [("9007199254740993", "-9007199254740992", 0), ("1" + "0" * 30, "1" + "0" * 30, 2)]
+    cases += [(random_amount(rng), random_amount(rng), rng.randint(-(2**31), 2**31 - 1)) for _ in range(300)]
+    rows = table("a string, b string, n int", [*cases, (None, "1", 1)])
+    expected = [(float(Fraction(a) + Fraction(b)), float(Fraction(a) * n)) for a, b, n in cases] + [(None, None)]
+    assert rows_of(rows.select(money.plus("a", "b").alias("sum"), money.times("a", "n").alias("product"))) == expected
+
+
+@pytest.mark.parametrize("amount", ["0." + "1" * 25, "9" * 39])
+def test_an_amount_that_does_not_fit_raises(table, amount):
+    with pytest.raises(Exception, match="too many digits"):
+        table("amount string", [(amount,)]).agg(money.exact_sum("amount").alias("total")).collect()
 
 
 def check_messages(spark, table, folder, bodies):
