@@ -1,19 +1,24 @@
-"""Jobs that load a SQL database: tournament results from CSV, game sales from zip archives, customers by run."""
+"""Jobs that load a SQL database: from CSV, from zip archives and from tables."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType, VarcharType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField, StructType, VarcharType
 
 from millrace import storage
 from millrace.database import Database
 from millrace.functions.common import column
-from millrace.functions.parsing import iso_date
+from millrace.functions.parsing import convert, iso_date
+from millrace.functions.text import standardize
 from millrace.operators.columns import cast_columns, normalize_names, standardize_text
 from millrace.operators.missing import empty_to_null, fill_constant, nan_to_null
 from millrace.operators.profiling import completeness
 from millrace.operators.validation import tag_failures
+from millrace.session import working_tables
 from millrace.sinks.files import write_with_quarantine
 from millrace.sources.archives import read_zipped_csv
 from millrace.sources.delimited import read_csv, with_inferred_types
@@ -61,22 +66,59 @@ def load_csv(
     rows = with_inferred_types(normalize_names(read_csv(database.spark, csv_path, multiline=True)), texts)
 
     supplied = [field for field in declared if field.name in rows.columns]
-    tagged = tag_failures(rows, {f"{field.name}_fits": _fits(field) for field in supplied})
+    tagged = tag_failures(rows, {f"{field.name}_fits": _fits(field, database) for field in supplied})
     typed = cast_columns(tagged, {field.name: field.dataType.simpleString() for field in supplied} | texts)
     database.create_table_if_absent(table, declared or rows.schema)
     return _load_valid_rows(fill_constant(typed, 0), database, table, quarantine_dir, chunk_size)
 
 
-def _fits(target: StructField) -> Column:
+def _fits(target: StructField, database: Database) -> Column:
     """True where a value is missing or can be stored in the target column without loss."""
     value = column(target.name)
     if isinstance(target.dataType, VarcharType):
         return value.isNull() | (F.length(value) <= target.dataType.length)
     if isinstance(target.dataType, IntegralType):
         return value.isNull() | (value.try_cast(target.dataType) == value.try_cast("double"))
+    if isinstance(target.dataType, DoubleType | FloatType) and not database.stores_infinity:
+        return value.isNull() | (F.abs(value.try_cast(target.dataType)) != math.inf)
     return value.isNull() | value.try_cast(target.dataType).isNotNull()
 
 
+def load_declared(
+    database: Database, rows: DataFrame, table: str, columns: str, quarantine_dir: str, chunk_size: int = 1000
+) -> int:
+    """Append rows to a table that is created from ``columns`` if absent. Rows that do not fit are set aside."""
+    declared = StructType.fromDDL(columns)
+    tagged = tag_failures(rows, {f"{field.name}_fits": _fits(field, database) for field in declared})
+    database.create_table_if_absent(table, declared)
+    return _load_valid_rows(tagged, database, table, quarantine_dir, chunk_size)
+
+
+def load_archives(
+    database: Database,
+    archive_path: str,
+    columns: Mapping[str, str],
+    renames: Mapping[str, str],
+    rules: Mapping[str, Column],
+    table: str,
+    quarantine_dir: str,
+    chunk_size: int = 1000,
+) -> int:
+    """Load any data set from zipped CSV into ``table`` in chunks, creating it if absent. Returns the rows loaded.
+
+    ``columns`` gives the headers to keep, each with a type that :func:`millrace.functions.parsing.convert` knows.
+    Fields are stripped, lower-cased and converted, and equal rows count once. Rows that break one of the ``rules``,
+    which see the ``renames``, are set aside. Nothing is written if there is no archive or a header is absent.
+    """
+    fields = read_zipped_csv(database.spark, archive_path, list(columns))
+    typed = [convert(standardize(name), kind).alias(renames.get(name, name)) for name, kind in columns.items()]
+    with working_tables(database.spark, "archives") as store:
+        rows = store(fields.select(*typed).distinct())
+        tagged = tag_failures(rows, rules)
+        database.create_table_if_absent(table, rows.schema)
+        return _load_valid_rows(tagged, database, table, quarantine_dir, chunk_size)
+
+
 def read_game_archives(spark: SparkSession, archive_path: str) -> DataFrame:
     """Read the data columns of zipped game sales files, with scores and sales as numbers."""
     return cast_columns(read_zipped_csv(spark, archive_path, GAME_COLUMNS), dict.fromkeys(GAME_NUMBERS, "double"))
