@@ -5,10 +5,9 @@ tried in parallel from guessed balances instead. Each trial reports the range of
 decisions stand, and a slice is settled once its true entry balance falls in such a range. Guesses only affect
 the number of passes, never the result.
 
-An account that stays above its floor settles in one pass. In one that keeps hitting it, runs from different balances
-sooner or later meet, typically within a few million movements. So the passes grow with that distance, and only
-slowly with the account's size. At worst a pass settles one slice per account. Passes are cheap, because the
-movements are sorted once and then stored as lists.
+An account that never reaches its floor needs none of this: its balances are plain running totals. In one that keeps
+hitting it, runs from different balances may take long to meet. So after ``TRIAL_PASSES``, the packed changes of its
+open slices are streamed once, in order, to find their entry balances. The rows are always replayed in parallel.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from millrace.functions.common import ColumnOrName, column
 from millrace.functions.money import from_cents, to_cents
 from millrace.functions.numbers import floor_divide
 from millrace.operators.fold import ENTRY, FOLD_SLICE_ROWS, START, replay, summarize_slices
+from millrace.operators.ordered import running_total
 from millrace.operators.slices import IS_SPLIT, SLICE, TASK, Sliced, slice_groups
 from millrace.session import materialize, small_table
 
@@ -34,6 +35,7 @@ CHUNK = "_chunk"
 FLOOR = "_floor"
 
 CHUNK_MOVEMENTS = 1024
+TRIAL_PASSES = 2
 UNBOUNDED = 2**62
 
 
@@ -61,11 +63,20 @@ def apply_floor(
     a key. A change of zero is never applied. Balances are held in 64-bit cents; one beyond that range fails the job.
     """
     cents = {CHANGE: to_cents(change), START: to_cents(opening), FLOOR: to_cents(floor)}
-    sliced = slice_groups(movements.withColumns(cents).drop(change, opening, floor), [key], order_by, min_slice_rows)
-    entry_balances = _entry_balances(sliced) if sliced.cut_count else None
-    replayed = replay(sliced, _next_balance, [CHANGE, FLOOR], ("_before", "_after"), entry_balances)
+    in_cents = movements.withColumns(cents).drop(change, opening, floor)
+    unrefused = materialize(running_total(in_cents, CHANGE, "_net", order_by, [key]), "movements")
+    breaches = unrefused.where(f"{CHANGE} < 0 AND {START} + _net < {FLOOR}").select(column(key).alias("_strained"))
+    strained = materialize(breaches.distinct(), "strained")
+    totals = {"_before": F.expr(f"{START} + _net - {CHANGE}"), "_after": F.expr(f"{START} + _net")}
+    decided = unrefused.withColumns(totals).drop(START, "_net")
+    if not strained.isEmpty():
+        is_own = column(key).eqNullSafe(F.col("_strained"))
+        sliced = slice_groups(unrefused.drop("_net").join(strained, is_own, "semi"), [key], order_by, min_slice_rows)
+        entry_balances = _entry_balances(sliced) if sliced.cut_count else None
+        replayed = replay(sliced, _next_balance, [CHANGE, FLOOR], ("_before", "_after"), entry_balances)
+        decided = replayed.unionByName(decided.join(strained, is_own, "anti"))
     results = {"balance": from_cents("_after"), "applied": F.col("_after") != F.col("_before")}
-    return replayed.withColumns(results).drop(CHANGE, FLOOR, "_before", "_after")
+    return decided.withColumns(results).drop(CHANGE, FLOOR, "_before", "_after")
 
 
 def _next_balance(balance: int, change: int, floor: int) -> int:
@@ -123,8 +134,7 @@ def _entry_balances(sliced: Sliced) -> DataFrame:
     spark, schema = chunks.sparkSession, chunks.select(*map(column, sliced.unit), F.col(START).alias(ENTRY)).schema
     guessed = chunks.withColumn(ENTRY, F.col(START))
     openings, trials = {}, defaultdict(dict)
-    # Every pass settles at least the first open slice of each account, since its guess is the true balance.
-    while True:
+    for _ in range(TRIAL_PASSES):
         for account, number, opening, tried in _run_trials(sliced, guessed):
             openings[account] = opening
             trials[account][number] = tried
@@ -135,3 +145,31 @@ def _entry_balances(sliced: Sliced) -> DataFrame:
         unsettled = chunks.where(F.col(SLICE).isin({number for _, number, _ in retries}))
         # There is at most one guess per slice, and the number of slices has a fixed upper bound.
         guessed = unsettled.join(F.broadcast(small_table(spark, retries, schema)), sliced.unit)
+
+    # Up to an account's first open slice, and for that slice itself, the entry balances are the true ones.
+    first_open = {account: (number, balance) for account, number, balance in reversed(retries)}
+    settled = [link[:-1] for link in links if link[0] not in first_open or link[1] < first_open[link[0]][0]]
+    starts = small_table(spark, [(account, *start) for account, start in first_open.items()], schema)
+    return small_table(spark, settled, schema).union(_stream_entry_balances(chunks, starts))
+
+
+def _stream_entry_balances(chunks: DataFrame, starts: DataFrame) -> DataFrame:
+    """Carry each account's balance on from its row in ``starts``, and note it at every slice from there."""
+    key = starts.columns[0]
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        account = balance = None
+        for batch in batches:
+            entries = []
+            for chunk, changes in zip(batch.drop_columns(CHANGES).to_pylist(), batch[CHANGES], strict=True):
+                if balance is None or chunk[key] != account:
+                    account, balance = chunk[key], chunk[ENTRY]
+                entries.append(balance)
+                for change in changes.values.to_numpy().tolist():
+                    balance = _next_balance(balance, change, chunk[FLOOR])
+            yield batch.select([key, SLICE, CHUNK]).append_column(ENTRY, pa.array(entries, pa.int64()))
+
+    remaining = chunks.join(F.broadcast(starts.withColumnRenamed(SLICE, "_first")), key).where(f"{SLICE} >= _first")
+    in_order = remaining.repartition(column(key)).sortWithinPartitions(column(key), SLICE, CHUNK)
+    noted = in_order.mapInArrow(carry, in_order.select(column(key), SLICE, CHUNK, ENTRY).schema)
+    return materialize(noted.groupBy(column(key), SLICE).agg(F.min_by(ENTRY, CHUNK).alias(ENTRY)), "entry-balances")

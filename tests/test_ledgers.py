@@ -52,11 +52,20 @@ def test_a_slice_is_tried_in_order_across_its_chunks(table, passes, monkeypatch)
     assert passes
 
 
-def test_an_account_that_stays_above_its_limit_settles_in_one_pass(table, passes):
+def test_an_account_that_stays_above_its_limit_needs_no_trial(table, passes):
     txns = [txn(number, 1, "deposit" if number % 2 else "withdraw", 10 + number % 2) for number in range(3000)]
     decided = bank.enforce_overdraft(table(ACCOUNTS, [account(1)]), table(TXNS, txns), min_slice_rows=50)
     assert_rows(decided, models.overdraft_outcomes([account(1)], txns))
-    assert len(passes) == 1
+    assert not passes
+
+
+def test_an_account_that_hovers_at_its_limit_takes_a_fixed_number_of_passes(table, passes, monkeypatch):
+    stream = overdraft._stream_entry_balances
+    monkeypatch.setattr(overdraft, "_stream_entry_balances", lambda *given: passes.append("stream") or stream(*given))
+    accounts, txns = random_ledger(seed=5, count=4000, deposit_share=0.4)
+    decided = bank.enforce_overdraft(table(ACCOUNTS, accounts), table(TXNS, txns), min_slice_rows=50)
+    assert_rows(decided, models.overdraft_outcomes(accounts, txns))
+    assert passes == [1] * overdraft.TRIAL_PASSES + ["stream"]
 
 
 def test_running_balances_ignore_limits(table):

@@ -60,11 +60,18 @@ def shared_emails(spark, _):
     return shop.check_emails(spark.range(24_000, numPartitions=8).selectExpr("id AS customer_id", email))
 
 
+def one_overdrawn(spark, accounts):
+    withdrawal = {"txn_id": F.lit(-1), "amount": F.expr("9999.00")}
+    excessive = requests(spark, "withdraw").where("txn_id = 7").withColumns(withdrawal)
+    return bank.enforce_overdraft(accounts, requests(spark, "deposit").union(excessive), 500)
+
+
 HOT_KEY_JOBS = {
     "join": lambda spark, accounts: relational.inner_join(accounts, requests(spark, "deposit"), ["account_id"]),
     "transfers": lambda spark, accounts: bank.transfer_legs(accounts, requests(spark, "transfer")),
     "balances": lambda spark, accounts: bank.running_balances(accounts, requests(spark, "deposit")),
     "overdraft": lambda spark, accounts: bank.enforce_overdraft(accounts, requests(spark, "deposit"), 500),
+    "overdraft of another account": one_overdrawn,
     "numbering": lambda spark, _: ordered.number_rows(requests(spark, "deposit"), "number", ["txn_ts", "txn_id"]),
     "emails": shared_emails,
 }
