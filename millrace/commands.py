@@ -73,6 +73,11 @@ def rescan(spark: SparkSession, landing_dir: str, warehouse_dir: str, *, run_tim
     return incremental.rescan(LandingFolder(spark, landing_dir), run_time, Warehouse(spark, warehouse_dir))
 
 
+def recover_late_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the late rows that the mark kept out into the orders table, and count the orders by what that did."""
+    return incremental.recover_warehouse(Warehouse(spark, warehouse_dir)).groupBy("merge_action").count()
+
+
 def load_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Show what each load staged, rejected, skipped, inserted and updated, the newest first."""
     return Warehouse(spark, warehouse_dir).control.history().orderBy("run_no", ascending=False)
@@ -168,6 +173,11 @@ def publish_catalog(spark: SparkSession, books_path: str, events_path: str, outp
     return write_parquet(catalog, output_path)
 
 
+def list_holdings(spark: SparkSession, books_path: str, events_path: str) -> DataFrame:
+    """Replay all loans and list the books that each member still holds. The inputs are Parquet."""
+    return lending.member_holdings(spark.read.parquet(books_path), spark.read.parquet(events_path))
+
+
 def follow_landing(spark: SparkSession, landing_dir: str, warehouse_dir: str, *, every: str | None = None) -> DataFrame:
     """Load each new order file as it lands."""
     landing, warehouse = LandingFolder(spark, landing_dir), Warehouse(spark, warehouse_dir)
@@ -213,6 +223,7 @@ COMMANDS = (
     load_file,
     load_backlog,
     rescan,
+    recover_late_rows,
     load_history,
     refresh_revenue,
     profile_csv,
@@ -226,6 +237,7 @@ COMMANDS = (
     backfill_logs,
     close_period,
     publish_catalog,
+    list_holdings,
     follow_landing,
     follow_revenue,
     follow_logs,

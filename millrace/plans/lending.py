@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from millrace.functions.text import format_label
 from millrace.operators.fold import FOLD_SLICE_ROWS
 from millrace.operators.holding import track_holder
+from millrace.operators.ordered import number_rows
+from millrace.session import materialize
 
 REQUEST_ORDER = ["event_ts", "event_id"]
 
@@ -67,3 +69,12 @@ def catalog_status(books: DataFrame, events: DataFrame) -> DataFrame:
     return books.join(holders, "book_id", "left").select(
         "book_id", "holder_id", is_available.alias("is_available"), display_line(is_available).alias("label")
     )
+
+
+def member_holdings(books: DataFrame, events: DataFrame) -> DataFrame:
+    """Replay all loans and list the books that each member still holds, numbered in the order they were borrowed."""
+    accepted = decide_requests(loan_requests(books, events).where("lendable")).where("succeeded")
+    last = accepted.groupBy("book_id").agg(F.max(F.struct(*REQUEST_ORDER, "member_id", "outcome")).alias("last"))
+    loans = materialize(last.select("book_id", "last.*").where("outcome = 'borrowed'"), "open-loans")
+    held = number_rows(loans, "position", REQUEST_ORDER, ["member_id"]).join(books, "book_id")
+    return held.selectExpr("member_id", "book_id", "position", "event_ts AS held_since", "title", "author", "isbn")

@@ -60,6 +60,20 @@ FROM replay JOIN books USING (book_id) QUALIFY n = max(n) OVER (PARTITION BY boo
 """
 
 
+def member_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The books that each member still holds after all loans, in the order they were borrowed."""
+    return lending.member_holdings(*_library(spark, data_dir))
+
+
+MEMBER_HOLDINGS_SQL = f"""
+WITH RECURSIVE {DECIDED_LOANS},
+last_accepted AS (SELECT * FROM decided WHERE outcome NOT LIKE 'not%' QUALIFY n = max(n) OVER (PARTITION BY book_id))
+SELECT member_id, book_id, row_number() OVER (PARTITION BY member_id ORDER BY event_ts, event_id) AS position,
+       event_ts AS held_since, title, author, isbn
+FROM last_accepted WHERE outcome = 'borrowed'
+"""
+
+
 def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's display line as catalogued, before any loan."""
     label = lending.display_line(lending.is_lendable())

@@ -68,7 +68,8 @@ def test_load_jobs(printed, saved, landing, tmp_path):
     assert "inserted_rows=1" in printed("load-file", landing, "a.csv", warehouse)
     assert "inserted_rows=0" in printed("rescan", landing, warehouse, "--run-time", "2025-01-01T09:06")
     history = saved("follow-landing", landing, warehouse).select("file_name", "inserted_rows")
-    assert_rows(history, [("a.csv", 1), ("*.csv", 0), ("a.csv", 0), ("b.csv", 1)])
+    assert_rows(history, [("a.csv", 1), ("*.csv", 0), ("b.csv", 1)])
+    assert_rows(saved("recover-late-rows", warehouse), [("kept", 2)])
     assert "inserted_rows=2" in printed("load-backlog", landing, tmp_path / "second warehouse")
     assert_rows(saved("refresh-revenue", warehouse).select("order_year", "total_sales"), [(2022, 10.0), (2023, 10.0)])
 
@@ -130,4 +131,5 @@ def test_ledger_jobs(table, saved, tmp_path):
     balances = saved("follow-ledger", accounts, requests, tmp_path / "ledger")
     assert_rows(balances.select("balance", "refused_count"), [(150, 1)])
     assert_rows(saved("publish-catalog", books, events, tmp_path / "catalog").drop("label"), [(1, 7, False)])
+    assert_rows(saved("list-holdings", books, events), [(7, 1, 1, START, "Tide", "Oru", "978")])
     assert_rows(saved("follow-lending", books, events, tmp_path / "lending"), [(1, 7, START, 1, 0)])

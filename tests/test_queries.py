@@ -62,6 +62,7 @@ STATED_IN_SQL = [
     (expressions.array_filter, expressions.ARRAY_FILTER_SQL),
     (lending.lending_state, lending.LENDING_STATE_SQL),
     (lending.library_catalog_status, lending.LIBRARY_CATALOG_STATUS_SQL),
+    (lending.member_holdings, lending.MEMBER_HOLDINGS_SQL),
     (lending.format_labels, lending.FORMAT_LABELS_SQL),
     (lending.search_first_match, lending.SEARCH_FIRST_MATCH_SQL),
     (loads.load_run_history, loads.LOAD_RUN_HISTORY_SQL),
