@@ -27,7 +27,7 @@ def _or_raise(result: Column, is_due: Column) -> Column:
 
 def _places(amount: Column) -> Column:
     """The digits after the point, without trailing zeros."""
-    return F.rtrim(F.split_part(amount, F.lit("."), F.lit(2)), F.lit("0"))
+    return F.rtrim(F.substr(amount, F.length(F.substring_index(amount, ".", 1)) + 2), F.lit("0"))
 
 
 def _split(amount: ColumnOrName) -> tuple[Column, Column]:
@@ -86,8 +86,12 @@ def negate_tally(partial: ColumnOrName) -> Column:
 
 def tally_total(partial: ColumnOrName, places: int | None = 2) -> Column:
     """A partial sum's value as a double, rounded with halves away from zero. Null if it holds no amount."""
-    whole, fraction, present = (column(partial)[name] for name in TALLY_PARTS)
-    return F.when(present > 0, _or_raise(_to_double(whole, fraction, places), present > 0))
+
+    def total(parts: Column) -> Column:
+        whole, fraction, present = (parts[name] for name in TALLY_PARTS)
+        return F.when(present > 0, _or_raise(_to_double(whole, fraction, places), present > 0))
+
+    return bind(column(partial), total)
 
 
 def exact_sum(amount: ColumnOrName, places: int | None = 2) -> Column:
