@@ -71,23 +71,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     Only ``doc_id``, ``start`` and ``length`` are needed, and all other columns are carried along. Pieces of one length
     take their places in the order of ``doc_id`` and ``start``; repeated rows each get their own.
     """
-    serial, rank, slot = unused_name(), unused_name(), unused_name()
+    serial, place = unused_name(), unused_name()
     stored = materialize(pieces.withColumn(serial, F.monotonically_increasing_id()), "pieces")
     counts = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"every piece must hold 1 to {capacity} ids")
     slots = small_table(pieces.sparkSession, _slots(plan_windows(counts, capacity)), SLOT)
 
-    ranked = number_rows(stored, rank, ["doc_id", "start", serial], ["length"], start=0)
-    own = F.col(slot)
-    is_own = (F.col("length") == own["length"]) & (F.col(rank) >= own["first_rank"]) & (F.col(rank) < own["end_rank"])
-    placed = ranked.join(F.broadcast(slots.select(F.struct("*").alias(slot))), is_own)
-    earlier = F.col(rank) - own["first_rank"]
-    place = {
-        "sequence_id": own["first_sequence"] + F.call_function("div", earlier, own["copies"]),
-        "offset": own["offset"] + earlier % own["copies"] * own["length"],
-    }
-    return placed.withColumns(place).drop(serial, rank, slot)
+    # Full pieces hold a large share of all ids. So only the keys are ranked, and the ids meet them evenly spread.
+    order = ["doc_id", "start", serial]
+    ranked = number_rows(stored.select("length", *order), "rank", order, ["length"], start=0)
+    slotted = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
+    sequence_id = "first_sequence + (rank - first_rank) DIV copies"
+    offset = "offset + (rank - first_rank) % copies * length"
+    placed = stored.join(slotted.selectExpr(serial, f"array({sequence_id}, {offset}) AS {place}"), serial)
+    return placed.withColumns({"sequence_id": F.col(place)[0], "offset": F.col(place)[1]}).drop(serial, place)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
