@@ -58,10 +58,10 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         firsts = wholes.groupBy("turns", "prefix").agg(F.min("conv_id").alias("conv_id"))
         extended = rolled.where("position > 1").selectExpr("position - 1 AS turns", "prefix - step AS prefix")
         maximal = store(firsts.join(extended.distinct(), ["turns", "prefix"], "left_anti").select("conv_id"))
-        places = rolled.join(maximal, "conv_id", "left_semi").select(_turn_key().alias("key"), "position")
+        places = rolled.join(maximal, "conv_id", "left_semi").select(_turn_key().alias("key"), "conv_id", "position")
         kept = materialize(places, "maximal-turns")
     texts = logged.select(_turn_key().alias("key"), "role", "text").dropDuplicates(["key"])
-    return texts.join(kept, "key").select("key.conv_id", "position", "role", "text")
+    return texts.join(kept, "key").select("conv_id", "position", "role", "text")
 
 
 def render_conversations(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int = 512) -> DataFrame:
@@ -92,7 +92,8 @@ def render_conversations(turns: DataFrame, template: ChatTemplate = CHAT_ML, tur
 
 
 def _turn_key() -> Column:
-    return F.struct("conv_id", "turn", "digest")
+    """As text, the key needs no cast, so the join can reuse the shuffle that removed the repeats."""
+    return F.concat_ws(" ", "digest", "conv_id", "turn")
 
 
 def _step() -> Column:
