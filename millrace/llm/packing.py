@@ -60,7 +60,6 @@ def cut_into_pieces(
             packed = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
             places = {"doc_id": chunk["doc_id"].take(rows), "start": starts, "length": lengths}
             yield pa.record_batch({**places, "doc_tokens": totals[rows], "ids": packed})
-            pa.default_memory_pool().release_unused()
 
     return unicode_texts_of(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
