@@ -46,12 +46,15 @@ def cut_into_pieces(
         raise ValueError("a sequence must hold at least one id")
     spark = docs.sparkSession
     keep_batches_small(spark)
-    # A worker keeps a broadcast value from task to task, and with it the words that the encoder has learned.
-    encoder = spark.sparkContext.broadcast(Encoder(storage.read_text(spark, tokenizer_file), by_word))
+    vocabulary = spark.sparkContext.broadcast({"definition": storage.read_text(spark, tokenizer_file)})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps its copy of a broadcast from task to task, and so the words that its encoder has learned.
+        kept = vocabulary.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"], by_word)
         for chunk in chunks(batches, ENCODED_AT_ONCE):
-            ids, bounds = encoder.value.encode(chunk["text"])
+            ids, bounds = kept["encoder"].encode(chunk["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id).astype(TOKEN), np.diff(bounds).astype(np.int64) + 1
             pieces = -(-totals // capacity)
             rows, starts = np.repeat(np.arange(len(chunk)), pieces), ranges(np.zeros_like(pieces), pieces) * capacity

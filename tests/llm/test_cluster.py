@@ -1,5 +1,6 @@
 """What has to hold on a cluster: retried tasks change nothing, and the SQL-only operators start no Python."""
 
+import pickle
 import re
 
 import pytest
@@ -26,6 +27,13 @@ def test_results_survive_lost_tasks(table, job):
     assert_rows(JOBS[job](failing_once(docs)), rows_of(JOBS[job](docs)))
 
 
+def test_the_vocabulary_reaches_executors_that_lack_this_package(spark, table, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(pickle.dumps(value)))
+    cut_into_pieces(table(DOCUMENT, []), queries.tokenizer_file(), 2)
+    assert sent and not any(b"millrace" in value for value in sent)
+
+
 @pytest.mark.parametrize("query", [queries.chat_formatting, queries.benchmark_leaks])
 def test_no_step_runs_python_or_a_cross_join(spark, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet
