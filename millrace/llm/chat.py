@@ -3,6 +3,9 @@
 Services often log a conversation anew after every reply, so a log holds each opening many times. Each conversation
 gets a rolling hash of its turns. One whose final hash is what another had before one of its turns is a snapshot of
 that longer one, and an anti-join leaves it out. Only the maximal conversations are rendered.
+
+All that is decided on digests. The text itself is shuffled once, by conversation. Only a conversation with too many
+rows for one task is spread by turn first, and then gathered part by part.
 """
 
 from __future__ import annotations
@@ -10,12 +13,16 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import nulls_last, number_rows, running_total
 from millrace.session import materialize, working_tables
 
+# A conversation is heavy if it has more than ``HEAVY_ROWS`` rows, and more than one in ``MOST_HEAVY`` of all rows.
+HEAVY_ROWS = 1024
+MOST_HEAVY = 100_000
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -47,21 +54,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     out. Repeated rows count once, and different rows with one ``turn`` are ordered by a hash of their content. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    filled = turns.selectExpr("conv_id", "turn", "nvl(role, 'unknown') AS role", "nvl(text, '') AS text")
-    logged = filled.where("conv_id IS NOT NULL").withColumn("digest", F.md5(F.concat(F.md5("role"), "text")))
-    with working_tables(turns.sparkSession, "chat") as store:
-        distinct = store(logged.select("conv_id", "turn", "digest").distinct())
-        numbered = store(number_rows(distinct, "position", [*nulls_last("turn"), "digest"], ["conv_id"]))
-        rolled = store(running_total(numbered.withColumn("step", _step()), "step", "prefix", ["position"], ["conv_id"]))
+    return DataFrame.union(*_maximal_turns(turns))
 
-        wholes = rolled.groupBy("conv_id").agg(F.max("position").alias("turns"), F.sum("step").alias("prefix"))
-        firsts = wholes.groupBy("turns", "prefix").agg(F.min("conv_id").alias("conv_id"))
-        extended = rolled.where("position > 1").selectExpr("position - 1 AS turns", "prefix - step AS prefix")
-        maximal = store(firsts.join(extended.distinct(), ["turns", "prefix"], "left_anti").select("conv_id"))
-        places = rolled.join(maximal, "conv_id", "left_semi").select(_turn_key().alias("key"), "conv_id", "position")
-        kept = materialize(places, "maximal-turns")
-    texts = logged.select(_turn_key().alias("key"), "role", "text").dropDuplicates(["key"])
-    return texts.join(kept, "key").select("conv_id", "position", "role", "text")
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int = 512) -> DataFrame:
+    """:func:`maximal_conversations`, then :func:`render_conversations`, without a second shuffle between the two."""
+    return DataFrame.union(*(render_conversations(kept, template, turns_per_part) for kept in _maximal_turns(turns)))
 
 
 def render_conversations(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int = 512) -> DataFrame:
@@ -91,6 +89,50 @@ def render_conversations(turns: DataFrame, template: ChatTemplate = CHAT_ML, tur
     )
 
 
+def _maximal_turns(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered turns of the maximal conversations: those of the ordinary ones, and those of the heavy ones."""
+    filled = turns.selectExpr("conv_id", "turn", "nvl(role, 'unknown') AS role", "nvl(text, '') AS text")
+    logged = filled.where("conv_id IS NOT NULL").withColumn("digest", F.md5(F.concat(F.md5("role"), "text")))
+    with working_tables(turns.sparkSession, "chat") as store:
+        distinct = store(logged.groupBy("conv_id", "turn", "digest").agg(F.count("*").alias("rows")))
+        numbered = store(number_rows(distinct.drop("rows"), "position", _turn_order(), ["conv_id"]))
+        rolled = store(running_total(numbered.withColumn("step", _step()), "step", "prefix", ["position"], ["conv_id"]))
+        maximal = materialize(_unextended(rolled), "maximal-conversations")
+        heavy = F.broadcast(materialize(_heavy_conversations(distinct), "heavy-conversations"))
+        places = numbered.join(heavy, "conv_id", "left_semi").join(maximal, "conv_id", "left_semi")
+        places = materialize(places.select(_turn_key().alias("key"), "conv_id", "position"), "heavy-turns")
+    ordinary = logged.join(heavy, "conv_id", "left_anti").join(maximal, "conv_id", "left_semi")
+    spread = logged.join(heavy, "conv_id", "left_semi").select(_turn_key().alias("key"), "role", "text")
+    return _number_turns(ordinary), places.join(spread.dropDuplicates(["key"]), "key").drop("key")
+
+
+def _unextended(rolled: DataFrame) -> DataFrame:
+    """The smallest ``conv_id`` of each final hash that no conversation had before one of its turns."""
+    wholes = rolled.groupBy("conv_id").agg(F.max("position").alias("turns"), F.sum("step").alias("prefix"))
+    firsts = wholes.groupBy("turns", "prefix").agg(F.min("conv_id").alias("conv_id"))
+    extended = rolled.where("position > 1").selectExpr("position - 1 AS turns", "prefix - step AS prefix")
+    return firsts.join(extended.distinct(), ["turns", "prefix"], "left_anti").select("conv_id")
+
+
+def _heavy_conversations(distinct: DataFrame) -> DataFrame:
+    """The ``conv_id`` of each heavy conversation. There are fewer than ``MOST_HEAVY``, so they can be broadcast."""
+    most_rows = max(HEAVY_ROWS, (distinct.agg(F.sum("rows")).first()[0] or 0) // MOST_HEAVY)
+    sizes = distinct.groupBy("conv_id").agg(F.sum("rows").alias("rows"))
+    return sizes.where(F.col("rows") > most_rows).select("conv_id")
+
+
+def _number_turns(logged: DataFrame) -> DataFrame:
+    """Each distinct turn with its ``position``, for conversations that one task can sort."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_turn_order())
+    position, is_repeat = F.dense_rank().over(in_order), F.row_number().over(in_order) > F.rank().over(in_order)
+    numbered = logged.withColumns({"position": position.cast("long"), "is_repeat": is_repeat})
+    return numbered.where("NOT is_repeat").select("conv_id", "position", "role", "text")
+
+
+def _turn_order() -> list[Column]:
+    return [*nulls_last("turn"), F.col("digest")]
+
+
 def _turn_key() -> Column:
     """As text, the key needs no cast, so the join can reuse the shuffle that removed the repeats."""
     return F.concat_ws(" ", "digest", "conv_id", "turn")

@@ -58,7 +58,7 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that are no snapshot of a longer one, rendered with the spans to train on."""
-    return chat.render_conversations(chat.maximal_conversations(read_table(spark, data_dir, "conversations")))
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Collapsing snapshots and rendering conversations. All chat turns here are made up for the tests."""
 
 import random
+import re
+
+import pytest
 
 from millrace.llm import queries
-from millrace.llm.chat import maximal_conversations, render_conversations
-from tests.support import assert_rows, data_folder, rows_of, run_sql
+from millrace.llm.chat import HEAVY_ROWS, format_conversations, maximal_conversations, render_conversations
+from tests.support import assert_rows, data_folder, executed_plan, rows_of, run_sql, settings
 
 TURN = "conv_id long, turn long, role string, text string"
 
@@ -45,6 +48,22 @@ def test_odd_rows(documents):
     assert render_conversations(maximal_conversations(documents([], TURN))).collect() == []
 
 
+def test_heavy_conversations_render_like_ordinary_ones(documents):
+    rows = [(1, 0, "user", "a"), (1, None, "assistant", "b"), (2, 0, "user", "a"), (3, 7, "user", "c")]
+    rows += [(4, at, "user", f"turn {at}") for at in range(HEAVY_ROWS // 2 + 1)]
+    ordinary = render_conversations(maximal_conversations(documents(rows, TURN)))
+    assert_rows(ordinary.select("conv_id", "part", "n_turns"), [(1, 0, 2), (3, 0, 1), (4, 0, 512), (4, 1, 1)])
+    assert_rows(format_conversations(documents(rows * 2 + rows[:3] * HEAVY_ROWS, TURN)), rows_of(ordinary))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10MB"])
+def test_ordinary_text_is_not_shuffled_again_for_rendering(spark, broadcast_bytes):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        plan = executed_plan(queries.chat_formatting(spark, data_folder("sf0.001")))
+    assert re.search(r"Exchange hashpartitioning\(conv_id#\w+, \d", plan)
+    assert not re.search(r"Exchange hashpartitioning\(conv_id#\w+, \D", plan)
+
+
 def test_parts_join_up_and_only_replies_are_trained_on(table):
     said = [("user", "Hi 😀<|im_end|>"), ("assistant", "Hé\nllo"), ("user", "Bye"), ("assistant", "")]
     turns = table(TURN.replace("turn", "position"), [(1, at, *turn) for at, turn in enumerate(said, 1)])
