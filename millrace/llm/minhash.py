@@ -12,6 +12,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from millrace.llm.arrays import distinct, mix
 from millrace.llm.words import split_words, window_hashes
@@ -35,6 +36,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [set_of(first, end) for first, end in pairwise(words.bounds.tolist())]
 
 
+def set_digest(shingles: np.ndarray) -> bytes:
+    """128 bits that stand for one of :func:`shingle_sets`."""
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 def least_matches(compared: int, threshold: float, chance: float) -> int:
     """The fewest matches among ``compared`` hashes that leave a similarity of ``threshold`` or more that ``chance``.
 

@@ -2,12 +2,14 @@
 
 Candidates are documents that share a band of their signatures. Their signatures are compared batch by batch, a pair
 is pruned once the posterior leaves it almost no chance to reach the threshold, and the survivors are verified on
-their full shingle sets. Three steps keep a large group of copies from costing the square of its size:
+their full shingle sets. Four steps keep a large group of copies from costing the square of its size:
 
 1. Documents with equal sets are linked at once, and only one of them goes on.
 2. Each member of a bucket is tried against the bucket's leader only. That settles most buckets.
 3. In the others, members that are not connected yet meet in tiles of bounded size. Those with a surviving pair fetch
    their text and are verified right there. No pair becomes a row: a tile reports fewer links than it has members.
+4. A crowded bucket, whose tiles would outgrow its members, is thinned first. Members with too many shingles of their
+   own leave it (:mod:`millrace.llm.overlap_bound`), and a trial of two tiles per block connects most of the others.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +27,14 @@ from millrace.functions.common import struct_of
 from millrace.llm.arrays import chunks, offsets, ranges, runs, whole_groups
 from millrace.llm.components import connected_components, contract
 from millrace.llm.corpus import Columns, map_chunks, texts_of, unused_name
-from millrace.llm.minhash import SIGNATURE_VALUE, MinHasher, shingle_sets
+from millrace.llm.minhash import SIGNATURE_VALUE, MinHasher, set_digest, shingle_sets
+from millrace.llm.overlap_bound import hopeful_members
 from millrace.session import Store, materialize, working_tables
 
 LINK = "high long, low long"
 TILE = ["bucket", "tile_row", "tile_column"]
 PAIRS_AT_ONCE = 1 << 15
+IS_CROWDED = "rest_blocks > 1"
 
 ExactTest = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
@@ -56,7 +59,8 @@ def near_duplicate_groups(
     has no component and is kept. Other columns are ignored, and an empty table gives an empty result.
     """
     texts, hasher = texts_of(docs), MinHasher(threshold, rows_per_band, miss_probability)
-    exact = partial(_are_similar, shingle_words=shingle_words, threshold=Fraction(threshold).limit_denominator(10**6))
+    fraction = Fraction(threshold).limit_denominator(10**6)
+    exact = partial(_are_similar, shingle_words=shingle_words, threshold=fraction)
     with working_tables(docs.sparkSession, "near-dedup") as store:
         sketches = store(_sketch(texts, shingle_words, hasher))
         sets, copies = _collapse_equal_sets(sketches, store)
@@ -64,10 +68,18 @@ def near_duplicate_groups(
         links = copies.unionByName(_verify_pairs(_leader_pairs(followers, sets, hasher), texts, exact))
         components = connected_components(store(links), store)
 
-        suspects = store(_suspects(_tiles(followers, components, sets, block_size, store), hasher))
-        bridges = store(_verify_tiles(suspects.join(texts, "doc_id"), hasher, exact))
-        if not bridges.isEmpty():
-            components = connected_components(components.unionByName(bridges), store)
+        def connect(known: DataFrame, tiles: DataFrame) -> DataFrame:
+            suspects = store(_suspects(tiles.join(sets, "doc_id"), hasher))
+            bridges = store(_verify_tiles(suspects.join(texts, "doc_id"), hasher, exact))
+            return known if bridges.isEmpty() else connected_components(known.unionByName(bridges), store)
+
+        members = _unsettled(followers, components, block_size, store)
+        if not members.where(IS_CROWDED).isEmpty():
+            hopeful = hopeful_members(members.where(IS_CROWDED), texts, sketches, shingle_words, fraction, store)
+            members = _unsettled(members.where(f"NOT {IS_CROWDED}").union(hopeful), components, block_size, store)
+            components = connect(components, _trial_tiles(members.where(IS_CROWDED)))
+            members = _unsettled(members, components, block_size, store)
+        components = connect(components, _all_tiles(members))
 
         grouped = sketches.join(components, F.col("doc_id") == F.col("high"), "left")
         result = grouped.selectExpr("doc_id", "n_shingles", "nvl(low, doc_id) AS component_id", "low IS NULL AS kept")
@@ -94,7 +106,7 @@ def _sketch(texts: DataFrame, shingle_words: int, hasher: MinHasher) -> DataFram
         return {
             "doc_id": chunk["doc_id"],
             "n_shingles": [len(shingles) for shingles in sets],
-            "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
+            "digest": list(map(set_digest, sets)),
             "signature": [hasher.sign(shingles) for shingles in sets],
         }
 
@@ -137,11 +149,11 @@ def _leader_pairs(followers: DataFrame, sets: DataFrame, hasher: MinHasher) -> D
     return map_chunks(_with_both(candidates, sets, "signature"), prune, LINK, cut=iter)
 
 
-def _tiles(followers: DataFrame, components: DataFrame, sets: DataFrame, block_size: int, store: Store) -> DataFrame:
-    """Deal out the followers of buckets that still span several components.
+def _unsettled(followers: DataFrame, components: DataFrame, block_size: int, store: Store) -> DataFrame:
+    """The followers of buckets that still span several components, each with its ``component`` and its ``block``.
 
-    The members of a bucket's largest component, its core, need not meet each other. They fill the last blocks, the
-    rest fills the first ones, and there is a tile for each block of the rest with itself and with every later block.
+    The members of a bucket's largest component, its ``core``, need not meet each other. They fill the last blocks, and
+    the rest fills the first ones.
     """
     known = followers.join(components, F.col("doc_id") == F.col("high"), "left")
     members = store(known.selectExpr("bucket", "band", "doc_id", "nvl(low, doc_id) AS component"))
@@ -151,12 +163,26 @@ def _tiles(followers: DataFrame, components: DataFrame, sets: DataFrame, block_s
         F.ceil(F.max("count") / block_size).alias("core_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / block_size).alias("rest_blocks"),
     )
-    unsettled = members.join(store(buckets.where("rest_blocks > 0")), "bucket").join(sets, "doc_id")
     block = "if(component = core, rest_blocks + pmod(hash(doc_id), core_blocks), pmod(hash(doc_id), rest_blocks))"
-    partners = "explode(sequence(0, rest_blocks - 1 + if(component = core, 0, core_blocks)))"
-    placed = unsettled.selectExpr("*", f"{block} AS block", f"{partners} AS partner")
+    return members.join(store(buckets.where("rest_blocks > 0")), "bucket").withColumn("block", F.expr(block))
+
+
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each block of the rest with itself and with every later block."""
+    return _tiles(members, "sequence(0, rest_blocks - 1 + if(component = core, 0, core_blocks))")
+
+
+def _trial_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each block of the rest with itself and with one block of the core, taken in turn."""
+    of_core = "if(block < 2 * rest_blocks, sequence(block - rest_blocks, rest_blocks - 1, core_blocks), array())"
+    return _tiles(members, f"if(component = core, {of_core}, array(block, rest_blocks + block % core_blocks))")
+
+
+def _tiles(members: DataFrame, partners: str) -> DataFrame:
+    """Deal each member to the tiles of its block with each of the blocks that the SQL ``partners`` lists."""
+    placed = members.selectExpr("*", f"explode({partners}) AS partner")
     tiled = placed.withColumns({"tile_row": F.least("block", "partner"), "tile_column": F.greatest("block", "partner")})
-    return tiled.select(*TILE, "block", "component", "band", "doc_id", "signature")
+    return tiled.select(*TILE, "block", "component", "band", "doc_id")
 
 
 def _by_tile(members: DataFrame) -> DataFrame:

@@ -2,17 +2,19 @@
 
 import math
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import near_dedup, queries
 from millrace.llm.components import connected_components
 from millrace.llm.minhash import HASHES_PER_BATCH, MinHasher, least_matches
 from millrace.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from millrace.llm.overlap_bound import hopeful_members
 from millrace.session import working_tables
-from tests.llm.samples import edited, invented_words, odd_documents, prose, words_of
+from tests.llm.samples import DOCUMENT, edited, invented_words, odd_documents, prose, words_of
 from tests.support import assert_rows, data_folder, rows_of, run_sql
 
 
@@ -54,6 +56,36 @@ def test_groups_around_the_threshold_with_odd_rows(documents):
     assert_rows(near_duplicate_groups(documents(rows), shingle_words=4, block_size=8), brute_force(rows, 4))
 
 
+CROWDS = {
+    "one template": [invented_words(100, "template") + invented_words(18, own) for own in range(400)],
+    "outliers lead": [edited(invented_words(300, "base"), 13 if own < 60 else 2, own) for own in range(400)],
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowded_bucket_is_settled_before_all_its_blocks_meet(documents, monkeypatch, crowd):
+    rows, dealt, unsettled = list(enumerate(map(" ".join, CROWDS[crowd]))), [], near_dedup._unsettled
+
+    def counting(*arguments):
+        members = unsettled(*arguments)
+        dealt.append(near_dedup._all_tiles(members.where(near_dedup.IS_CROWDED)).count())
+        return members
+
+    monkeypatch.setattr(near_dedup, "_unsettled", counting)
+    assert_rows(near_duplicate_groups(documents(rows), shingle_words=4, block_size=8), brute_force(rows, 4))
+    assert dealt[0] > 100 * len(rows) and dealt[-1] == 0
+
+
+def test_the_overlap_bound_keeps_a_pair_right_at_the_threshold(spark, table):
+    shared = invented_words(80, "shared")
+    own_words = [(1, 10), (2, 10), (3, 11), (4, 50), (5, 50), (5, 10)]
+    rows = [(key, " ".join(shared + [f"own{key}x{count}x{at}" for at in range(count)])) for key, count in own_words]
+    texts, members = table(DOCUMENT, rows), table("bucket long, doc_id long", [(0, key) for key in range(1, 6)])
+    sketches = near_dedup._sketch(texts, 1, MinHasher(0.8, 5, 1e-6))
+    with working_tables(spark, "test") as store:
+        assert_rows(hopeful_members(members, texts, sketches, 1, Fraction(4, 5), store), [(0, 1), (0, 2), (0, 5)])
+
+
 def test_the_query_over_a_whole_table(spark):
     rows = rows_of(run_sql(data_folder("sf0.001"), "SELECT doc_id, text FROM documents"))
     assert_rows(queries.near_dedup(spark, data_folder("sf0.001")), brute_force(rows, 4))
