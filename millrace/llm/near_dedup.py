@@ -65,6 +65,8 @@ def near_duplicate_groups(
         sketches = store(_sketch(texts, shingle_words, hasher))
         sets, copies = _collapse_equal_sets(sketches, store)
         followers = store(_followers(sets, hasher, store))
+        candidates = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
+        texts = store(texts.join(store(candidates), "doc_id", "left_semi"))
         links = copies.unionByName(_verify_pairs(_leader_pairs(followers, sets, hasher), texts, exact))
         components = connected_components(store(links), store)
 
