@@ -293,7 +293,7 @@ def _merge(batch: _StagedBatch, loaded_at: Column, orders: KeyedTable) -> MergeC
         batch.rows.where("disposition = 'taken'").withColumn("load_timestamp", loaded_at),
         insert_only=["load_timestamp"],
         latest_by=["order_date", "place"],
-        candidates=column("row_id").between(batch.lowest_id, batch.highest_id),
+        id_range=(batch.lowest_id, batch.highest_id),
     )
 
 

@@ -2,9 +2,9 @@
 
 Plain Parquet has no ``MERGE``, and overwriting a folder that is being read loses data. So each change writes new
 files and then records, in one small journal entry, which files make up the table. A job that stops before that
-entry leaves the old table. Each file holds one sorted range of a write's keys, and only files that hold an updated
-key are rewritten. So the cost of a load follows what it changes, and not the size of the table or of earlier loads.
-Replaced files stay, and with them every earlier version.
+entry leaves the old table. Each file holds one sorted range of a write's keys, and the entry records that range. An
+upsert opens only the files whose range it touches, and rewrites those that hold an updated key. So the cost of a load
+follows what it changes, and not the size of the table. Replaced files stay, and with them every earlier version.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType, TimestampNTZType
 
 from millrace import storage
 from millrace.functions.common import ColumnOrName, column, struct_of
@@ -24,16 +24,26 @@ from millrace.operators.merge import MERGE_ACTION, upsert
 
 # About what one task writes. Tables that take frequent small upserts should compact this much.
 COMPACT_BYTES = 32 << 20
+PILE_OF_FILES = 16
+RANGE_TEXT_LENGTH = 32
+
+KeyRange = Sequence[int | str]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of the table: its ``files`` with their sizes, and the writer's own note of its ``progress``."""
+    """One state of the table: its ``files`` with their sizes and key ``ranges``, and the writer's ``progress``."""
 
     number: int = 0
     files: Mapping[str, int] = field(default_factory=dict)
     schema: StructType | None = None
     progress: int | None = None
+    ranges: Mapping[str, KeyRange] = field(default_factory=dict)
+
+    def files_within(self, lowest: int | str, highest: int | str) -> set[str]:
+        """The files that may hold a key of this range. A file with no range on record may hold any."""
+        ranges = {name: self.ranges.get(name, (lowest, highest)) for name in self.files}
+        return {name for name, (first, last) in ranges.items() if first <= highest and lowest <= last}
 
 
 @dataclass(frozen=True)
@@ -48,7 +58,8 @@ class KeyedTable:
     """A stored table whose ``keys`` are unique. Of two writers that overlap, the second to finish fails.
 
     With a ``schema`` it reads as empty before its first write; without, it takes the columns of that write.
-    Every upsert also rewrites the smallest files, up to ``compact_bytes`` in all, so that they do not pile up.
+    ``compact_bytes`` is what an upsert may rewrite without need. It merges the smallest files once ``PILE_OF_FILES``
+    of them fit in that, and it rewrites the files in its range unsearched if they all do.
     """
 
     def __init__(
@@ -72,7 +83,8 @@ class KeyedTable:
         if number == 0:
             return self._unwritten
         entry = self._journal.get(number)
-        return Version(number, entry["files"], StructType.fromJson(entry["schema"]), entry["progress"])
+        schema = StructType.fromJson(entry["schema"])
+        return Version(number, entry["files"], schema, entry["progress"], entry.get("ranges", {}).get(self.keys[0], {}))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of one version, by default the newest. Later writes do not affect the result."""
@@ -88,34 +100,33 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
-        self._commit(self.version(), self._write(self._in_key_order(rows)), rows.schema, progress)
+        self._write(self.version(), [], self._in_key_order(rows), progress)
 
     def upsert(
         self,
         source: DataFrame,
         insert_only: Sequence[str] = (),
         latest_by: Sequence[ColumnOrName] = (),
-        candidates: Column | None = None,
+        id_range: tuple[int, int] | None = None,
         progress: int | None = None,
     ) -> MergeCounts:
         """Merge ``source`` into the table, as :func:`millrace.operators.merge.upsert` describes.
 
-        ``candidates`` is a condition that every matching stored row meets, such as the source's key range. It lets
-        the search for matches skip most of the table. ``source`` may be read twice and must not change in between.
+        If the first key is a whole number that is never null in ``source``, its lowest and highest value there can be
+        given as ``id_range``, which saves a scan. ``source`` may be read several times and must not change in between.
         """
         base = self.version()
         schema = (base.schema or source.schema).toNullable()
-        rewritten = self._smallest_files(base)
-        if searched := base.files.keys() - rewritten:
-            stored = self._scan(searched, schema)
-            rewritten |= self._files_matching(stored if candidates is None else stored.where(candidates), source)
+        rewritten = self._files_in_range(base, source, id_range)
+        if sum(base.files[name] for name in rewritten) > self.compact_bytes:
+            rewritten = self._files_matching(self._scan(rewritten, schema), source)
+        rewritten |= self._piled_up_files(base)
 
         merged = upsert(self._scan(rewritten, schema), source, self.keys, insert_only, latest_by)
         counted = Observation()
         counts = [F.count_if(column(MERGE_ACTION) == action).alias(action) for action in ("inserted", "updated")]
-        written = self._write(self._in_key_order(merged).observe(counted, *counts).drop(MERGE_ACTION).to(schema))
-        kept = {name: size for name, size in base.files.items() if name not in rewritten}
-        self._commit(base, kept | written, schema, progress)
+        rows = self._in_key_order(merged).observe(counted, *counts).drop(MERGE_ACTION).to(schema)
+        self._write(base, base.files.keys() - rewritten, rows, progress)
         return MergeCounts(**counted.get)
 
     def replaced_files(self, oldest_needed: int) -> list[str]:
@@ -135,10 +146,21 @@ class KeyedTable:
     def _relative(self, path: str) -> str:
         return path[len(self.path) + 1 :]
 
-    def _smallest_files(self, version: Version) -> set[str]:
+    def _piled_up_files(self, version: Version) -> set[str]:
         by_size = sorted(version.files, key=version.files.get)
         totals = accumulate(version.files[name] for name in by_size)
-        return {name for name, total in zip(by_size, totals, strict=True) if total <= self.compact_bytes}
+        small = {name for name, total in zip(by_size, totals, strict=True) if total <= self.compact_bytes}
+        return small if len(small) >= PILE_OF_FILES else set()
+
+    def _key_range(self, schema: StructType) -> Column:
+        place = _place_of(column(self.keys[0]), schema[self.keys[0]].dataType)
+        return F.array(F.min(place), F.max(place))
+
+    def _files_in_range(self, version: Version, source: DataFrame, known: KeyRange | None) -> set[str]:
+        if not version.files:
+            return set()
+        lowest, highest = known or source.agg(self._key_range(version.schema)).first()[0]
+        return set() if lowest is None else version.files_within(lowest, highest)
 
     def _files_matching(self, stored: DataFrame, source: DataFrame) -> set[str]:
         """Name the files of ``stored`` that hold a key of ``source``. Only the key columns are read."""
@@ -147,12 +169,27 @@ class KeyedTable:
         matches = located.join(source.select(key).distinct(), "key", "left_semi")
         return {self._relative(row.file) for row in matches.select("file").distinct().collect()}
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+    def _write(self, base: Version, kept: Collection[str], rows: DataFrame, progress: int | None) -> None:
+        """Write ``rows``, and record them with the ``kept`` files of ``base`` as the version after it."""
+        folder, schema = f"{self.path}/data/{uuid.uuid4().hex}", rows.schema.toNullable()
         rows.write.parquet(folder)
-        parts = storage.list_files(self.spark, f"{storage.literal(folder)}/*.parquet")
-        return {self._relative(part.path): part.size for part in parts}
-
-    def _commit(self, base: Version, files: Mapping[str, int], schema: StructType, progress: int | None) -> None:
-        entry = {"files": files, "schema": schema.toNullable().jsonValue(), "progress": progress}
+        written = self.spark.read.schema(schema).parquet(storage.literal(folder))
+        by_file = written.groupBy(F.struct("_metadata.file_path", "_metadata.file_size").alias("_metadata"))
+        described = by_file.agg(self._key_range(schema).alias("range"))
+        files = {name: base.files[name] for name in kept}
+        ranges = {name: base.ranges[name] for name in kept if name in base.ranges}
+        for path, size, key_range in described.select(storage.source_file(), "_metadata.file_size", "range").collect():
+            files[self._relative(path)], ranges[self._relative(path)] = size, key_range
+        entry = {"files": files, "ranges": {self.keys[0]: ranges}, "schema": schema.jsonValue(), "progress": progress}
         self._journal.put(base.number + 1, entry)
+
+
+def _place_of(key: Column, data_type: DataType) -> Column:
+    """A short value that JSON keeps, and that never falls as ``key`` rises. Keys of other types all share one place."""
+    if isinstance(data_type, IntegralType):
+        return F.coalesce(key.cast("long"), F.lit(-(2**63)))
+    if isinstance(data_type, DateType | TimestampNTZType):
+        return F.coalesce(F.unix_date(key.cast("date")), F.lit(-(2**31)))
+    if data_type == StringType():
+        return F.coalesce(F.hex(F.substring(key, 1, RANGE_TEXT_LENGTH)), F.lit(""))
+    return F.lit(0)

@@ -86,7 +86,42 @@ def test_an_update_of_adjacent_keys_rewrites_at_most_two_files(spark, tmp_path):
     assert_rows(keyed.read().groupBy("value").count(), [("old", 199_900), ("new", 100)])
 
 
-def test_compaction_takes_the_smallest_files_within_its_budget(spark, stored, table):
+@pytest.mark.parametrize(
+    ("data_type", "keys"),
+    [
+        ("long", [None, -5, 2**63 - 1]),
+        ("string", [None, "z" * 100, "😀"]),
+        ("date", [None, date(1969, 12, 31), date(2024, 1, 1)]),
+    ],
+)
+def test_an_upsert_opens_no_file_outside_its_range(spark, table, tmp_path, monkeypatch, data_type, keys):
+    keyed, schema, opened = KeyedTable(spark, str(tmp_path), ["id"]), f"id {data_type}, value string", set()
+    for key in keys:
+        keyed.upsert(table(schema, [(key, "old")]))
+    scan = keyed._scan
+    monkeypatch.setattr(keyed, "_scan", lambda files, columns: opened.update(files) or scan(files, columns))
+    for count, key in enumerate(keys, 1):
+        assert keyed.upsert(table(schema, [(key, "new")])) == MergeCounts(updated=1)
+        assert len(opened) == count
+    assert_rows(keyed.read(), [(key, "new") for key in keys])
+
+
+def test_files_without_a_recorded_range_are_searched(stored, table):
+    entry = stored._journal.get(2)
+    stored._journal.put(3, {name: value for name, value in entry.items() if name != "ranges"})
+    for key in (1, 2):
+        assert stored.upsert(table("id int, value string", [(key, "new")])) == MergeCounts(updated=1)
+    assert_rows(stored.read(), [(1, "new"), (None, "null key"), (2, "new")])
+
+
+def test_a_few_small_files_are_left_alone(spark, stored, table):
+    before = stored.version()
+    KeyedTable(spark, stored.path, ["id"], compact_bytes=1 << 20).upsert(table("id int, value string", [(3, "c")]))
+    assert stored.version().files.keys() > before.files.keys()
+
+
+def test_compaction_takes_the_smallest_files_within_its_budget(spark, stored, table, monkeypatch):
+    monkeypatch.setattr("millrace.sinks.keyed_table.PILE_OF_FILES", 2)
     stored.upsert(spark.range(100, 5000, numPartitions=1).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
     before = stored.version()
     *small, large = sorted(before.files, key=before.files.get)
