@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import string
+from collections.abc import Callable, Sequence
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,29 +14,38 @@ from tokenizers import Tokenizer
 
 from millrace.llm.arrays import chunks, offsets
 
+IDS = pa.list_(pa.uint32())
 BYTES_PER_CALL = 1 << 15
 WORDS_PER_CALL = 256
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 PROBE = "One word,  two\twords.\nThree"
 # A word that hardly any text holds. It marks where each word ends when many are encoded as one text.
 DIVIDER = "\x01"
 
+# A plain word is a stem of these letters, followed by any number of these marks.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = "!#$%&)*,.:;?"
+
 
 class Encoder:
     """Encodes whole texts without special tokens, padding or truncation.
 
     ``by_word`` is for a tokenizer that drops white space and joins nothing across it. Such a tokenizer gives a word
-    the same ids wherever it stands, so each distinct word is encoded only once.
+    the same ids wherever it stands, so each distinct word is encoded only once. If it also ignores case and parts
+    letters from marks, ``Word``, ``word,`` and ``word.`` share one stem, which goes straight to the tokenizer's model.
     """
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, by_word: bool, remembered_words: int = REMEMBERED_WORDS):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.by_word = by_word
         if by_word and self._encode(pa.array([PROBE])).values != self._encode(pa.array(PROBE.split())).values:
             raise ValueError("this tokenizer's ids depend on white space, so it cannot be applied word by word")
-        self._forget()
+        self._words = _Memo(self._encode_words, remembered_words)
+        self._stems = _Memo(self._encode_stems, remembered_words)
+        self._spelling = {ord(letter): self._spell(letter) for letter in LETTERS}
+        self.by_stem = by_word and self._agrees_on_plain_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -43,37 +54,45 @@ class Encoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        look_up = self._look_up_by_stem if self.by_stem else self._words.look_up
+        ids = look_up(coded.dictionary.cast(pa.string())).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _forget(self) -> None:
-        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+    def _spell(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self.known_words) > REMEMBERED_WORDS:
-            self._forget()
-        words = words.cast(pa.string())
-        # The lookup table is built from the chunk's words, which are far fewer than the known ones.
-        wanted = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.known_words) + np.arange(len(new))
-        self.known_words = pa.concat_arrays([self.known_words, words.take(new)])
-        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_words(words.take(new))])
-        return self.known_ids.take(places)
+    def _agrees_on_plain_words(self) -> bool:
+        """Try each letter with each mark, and each added token, both ways."""
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        endings = ["", *MARKS, MARKS]
+        words = pa.array([f"{part}in{part}{ending}" for part, ending in product([*LETTERS, *added], endings)] + added)
+        return self._look_up_by_stem(words) == self._encode(words)
+
+    def _look_up_by_stem(self, words: pa.Array) -> pa.ListArray:
+        stems, marks = pc.ascii_rtrim(words, MARKS), pc.utf8_ltrim(words, LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(marks)), pc.binary_length(words))
+        heads = self._stems.look_up(pc.utf8_lower(pc.if_else(is_plain, stems, "")))
+        tails = self._words.look_up(pc.if_else(is_plain, marks, words))
+        in_turn = pa.concat_arrays([heads, tails]).take(np.arange(2 * len(words)).reshape(2, -1).ravel("F"))
+        return pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         # Spark already gives each core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = [pa.array([], pa.list_(pa.uint32()))]
+        parts = [pa.array([], IDS)]
         for chunk in chunks([pa.record_batch({"text": texts})], BYTES_PER_CALL):
             encodings = self.tokenizer.encode_batch_fast(chunk["text"].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            bounds = offsets(list(map(len, ids))).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(ids), np.uint32)))
+            parts.append(_id_lists([encoding.ids for encoding in encodings]))
         return pa.concat_arrays(parts)
 
+    def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        """Normalising and splitting take most of a tokenizer's time, and a stem needs neither."""
+        tokenize, spelling = self.tokenizer.model.tokenize, self._spelling
+        return _id_lists([[token.id for token in tokenize(stem.translate(spelling))] for stem in stems.to_numpy(False)])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Most of the time for one short word goes to the call itself, so words are encoded together where possible."""
         listed, divider = words.to_pylist(), self._encode(pa.array([DIVIDER])).values.to_numpy()
@@ -85,3 +104,30 @@ class Encoder:
             return self._encode(words)
         bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+
+
+class _Memo:
+    """The ids of words met before. Beyond ``most_words``, only those of the latest look-up are kept."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], most_words: int):
+        self.encode, self.most_words = encode, most_words
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], IDS)
+
+    def look_up(self, words: pa.Array) -> pa.ListArray:
+        coded = words.dictionary_encode()
+        # The lookup table is built from the chunk's words, which are far fewer than the known ones.
+        wanted = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self.encode(new)])
+        found = self.ids.take(places)
+        if len(self.words) > self.most_words:
+            self.words, self.ids = coded.dictionary, found
+        return found.take(coded.indices)
+
+
+def _id_lists(ids: Sequence[Sequence[int]]) -> pa.ListArray:
+    bounds = offsets(list(map(len, ids))).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(ids), np.uint32))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from millrace.llm import queries
 from millrace.llm.packing import assemble_sequences, cut_into_pieces, fullest_subset, pack_pieces, plan_windows
-from millrace.llm.tokens import Encoder
+from millrace.llm.tokens import LETTERS, MARKS, Encoder
 from tests.llm.samples import odd_documents, prose
 from tests.support import data_folder, rows_of, run_sql
 
@@ -54,6 +54,35 @@ def test_encoding_word_by_word_changes_nothing(texts):
     assert [[*own, 2] for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
 
 
+def assert_encodes_like(encoder, tokenizer, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
+
+
+def test_encoding_stem_by_stem_changes_nothing():
+    parts = ["", "It", "é", "'s", "'", ".", "?!", "7", "\u0301", "Σ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    assert BY_WORD.by_stem
+    assert_encodes_like(BY_WORD, WORD_BPE, list(map("".join, product(LETTERS + MARKS, repeat=2))))
+    assert_encodes_like(BY_WORD, WORD_BPE, list(map("".join, product(parts, repeat=3))))
+
+
+def test_stems_are_not_used_where_they_would_change_the_ids():
+    cased, extended = Tokenizer.from_str(WORD_BPE.to_str()), Tokenizer.from_str(WORD_BPE.to_str())
+    cased.normalizer = None
+    extended.add_tokens(["blarg"])
+    for tokenizer in (cased, extended):
+        encoder = Encoder(tokenizer.to_str(), by_word=True)
+        assert not encoder.by_stem
+        assert_encodes_like(encoder, tokenizer, ["Unblargish words, blarg Words."])
+
+
+def test_an_encoder_that_has_to_forget_words_stays_right():
+    forgetful = Encoder(WORD_BPE.to_str(), by_word=True, remembered_words=30)
+    for seed in (1, 2, 1, 3, 3, 2):
+        assert_encodes_like(forgetful, WORD_BPE, [prose(20, seed), "", " ".join(map(str, range(seed * 20)))])
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     with pytest.raises(ValueError, match="white space"):
         Encoder(BYTE_BPE.to_str(), by_word=True)
