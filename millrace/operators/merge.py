@@ -25,12 +25,14 @@ def upsert(
     keys: Sequence[str],
     insert_only: Sequence[str] = (),
     latest_by: Sequence[ColumnOrName] = (),
+    in_key_order: bool = False,
 ) -> DataFrame:
     """Replace the target rows that ``source`` matches, add its other rows and delete nothing.
 
     Both sides have one row per key, and null keys match. The ``insert_only`` columns, such as the time of a row's
     first load, keep their target value. With ``latest_by`` the source may repeat a key, and the result is that of
     merging its versions in that order. ``merge_action`` says whether a row was inserted, updated or kept.
+    With ``in_key_order`` each partition of the result is one sorted range of keys, at the price of a sampling scan.
     """
     key, row = struct_of(keys).alias("_key"), struct_of(target.columns)
     old = target.select(key, row.alias("_old"))
@@ -49,7 +51,15 @@ def upsert(
         return f"{side}.{identifier(name)} AS {identifier(name)}"
 
     action = "CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'kept' ELSE 'updated' END"
-    return old.join(new, "_key", "full").selectExpr(*map(surviving, target.columns), f"{action} AS {MERGE_ACTION}")
+    paired = _pair_in_key_order(old, new) if in_key_order else old.join(new, "_key", "full")
+    return paired.selectExpr(*map(surviving, target.columns), f"{action} AS {MERGE_ACTION}")
+
+
+def _pair_in_key_order(old: DataFrame, new: DataFrame) -> DataFrame:
+    """A full join and a sort in one shuffle: dealt out by range, the two rows of a key meet anyway."""
+    both = old.unionByName(new, allowMissingColumns=True).repartitionByRange("_key")
+    sides = [F.first(side, ignorenulls=True).alias(side) for side in ("_old", "_new")]
+    return both.groupBy("_key").agg(*sides).sortWithinPartitions("_key")
 
 
 def after_mark(value: ColumnOrName, mark: date | None) -> Column:

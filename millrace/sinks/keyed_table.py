@@ -100,7 +100,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
-        self._write(self.version(), [], self._in_key_order(rows), progress)
+        keys = list(map(column, self.keys))
+        self._write(self.version(), [], rows.repartitionByRange(*keys).sortWithinPartitions(*keys), progress)
 
     def upsert(
         self,
@@ -122,10 +123,10 @@ class KeyedTable:
             rewritten = self._files_matching(self._scan(rewritten, schema), source)
         rewritten |= self._piled_up_files(base)
 
-        merged = upsert(self._scan(rewritten, schema), source, self.keys, insert_only, latest_by)
+        merged = upsert(self._scan(rewritten, schema), source, self.keys, insert_only, latest_by, in_key_order=True)
         counted = Observation()
         counts = [F.count_if(column(MERGE_ACTION) == action).alias(action) for action in ("inserted", "updated")]
-        rows = self._in_key_order(merged).observe(counted, *counts).drop(MERGE_ACTION).to(schema)
+        rows = merged.observe(counted, *counts).drop(MERGE_ACTION).to(schema)
         self._write(base, base.files.keys() - rewritten, rows, progress)
         return MergeCounts(**counted.get)
 
@@ -134,10 +135,6 @@ class KeyedTable:
         earlier = {name for number in range(oldest_needed) for name in self.version(number).files}
         return [f"{self.path}/{name}" for name in sorted(earlier - self.version(oldest_needed).files.keys())]
 
-    def _in_key_order(self, rows: DataFrame) -> DataFrame:
-        keys = list(map(column, self.keys))
-        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-
     def _scan(self, files: Collection[str], schema: StructType) -> DataFrame:
         paths = [storage.literal(f"{self.path}/{file}") for file in sorted(files)]
         rows = self.spark.read.schema(schema).parquet(*paths)

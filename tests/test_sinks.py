@@ -7,12 +7,13 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from millrace.operators.merge import upsert
 from millrace.sinks import files, windows
 from millrace.sinks.batch_log import BatchLog
 from millrace.sinks.keyed_table import KeyedTable, MergeCounts
 from millrace.sources.delimited import read_csv
 from millrace.sources.text import line_occurrences
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, executed_plan, rows_of, settings
 
 AWKWARD_TEXT = st.none() | st.text('a ,|"\\#\n\r\té😀', min_size=1, max_size=6)
 HOUR = timedelta(hours=1)
@@ -86,6 +87,15 @@ def test_an_update_of_adjacent_keys_rewrites_at_most_two_files(spark, tmp_path):
     assert_rows(keyed.read().groupBy("value").count(), [("old", 199_900), ("new", 100)])
 
 
+def test_merging_in_key_order_takes_one_shuffle(spark):
+    target = spark.range(300).selectExpr("nullif(299 - id, 0) AS id", "'old' AS value")
+    source = spark.range(250, 350).selectExpr("int(nullif(id, 250)) AS id", "'new' AS value")
+    merged = upsert(target, source, ["id"], in_key_order=True)
+    assert executed_plan(merged).count("Exchange") == 1
+    assert [key for key, *_ in rows_of(merged)] == [None, *range(1, 350)]
+    assert_rows(merged, rows_of(upsert(target, source, ["id"])))
+
+
 @pytest.mark.parametrize(
     ("data_type", "keys"),
     [
