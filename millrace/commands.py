@@ -15,14 +15,13 @@ from millrace.operators import profiling
 from millrace.plans import bank, database_loads, incremental, lending, logs, sales, shop
 from millrace.plans.incremental import LoadRun, Warehouse
 from millrace.plans.revenue_summary import RevenueSummary
-from millrace.plans.sales_feed import HEADERS, NAMES
+from millrace.plans.sales_feed import NAMES
 from millrace.session import small_table
 from millrace.sinks.files import write_parquet
 from millrace.sources.delimited import read_csv, with_inferred_types
 from millrace.sources.landing import LandingFolder
 from millrace.storage import source_file
 from millrace.streaming import aggregates
-from millrace.streaming.batches import follow_totals
 from millrace.streaming.file_arrival import load_on_arrival
 from millrace.streaming.ledger import TXN_SCHEMA, LiveLedger
 from millrace.streaming.lending import LOAN_EVENT_SCHEMA, LiveLending
@@ -187,14 +186,13 @@ def follow_landing(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
 
 def follow_revenue(spark: SparkSession, landing_dir: str, state_dir: str, *, every: str | None = None) -> DataFrame:
     """Keep sales and profit per region and month current while raw sales files land."""
-    totals = aggregates.revenue_totals(LandingFolder(spark, landing_dir).stream(HEADERS))
-    return follow_totals(totals, sales.REVENUE_KEYS, state_dir, every)
+    totals = aggregates.landed_revenue(LandingFolder(spark, landing_dir), state_dir)
+    return aggregates.rounded_revenue(totals.follow(every))
 
 
 def follow_logs(spark: SparkSession, log_dir: str, state_dir: str, *, every: str | None = None) -> DataFrame:
     """Keep the entries per hour and level current while finished log files land."""
-    counts = aggregates.hourly_levels(spark.readStream.text(log_dir, recursiveFileLookup=True), text="value")
-    return follow_totals(counts, aggregates.HOURLY_KEYS, state_dir, every)
+    return aggregates.landed_levels(LandingFolder(spark, log_dir), state_dir).follow(every)
 
 
 def follow_ledger(

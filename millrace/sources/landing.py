@@ -17,6 +17,7 @@ from millrace.functions.common import column
 from millrace.session import small_table
 from millrace.sources import direct
 from millrace.sources.delimited import DOUBLED_QUOTES, place_in_file, read_csv, text_schema
+from millrace.sources.text import read_files
 
 LOADABLE_SUFFIX = ".csv"
 
@@ -60,15 +61,16 @@ class LandingFolder:
         name = file.path[len(self.path) + 1 :]
         return Delivery(self.arrivals.get(name, file.modified_at), name, file.size)
 
-    def _list(self) -> list[Delivery]:
-        return sorted(map(self._delivery, storage.list_files(self.spark, storage.literal(self.path))))
-
     def _file_name(self, path: Column) -> Column:
         return F.substr(path, F.lit(len(self.path) + 2)).alias("file_name")
 
+    def files(self) -> list[Delivery]:
+        """All files of any name in arrival order."""
+        return sorted(map(self._delivery, storage.list_files(self.spark, storage.literal(self.path))))
+
     def deliveries(self) -> list[Delivery]:
         """All CSV files in arrival order, empty ones too."""
-        return [delivery for delivery in self._list() if delivery.is_loadable]
+        return [delivery for delivery in self.files() if delivery.is_loadable]
 
     def delivery(self, name: str) -> Delivery:
         """Look up one file. Raises ``FileNotFoundError`` if it has not landed."""
@@ -104,22 +106,13 @@ class LandingFolder:
             records = records.union(lines.select(*[parsed[header] for header in headers], *origin))
         return records
 
-    def stream(self, headers: Sequence[str]) -> DataFrame:
-        """Follow new CSV files with Spark's file source, which passes over names that begin with ``.`` or ``_``."""
-        reader = self.spark.readStream.schema(text_schema(headers)).options(
-            header=True,
-            enforceSchema=False,
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*{LOADABLE_SUFFIX}",
-            # By default Spark passes over a new file that is a week older than the newest one it has seen.
-            maxFileAge="36500d",
-            **DOUBLED_QUOTES,
-        )
-        return reader.csv(storage.literal(self.path))
+    def read_lines(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """Read files as plain text, with each line as ``value``."""
+        return read_files(self.spark, list(map(self._file, deliveries)))
 
     def manifest(self, expected: DataFrame) -> DataFrame:
         """Report each expected ``file_name`` as missing, ignored, empty or ready, with its number of records."""
-        files = self._list()
+        files = self.files()
         found = [(file.name, file.is_loadable) for file in files]
         listing = small_table(self.spark, found, "file_name string, loadable boolean")
         counts = self._scan(files, ["first_field"], []).groupBy("file_name").count()

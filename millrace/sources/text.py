@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,14 @@ SPARK_WORK_FOLDERS = ("/_temporary/", "/_spark_metadata/")
 
 
 def _read(spark: SparkSession, path: str, whole: bool) -> DataFrame:
-    """``file_name`` and ``value`` for each line, or each file, below ``path``, whatever the files are called."""
     found = storage.list_files(spark, path)
     if not found and not storage.exists(spark, path):
         raise FileNotFoundError(path)
+    return read_files(spark, found, whole)
+
+
+def read_files(spark: SparkSession, found: Sequence[storage.FileInfo], whole: bool = False) -> DataFrame:
+    """``file_name`` and ``value`` for each line, or each file, of a listing, whatever the files are called."""
     files = [file for file in found if file.size and not any(folder in file.path for folder in SPARK_WORK_FOLDERS)]
     scannable = [storage.literal(file.path) for file in files if direct.is_scannable(file.path)]
     rows = spark.read.text(scannable, wholetext=whole).select(storage.source_file().alias("path"), "value")

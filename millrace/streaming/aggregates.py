@@ -5,32 +5,68 @@ No watermark is set, as no row may be too late to count. The state is one row pe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.money import exact_sum
+from millrace.functions.money import add_tallies, tally, tally_total
 from millrace.plans.logs import parse_lines
 from millrace.plans.sales import REVENUE_KEYS, enrich
+from millrace.plans.sales_feed import HEADERS
+from millrace.sources.landing import Delivery, LandingFolder
+from millrace.streaming.file_totals import FileTotals
 
+AMOUNTS = ["total_sales", "total_profit"]
 HOURLY_KEYS = ["hour_start", "level"]
 
 
 def revenue_totals(raw_records: DataFrame) -> DataFrame:
     """Lines, profitable lines, sales and profit per region and month, from the sales feed's text records."""
+    return rounded_revenue(_revenue_tallies(raw_records))
+
+
+def _revenue_tallies(raw_records: DataFrame) -> DataFrame:
     return (
         enrich(raw_records)
         .groupBy(*REVENUE_KEYS)
         .agg(
             F.count("*").alias("line_count"),
             F.count_if("is_profitable").alias("profitable_lines"),
-            exact_sum("exact_sales").alias("total_sales"),
-            exact_sum("exact_profit").alias("total_profit"),
+            tally("exact_sales").alias("total_sales"),
+            tally("exact_profit").alias("total_profit"),
         )
     )
 
 
+def rounded_revenue(tallies: DataFrame) -> DataFrame:
+    """Round the exact partial sums of sales and profit, once."""
+    return tallies.withColumns({name: tally_total(name) for name in AMOUNTS})
+
+
+def landed_revenue(landing: LandingFolder, folder: str) -> FileTotals:
+    """:func:`revenue_totals` over the CSV files that land, as partial sums for :func:`rounded_revenue`."""
+
+    def summarize(files: Sequence[Delivery]) -> DataFrame:
+        return _revenue_tallies(landing.read(files, HEADERS).drop("file_name", "place"))
+
+    counts = [F.sum(name).alias(name) for name in ("line_count", "profitable_lines")]
+    amounts = [add_tallies(name).alias(name) for name in AMOUNTS]
+    return FileTotals(landing.deliveries, summarize, REVENUE_KEYS, [*counts, *amounts], folder)
+
+
 def hourly_levels(lines: DataFrame, text: str = "log_line") -> DataFrame:
     """Log entries per clock hour and level, by each entry's own time, with the first and last of those times."""
     hourly = parse_lines(lines, text).groupBy(F.window("log_ts", "1 hour")["start"].alias("hour_start"), "level")
     span = [F.min("log_ts").alias("first_ts"), F.max("log_ts").alias("last_ts")]
     return hourly.agg(F.count("*").alias("entries"), *span)
+
+
+def landed_levels(logs: LandingFolder, folder: str) -> FileTotals:
+    """:func:`hourly_levels` over the log files that land."""
+
+    def summarize(files: Sequence[Delivery]) -> DataFrame:
+        return hourly_levels(logs.read_lines(files), text="value")
+
+    span = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    return FileTotals(logs.files, summarize, HOURLY_KEYS, [F.sum("entries").alias("entries"), *span], folder)

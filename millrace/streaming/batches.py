@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.session import cached
@@ -24,6 +24,14 @@ def start_batches(
     return writer.option("checkpointLocation", checkpoint_path).start()
 
 
+def start_ticks(
+    spark: SparkSession, poll: Callable[[], None], checkpoint_path: str, every: str | None = None
+) -> StreamingQuery:
+    """Call ``poll`` at each trigger of a stream that only sets the pace, for jobs that find their own new files."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_batches(ticks, lambda _tick, _batch_id: poll(), checkpoint_path, every)
+
+
 def is_applied(table: KeyedTable, batch_id: int) -> bool:
     """Whether the table already holds this batch. A table's ``progress`` is committed together with its rows."""
     progress = table.version().progress

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.incremental import Warehouse, load_delivery
 from millrace.sources.landing import LandingFolder
-from millrace.streaming.batches import start_batches
+from millrace.streaming.batches import start_ticks
 
 
 def load_on_arrival(
@@ -20,11 +19,10 @@ def load_on_arrival(
     control table says which files are new, so after a stop the loads carry on with the first that was not recorded.
     """
 
-    def load_new_files(_tick: DataFrame, _batch_id: int) -> None:
+    def load_new_files() -> None:
         loaded = warehouse.control.loaded_deliveries()
         for delivery in landing.deliveries():
             if delivery.size and delivery.identity not in loaded:
                 load_delivery(landing, delivery, warehouse)
 
-    ticks = landing.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_batches(ticks, load_new_files, checkpoint_path, every)
+    return start_ticks(landing.spark, load_new_files, checkpoint_path, every)
