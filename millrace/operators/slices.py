@@ -53,7 +53,7 @@ class Sliced:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Shuffle sliced rows to the ``TASK`` of their slice. Unlike a hash, this never piles up one group's slices."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = _shuffle_tasks(rows)
         first_task = f"pmod({_group_hash(map(identifier, self.keys))}, {tasks})"
         return rows.withColumn(TASK, F.expr(f"int(({first_task} + {SLICE}) % {tasks})")).repartitionById(tasks, TASK)
 
@@ -79,6 +79,10 @@ def slice_groups(
     return Sliced(rows.drop(POSITION), list(keys), order, len(cuts))
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _group_hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 
@@ -107,7 +111,9 @@ def _choose_cuts(positions: DataFrame, key_count: int, min_rows: int) -> tuple[l
     """Return the sorted cut points, each as JSON, and the hashes of the groups that they lie in."""
     with cached(_one_in(positions, COUNTING_STRIDE)) as first_sample:
         rows = first_sample.count() * COUNTING_STRIDE
-        even_share = rows // (positions.sparkSession.sparkContext.defaultParallelism * SLICES_PER_CORE)
+        # A cluster that grows on demand has few cores at first, so the width of the shuffle counts too.
+        cores = positions.sparkSession.sparkContext.defaultParallelism
+        even_share = rows // max(cores * SLICES_PER_CORE, _shuffle_tasks(positions))
         slice_rows = max(min_rows, min(even_share, LARGEST_SLICE_ROWS), rows // MAX_SLICES)
         if rows + COUNTING_STRIDE < slice_rows:
             return [], []
