@@ -1,76 +1,63 @@
-"""Benchmark items that leaked into documents, found by SimHash over item-sized windows. All of it is Spark SQL.
+"""Benchmark items that leaked into documents, found by an exact search for their shingles. All of it is Spark SQL.
 
-Documents are fingerprinted in windows that start every ``STRIDE`` words, in each size that some item needs. An item
-needs the largest size that still fits inside it wherever the stride falls, and is fingerprinted at every offset, so
-an unchanged copy always meets an equal fingerprint. An edited copy meets a close one. A short word is hashed
-together with the next, since on their own the common words would make unrelated windows look alike.
-
-Close fingerprints are found by multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index
-Hashing", 2012). Fingerprints are cut into so many blocks that two within the radius differ by at most one bit in some
-block, and the index holds each block of an item with all its one-bit variants. A hit lines the item up with the
-document, and the weight of the shingles that the two really share decides.
+The shingle at every word of a document is looked up among those of the benchmark, and only the hits go on, so no
+document is shuffled. A bound on the weight that a document shares with an item leaves out the pairs that cannot reach
+the threshold. For the others, one sweep over the hits weighs every stretch of about the item's length.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import KEY, document_key, keyed_texts_of, unused_name
 from millrace.session import materialize, working_tables
 
-STRIDE = 4
-# Odd sizes leave no tie in a vote. A longer item is found by any of its windows of the largest size.
-WINDOW_SIZES = (3, 5, 9, 13, 19, 27, 35, 47)
-SHORTEST_ITEM = WINDOW_SIZES[0] + STRIDE
-EVERY_BYTE = 0x0101010101010101
-FEATURES = "transform(words, (word, at) -> xxhash64(word, if(octet_length(word) <= 4, get(words, at + 1), NULL)))"
+# A copy may be so many words longer than its item.
+INSERTED_WORDS = 8
+SHORTEST_ITEM = 7
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    radius: int = 9,
+    *,
     shingle_words: int = 3,
     threshold: float = 0.6,
     broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``text_hash``, ``item_id``, ``similarity``, ``start``, ``end``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, and ``start`` and
-    ``end`` count them. Every window within Hamming distance ``radius`` of an item's window is verified. ``similarity``
-    is the share of the item's shingle weight that the document holds there, where shingles weigh less the more items
-    have them. It must reach ``threshold``. Of several places the best counts, then the first.
+    ``benchmark`` has ``item_id`` and ``text``. ``similarity`` is the share of the item's shingle weight that the
+    document holds within the item's length plus ``INSERTED_WORDS``, where shingles weigh less the more items have them.
+    Every pair that reaches ``threshold`` is found. Of several places the best counts, then the first. ``start`` and
+    ``end`` count words, and enclose the shared shingles.
 
     A benchmark whose index would exceed about ``broadcast_rows`` rows is searched for in several blocks.
 
-    Items of fewer than ``SHORTEST_ITEM`` words, null ones included, cannot be told from ordinary text and match
-    nothing. Null and blank documents match nothing, and texts of any length count in full. Null ids are ids like any
-    other, and repeated rows give one result. Other columns are ignored, and an empty table gives an empty result.
+    Words are runs of letters and digits in lower case. Items of fewer than ``SHORTEST_ITEM`` words match nothing.
+
+    Null and blank texts match nothing, and documents of any length count in full. Null ids are ids like any other, and
+    repeated rows give one result. Other columns are ignored, and an empty table gives an empty result.
     """
-    if not (0 <= radius < 32 and 0 < shingle_words <= SHORTEST_ITEM):
-        raise ValueError(f"the radius must be below 32, and a shingle must have 1 to {SHORTEST_ITEM} words")
-    blocks = max(2, radius // 2 + 1)
+    if not (0 < threshold <= 1 and 0 < shingle_words <= SHORTEST_ITEM):
+        raise ValueError(f"the threshold must be a share above 0, and a shingle must have 1 to {SHORTEST_ITEM} words")
     with working_tables(docs.sparkSession, "decontamination") as store:
         items = store(_items(benchmark))
-        sizes, item_count, word_count = items.agg(F.collect_set("size"), F.count("*"), F.sum("length")).first()
-        sizes = sorted(sizes) or WINDOW_SIZES[:1]
-        item_windows = store(_item_fingerprints(items, sizes))
+        item_count, word_count = items.agg(F.count("*"), F.sum("length")).first()
         weights = store(_shingle_weights(items, item_count, shingle_words))
 
-        texts = keyed_texts_of(docs).select(*KEY, _words().alias("words"))
-        probes = _with_block_keys(_fingerprints(texts, sizes), blocks)
-        # A word starts at most one window, which has an entry for each block and for each bit.
-        passes = math.ceil((word_count or 1) * (blocks + 64) / broadcast_rows)
-        turn = F.pmod(F.xxhash64("item", "start"), F.lit(passes))
-        hits = (_hits(probes, _index(item_windows.where(turn == at), blocks), radius) for at in range(passes))
-        leaks = _verify(reduce(DataFrame.union, map(store, hits)).distinct(), weights, shingle_words, threshold)
-        named = store(leaks).join(items.select("item", "item_id"), "item")
-        return materialize(named.select(*KEY, "item_id", "similarity", "start", "end"), "leaks")
+        probes = _probes(docs, shingle_words)
+        index = _index(weights, shingle_words)
+        passes = math.ceil((word_count or 1) / broadcast_rows)
+        blocks = (index.where(F.pmod("key", F.lit(passes)) == turn) for turn in range(passes))
+        hits = reduce(DataFrame.union, (store(_hits(probes, block)) for block in blocks))
+        shared = _candidates(hits, weights, threshold).join(weights, "item").join(hits, ["doc", "shingle"]).distinct()
+        named = store(_best_places(shared, threshold)).join(items.select("item", "item_id"), "item")
+        return materialize(named.select("doc.*", "item_id", "similarity", "start", "end"), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -84,104 +71,81 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _shingles(shingle_words: int) -> Column:
-    """The distinct shingles of ``words``."""
-    starts = f"if(size(words) < {shingle_words}, array(), sequence(1, size(words) - {shingle_words - 1}))"
-    return F.expr(f"array_distinct(transform({starts}, at -> array_join(slice(words, at, {shingle_words}), ' ')))")
+def _shingle() -> Column:
+    """The ``size`` words that begin at ``at``."""
+    return F.expr("array_join(slice(words, at + 1, size), ' ')")
+
+
+def _key(size: int) -> Column:
+    """A hash of up to ``size`` words from ``at`` on, which is cheaper to look up than their text."""
+    return F.xxhash64(*(F.get("words", F.col("at") + ahead) for ahead in range(size)))
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items, each with a number of its own, its ``length`` and the ``size`` of its windows."""
+    """The distinct items, each with a number of its own and its ``length``."""
     items = benchmark.select("item_id", _words().alias("words")).distinct().withColumn("length", F.size("words"))
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + STRIDE <= F.col("length"))
-    sized = items.withColumns({"item": F.monotonically_increasing_id(), "size": F.array_max(fitting)})
-    return sized.where("size IS NOT NULL")
+    return items.where(F.col("length") >= SHORTEST_ITEM).withColumn("item", F.monotonically_increasing_id())
 
 
 def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> DataFrame:
     """Each shingle's inverse item frequency and its item's ``total``. Whole numbers add up alike in any order."""
-    shingles = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle"))
-    weight = F.ceil(1000 * F.log1p(item_count / F.count("*")))
-    weighted = shingles.join(shingles.groupBy("shingle").agg(weight.alias("weight")), "shingle")
-    return weighted.join(weighted.groupBy("item").agg(F.sum("weight").alias("total")), "item")
-
+    sized = items.withColumn("size", F.lit(shingle_words))
+    starts = sized.selectExpr("*", "explode(sequence(0, length - size)) AS at")
+    shingles = starts.select("item", "length", "size", _shingle().alias("shingle")).distinct()
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
+    weighted = shingles.join(uses, "shingle").withColumn("weight", F.ceil(1000 * F.log1p(item_count / F.col("uses"))))
+    return weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("item")))
 
-def _simhash(size: str, count_votes: Callable[[str], str]) -> str:
-    """SQL for the bitwise majority of ``size`` hashes. ``count_votes`` sums a template of SQL over those hashes.
 
-    Each byte of a long counts the votes for one bit, so eight sums count all 64. A count begins at a value from which
-    it reaches 64 just when a majority has voted.
-    """
+def _probes(docs: DataFrame, size: int) -> DataFrame:
+    """A row with the ``key`` of the shingle at each word of each document."""
+    texts = keyed_texts_of(docs).select(*KEY, _words().alias("words"))
+    # A plain explode would have Spark compute the array once more, to filter out empty ones.
+    starts = texts.selectExpr("*", "posexplode_outer(words) AS (at, word)")
+    return starts.withColumn("key", _key(size))
 
-    def majority(bit: int) -> str:
-        votes = count_votes(f"(shiftright({{}}, {bit}) & {EVERY_BYTE}L)")
-        return f"shiftleft(shiftright({votes} + (63 - {size} DIV 2) * {EVERY_BYTE}L, 6) & {EVERY_BYTE}L, {bit})"
 
-    return " | ".join(map(majority, range(8)))
+def _index(weights: DataFrame, shingle_words: int) -> DataFrame:
+    """Each shingle once, however many items have it."""
+    shingles = weights.select("shingle", "size").distinct().selectExpr("*", "split(shingle, ' ') AS words", "0 AS at")
+    return shingles.select("shingle", "size", _key(shingle_words).alias("key"))
 
 
-def _item_fingerprints(items: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The ``fingerprint`` of each item's window at every ``start``."""
-    hashed = items.selectExpr("*", f"{FEATURES} AS hashes")
-    starts = hashed.selectExpr("*", "explode(sequence(0, length - size - 1)) AS start")
-    windows = starts.selectExpr("item", "length", "size", "start", "slice(hashes, start + 1, size) AS own")
-    simhash = _simhash("size", lambda vote: f"aggregate(own, 0L, (votes, word) -> votes + {vote.format('word')})")
-    size_no = F.array_position(F.lit(list(sizes)), F.col("size")) - 1
-    return windows.select("item", "length", "start", size_no.alias("size_no"), F.expr(simhash).alias("fingerprint"))
+def _hits(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Where each ``doc`` holds a ``shingle`` of the benchmark. As a struct, a key with a null id equals itself."""
+    # A plain equality would become part of the join key, and have every shingle of every document spelled out.
+    found = probes.join(F.broadcast(index), "key").where(F.array_contains(F.array("shingle"), _shingle()))
+    return found.select(F.struct(*KEY).alias("doc"), "shingle", "at")
 
 
-def _fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """A row with ``start``, ``size_no`` and ``fingerprint`` for each window of each text.
+def _candidates(hits: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of ``doc`` and ``item`` that may reach the threshold.
 
-    The sums are written out, so that Spark compiles them and a larger window carries on from the smaller one.
+    An item's commonest shingles are taken for granted, as long as they stay below the threshold together. That loses
+    no leak, and a phrase that many items share does not pair a document with all of them.
     """
+    of_item = Window.partitionBy("item")
+    so_far = F.sum("weight").over(of_item.orderBy("weight", "shingle"))
+    marked = weights.withColumn("common", (F.col("uses") > 1) & (so_far / F.col("total") < threshold))
+    telling = marked.withColumn("granted", F.sum(F.expr("if(common, weight, 0)")).over(of_item)).where("NOT common")
+    pairs = hits.select("doc", "shingle").distinct().join(telling, "shingle").groupBy("doc", "item")
+    bounded = pairs.agg(((F.sum("weight") + F.max("granted")) / F.max("total")).alias("bound"))
+    return bounded.where(F.col("bound") >= threshold).select("doc", "item")
 
-    def simhash(size: int) -> str:
-        hashes = [f"coalesce(get(ahead, {at}), 0L)" for at in range(size)]
-        fingerprint = _simhash(str(size), lambda vote: " + ".join(map(vote.format, hashes)))
-        # Spark gives an expression that occurs twice a method of its own, and the JVM optimises only short methods.
-        return f"greatest({fingerprint}, {fingerprint})"
-
-    hashed = texts.selectExpr("*", f"{FEATURES} AS hashes")
-    last_start = f"greatest(0, size(words) - {sizes[0] + 1})"
-    starts = hashed.selectExpr("*", f"explode(sequence(0, {last_start}, {STRIDE})) AS start")
-    ahead = starts.selectExpr("*", f"slice(hashes, start + 1, {sizes[-1]}) AS ahead")
-    signed = ahead.selectExpr("*", f"array({', '.join(map(simhash, sizes))}) AS fingerprints")
-    # A plain explode would have Spark compute the array once more, to filter out empty ones.
-    return signed.selectExpr("*", "posexplode_outer(fingerprints) AS (size_no, fingerprint)")
-
-
-def _with_block_keys(windows: DataFrame, blocks: int) -> DataFrame:
-    """A row for each block of each fingerprint. ``key`` holds the window's size, the block's number and its bits."""
-    edges = [64 * block // blocks for block in range(blocks + 1)]
-    widest = math.ceil(64 / blocks)
-    numbered = windows.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-    lowest_bit = f"get(array({', '.join(map(str, edges))}), block)"
-    width = f"get(array({', '.join(str(high - low) for low, high in zip(edges, edges[1:], strict=False))}), block)"
-    bits = f"shiftright(fingerprint, {lowest_bit}) & ~shiftleft(-1L, {width})"
-    key = f"shiftleft(bigint(size_no * {blocks} + block), {widest}) | ({bits})"
-    return numbered.selectExpr("*", f"{key} AS key", f"{width} AS width")
-
-
-def _index(item_windows: DataFrame, blocks: int) -> DataFrame:
-    variants = "explode(array_append(transform(sequence(0, width - 1), bit -> key ^ shiftleft(1L, bit)), key)) AS key"
-    keyed = _with_block_keys(item_windows, blocks)
-    return keyed.selectExpr(variants, "fingerprint AS wanted", "item", "length", "start AS offset")
-
-
-def _hits(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """The words with which a hit lines its item up, and a stride more on each side for words put in or left out."""
-    close = probes.join(F.broadcast(index), "key").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-    start = f"greatest(0, start - offset - {STRIDE})"
-    end = f"least(size(words), start - offset + length + {STRIDE})"
-    words = f"slice(words, {start} + 1, {end} - {start})"
-    return close.selectExpr(*KEY, "item", f"{start} AS start", f"{end} AS end", f"{words} AS words")
-
-
-def _verify(candidates: DataFrame, weights: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    place = [*KEY, "item", "start", "end"]
-    shingles = candidates.select(*place, F.explode(_shingles(shingle_words)).alias("shingle"))
-    shared = shingles.join(weights, ["item", "shingle"]).groupBy(*place)
-    similar = shared.agg((F.sum("weight") / F.max("total")).alias("similarity")).where(F.col("similarity") >= threshold)
-    best = F.min_by(F.struct("similarity", "start", "end"), F.struct(-F.col("similarity"), "start", "end"))
-    return similar.groupBy(*KEY, "item").agg(best.alias("best")).select(*KEY, "item", "best.*")
+
+def _best_places(shared: DataFrame, threshold: float) -> DataFrame:
+    """The best place of each pair that reaches the threshold, from all hits of the item's shingles in the document.
+
+    A stretch slides over the document. A hit enters once it fits in and the shingle's previous hit has left, so that
+    no shingle counts twice. It leaves after the stretch has begun with it, which is when the stretch is weighed.
+    """
+    previous = F.lag("at", 1, -1).over(Window.partitionBy("doc", "item", "shingle").orderBy("at"))
+    fits = f"at + size - length - {INSERTED_WORDS}"
+    both = f"stack(2, greatest(previous + 1, {fits}), false, at, true) AS (start, leaves)"
+    events = shared.withColumn("previous", previous).selectExpr("*", both)
+    sweep = Window.partitionBy("doc", "item").orderBy("start", "leaves").rowsBetween(Window.unboundedPreceding, -1)
+    similarity = F.sum(F.expr("if(leaves, -weight, weight)")).over(sweep) / F.col("total")
+    places = events.withColumns({"similarity": similarity, "end": F.max(F.expr("at + size")).over(sweep)})
+    similar = places.where(F.col("leaves") & (F.col("similarity") >= threshold))
+    best = F.min_by(F.struct("similarity", "start", "end"), F.struct(-F.col("similarity"), "start"))
+    return similar.groupBy("doc", "item").agg(best.alias("best")).select("doc", "item", "best.*")

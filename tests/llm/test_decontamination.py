@@ -1,62 +1,68 @@
-"""Finding benchmark items, against fingerprinting and comparing every pair of windows."""
+"""Finding benchmark items, against comparing each with every stretch of every document. All text is made up."""
 
 import math
 import re
 from collections import Counter
-from functools import reduce
 
-import numpy as np
-from xxhash import xxh64_intdigest
+import pytest
 
 from millrace.llm import queries
-from millrace.llm.decontamination import SHORTEST_ITEM, STRIDE, WINDOW_SIZES, drop_contaminated, find_leaks
+from millrace.llm.decontamination import INSERTED_WORDS, SHORTEST_ITEM, drop_contaminated, find_leaks
 from tests.llm.samples import edited, invented_words, odd_documents, prose
 from tests.support import assert_rows, data_folder, rows_of, run_sql
 
 ITEM = "item_id long, text string"
 
 
-def fingerprints(words, size, starts):
-    """A row of 64 bits for each window. Spark's ``xxhash64`` starts from 42 and seeds each value with the last."""
-    pairs = (map(str.encode, words[at : at + 1 + (len(word) <= 4)]) for at, word in enumerate(words))
-    hashes = np.array([reduce(lambda seed, word: xxh64_intdigest(word, seed), pair, 42) for pair in pairs], np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    return np.array([bits[start : start + size].sum(axis=0) > size // 2 for start in starts])
-
-
 def shingles(words):
     return set(zip(words, words[1:], words[2:], strict=False))
 
 
-def brute_force(texts, items, radius):
+def brute_force(texts, items):
     uses = Counter(shingle for item in items for shingle in shingles(item))
     weights = {shingle: math.ceil(1000 * math.log1p(len(items) / count)) for shingle, count in uses.items()}
-    sizes = [max(size for size in WINDOW_SIZES if size + STRIDE <= len(item)) for item in items]
-    for item_id, (item, size) in enumerate(zip(items, sizes, strict=True)):
-        wanted, total = fingerprints(item, size, range(len(item) - size)), sum(map(weights.get, shingles(item)))
+    for item_id, item in enumerate(items):
+        total = sum(map(weights.get, shingles(item)))
         for doc_id, words in enumerate(texts):
-            found = fingerprints(words, size, range(0, len(words) - min(sizes), STRIDE))
-            starts = [STRIDE * at - offset for at, offset in np.argwhere((found[:, None] != wanted).sum(2) <= radius)]
-            places = [words[max(0, start - STRIDE) : start + len(item) + STRIDE] for start in starts]
+            places = [words[start : start + len(item) + INSERTED_WORDS] for start in range(len(words))]
             best = max((sum(map(weights.get, shingles(item) & shingles(place))) for place in places), default=0)
             if best / total >= 0.6:
                 yield doc_id, item_id, best / total
 
 
-def test_every_window_within_the_radius_is_verified(documents, table):
+@pytest.mark.parametrize("broadcast_rows", [6000, 100])
+def test_every_stretch_is_weighed(documents, table, broadcast_rows):
     items = [invented_words(size, size) for size in (SHORTEST_ITEM, 14, 19, 24)]
     items += [invented_words(12, "template") + invented_words(12, own) for own in range(100, 104)]
     copies = [(item, edits, lead) for item in items for edits in range(3) for lead in range(5)]
     texts = [invented_words(lead, "lead") + edited(item, edits, lead) + ["end"] * lead for item, edits, lead in copies]
     texts += [sorted(item) for item in items]
     benchmark = table(ITEM, enumerate(map(" ".join, items)))
-    leaks = find_leaks(documents(enumerate(map(" ".join, texts))), benchmark, broadcast_rows=6000)
-    expected = list(brute_force(texts, items, radius=9))
+    leaks = find_leaks(documents(enumerate(map(" ".join, texts))), benchmark, broadcast_rows=broadcast_rows)
+    expected = list(brute_force(texts, items))
     assert_rows(leaks.select("doc_id", "item_id", "similarity"), expected)
     found = Counter(copies[doc_id][1] for doc_id, _, _ in expected)
     assert found[0] == 40 and found[1] >= 30
 
 
+def test_every_edited_copy_that_reaches_the_threshold_is_found(documents, table):
+    items = [invented_words(size, size) for size in range(15, 60, 4)]
+    texts = [edited(item, len(item) // 8, seed) for item in items for seed in range(6)]
+    texts += [item[:7] + invented_words(added, "added") + item[7:] for item in items for added in (3, 8, 9, 30)]
+    texts += [copy for item in items for copy in (item[:6] + item[8:], item[7:] + item[:7], item[: len(item) // 2] * 3)]
+    items += [invented_words(20, own, vocabulary=3) for own in range(4)]
+    texts += [invented_words(80, own, vocabulary=3) for own in range(10, 30)]
+    leaks = find_leaks(documents(enumerate(map(" ".join, texts))), table(ITEM, enumerate(map(" ".join, items))))
+    assert_rows(leaks.select("doc_id", "item_id", "similarity"), list(brute_force(texts, items)))
+
+
+def test_the_best_place_counts_and_then_the_first(documents, table):
+    item, filler = invented_words(20, "item"), invented_words(30, "filler")
+    text = " ".join(item[:18] + filler + item + filler + item)
+    leaks = find_leaks(documents([(1, text)]), table(ITEM, [(1, " ".join(item))]))
+    assert_rows(leaks.select("similarity", "start", "end"), [(1.0, 48, 68)])
+
+
 def test_odd_rows_case_and_punctuation(documents):
     item = invented_words(10, "item")
     items = [(None, " ".join(item)), (None, " ".join(item)), (1, None), (2, ""), (3, "one")]
