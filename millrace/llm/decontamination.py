@@ -8,6 +8,7 @@ the threshold. For the others, one sweep over the hits weighs every stretch of a
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,9 @@ from millrace.session import materialize, working_tables
 
 # A copy may be so many words longer than its item.
 INSERTED_WORDS = 8
-SHORTEST_ITEM = 7
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# ASCII comes first, which spares most characters the search for their script.
+WORD = rf"[a-z0-9[\P{{ASCII}}&&[\p{{L}}\p{{N}}]&&[^{UNSPACED}]]]+|[\p{{L}}\p{{N}}]"
 
 
 def find_leaks(
@@ -27,6 +30,7 @@ def find_leaks(
     *,
     shingle_words: int = 3,
     threshold: float = 0.6,
+    shortest_item: int = 2,
     broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``text_hash``, ``item_id``, ``similarity``, ``start``, ``end``.
@@ -38,19 +42,21 @@ def find_leaks(
 
     A benchmark whose index would exceed about ``broadcast_rows`` rows is searched for in several blocks.
 
-    Words are runs of letters and digits in lower case. Items of fewer than ``SHORTEST_ITEM`` words match nothing.
+    Words are runs of letters and digits in lower case. In scripts written without spaces, each letter is a word. An
+    item shorter than a shingle is searched for as a whole. Items of fewer than ``shortest_item`` words match nothing;
+    by default those are single words, which cannot be told from ordinary text.
 
     Null and blank texts match nothing, and documents of any length count in full. Null ids are ids like any other, and
     repeated rows give one result. Other columns are ignored, and an empty table gives an empty result.
     """
-    if not (0 < threshold <= 1 and 0 < shingle_words <= SHORTEST_ITEM):
-        raise ValueError(f"the threshold must be a share above 0, and a shingle must have 1 to {SHORTEST_ITEM} words")
+    if not (0 < threshold <= 1 and shingle_words > 0 and shortest_item > 0):
+        raise ValueError("the threshold must be a share above 0, and shingles and items need at least one word")
     with working_tables(docs.sparkSession, "decontamination") as store:
-        items = store(_items(benchmark))
-        item_count, word_count = items.agg(F.count("*"), F.sum("length")).first()
-        weights = store(_shingle_weights(items, item_count, shingle_words))
+        items = store(_items(benchmark, shingle_words, shortest_item))
+        sizes, item_count, word_count = items.agg(F.collect_set("size"), F.count("*"), F.sum("length")).first()
+        weights = store(_shingle_weights(items, item_count))
 
-        probes = _probes(docs, shingle_words)
+        probes = _probes(docs, sorted(sizes) or [shingle_words])
         index = _index(weights, shingle_words)
         passes = math.ceil((word_count or 1) / broadcast_rows)
         blocks = (index.where(F.pmod("key", F.lit(passes)) == turn) for turn in range(passes))
@@ -68,7 +74,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
 
 
 def _shingle() -> Column:
@@ -81,28 +87,28 @@ def _key(size: int) -> Column:
     return F.xxhash64(*(F.get("words", F.col("at") + ahead) for ahead in range(size)))
 
 
-def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items, each with a number of its own and its ``length``."""
+def _items(benchmark: DataFrame, shingle_words: int, shortest_item: int) -> DataFrame:
+    """The distinct items, each with a number of its own, its ``length`` and the ``size`` of its shingles."""
     items = benchmark.select("item_id", _words().alias("words")).distinct().withColumn("length", F.size("words"))
-    return items.where(F.col("length") >= SHORTEST_ITEM).withColumn("item", F.monotonically_increasing_id())
+    sized = items.where(F.col("length") >= shortest_item).withColumn("size", F.least("length", F.lit(shingle_words)))
+    return sized.withColumn("item", F.monotonically_increasing_id())
 
 
-def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> DataFrame:
+def _shingle_weights(items: DataFrame, item_count: int) -> DataFrame:
     """Each shingle's inverse item frequency and its item's ``total``. Whole numbers add up alike in any order."""
-    sized = items.withColumn("size", F.lit(shingle_words))
-    starts = sized.selectExpr("*", "explode(sequence(0, length - size)) AS at")
+    starts = items.selectExpr("*", "explode(sequence(0, length - size)) AS at")
     shingles = starts.select("item", "length", "size", _shingle().alias("shingle")).distinct()
     uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
     weighted = shingles.join(uses, "shingle").withColumn("weight", F.ceil(1000 * F.log1p(item_count / F.col("uses"))))
     return weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("item")))
 
 
-def _probes(docs: DataFrame, size: int) -> DataFrame:
-    """A row with the ``key`` of the shingle at each word of each document."""
+def _probes(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """A row with the ``key`` of the shingle of each size at each word of each document."""
     texts = keyed_texts_of(docs).select(*KEY, _words().alias("words"))
     # A plain explode would have Spark compute the array once more, to filter out empty ones.
     starts = texts.selectExpr("*", "posexplode_outer(words) AS (at, word)")
-    return starts.withColumn("key", _key(size))
+    return starts.withColumn("key", F.explode_outer(F.array(*map(_key, sizes))))
 
 
 def _index(weights: DataFrame, shingle_words: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from millrace.llm import queries
-from millrace.llm.decontamination import INSERTED_WORDS, SHORTEST_ITEM, drop_contaminated, find_leaks
+from millrace.llm.decontamination import INSERTED_WORDS, drop_contaminated, find_leaks
 from tests.llm.samples import edited, invented_words, odd_documents, prose
 from tests.support import assert_rows, data_folder, rows_of, run_sql
 
@@ -32,7 +32,7 @@ def brute_force(texts, items):
 
 @pytest.mark.parametrize("broadcast_rows", [6000, 100])
 def test_every_stretch_is_weighed(documents, table, broadcast_rows):
-    items = [invented_words(size, size) for size in (SHORTEST_ITEM, 14, 19, 24)]
+    items = [invented_words(size, size) for size in (7, 14, 19, 24)]
     items += [invented_words(12, "template") + invented_words(12, own) for own in range(100, 104)]
     copies = [(item, edits, lead) for item in items for edits in range(3) for lead in range(5)]
     texts = [invented_words(lead, "lead") + edited(item, edits, lead) + ["end"] * lead for item, edits, lead in copies]
@@ -63,6 +63,25 @@ def test_the_best_place_counts_and_then_the_first(documents, table):
     assert_rows(leaks.select("similarity", "start", "end"), [(1.0, 48, 68)])
 
 
+def test_short_items_are_found_at_every_offset(documents, table):
+    items = {size: invented_words(size, size) for size in range(1, 8)}
+    copies = [(size, lead, tail) for size in items for lead in range(5) for tail in range(2)]
+    texts = [["lead"] * lead + items[size] + ["end"] * tail for size, lead, tail in copies]
+    texts += [items[2][::-1], items[3][:2]]
+    docs = documents(enumerate(map(" ".join, texts)))
+    benchmark = table(ITEM, [(size, " ".join(item)) for size, item in items.items()])
+    expected = [(doc_id, size, 1.0, lead, lead + size) for doc_id, (size, lead, _) in enumerate(copies)]
+    assert_rows(find_leaks(docs, benchmark).drop("text_hash"), [row for row in expected if row[1] > 1])
+    assert_rows(find_leaks(docs, benchmark, shortest_item=1).drop("text_hash"), expected)
+
+
+def test_items_in_unspaced_scripts_are_found_inside_a_clause(documents, table):
+    items = ["小猫每天早上在花园里追几只蝴蝶", "ねこはまいあさどこでねむりますか", "แมวนอนที่ไหนทุกเช้า"]
+    texts = [f"quiz请问{items[0]}呢", f"さて{items[1]}ね", f"ถามว่า{items[2]}ครับ", items[0].replace("花", "公"), "小猫在家"]
+    leaks = find_leaks(documents(enumerate(texts)), table(ITEM, enumerate(items)))
+    assert_rows(leaks.select("doc_id", "item_id"), [(0, 0), (1, 1), (2, 2), (3, 0)])
+
+
 def test_odd_rows_case_and_punctuation(documents):
     item = invented_words(10, "item")
     items = [(None, " ".join(item)), (None, " ".join(item)), (1, None), (2, ""), (3, "one")]
@@ -74,7 +93,7 @@ def test_odd_rows_case_and_punctuation(documents):
 
 def test_empty_tables(documents):
     assert find_leaks(documents([(1, prose(30, 1))]), documents([], ITEM)).collect() == []
-    assert find_leaks(documents([]), documents([(1, prose(SHORTEST_ITEM, 1))], ITEM)).collect() == []
+    assert find_leaks(documents([]), documents([(1, prose(7, 1))], ITEM)).collect() == []
 
 
 def test_the_query_finds_just_the_quoted_items(spark):
