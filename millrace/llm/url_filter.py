@@ -2,24 +2,25 @@
 
 Host names run words together, as in ``freecasinobets``. The Viterbi algorithm splits them into the likeliest words
 under a unigram model of the pages' own text. Multinomial naive Bayes then scores the words of host and path.
+Both models grow with the input, so they stay tables, and the addresses are joined to them.
 """
 
 from __future__ import annotations
 
 import math
-import re
 import string
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import chunks
-from millrace.llm.corpus import Columns, map_chunks
+from millrace.llm.corpus import Columns, map_chunks, unused_name
+from millrace.session import Store, materialize, small_table, working_tables
 
 # Words that name the gambling, adult, pharmacy, advertising and spam sites which a training corpus leaves out.
 UNWANTED_WORDS = (
@@ -29,54 +30,61 @@ UNWANTED_WORDS = (
 
 ADDRESS = r"://([^/?#]*)([^?#]*)"
 MARKUP = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<[^>]*>"
-LETTERS = re.compile("[a-z]+")
+LETTERS = "[a-z]+"
 # Lower-cases ASCII letters and turns all other ASCII characters into spaces.
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
 LONGEST_WORD = 24
 COUNTED_AT_ONCE = 1 << 23
-REMEMBERED_NAMES = 1 << 16
-JUDGEMENT = ["rule", "verdict", "log_odds"]
+JUDGEMENT = ["rule", "verdict"]
+
+# A number for each word: given by hand, or learned as a table of ``word`` and ``value``.
+WordValues = Mapping[str, float] | DataFrame
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """A unigram model: the negative log probability of each known word, and that of meeting an unknown one."""
 
-    costs: Mapping[str, float]
+    costs: WordValues
     unknown_cost: float
 
     def segment(self, name: str) -> list[str]:
         """The likeliest words that spell ``name``. An unknown word also pays for each of its letters."""
+        parts = (name[start : start + size] for start in range(len(name)) for size in range(1, LONGEST_WORD + 1))
+        costs = _look_up(self.costs, parts)
+
+        def cost(word: str) -> float:
+            return costs.get(word) or self.unknown_cost + len(word) * math.log(26)
+
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             starts = range(max(0, end - LONGEST_WORD), end)
-            best.append(min((best[start][0] + self._cost(name[start:end]), start) for start in starts))
+            best.append(min((best[start][0] + cost(name[start:end]), start) for start in starts))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])
             end = best[end][1]
         return words[::-1]
 
-    def _cost(self, word: str) -> float:
-        return self.costs.get(word) or self.unknown_cost + len(word) * math.log(26)
-
 
 @dataclass(frozen=True)
 class UrlModel:
     """Naive Bayes as the log odds of blocking: before any word is seen, and what each known word adds."""
 
     prior: float
-    evidence: Mapping[str, float]
+    evidence: WordValues
 
     def score(self, tokens: Iterable[str]) -> float:
         """The log odds that an address with these words should be blocked."""
-        return self.prior + sum(self.evidence.get(token, 0.0) for token in tokens)
+        tokens = list(tokens)
+        evidence = _look_up(self.evidence, tokens)
+        return self.prior + sum(evidence.get(token, 0.0) for token in tokens)
 
 
-def learn_lexicon(pages: DataFrame, most_words: int = 100_000, known: Sequence[str] = UNWANTED_WORDS) -> Lexicon:
-    """Count the ASCII words in the visible ``html`` of all pages, and keep the ``most_words`` commonest.
+def learn_lexicon(pages: DataFrame, *, known: Sequence[str] = UNWANTED_WORDS) -> Lexicon:
+    """Count the ASCII words in the visible ``html`` of all pages.
 
-    The ``known`` words count as at least as common as the average kept word. A null page has no words.
+    The ``known`` words count as at least as common as the average word. A null page has no words.
     """
 
     def count(chunk: pa.RecordBatch) -> Columns:
@@ -88,12 +96,16 @@ def learn_lexicon(pages: DataFrame, most_words: int = 100_000, known: Sequence[s
 
     texts = pages.where("html IS NOT NULL").select(F.make_valid_utf8("html").alias("text"))
     counts = map_chunks(texts, count, "word string, uses long", partial(chunks, size=COUNTED_AT_ONCE))
-    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    uses = dict(_first_rows(totals.orderBy(F.desc("uses"), "word"), most_words))
-    average = sum(uses.values()) / len(uses) if uses else 1
-    uses |= {word: max(uses.get(word, 0), average) for word in known}
-    total = sum(uses.values()) + 1
-    return Lexicon({word: math.log(total / count) for word, count in uses.items()}, math.log(total))
+    with working_tables(pages.sparkSession, "word-counts") as store:
+        totals = store(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+        counted, distinct = totals.agg(F.sum("uses"), F.count("*")).first()
+        average = counted / distinct if distinct else 1.0
+        seen = _look_up(totals.withColumnRenamed("uses", "value"), known)
+        raised = {word: float(max(seen.get(word, 0), average)) for word in known}
+        total = (counted or 0) - sum(seen.values()) + sum(raised.values()) + 1
+        uses = totals.where(~F.col("word").isin(list(known))).union(_as_table(pages.sparkSession, raised))
+        costs = uses.select("word", F.log(total / F.col("uses")).alias("value"))
+        return Lexicon(materialize(costs, "lexicon"), math.log(total))
 
 
 def segment_urls(pages: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -102,18 +114,13 @@ def segment_urls(pages: DataFrame, lexicon: Lexicon) -> DataFrame:
     The host follows the first ``://`` and has A-Z lower-cased. The path ends before a query or fragment. Both are empty
     if the url is null or has no ``://``. Other columns are carried along.
     """
-
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segment = lru_cache(REMEMBERED_NAMES)(lexicon.segment)
-        for addresses in batches:
-            names = (LETTERS.findall(address.lower()) for address in addresses.to_pylist())
-            tokens = [[word for name in found for word in segment(name)] for found in names]
-            yield pa.array(tokens, pa.list_(pa.string()))
-
     url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
     host = F.translate(F.regexp_extract(url, ADDRESS, 1), string.ascii_uppercase, string.ascii_lowercase)
     split = pages.withColumns({"host": host, "path": F.regexp_extract(url, ADDRESS, 2)})
-    return split.withColumn("tokens", F.arrow_udf(tokenize, "array<string>")(F.concat("host", "path")))
+    names = F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit(LETTERS), 0)
+    with working_tables(pages.sparkSession, "url-names") as store:
+        segmented = _segment_names(split.select(F.explode(names).alias("name")).distinct(), lexicon, store)
+        return _with_values(split, "tokens", names, segmented, F.flatten)
 
 
 def holds_any(words: Sequence[str] = UNWANTED_WORDS) -> Column:
@@ -121,8 +128,8 @@ def holds_any(words: Sequence[str] = UNWANTED_WORDS) -> Column:
     return F.arrays_overlap("tokens", F.lit(list(words)).cast("array<string>"))
 
 
-def fit_url_model(segmented: DataFrame, is_unwanted: Column, most_tokens: int = 100_000) -> UrlModel:
-    """Count the tokens of all rows of :func:`segment_urls` by class, and keep the ``most_tokens`` commonest.
+def fit_url_model(segmented: DataFrame, is_unwanted: Column) -> UrlModel:
+    """Count the tokens of all rows of :func:`segment_urls` by class.
 
     Rows for which ``is_unwanted`` is null are not counted. Without an unwanted row, the model blocks nothing.
     """
@@ -130,18 +137,21 @@ def fit_url_model(segmented: DataFrame, is_unwanted: Column, most_tokens: int =
     # The empty token stands for the page itself, and so counts the classes in the same pass.
     tokens = labelled.select("unwanted", F.explode(F.array_append("tokens", "")).alias("token"))
     counts = tokens.groupBy("token").agg(F.count_if("unwanted").alias("bad"), F.count("*").alias("uses"))
-    commonest = _first_rows(counts.orderBy(F.col("token") != "", F.desc("uses"), "token"), most_tokens + 1)
-    by_token = {token: (bad, uses - bad) for token, bad, uses in commonest}
-    bad_pages, good_pages = by_token.pop("", (0, 0))
-    prior = math.log((bad_pages + 0.5) / (good_pages + 1))
-    if not bad_pages or not good_pages or not by_token:
-        return UrlModel(prior, {})
-
-    # Each class is smoothed in proportion to its size. Adding one to both would make every rare word look unwanted.
-    bad_total, good_total = (sum(column) + 1 for column in zip(*by_token.values(), strict=True))
-    unseen = 2 / (bad_total + good_total)
-    odds = {token: (bad / bad_total + unseen) / (good / good_total + unseen) for token, (bad, good) in by_token.items()}
-    return UrlModel(prior, {token: math.log(ratio) for token, ratio in odds.items()})
+    with working_tables(segmented.sparkSession, "token-counts") as store:
+        counts = store(counts.withColumn("good", F.col("uses") - F.col("bad")))
+        is_token = F.col("token") != ""
+        sums = {row[0]: row[1:] for row in counts.groupBy(is_token).sum("bad", "good").collect()}
+        bad_pages, good_pages = sums.get(False, (0, 0))
+        prior = math.log((bad_pages + 0.5) / (good_pages + 1))
+        if not bad_pages or not good_pages or True not in sums:
+            return UrlModel(prior, {})
+
+        # Each class is smoothed in proportion to its size. Adding one to both would make every rare word look unwanted.
+        bad_total, good_total = (total + 1 for total in sums[True])
+        unseen = 2 / (bad_total + good_total)
+        odds = (F.col("bad") / bad_total + unseen) / (F.col("good") / good_total + unseen)
+        evidence = counts.where(is_token).select(F.col("token").alias("word"), F.log(odds).alias("value"))
+        return UrlModel(prior, materialize(evidence, "url-model"))
 
 
 def judge_urls(segmented: DataFrame, rules: Mapping[str, str], model: UrlModel) -> DataFrame:
@@ -156,20 +166,66 @@ def judge_urls(segmented: DataFrame, rules: Mapping[str, str], model: UrlModel)
     """
     find_rule = _rule_finder(rules)
 
-    def judge(hosts: pa.Array, paths: pa.Array, tokens: pa.Array) -> pa.Array:
+    def judge(hosts: pa.Array, paths: pa.Array, log_odds: pa.Array) -> pa.Array:
         found = list(map(find_rule, hosts.to_pylist(), paths.to_pylist()))
-        log_odds = pa.array(map(model.score, tokens.to_pylist()), pa.float64())
         ruled = pa.array(map(rules.get, found), pa.string())
         verdicts = pc.coalesce(ruled, pc.if_else(pc.greater(log_odds, 0), "block", "allow"))
-        return pa.StructArray.from_arrays([pa.array(found, pa.string()), verdicts, log_odds], JUDGEMENT)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), verdicts], JUDGEMENT)
+
+    def score(evidence: Column) -> Column:
+        return model.prior + F.aggregate(evidence, F.lit(0.0), lambda total, value: total + value)
+
+    scored = _with_values(segmented, "log_odds", F.col("tokens"), model.evidence, score)
+    judged = F.arrow_udf(judge, "rule string, verdict string")("host", "path", "log_odds")
+    return scored.withColumns({name: judged[name] for name in JUDGEMENT})
 
-    judged = F.arrow_udf(judge, "rule string, verdict string, log_odds double")("host", "path", "tokens")
-    return segmented.withColumns({name: judged[name] for name in JUDGEMENT})
 
+def _as_table(spark: SparkSession, values: WordValues) -> DataFrame:
+    return small_table(spark, values.items(), "word string, value double") if isinstance(values, Mapping) else values
 
-def _first_rows(ordered: DataFrame, count: int) -> Iterator[tuple]:
-    """With ``collect``, the first ``count`` rows of every task would be fetched and only then merged."""
-    return zip(*ordered.limit(count).toArrow().to_pydict().values(), strict=True)
+
+def _look_up(values: WordValues, words: Iterable[str]) -> Mapping[str, float]:
+    """The values of a few words. Of a table, only their rows are fetched."""
+    if isinstance(values, Mapping):
+        return values
+    return dict(values.where(F.col("word").isin(list(words))).select("word", "value").collect())
+
+
+def _segment_names(names: DataFrame, lexicon: Lexicon, store: Store) -> DataFrame:
+    """Each ``name`` as ``word``, with its likeliest words as ``value``. It needs only the costs of its substrings."""
+    unknown_cost = lexicon.unknown_cost
+
+    def segment(spelled: pa.Array, costs: pa.Array) -> pa.Array:
+        lexicons = (Lexicon(dict(own.as_py() or ()), unknown_cost) for own in costs)
+        return pa.array(map(Lexicon.segment, lexicons, spelled.to_pylist()), pa.list_(pa.string()))
+
+    numbered = store(names.withColumn("number", F.monotonically_increasing_id()))
+    starts = numbered.selectExpr("*", "explode(sequence(1, length(name))) AS start")
+    ahead = starts.selectExpr("number", f"substr(name, start, {LONGEST_WORD}) AS ahead")
+    sized = ahead.selectExpr("*", "explode(sequence(1, length(ahead))) AS size")
+    parts = sized.selectExpr("number", "left(ahead, size) AS word")
+    priced = parts.join(_as_table(names.sparkSession, lexicon.costs), "word").groupBy("number")
+    costs = priced.agg(F.map_from_entries(F.collect_set(F.struct("word", "value"))).alias("costs"))
+    words = F.arrow_udf(segment, "array<string>")("name", "costs")
+    return store(numbered.join(costs, "number", "left").select(F.col("name").alias("word"), words.alias("value")))
+
+
+def _with_values(
+    rows: DataFrame, name: str, words: Column, values: WordValues, combine: Callable[[Column], Column]
+) -> DataFrame:
+    """Add or replace ``name`` with what ``combine`` makes of the values of a row's ``words``, in their order.
+
+    Words without a value are left out. Equal lists are looked up once, under a digest that keeps their rows short.
+    """
+    key, found = unused_name(), unused_name()
+    digest = F.unhex(F.sha2(F.to_json(words), 256))
+    lists = rows.select(digest.alias(key), words.alias("words")).distinct()
+    each = lists.select(key, F.posexplode("words").alias("at", "word"))
+    valued = each.join(_as_table(rows.sparkSession, values), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "value")))["value"]
+    by_list = materialize(valued.groupBy(key).agg(in_order.alias(found)), f"url-{name}")
+    joined = rows.join(by_list, digest == F.col(key), "left")
+    return joined.withColumn(name, combine(F.coalesce(found, F.array()))).drop(key, found)
 
 
 def _rule_finder(rules: Mapping[str, str]) -> Callable[[str, str], str | None]:

@@ -1,9 +1,10 @@
 """Address rules, host segmentation and the classifier. All addresses are made up for the tests."""
 
 import math
-from itertools import product
+from itertools import batched, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm import queries
 from millrace.llm.url_filter import Lexicon, UrlModel, fit_url_model, holds_any, judge_urls, learn_lexicon, segment_urls
@@ -11,6 +12,7 @@ from tests.support import assert_rows, data_folder, rows_of, run_sql
 
 PAGE = "page_id long, url string, html string"
 NO_WORDS = Lexicon({}, 1.0)
+MANY_WORDS = list(map("".join, product("bcdfghjklmnpqrstvw", repeat=4)))
 
 
 def brute_force(url):
@@ -66,6 +68,23 @@ def test_words_learned_from_run_together_hosts_block_new_ones(documents):
     ]
 
 
+def test_the_rarest_words_of_a_large_vocabulary_still_split_a_host(documents):
+    pages = documents([(1, None, " ".join(MANY_WORDS * 2)), (2, "http://quokkameadow/", "quokka meadow")], PAGE)
+    lexicon = learn_lexicon(pages)
+    assert dict(rows_of(segment_urls(pages, lexicon).select("page_id", "tokens"))) == {1: [], 2: ["quokka", "meadow"]}
+    assert lexicon.segment("meadowquokka") == ["meadow", "quokka"]
+
+
+def test_the_rarest_token_of_many_still_adds_evidence(table):
+    address = "host string, path string, tokens array<string>"
+    rows = [("good", "", list(tokens)) for tokens in batched(MANY_WORDS * 2, 1000)] + [("bad", "", ["quokka"])]
+    model = fit_url_model(table(address, rows), F.col("host") == "bad")
+    unseen = 2 / (2 * len(MANY_WORDS) + 3)
+    expected = pytest.approx(math.log(1.5 / len(rows)) + math.log((1 / 2 + unseen) / unseen))
+    judged = judge_urls(table(address, rows[-1:]), {}, model).first()
+    assert (judged.verdict, judged.log_odds, model.score(["quokka"])) == ("block", expected, expected)
+
+
 def test_an_empty_table(documents):
     segmented = segment_urls(documents([], PAGE), learn_lexicon(documents([], PAGE)))
     model = fit_url_model(segmented, holds_any())
