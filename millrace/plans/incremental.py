@@ -39,6 +39,9 @@ SET_ASIDE_SCHEMA = f"""
     place struct<block: bigint, record: bigint>, disposition string
 """
 
+# Corrections reach lines of any age, so rewriting their files at once would copy all orders with every load.
+OUTDATED_SHARE = 0.2
+
 # Rescans run every hour, six minutes past.
 RESCAN_EVERY = timedelta(hours=1)
 RESCAN_OFFSET = timedelta(minutes=6)
@@ -119,7 +122,7 @@ class Warehouse:
         self.path = path
         self.staging_path = f"{path}/staging_orders"
         self.set_aside_path = f"{path}/set_aside"
-        self.orders = KeyedTable(spark, f"{path}/orders", ["row_id"], ORDERS_SCHEMA, COMPACT_BYTES)
+        self.orders = KeyedTable(spark, f"{path}/orders", ["row_id"], ORDERS_SCHEMA, COMPACT_BYTES, OUTDATED_SHARE)
         self.control = ControlTable(spark, f"{path}/watermark_control", "orders")
 
     def exclusive_run(self) -> AbstractContextManager[None]:

@@ -3,13 +3,15 @@
 Plain Parquet has no ``MERGE``, and overwriting a folder that is being read loses data. So each change writes new
 files and then records, in one small journal entry, which files make up the table. A job that stops before that
 entry leaves the old table. Each file holds one sorted range of a write's keys, and the entry records that range. An
-upsert opens only the files whose range it touches, and rewrites those that hold an updated key. So the cost of a load
-follows what it changes, and not the size of the table. Replaced files stay, and with them every earlier version.
+upsert opens only the files whose range it touches, and rewrites those that hold an updated key. A few updates can be
+scattered over all files, though. So a table may instead list the outdated rows, which an anti-join then hides, and
+rewrite their files only once there are many. Replaced files stay, and with them every earlier version.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
@@ -21,24 +23,47 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StringType, Stru
 from millrace import storage
 from millrace.functions.common import ColumnOrName, column, struct_of
 from millrace.operators.merge import MERGE_ACTION, upsert
+from millrace.session import cached
 
 # About what one task writes. Tables that take frequent small upserts should compact this much.
 COMPACT_BYTES = 32 << 20
 PILE_OF_FILES = 16
 RANGE_TEXT_LENGTH = 32
+# Where a row is stored. Up to ``BROADCAST_PLACES`` of them go to every task, and more are joined in a shuffle.
+PLACE = StructType().add("_file", "string").add("_row", "long")
+BROADCAST_PLACES = 1_000_000
 
 KeyRange = Sequence[int | str]
+# The size and the key range of each file.
+WrittenFiles = dict[str, tuple[int, KeyRange]]
+# Stored lists of places, each with the number of its rows in every file that it names.
+PlaceLists = Mapping[str, Mapping[str, int]]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of the table: its ``files`` with their sizes and key ``ranges``, and the writer's ``progress``."""
+    """One state of the table: its ``files`` with their sizes and key ``ranges``, and the writer's ``progress``.
+
+    The ``outdated`` rows of those files no longer count. The ``superseded`` files hold a copy of the rows that this
+    very version outdated.
+    """
 
     number: int = 0
     files: Mapping[str, int] = field(default_factory=dict)
     schema: StructType | None = None
     progress: int | None = None
     ranges: Mapping[str, KeyRange] = field(default_factory=dict)
+    outdated: PlaceLists = field(default_factory=dict)
+    superseded: Sequence[str] = ()
+
+    def outdated_in(self, files: Collection[str]) -> PlaceLists:
+        """The lists that name outdated rows of any of these files."""
+        return {name: counts for name, counts in self.outdated.items() if any(file in files for file in counts)}
+
+    def outdated_counts(self) -> Counter[str]:
+        """The number of outdated rows in each file that has any."""
+        counts = sum(map(Counter, self.outdated.values()), Counter())
+        return Counter({file: count for file, count in counts.items() if file in self.files})
 
     def files_within(self, lowest: int | str, highest: int | str) -> set[str]:
         """The files that may hold a key of this range. A file with no range on record may hold any."""
@@ -59,7 +84,8 @@ class KeyedTable:
 
     With a ``schema`` it reads as empty before its first write; without, it takes the columns of that write.
     ``compact_bytes`` is what an upsert may rewrite without need. It merges the smallest files once ``PILE_OF_FILES``
-    of them fit in that, and it rewrites the files in its range unsearched if they all do.
+    of them fit in that, and it rewrites the files in its range unsearched if they all do. Beyond that, files with
+    updated keys stay for as long as no more than ``outdated_share`` of their rows are outdated.
     """
 
     def __init__(
@@ -69,11 +95,13 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | str | None = None,
         compact_bytes: int = 0,
+        outdated_share: float = 0.0,
     ):
         self.spark = spark
         self.path = storage.qualify(spark, path)
         self.keys = list(keys)
         self.compact_bytes = compact_bytes
+        self.outdated_share = outdated_share
         self._unwritten = Version(schema=StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         self._journal = storage.Journal(spark, f"{self.path}/versions")
 
@@ -83,25 +111,31 @@ class KeyedTable:
         if number == 0:
             return self._unwritten
         entry = self._journal.get(number)
-        schema = StructType.fromJson(entry["schema"])
-        return Version(number, entry["files"], schema, entry["progress"], entry.get("ranges", {}).get(self.keys[0], {}))
+        schema, ranges = StructType.fromJson(entry["schema"]), entry.get("ranges", {}).get(self.keys[0], {})
+        outdated, superseded = entry.get("outdated", {}), entry.get("superseded", ())
+        return Version(number, entry["files"], schema, entry["progress"], ranges, outdated, superseded)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of one version, by default the newest. Later writes do not affect the result."""
         version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(version.files, version.schema)
+        return self._current(version, version.files, version.schema).drop(*PLACE.names)
 
     def changes(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows to add to ``old`` and those to take from it to get ``new``, read from the changed files alone."""
-        added, removed = new.files.keys() - old.files, old.files.keys() - new.files
-        return self._scan(added, new.schema), self._scan(removed, new.schema)
+        same, superseded = old.files.keys() & new.files, new.superseded
+        if new.number != old.number + 1:
+            before, after = old.outdated_counts(), new.outdated_counts()
+            same, superseded = {file for file in same if before[file] == after[file]}, ()
+        added, removed = (self._current(side, side.files.keys() - same, new.schema) for side in (new, old))
+        return added.drop(*PLACE.names), removed.drop(*PLACE.names).union(self._scan(superseded, new.schema))
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
-        keys = list(map(column, self.keys))
-        self._write(self.version(), [], rows.repartitionByRange(*keys).sortWithinPartitions(*keys), progress)
+        base, keys = self.version(), list(map(column, self.keys))
+        written = self._write(rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
+        self._commit(Version(base.number + 1, schema=rows.schema.toNullable(), progress=progress), written)
 
     def upsert(
         self,
@@ -118,28 +152,55 @@ class KeyedTable:
         """
         base = self.version()
         schema = (base.schema or source.schema).toNullable()
-        rewritten = self._files_in_range(base, source, id_range)
+        rewritten, piled_up = self._files_in_range(base, source, id_range), self._piled_up_files(base)
+        outdated, superseded = {}, []
         if sum(base.files[name] for name in rewritten) > self.compact_bytes:
-            rewritten = self._files_matching(self._scan(rewritten, schema), source)
-        rewritten |= self._piled_up_files(base)
-
-        merged = upsert(self._scan(rewritten, schema), source, self.keys, insert_only, latest_by, in_key_order=True)
+            with cached(self._places_matching(base, rewritten - piled_up, source)) as places:
+                updates = _count_by_file(places, rewritten)
+                rewritten = self._files_to_rewrite(base, updates)
+                if updates and not rewritten:
+                    outdated = {self._store(places): updates}
+                    old_rows = self._join_places(self._placed(updates, schema), outdated, "left_semi")
+                    superseded = list(self._write(old_rows.drop(*PLACE.names)))
+        rewritten |= piled_up
+
+        stored = self._current(base, rewritten, schema).drop(*PLACE.names)
+        if superseded:
+            stored = stored.union(self._scan(superseded, schema))
+        merged = upsert(stored, source, self.keys, insert_only, latest_by, in_key_order=True)
         counted = Observation()
         counts = [F.count_if(column(MERGE_ACTION) == action).alias(action) for action in ("inserted", "updated")]
-        rows = merged.observe(counted, *counts).drop(MERGE_ACTION).to(schema)
-        self._write(base, base.files.keys() - rewritten, rows, progress)
+        written = self._write(merged.observe(counted, *counts).drop(MERGE_ACTION).to(schema))
+        kept = {name: size for name, size in base.files.items() if name not in rewritten}
+        outdated |= base.outdated_in(kept)
+        self._commit(Version(base.number + 1, kept, schema, progress, base.ranges, outdated, superseded), written)
         return MergeCounts(**counted.get)
 
     def replaced_files(self, oldest_needed: int) -> list[str]:
-        """The files that only versions before ``oldest_needed`` use. Whoever owns the table may delete them."""
-        earlier = {name for number in range(oldest_needed) for name in self.version(number).files}
-        return [f"{self.path}/{name}" for name in sorted(earlier - self.version(oldest_needed).files.keys())]
+        """The paths that only versions before ``oldest_needed`` use. Whoever owns the table may delete them."""
+        versions = map(self.version, range(oldest_needed + 1))
+        *earlier, needed = ({*version.files, *version.outdated, *version.superseded} for version in versions)
+        return [f"{self.path}/{name}" for name in sorted(set().union(*earlier) - needed)]
 
     def _scan(self, files: Collection[str], schema: StructType) -> DataFrame:
         paths = [storage.literal(f"{self.path}/{file}") for file in sorted(files)]
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if files else rows.where(F.lit(False))
 
+    def _placed(self, files: Collection[str], schema: StructType) -> DataFrame:
+        return self._scan(files, schema).selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+
+    def _current(self, version: Version, files: Collection[str], schema: StructType) -> DataFrame:
+        """The rows of ``files`` that count in ``version``, each with its ``PLACE``."""
+        rows, outdated = self._placed(files, schema), version.outdated_in(files)
+        return self._join_places(rows, outdated, "left_anti") if outdated else rows
+
+    def _join_places(self, rows: DataFrame, lists: PlaceLists, how: str) -> DataFrame:
+        places = self._scan(lists, PLACE).selectExpr("xxhash64(_file) AS _listed_file", "_row AS _listed_row")
+        if sum(sum(counts.values()) for counts in lists.values()) <= BROADCAST_PLACES:
+            places = F.broadcast(places)
+        return rows.join(places, F.expr("xxhash64(_file) = _listed_file AND _row = _listed_row"), how)
+
     def _relative(self, path: str) -> str:
         return path[len(self.path) + 1 :]
 
@@ -159,26 +220,61 @@ class KeyedTable:
         lowest, highest = known or source.agg(self._key_range(version.schema)).first()[0]
         return set() if lowest is None else version.files_within(lowest, highest)
 
-    def _files_matching(self, stored: DataFrame, source: DataFrame) -> set[str]:
-        """Name the files of ``stored`` that hold a key of ``source``. Only the key columns are read."""
+    def _places_matching(self, version: Version, files: Collection[str], source: DataFrame) -> DataFrame:
+        """The ``PLACE`` of each row of ``files`` that has a key of ``source``. Only the key columns are read."""
+        keys = source.select(*map(column, self.keys))
+        if files and all(name in version.ranges for name in files):
+            lowest, highest = zip(*(version.ranges[name] for name in files), strict=True)
+            first = _place_of(column(self.keys[0]), version.schema[self.keys[0]].dataType)
+            keys = keys.where(first.between(min(lowest), max(highest)))
         key = struct_of(self.keys).alias("key")
-        located = stored.select(key, storage.source_file().alias("file"))
-        matches = located.join(source.select(key).distinct(), "key", "left_semi")
-        return {self._relative(row.file) for row in matches.select("file").distinct().collect()}
-
-    def _write(self, base: Version, kept: Collection[str], rows: DataFrame, progress: int | None) -> None:
-        """Write ``rows``, and record them with the ``kept`` files of ``base`` as the version after it."""
-        folder, schema = f"{self.path}/data/{uuid.uuid4().hex}", rows.schema.toNullable()
-        rows.write.parquet(folder)
+        stored = self._current(version, files, version.schema).select(key, *PLACE.names)
+        return stored.join(keys.select(key).distinct(), "key", "left_semi").drop("key")
+
+    def _files_to_rewrite(self, version: Version, updates: Mapping[str, int]) -> set[str]:
+        """The files with ``updates``, or none if that leaves few enough of their rows outdated."""
+        if updates and self.outdated_share:
+            earlier = version.outdated_counts()
+            outdated = sum(count + earlier[name] for name, count in updates.items())
+            if outdated <= self.outdated_share * self._scan(updates, version.schema).count():
+                return set()
+        return set(updates)
+
+    def _store(self, rows: DataFrame) -> str:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _write(self, rows: DataFrame) -> WrittenFiles:
+        """Write rows of the table to new files, and describe those that hold any."""
+        folder, schema = f"{self.path}/{self._store(rows)}", rows.schema.toNullable()
         written = self.spark.read.schema(schema).parquet(storage.literal(folder))
         by_file = written.groupBy(F.struct("_metadata.file_path", "_metadata.file_size").alias("_metadata"))
         described = by_file.agg(self._key_range(schema).alias("range"))
-        files = {name: base.files[name] for name in kept}
-        ranges = {name: base.ranges[name] for name in kept if name in base.ranges}
-        for path, size, key_range in described.select(storage.source_file(), "_metadata.file_size", "range").collect():
-            files[self._relative(path)], ranges[self._relative(path)] = size, key_range
-        entry = {"files": files, "ranges": {self.keys[0]: ranges}, "schema": schema.jsonValue(), "progress": progress}
-        self._journal.put(base.number + 1, entry)
+        files = described.select(storage.source_file(), "_metadata.file_size", "range").collect()
+        return {self._relative(path): (size, key_range) for path, size, key_range in files}
+
+    def _commit(self, version: Version, written: WrittenFiles) -> None:
+        """Record ``version`` with the ``written`` files added to its own."""
+        files = dict(version.files)
+        ranges = {name: version.ranges[name] for name in files if name in version.ranges}
+        for name, (size, key_range) in written.items():
+            files[name], ranges[name] = size, key_range
+        entry = {
+            "files": files,
+            "ranges": {self.keys[0]: ranges},
+            "schema": version.schema.jsonValue(),
+            "progress": version.progress,
+            "outdated": version.outdated,
+            "superseded": version.superseded,
+        }
+        self._journal.put(version.number, entry)
+
+
+def _count_by_file(places: DataFrame, files: Collection[str]) -> dict[str, int]:
+    """Count places by file. Spark gives every file that it writes a name of its own, whatever the folder."""
+    by_name = {file.rpartition("/")[2]: file for file in files}
+    return {by_name[name]: count for name, count in places.groupBy("_file").count().collect()}
 
 
 def _place_of(key: Column, data_type: DataType) -> Column:

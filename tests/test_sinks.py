@@ -87,6 +87,42 @@ def test_an_update_of_adjacent_keys_rewrites_at_most_two_files(spark, tmp_path):
     assert_rows(keyed.read().groupBy("value").count(), [("old", 199_900), ("new", 100)])
 
 
+@pytest.fixture
+def tolerant(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "a table+1"), ["id"], outdated_share=0.2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}):
+        keyed.upsert(spark.range(100).selectExpr("nullif(id, 0) AS id", "'old' AS value"))
+    keyed.upsert(spark.range(0, 101, 25).selectExpr("nullif(id, 0) AS id", "'new' AS value"))
+    return keyed
+
+
+@pytest.mark.parametrize("broadcast_places", [0, 100])
+def test_outdated_rows_stay_in_their_files_and_never_count(tolerant, table, monkeypatch, broadcast_places):
+    monkeypatch.setattr("millrace.sinks.keyed_table.BROADCAST_PLACES", broadcast_places)
+    newer = [(None, "newer"), (7, "newer")]
+    assert tolerant.upsert(table("id int, value string", newer)) == MergeCounts(updated=2)
+    first, second, third = map(tolerant.version, (1, 2, 3))
+    assert third.files.keys() > second.files.keys() > first.files.keys()
+    expected = {key or None: "old" if key % 25 else "new" for key in range(101)} | dict(newer)
+    assert_rows(tolerant.read(), expected.items())
+    added, removed = tolerant.changes(second, third)
+    assert_rows(added, newer)
+    assert_rows(removed, [(None, "new"), (7, "old")])
+    added, removed = tolerant.changes(first, third)
+    assert_rows(tolerant.read(first).exceptAll(removed).union(added), expected.items())
+    assert tolerant.replaced_files(3) == sorted(f"{tolerant.path}/{name}" for name in second.superseded)
+
+
+def test_files_with_many_outdated_rows_are_rewritten_without_them(spark, tolerant):
+    before = tolerant.version()
+    assert tolerant.upsert(spark.range(1, 100, 2).selectExpr("id", "'odd' AS value")) == MergeCounts(updated=50)
+    after = tolerant.version()
+    assert not after.outdated and not after.files.keys() & before.files
+    expected = [(key or None, "odd" if key % 2 else "old" if key % 25 else "new") for key in range(101)]
+    assert_rows(tolerant.read(), expected)
+    assert_rows(tolerant.changes(before, after)[1], rows_of(tolerant.read(before)))
+
+
 def test_merging_in_key_order_takes_one_shuffle(spark):
     target = spark.range(300).selectExpr("nullif(299 - id, 0) AS id", "'old' AS value")
     source = spark.range(250, 350).selectExpr("int(nullif(id, 250)) AS id", "'new' AS value")
