@@ -34,32 +34,36 @@ def upsert(
     merging its versions in that order. ``merge_action`` says whether a row was inserted, updated or kept.
     With ``in_key_order`` each partition of the result is one sorted range of keys, at the price of a sampling scan.
     """
-    key, row = struct_of(keys).alias("_key"), struct_of(target.columns)
-    old = target.select(key, row.alias("_old"))
+    # A join matches nulls only inside a struct, but plain columns sort much faster.
+    parts = list(map(column, keys)) if in_key_order else [struct_of(keys)]
+    names = [f"_key{place}" for place in range(len(parts))]
+    key, row = [part.alias(name) for part, name in zip(parts, names, strict=True)], struct_of(target.columns)
+    old = target.select(*key, row.alias("_old"))
+    version = [row.alias("_new"), struct_of([name for name in target.columns if name in insert_only]).alias("_first")]
     if latest_by:
-        age = F.struct(*map(column, latest_by))
-        latest = F.max_by(row, age)
-        for name in insert_only:
-            latest = latest.withField(identifier(name), F.min_by(column(name), age))
-        # Repeats collapse map-side, and the join reuses this shuffle.
-        new = source.groupBy(key).agg(latest.alias("_new"))
+        # Repeats collapse map-side. A row that is packed beforehand is copied in one piece, not field by field.
+        versions = source.select(*key, *version, F.struct(*map(column, latest_by)).alias("_age"))
+        latest, earliest = F.max_by("_new", "_age").alias("_new"), F.min_by("_first", "_age").alias("_first")
+        new = versions.groupBy(*names).agg(latest, earliest)
     else:
-        new = source.select(key, row.alias("_new"))
+        new = source.select(*key, *version)
 
     def surviving(name: str) -> str:
-        side = "coalesce(_old, _new)" if name in insert_only else "coalesce(_new, _old)"
-        return f"{side}.{identifier(name)} AS {identifier(name)}"
+        field = identifier(name)
+        if name in insert_only:
+            return f"if(_old IS NULL, _first.{field}, _old.{field}) AS {field}"
+        return f"coalesce(_new, _old).{field} AS {field}"
 
     action = "CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'kept' ELSE 'updated' END"
-    paired = _pair_in_key_order(old, new) if in_key_order else old.join(new, "_key", "full")
+    paired = _pair_in_key_order(old, new, names) if in_key_order else old.join(new, names, "full")
     return paired.selectExpr(*map(surviving, target.columns), f"{action} AS {MERGE_ACTION}")
 
 
-def _pair_in_key_order(old: DataFrame, new: DataFrame) -> DataFrame:
+def _pair_in_key_order(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full join and a sort in one shuffle: dealt out by range, the two rows of a key meet anyway."""
-    both = old.unionByName(new, allowMissingColumns=True).repartitionByRange("_key")
-    sides = [F.first(side, ignorenulls=True).alias(side) for side in ("_old", "_new")]
-    return both.groupBy("_key").agg(*sides).sortWithinPartitions("_key")
+    both = old.unionByName(new, allowMissingColumns=True).repartitionByRange(*keys)
+    sides = [F.first(side, ignorenulls=True).alias(side) for side in both.columns if side not in keys]
+    return both.groupBy(*keys).agg(*sides).sortWithinPartitions(*keys)
 
 
 def after_mark(value: ColumnOrName, mark: date | None) -> Column:
